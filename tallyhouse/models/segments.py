@@ -36,5 +36,5 @@ def segment_chats(chats: DataFrame, segments: int = 5, seed: int = 1) -> DataFra
         return chats.withColumn("segment", F.lit(0))
     points = chats.withColumn("features", array_to_vector("shares"))
     laid_out = points.repartition(math.ceil(size / _CHATS_PER_TASK), "chat_id").sortWithinPartitions("chat_id")
-    model = KMeans(predictionCol="segment", k=segments, seed=seed).fit(laid_out)
+    model = KMeans(predictionCol="segment", k=segments, seed=seed, solver="row").fit(laid_out)
     return model.transform(points).drop("features")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import moment
 from tallyhouse.operators.matrices.edits import edits_of, upsert_cells
 from tallyhouse.operators.matrices.model import CELL, CHOICE, Matrices
 from tallyhouse.operators.matrices.scoring import rank_choices
@@ -49,8 +50,7 @@ def track_rankings(
 
 
 def _last_per_cell(edits: DataFrame) -> DataFrame:
-    last = F.max(F.struct("ts", "seq", "op", "grade", "notes"))
-    return edits.groupBy(*CELL).agg(last.alias("last")).select(*CELL, "last.*")
+    return edits.groupBy(*CELL).agg(F.max_by(F.struct(*edits.columns), moment()).alias("last")).select("last.*")
 
 
 def _rankings(matrices: Matrices) -> DataFrame:

@@ -1,5 +1,6 @@
 """Running a stream into a store exactly once, optionally in log order."""
 
+import logging
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -8,10 +9,13 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.sources.files import FileSystem, temporary_folder
 from tallyhouse.sources.store import Change, Store
 
+logger = logging.getLogger(__name__)
+
 # Longer than the calendar, so that no row is ever too late. Nothing is released before the input ends.
 ANY_LATENESS = timedelta(days=366 * 10_000)
 
@@ -23,6 +27,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_WATCH_SECONDS = 30
 _END_OF_TIME_SECONDS = 3 * 10**12
 # A watermark starts at 1970 and would drop older rows, so event time runs this far ahead of `ts`.
 _EVENT_TIME_LEAD = timedelta(days=366 * 1970)
@@ -92,7 +97,7 @@ def run_stream(
     with _default_settings(spark, STATE_SETTINGS):
         query = writer.start()
     try:
-        query.awaitTermination()
+        _watch(query)
     finally:
         query.stop()
 
@@ -134,6 +139,18 @@ def send_heartbeat(spark: SparkSession, checkpoint: str, complete_until: Column,
     spark.range(1, numPartitions=1).select(F.explode(ticks).alias("ts")).write.parquet(_heartbeats(checkpoint), "append")
 
 
+def _watch(query: StreamingQuery) -> None:
+    """Wait for a query to end, and warn about each batch that dropped late rows."""
+    ended, reported = False, -1
+    while not ended:
+        ended = query.awaitTermination(_WATCH_SECONDS)
+        for progress in query.recentProgress:
+            dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+            if dropped and progress.batchId > reported:
+                logger.warning("Batch %d dropped %d rows that came later than allowed.", progress.batchId, dropped)
+                reported = progress.batchId
+
+
 def _heartbeats(checkpoint: str) -> str:
     return f"{checkpoint}/heartbeats"
 

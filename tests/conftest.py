@@ -2,9 +2,9 @@ import os
 
 import pytest
 
-from tallyhouse.operators.scale.skew import MIN_HOT_ROWS_SETTING
 from tallyhouse.runtime import build_session
-from tests.helpers import settings
+from tests.helpers import SPLIT_EVERYTHING, settings, write_data_folder
+from tests.odd_tables import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,8 +33,8 @@ def data_root() -> str:
 
 @pytest.fixture
 def split_hot_keys(spark):
-    """Make tiny tables take the paths of huge, skewed ones: slices, salts, tiles and many Arrow batches."""
-    with settings(spark, {MIN_HOT_ROWS_SETTING: "1", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+    """Use slices, salts, tiles and many Arrow batches even for tiny tables."""
+    with settings(spark, SPLIT_EVERYTHING):
         yield
 
 
@@ -43,3 +43,15 @@ def either_plan(request):
     """Run a test once with ordinary plans and once with those for hot keys."""
     if request.param == "split groups":
         request.getfixturevalue("split_hot_keys")
+
+
+@pytest.fixture(scope="session")
+def odd() -> dict[str, list[dict]]:
+    """Small, skewed tables full of odd rows, by name."""
+    return odd_tables(seed=1)
+
+
+@pytest.fixture(scope="session")
+def odd_dir(odd, tmp_path_factory) -> str:
+    """A data folder that holds the `odd` tables."""
+    return write_data_folder(tmp_path_factory.mktemp("odd"), odd)

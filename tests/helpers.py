@@ -13,10 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.scale.skew import MIN_HOT_ROWS_SETTING
 from tallyhouse.schemas import TABLES
 
 START = datetime(2025, 3, 1, tzinfo=UTC)
 
+# Settings under which tiny tables take the paths of huge, skewed ones.
+SPLIT_EVERYTHING = {MIN_HOT_ROWS_SETTING: "1", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+
 
 def at(seconds: float) -> datetime:
     """An instant some seconds after a fixed whole minute."""
