@@ -3,30 +3,30 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import WHITE_SPACE, strip
+from tallyhouse.functions.text import NON_SPACE, SPACE
 
-_WORD_COMMAND = rf"\A/([\p{{L}}\p{{N}}_]++)(?:[{WHITE_SPACE}]++([^\n]*+))?\z"
+_WORD_COMMAND = rf"\A{SPACE}*+/([\p{{L}}\p{{N}}_]++)(?:{SPACE}++([^\n]*{NON_SPACE}))?+{SPACE}*+\z"
 
 
 def word_command(text: Column | str) -> Column:
     """The lower-cased name in `/name` or `/name one line of arguments`; empty for any other text."""
-    return F.lower(F.regexp_extract(strip(text), _WORD_COMMAND, 1))
+    return F.lower(F.regexp_extract(text, _WORD_COMMAND, 1))
 
 
 def word_command_args(text: Column | str) -> Column:
-    """The arguments that go with `word_command`; empty without any."""
-    return F.regexp_extract(strip(text), _WORD_COMMAND, 2)
+    """The stripped arguments that go with `word_command`; empty without any."""
+    return F.regexp_extract(text, _WORD_COMMAND, 2)
 
 
 def slash_command(text: Column) -> Column:
     """The first token of a text that starts with a slash, without the slash; null for other texts."""
-    return F.when(text.startswith("/"), F.regexp_extract(text, rf"\A/([^{WHITE_SPACE}]*)", 1))
+    return F.when(text.startswith("/"), F.regexp_extract(text, rf"\A/({NON_SPACE}*)", 1))
 
 
-def command_option(text: Column | str, key: str) -> Column:
+def command_option(text: Column, key: str) -> Column:
     """The value of the last `key=value` token after the command; null without one."""
-    values = F.regexp_extract_all(text, F.lit(rf"[{WHITE_SPACE}]\Q{key}\E=([^{WHITE_SPACE}]*)"), 1)
-    return F.try_element_at(values, F.lit(-1))
+    values = F.regexp_extract_all(text, F.lit(rf"{SPACE}\Q{key}\E=({NON_SPACE}*)"), 1)
+    return F.when(text.contains(f"{key}="), F.try_element_at(values, F.lit(-1)))
 
 
 def is_whole_number(text: Column) -> Column:

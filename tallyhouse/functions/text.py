@@ -11,6 +11,9 @@ WHITE_SPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+# The same set and its complement in regular expressions, where they are much faster than a list.
+SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
+NON_SPACE = r"[^\p{IsWhite_Space}\x1c-\x1f]"
 
 
 def strip(text: Column | str) -> Column:

@@ -7,13 +7,15 @@ order. That work is kept small: it sees only step numbers and places, never the
 
 from bisect import bisect_right, insort
 from collections.abc import Iterator
+from functools import reduce
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.scale.ordered import numbered
-from tallyhouse.operators.scale.skew import find_hot_keys
+from tallyhouse.operators.scale.skew import HotKeys, find_hot_keys, salted_join
 from tallyhouse.runtime import materialize
 
 LIST = ["matrix_id", "axis"]
@@ -34,15 +36,24 @@ def reorder(timeline: DataFrame, steps_per_pass: int = STEPS_PER_PASS) -> DataFr
     hot = find_hot_keys(timeline, LIST)
     entries = timeline.where("growth > 0").select(*_LIFE, "name", "ts", "seq", "place")
     steps = timeline.where("growth <= 0").select(*_LIFE, "step", "upper")
-    last_step = steps.agg(F.max("step")).first()[0] or 0
-    for first in range(0, last_step + 1, steps_per_pass):
-        current = steps.where(F.col("step").between(first, first + steps_per_pass - 1))
-        deletes = current.where("upper IS NULL")
-        located = deletes.join(entries, _LIFE).unionByName(current.where("upper IS NOT NULL"), allowMissingColumns=True)
-        remaining = entries.join(deletes, _LIFE, "left_anti").join(_displacements(located), [*LIST, "place"], "left")
-        renumbered = numbered(remaining, LIST, [F.coalesce("slot", "place")], "rank", hot)
-        entries = materialize(renumbered.withColumn("place", F.col("rank") - 1).drop("slot", "rank"))
-    return entries.withColumnRenamed("place", "position")
+    finished = []
+    for first in count(0, steps_per_pass):
+        beyond = first + steps_per_pass
+        entries = materialize(_after(steps.where(f"step >= {first} AND step < {beyond}"), entries, hot))
+        unfinished = steps.where(f"step >= {beyond}").select(*LIST)
+        if unfinished.isEmpty():
+            return reduce(DataFrame.unionByName, finished, entries).withColumnRenamed("place", "position")
+        finished.append(salted_join(entries, unfinished.distinct(), LIST, "left_anti", hot))
+        entries = salted_join(entries, unfinished.distinct(), LIST, "left_semi", hot)
+
+
+def _after(steps: DataFrame, entries: DataFrame, hot: HotKeys) -> DataFrame:
+    """The entries, with new gapless places, after one pass of steps."""
+    deletes, swaps = steps.where("upper IS NULL"), steps.where("upper IS NOT NULL")
+    located = deletes.join(entries, _LIFE).unionByName(swaps, allowMissingColumns=True)
+    remaining = entries.join(deletes, _LIFE, "left_anti").join(_displacements(located), [*LIST, "place"], "left")
+    renumbered = numbered(remaining, LIST, [F.coalesce("slot", "place")], "rank", hot)
+    return renumbered.withColumn("place", F.col("rank") - 1).drop("slot", "rank")
 
 
 def _displacements(steps: DataFrame) -> DataFrame:
@@ -65,7 +76,7 @@ def _follow(steps: list[dict]) -> dict[int, int]:
     vacated, slot_of, entry_in = [], {}, {}
 
     def occupied_slot(index: int) -> int:
-        return index + bisect_right(range(len(vacated)), index, key=lambda count: vacated[count] - count)
+        return index + bisect_right(range(len(vacated)), index, key=lambda gaps: vacated[gaps] - gaps)
 
     for step in steps:
         if step["upper"] is None:

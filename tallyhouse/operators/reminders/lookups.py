@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import strip
 from tallyhouse.functions.times import MICROS_PER_DAY
-from tallyhouse.operators.reminders.search import matching_ids
+from tallyhouse.operators.reminders.search import find_matches
 from tallyhouse.operators.reminders.table import COLUMNS, newest_first
 from tallyhouse.operators.scale.ordered import numbered, running, running_count, top_rows
 from tallyhouse.operators.scale.skew import explode_range, salted_join
@@ -21,8 +21,6 @@ DEFAULT_DAYS_BACK = 7
 # More days than lie between any two dates, and few enough to count in microseconds.
 _MAX_DAYS = 10_000_000
 
-_LISTED = ["id", "chat_id", "text", "completed", "created_at"]
-
 
 def requests_of(lookups: DataFrame, *ops: str) -> DataFrame:
     """The distinct calls of the given kinds in a log of read calls."""
@@ -52,9 +50,10 @@ def count_matches(requests: DataFrame, reminders: DataFrame) -> DataFrame:
 
 def reminders_for_chats(requests: DataFrame, reminders: DataFrame) -> DataFrame:
     """Per request, the newest `max_rows` reminders of its chat, of status `completed` if that is given."""
-    keys = ["chat_id", "view"]
-    asked = requests.select("seq", "chat_id", "max_rows", view_of(F.col("completed")).alias("view"))
-    return _newest_matches(asked, in_views(reminders.select(*_LISTED)).join(asked, keys, "left_semi"), keys)
+    view = view_of(F.col("completed"))
+    asked = requests.select("seq", "chat_id", "max_rows", view.alias("view"))
+    in_views = _of_chats(reminders, asked).withColumn("view", F.explode(F.array(F.lit("all"), view)))
+    return _newest_matches(asked, in_views, ["chat_id", "view"], reminders)
 
 
 def recent_reminders(requests: DataFrame, reminders: DataFrame) -> DataFrame:
@@ -62,7 +61,7 @@ def recent_reminders(requests: DataFrame, reminders: DataFrame) -> DataFrame:
     days = f"least(greatest(coalesce(days_back, {DEFAULT_DAYS_BACK}), -{_MAX_DAYS}), {_MAX_DAYS})"
     cutoff = f"timestamp_micros(unix_micros(ts) - {days} * {MICROS_PER_DAY}) AS created_at"
     asked = requests.selectExpr("seq", "chat_id", "max_rows", cutoff)
-    return _newest_matches(asked, reminders.select(*_LISTED).join(asked, "chat_id", "left_semi"), ["chat_id"])
+    return _newest_matches(asked, _of_chats(reminders, asked), ["chat_id"], reminders)
 
 
 def search_reminders(requests: DataFrame, reminders: DataFrame) -> DataFrame:
@@ -70,9 +69,9 @@ def search_reminders(requests: DataFrame, reminders: DataFrame) -> DataFrame:
 
     `%` and `_` are wildcards and a backslash escapes. A blank term finds nothing.
     """
-    asked = requests.select("seq", "chat_id", "max_rows", F.lower(strip("term")).alias("needle")).where("needle <> ''")
-    matches = materialize(matching_ids(asked, reminders)).join(reminders.select(*_LISTED).drop("chat_id"), "id")
-    return _newest_matches(asked, matches, ["chat_id", "needle"])
+    texts = reminders.select("chat_id", "text", "id", "created_at")
+    asked, matches = find_matches(requests.select("seq", "chat_id", "max_rows", "term"), texts)
+    return _newest_matches(asked, materialize(matches), ["search"], reminders)
 
 
 def page_records(requests: DataFrame, table: DataFrame, key: str = "id") -> DataFrame:
@@ -105,21 +104,23 @@ def view_of(completed: Column) -> Column:
     return F.when(completed, "completed").when(~completed, "active").otherwise("all")
 
 
-def in_views(reminders: DataFrame) -> DataFrame:
-    """Each reminder twice, once for each `view` that lists it."""
-    return reminders.withColumn("view", F.explode(F.array(F.lit("all"), view_of(F.col("completed")))))
+def _of_chats(reminders: DataFrame, requests: DataFrame) -> DataFrame:
+    ordering = reminders.select("chat_id", "id", "created_at", "completed")
+    return salted_join(ordering, requests.select("chat_id").distinct(), ["chat_id"], "left_semi")
 
 
-def _newest_matches(requests: DataFrame, candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _newest_matches(requests: DataFrame, candidates: DataFrame, keys: Sequence[str], reminders: DataFrame) -> DataFrame:
     """Give each request the newest candidates of its key, down to its `created_at` if it has one.
 
     Every answer is a prefix of the key's list. Requests are sorted into that list to learn their
     prefix's length and then fetch those places, so none meets a row that it does not return.
     """
-    mixed = candidates.unionByName(requests.where("chat_id IS NOT NULL"), allowMissingColumns=True)
+    listed = candidates.select(*keys, "id", "created_at")
+    mixed = listed.unionByName(requests.dropna(subset=keys), allowMissingColumns=True)
     placed = materialize(running(mixed, keys, [*newest_first(), "seq"], n=running_count(F.col("id").isNotNull())))
     prefixes = placed.where("id IS NULL").selectExpr(
         "seq", *keys, "1L AS first_n", "least(n, if(max_rows > 0, max_rows, NULL)) AS last_n"
     )
-    listed = placed.where("id IS NOT NULL").drop("seq")
-    return explode_range(prefixes, "first_n", "last_n", "n").join(listed, [*keys, "n"]).select("seq", "n", *_LISTED)
+    places = placed.where("id IS NOT NULL").select(*keys, "n", "id")
+    wanted = explode_range(prefixes, "first_n", "last_n", "n").join(places, [*keys, "n"]).drop(*keys)
+    return wanted.join(reminders, "id").select("seq", "n", "id", "chat_id", "text", "completed", "created_at")

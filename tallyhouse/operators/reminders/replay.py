@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.commands import is_whole_number, typed_id
 from tallyhouse.functions.times import moment
 from tallyhouse.operators.chat.commands import extract_commands
-from tallyhouse.operators.reminders.lookups import in_views, reminders_for_chats, view_of
+from tallyhouse.operators.reminders.lookups import reminders_for_chats, view_of
 from tallyhouse.operators.reminders.reports import with_completion_rate
-from tallyhouse.operators.reminders.search import matching_ids
+from tallyhouse.operators.reminders.search import find_matches
 from tallyhouse.operators.reminders.table import COLUMNS, follows, highest_id, new_reminders, newest_first
-from tallyhouse.operators.scale.ordered import numbered, running, running_count, running_max, running_sum
-from tallyhouse.operators.scale.skew import find_hot_keys, salted_join
+from tallyhouse.operators.scale.ordered import running, running_count, running_max, running_sum
+from tallyhouse.operators.scale.skew import HotKeys, find_hot_keys, salted_join
 from tallyhouse.operators.scale.spans import top_valid_at, valid_at
 from tallyhouse.runtime import materialize
 from tallyhouse.schemas import LOG_ORDER
@@ -28,7 +28,7 @@ DELETE = "reminderdelete"
 COMPLETED_WORDS = ("completed", "done")
 SEARCH_RESULTS = 10
 
-_SHOWN = ["id", "text", "completed", "created_at"]
+_COMPLETED_BY_THEN = "completed OR (finished IS NOT NULL AND finished < struct(ts, seq)) AS completed"
 
 
 class CommandReplay:
@@ -47,57 +47,59 @@ class CommandReplay:
     @cached_property
     def last_id(self) -> int:
         """The highest id handed out, even if that reminder has been deleted again."""
-        return self._id_before + self._additions.count()
+        return self._id_before + self._additions().count()
 
     def table(self) -> DataFrame:
         """The reminders left at the end."""
-        return self._fates.where(~follows("deleted")).select(*COLUMNS)
+        return self._final_states().where(~follows("last_delete")).select(*COLUMNS)
 
     def changed_rows(self) -> DataFrame:
         """The rows that the commands added, completed or `removed`, for updating a stored table."""
-        touched = self._fates.where("born IS NOT NULL OR deleted IS NOT NULL OR finished IS NOT NULL")
-        return touched.select(*COLUMNS, follows("deleted").alias("removed"))
+        touched = self._final_states().where("coalesce(born, last_complete, last_delete) IS NOT NULL")
+        return touched.select(*COLUMNS, follows("last_delete").alias("removed"))
 
     def history(self) -> DataFrame:
-        """Every version of every reminder, with the time span in which it held and what ended it."""
-        return self._versions.selectExpr(
+        """Every version of every reminder, with the time span in which it held and what ended it.
+
+        Each command of the owner ends a version, and so does the end of the log, up to the first delete.
+        """
+        ends = running(
+            self._owners_commands(self._all_rows).unionByName(self._all_rows, allowMissingColumns=True),
+            ["id"],
+            [F.asc_nulls_last("at.ts"), "at.seq"],
+            self._hot_ids,
+            version=running_sum(F.lit(1)),
+            previous=running_max("at").before(),
+            earlier_deletes=running_count(F.col("deletes")).before(),
+        )
+        return ends.where("earlier_deletes = 0").selectExpr(
             "id",
             "int(version)",
-            "since.seq",
+            "coalesce(previous, born).seq AS seq",
             "chat_id",
             "text",
-            "completed",
-            "completed_at",
-            "coalesce(since.ts, updated_at) AS valid_from",
-            "until.ts AS valid_to",
+            "completed OR previous IS NOT NULL AS completed",
+            "coalesce(previous.ts, completed_at) AS completed_at",
+            "coalesce(previous.ts, updated_at) AS valid_from",
+            "at.ts AS valid_to",
             "CASE WHEN deletes THEN 'deleted' WHEN NOT deletes THEN 'completed' END AS ended_by",
         )
 
     def outcomes(self) -> DataFrame:
         """What became of each add, complete and delete, and how many reminders its chat then holds."""
-        commands = self._commands_named(ADD, COMPLETE, DELETE)
-        lives = self._versions.groupBy("id").agg(
-            F.expr("max(chat_id) AS owner"),
-            F.expr("max(since) FILTER (WHERE version = 1) AS born"),
-            F.expr("max(until) FILTER (WHERE deletes) AS died"),
-        )
-        found = salted_join(self._targeted, lives, ["id"]).where(follows("at") & F.expr("died IS NULL OR at <= died"))
-        verdicts = found.selectExpr("at.seq", "id", "if(owner = chat_id, 'ok', 'not_owner') AS verdict").union(
-            self._versions.where("version = 1 AND since IS NOT NULL").selectExpr("since.seq", "id", "'ok'")
-        )
-        args = F.col("args")
-        failure = (
-            F.when(args == "", F.when(F.col("command") == ADD, "missing_text").otherwise("missing_id"))
-            .when(~is_whole_number(args), "invalid_id")
-            .otherwise("not_found")
-        )
-        return self._with_counts(commands).join(verdicts, "seq", "left").select(
+        lives = self._lives.selectExpr("id", "chat_id AS owner", "born", "died")
+        named = salted_join(self._targeted(), lives, ["id"], hot=self._hot_ids)
+        found = named.where(follows("at") & F.expr("died IS NULL OR at <= died")).select("at.seq", "id", "owner")
+        added = lives.where("born IS NOT NULL").select("born.seq", "id", "owner")
+        judged = self._with_counts(self._commands_named(ADD, COMPLETE, DELETE)).join(found.union(added), "seq", "left")
+        lacks_text = (F.col("command") == ADD) & F.col("id").isNull()
+        return judged.select(
             "seq",
             "ts",
             "chat_id",
             "command",
-            F.coalesce("verdict", failure).alias("status"),
-            F.coalesce("id", typed_id(args)).alias("reminder_id"),
+            F.when(lacks_text, "missing_text").otherwise(_ownership_status()).alias("status"),
+            F.coalesce("id", typed_id(F.col("args"))).alias("reminder_id"),
             F.col("total").alias("chat_total"),
         )
 
@@ -111,120 +113,115 @@ class CommandReplay:
 
         The argument picks the view `shown`. A command that lists nothing gets one row with `n` 0.
         """
-        keys = ["chat_id", "view"]
-        requests = self._commands_named(LIST).select("seq", "ts", "chat_id", view_of(_status_wanted()).alias("view"))
-        spans = in_views(self._spans()).join(requests, keys, "left_semi")
-        listed = numbered(valid_at(requests, spans, keys, ["id", "version"]), ["seq"], newest_first(), "n")
-        return listed.selectExpr("seq", "chat_id", "view AS shown", "if(id IS NULL, 0, n) AS n", *_SHOWN)
+        keys = ["chat_id", "shown"]
+        requests = self._commands_named(LIST).select("seq", "ts", "chat_id", view_of(_status_wanted()).alias("shown"))
+        in_views = """stack(3,
+            'all', true, born, died,
+            'active', NOT completed, born, coalesce(finished, died),
+            'completed', completed OR finished IS NOT NULL, finished, died
+        ) AS (shown, ever, since, until)"""
+        spans = self._lives.selectExpr("*", in_views).where("ever").drop("ever", "born", "died")
+        asked_for = salted_join(spans, requests.select(*keys).distinct(), keys, "left_semi")
+        listed = valid_at(requests, asked_for, keys, newest_first())
+        return listed.selectExpr("seq", "chat_id", "shown", "n", "id", "text", _COMPLETED_BY_THEN, "created_at")
 
     def search_replies(self, count: int = SEARCH_RESULTS) -> DataFrame:
         """For each search command, the `count` newest matches at that moment, as `n` from 1.
 
         A command without a term gets no row, and one that finds nothing gets one row with `n` 0.
         """
-        asked = self._commands_named(SEARCH).where("args <> ''")
-        requests = asked.selectExpr("seq", "ts", "chat_id", "args AS term", "lower(args) AS needle")
-        matches = materialize(matching_ids(requests, self._versions.where("version = 1")))
-        spans = matches.join(self._spans().drop("chat_id"), "id")
-        found = top_valid_at(requests, spans, ["chat_id", "needle"], ["id", "version"], newest_first(), count)
-        return found.selectExpr("seq", "chat_id", "term", "coalesce(n, 0) AS n", *_SHOWN)
+        requests, matches = find_matches(
+            self._commands_named(SEARCH).selectExpr("seq", "ts", "chat_id", "args AS term"),
+            self._lives.selectExpr("chat_id", "text", "id", "created_at", "born AS since", "died AS until"),
+        )
+        found = top_valid_at(requests, materialize(matches), ["search"], newest_first(), count)
+        shown = found.join(self._lives.select("id", "text", "completed", "finished"), "id", "left")
+        return shown.selectExpr("seq", "chat_id", "term", "n", "id", "text", _COMPLETED_BY_THEN, "created_at")
 
     def _commands_named(self, *names: str) -> DataFrame:
         return self._commands.where(F.col("command").isin(*names))
 
-    @cached_property
     def _additions(self) -> DataFrame:
         adds = self._commands_named(ADD).where("args <> ''")
         return adds.selectExpr("seq", "ts", "chat_id", "bigint(NULL) AS user_id", "args AS text")
 
+    def _targeted(self) -> DataFrame:
+        """The completes and deletes that name a possible `id`, each `at` its moment."""
+        named = self._commands_named(COMPLETE, DELETE).withColumn("id", typed_id(F.col("args"))).where("id IS NOT NULL")
+        return named.select("id", "chat_id", moment().alias("at"), (F.col("command") == DELETE).alias("deletes"))
+
+    def _owners_commands(self, rows: DataFrame) -> DataFrame:
+        """Each row beside the completes and deletes that its own chat sent after it was added."""
+        return salted_join(self._targeted(), rows, ["id", "chat_id"], hot=self._hot_ids).where(follows("at"))
+
+    @cached_property
+    def _hot_ids(self) -> HotKeys:
+        return find_hot_keys(self._targeted(), ["id"])
+
     @cached_property
     def _all_rows(self) -> DataFrame:
         """Every reminder that ever exists, as it starts out; `born` is null for stored ones."""
-        return self._stored.unionByName(new_reminders(self._additions, self._id_before), allowMissingColumns=True)
+        return self._stored.unionByName(new_reminders(self._additions(), self._id_before), allowMissingColumns=True)
 
     @cached_property
-    def _targeted(self) -> DataFrame:
-        """The completes and deletes that name a possible id."""
-        named = self._commands_named(COMPLETE, DELETE).select(
-            typed_id(F.col("args")).alias("id"), "chat_id", moment().alias("at"), (F.col("command") == DELETE).alias("deletes")
+    def _lives(self) -> DataFrame:
+        """Every reminder as it starts out, with the moments at which it was `born`, `finished` and `died`."""
+        firsts = (
+            self._owners_commands(self._all_rows.select("id", "chat_id", "born"))
+            .groupBy("id")
+            .agg(F.expr("min(at) AS first_command"), F.expr("min(at) FILTER (WHERE deletes) AS died"))
         )
-        return named.where("id IS NOT NULL")
-
-    @cached_property
-    def _fates(self) -> DataFrame:
-        """Every reminder with its final values and its owner's last complete and delete for it."""
-        last = self._targeted.groupBy("id", "chat_id").agg(
-            F.expr("max(at) FILTER (WHERE NOT deletes) AS finished"), F.expr("max(at) FILTER (WHERE deletes) AS deleted")
+        finished = "if(completed OR first_command <=> died, NULL, first_command) AS finished"
+        lives = self._all_rows.join(firsts, "id", "left")
+        return materialize(lives.selectExpr("id", "chat_id", "text", "completed", "created_at", "born", finished, "died"))
+
+    def _final_states(self) -> DataFrame:
+        """Every reminder with its final values. Only its owner's last complete and delete matter for those."""
+        lasts = (
+            self._targeted()
+            .groupBy("id", "chat_id")
+            .agg(
+                F.expr("max(at) FILTER (WHERE NOT deletes) AS last_complete"),
+                F.expr("max(at) FILTER (WHERE deletes) AS last_delete"),
+            )
         )
-        stamp = F.when(follows("finished"), F.col("finished.ts"))
-        return self._all_rows.join(last, ["id", "chat_id"], "left").withColumns(
+        stamp = F.when(follows("last_complete"), F.col("last_complete.ts"))
+        return self._all_rows.join(lasts, ["id", "chat_id"], "left").withColumns(
             {
-                "completed": F.col("completed") | follows("finished"),
+                "completed": F.col("completed") | stamp.isNotNull(),
                 "completed_at": F.coalesce(stamp, "completed_at"),
                 "updated_at": F.coalesce(stamp, "updated_at"),
             }
         )
 
-    @cached_property
-    def _versions(self) -> DataFrame:
-        """One row per version, valid `since` a moment and `until` the command that ends it.
-
-        Each command of the owner ends a version, and so does the end of the log, up to the first delete.
-        """
-        hot = find_hot_keys(self._targeted, ["id"])
-        commands = self._targeted.withColumnRenamed("at", "until")
-        owned = salted_join(commands, self._all_rows, ["id", "chat_id"], hot=hot).where(follows("until"))
-        ends = running(
-            owned.unionByName(self._all_rows, allowMissingColumns=True),
-            ["id"],
-            [F.asc_nulls_last("until.ts"), "until.seq"],
-            hot,
-            version=running_sum(F.lit(1)),
-            previous=running_max("until").before(),
-            earlier_deletes=running_count(F.col("deletes")).before(),
-        )
-        versions = ends.where("earlier_deletes = 0").withColumns(
-            {
-                "since": F.coalesce("previous", "born"),
-                "completed": F.expr("completed OR previous IS NOT NULL"),
-                "completed_at": F.coalesce("previous.ts", "completed_at"),
-            }
-        )
-        return materialize(versions.drop("born", "previous", "earlier_deletes", "user_id"))
-
-    def _spans(self) -> DataFrame:
-        return self._versions.select("chat_id", "version", "since", "until", *_SHOWN)
-
     def _with_counts(self, commands: DataFrame) -> DataFrame:
         """Add the `total` and `completed` reminders that the sender's chat holds right after each command."""
-        edges = self._versions.selectExpr("chat_id", "completed", "stack(2, since, 1, until, -1) AS (at, step)")
-        steps = edges.where("step > 0 OR at IS NOT NULL").select("chat_id", "at.ts", "at.seq", "step", "completed")
+        events = """stack(3,
+            born, 1, int(completed),
+            finished, 0, 1,
+            died, -1, -int(completed OR finished IS NOT NULL)
+        ) AS (at, added, done)"""
+        steps = self._lives.selectExpr("chat_id", events).where("added > 0 OR at IS NOT NULL")
         moments = (
-            steps.unionByName(commands.select("chat_id", "ts", "seq"), allowMissingColumns=True)
+            steps.select("chat_id", "at.ts", "at.seq", "added", "done")
+            .unionByName(commands.select("chat_id", "ts", "seq"), allowMissingColumns=True)
             .groupBy("chat_id", "ts", "seq")
-            .agg(F.expr("sum(step) AS added"), F.expr("sum(step) FILTER (WHERE completed) AS done"))
+            .agg(F.sum("added").alias("added"), F.sum("done").alias("done"))
         )
-        counts = running(moments, ["chat_id"], LOG_ORDER, total=running_sum("added"), completed=running_sum("done"))
+        hot = find_hot_keys(self._commands, ["chat_id"])
+        counts = running(moments, ["chat_id"], LOG_ORDER, hot, total=running_sum("added"), completed=running_sum("done"))
         return commands.join(counts.select("seq", "total", "completed"), "seq")
 
 
 def check_ownership(messages: DataFrame, reminders: DataFrame) -> DataFrame:
     """Judge each complete and delete command against a table as it is, applying none of them.
 
-    `status` is the first that holds of `missing_id`, `invalid_id`, `not_found`, `not_owner` and `ok`.
+    `status` is `ok`, or else `missing_id`, `invalid_id`, `not_found` or `not_owner`.
     """
-    args = F.col("args")
     commands = extract_commands(messages).where(F.col("command").isin(COMPLETE, DELETE))
     owners = reminders.selectExpr("id AS reminder_id", "chat_id AS owner")
-    status = (
-        F.when(args == "", "missing_id")
-        .when(~is_whole_number(args), "invalid_id")
-        .when(F.expr("owner IS NULL"), "not_found")
-        .when(F.expr("owner <> chat_id"), "not_owner")
-        .otherwise("ok")
-    )
-    judged = commands.withColumn("reminder_id", typed_id(args)).join(owners, "reminder_id", "left")
-    return judged.select("seq", "chat_id", "command", "reminder_id", status.alias("status"))
+    judged = commands.withColumn("reminder_id", typed_id(F.col("args"))).join(owners, "reminder_id", "left")
+    return judged.select("seq", "chat_id", "command", "reminder_id", _ownership_status().alias("status"))
 
 
 def answer_list_requests(messages: DataFrame, reminders: DataFrame) -> DataFrame:
@@ -234,6 +231,17 @@ def answer_list_requests(messages: DataFrame, reminders: DataFrame) -> DataFrame
     return reminders_for_chats(materialize(requests), reminders)
 
 
+def _ownership_status() -> Column:
+    """The verdict on a command, given the `owner` of the reminder that it found, if any."""
+    return (
+        F.when(F.expr("owner = chat_id"), "ok")
+        .when(F.expr("owner IS NOT NULL"), "not_owner")
+        .when(F.expr("args = ''"), "missing_id")
+        .when(is_whole_number(F.col("args")), "not_found")
+        .otherwise("invalid_id")
+    )
+
+
 def _status_wanted() -> Column:
     """The value of `completed` that a list command asks for: null for `all`, and false by default."""
     word = F.lower("args")

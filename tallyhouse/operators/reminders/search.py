@@ -3,48 +3,58 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import strip
 from tallyhouse.functions.wildcards import literal_runs, longest_literal, term_regex, trigrams
-from tallyhouse.operators.scale.skew import salted_join, tiled_join
+from tallyhouse.operators.scale.skew import find_hot_keys, salted_join, tiled_join
 from tallyhouse.runtime import materialize
 
 # Up to this many terms in a chat, trying each on every text is cheaper than indexing the texts.
 MAX_SCANNED_TERMS = 256
 
+_TEST = ["search", "literal", "regex"]
 
-def matching_ids(terms: DataFrame, reminders: DataFrame, max_scanned_terms: int = MAX_SCANNED_TERMS) -> DataFrame:
-    """`(chat_id, needle, id)` for each reminder whose lower-cased text fits `%needle%`.
 
-    `terms` holds `chat_id` and a lower-case `needle`; each distinct pair is searched once. In a chat
-    with many terms, a term meets only the texts that contain its rarest trigram. All other terms
-    are tried on every text of their chat.
+def find_matches(
+    requests: DataFrame, reminders: DataFrame, max_scanned_terms: int = MAX_SCANNED_TERMS
+) -> tuple[DataFrame, DataFrame]:
+    """Search each request's chat for the texts that fit `%term%`, ignoring case.
+
+    Requests for the same thing share a number, `search`, and are searched once. The results are the
+    requests whose term is not blank, with their `search`, and each search's matches, with all
+    columns of `reminders` but `chat_id` and `text`.
+
+    In a chat with many terms, a term meets only the texts that contain its rarest trigram. All
+    other terms are tried on every text of their chat.
     """
-    distinct = terms.select("chat_id", "needle").distinct()
+    asked = requests.withColumn("needle", F.lower(strip("term"))).where("needle <> '' AND chat_id IS NOT NULL")
+    hot = find_hot_keys(asked, ["chat_id"])
+    distinct = asked.groupBy("chat_id", "needle").agg(F.min("seq").alias("search"))
     load = distinct.groupBy("chat_id").agg((F.count("*") > max_scanned_terms).alias("busy"))
-    grams = F.array_distinct(F.flatten(F.transform(literal_runs("needle"), lambda run: trigrams(run))))
-    prepared = materialize(
-        salted_join(distinct, load, ["chat_id"]).select(
-            "chat_id",
-            "needle",
+    grams = F.array_distinct(F.flatten(F.transform(literal_runs("needle"), trigrams)))
+    searches = materialize(
+        salted_join(distinct, load, ["chat_id"], hot=hot).select(
+            *distinct.columns,
             longest_literal("needle").alias("literal"),
             F.when(F.size(literal_runs("needle")) > 1, term_regex("needle")).alias("regex"),
             F.when(F.col("busy") & (F.size(grams) > 0), grams).alias("grams"),
         )
     )
-    texts = reminders.select("chat_id", "id", F.lower("text").alias("haystack"))
-    scanned, indexed = prepared.where("grams IS NULL").drop("grams"), prepared.where("grams IS NOT NULL")
-    candidates = tiled_join(texts, scanned, ["chat_id"])
+
+    texts = reminders.withColumn("text", F.lower("text"))
+    candidates = tiled_join(texts, searches.where("grams IS NULL").select("chat_id", *_TEST), ["chat_id"])
+    indexed = searches.where("grams IS NOT NULL")
     if not indexed.isEmpty():
         candidates = candidates.unionByName(_sharing_rarest_trigram(indexed, texts))
-    matches = candidates.where("contains(haystack, literal) AND (regex IS NULL OR haystack RLIKE regex)")
-    return matches.select("chat_id", "needle", "id")
+    matches = candidates.where("contains(text, literal) AND (regex IS NULL OR text RLIKE regex)")
+    numbered = salted_join(asked, searches.select(*distinct.columns), ["chat_id", "needle"], hot=hot)
+    return numbered.drop("needle"), matches.drop("chat_id", "text", "literal", "regex")
 
 
-def _sharing_rarest_trigram(terms: DataFrame, texts: DataFrame) -> DataFrame:
+def _sharing_rarest_trigram(searches: DataFrame, texts: DataFrame) -> DataFrame:
     gram = ["chat_id", "gram"]
-    wanted = terms.withColumn("gram", F.explode("grams")).drop("grams")
-    searched = texts.join(terms.select("chat_id").distinct(), "chat_id", "left_semi")
-    occurring = searched.select("chat_id", "id", F.explode(trigrams("haystack")).alias("gram"))
-    postings = materialize(occurring.join(wanted.select(*gram).distinct(), gram, "left_semi"))
-    counted = wanted.join(postings.groupBy(*gram).count(), gram, "left")
-    anchors = counted.groupBy("chat_id", "needle", "literal", "regex").agg(F.expr("min(struct(count, gram)).gram AS gram"))
-    return tiled_join(postings, materialize(anchors), gram).drop("gram").join(texts, ["chat_id", "id"])
+    wanted = searches.select("chat_id", *_TEST, F.explode("grams").alias("gram"))
+    searched = salted_join(texts, searches.select("chat_id").distinct(), ["chat_id"], "left_semi")
+    postings = materialize(searched.select("chat_id", "id", F.explode(trigrams("text")).alias("gram")))
+    counted = salted_join(wanted, postings.groupBy(*gram).count(), gram, "left")
+    anchors = counted.groupBy("chat_id", *_TEST).agg(F.expr("min(struct(count, gram)).gram AS gram"))
+    return tiled_join(postings, materialize(anchors), gram).drop(*gram).join(texts, "id")

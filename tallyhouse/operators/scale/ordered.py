@@ -15,6 +15,7 @@ from tallyhouse.operators.scale.skew import HotKeys, find_hot_keys, salted_join
 from tallyhouse.runtime import materialize, shuffle_width
 
 SLICE = "_slice"
+_WHOLE = "_whole"
 
 Order = Sequence[Column | str]
 
@@ -63,8 +64,8 @@ def running(
     the groups, such as the one that `rows` derive from.
     """
     if not keys:
-        sliced = cut_into_slices(rows.withColumn("_whole", F.lit(0)), [], order)
-        return running_in_slices(sliced, ["_whole"], order, **totals).drop("_whole", SLICE)
+        sliced = cut_into_slices(rows.withColumn(_WHOLE, F.lit(0)), [], order)
+        return running_in_slices(sliced, [_WHOLE], order, **totals).drop(_WHOLE, SLICE)
     if find_hot_keys(rows, keys) if hot is None else hot:
         return running_in_slices(cut_into_slices(rows, keys, order), keys, order, **totals).drop(SLICE)
     nothing = F.lit(None)
@@ -72,8 +73,15 @@ def running(
 
 
 def numbered(rows: DataFrame, keys: Sequence[str], order: Order, name: str, hot: HotKeys | None = None) -> DataFrame:
-    """Number the rows of each group from 1, without gaps."""
-    return running(rows, keys, order, hot, **{name: running_sum(F.lit(1))})
+    """Number the rows of each group from 1, without gaps. The arguments are those of `running`."""
+    count = running_sum(F.lit(1))
+    if keys:
+        return running(rows, keys, order, hot, **{name: count})
+    # One group needs no window: the low 33 bits of Spark's increasing id count the rows of a sorted slice.
+    ranged = _ranged(rows.withColumn(_WHOLE, F.lit(0)), order).sortWithinPartitions(*order)
+    sliced = materialize(ranged.withColumn(name, F.monotonically_increasing_id() % 2**33 + 1))
+    offset = sliced.join(F.broadcast(carried_in(sliced, [_WHOLE], _earlier=count)), [_WHOLE, SLICE], "left")
+    return offset.select(*rows.columns, count.merge(F.col("_earlier"), F.col(name)).alias(name))
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int, name: str) -> DataFrame:
@@ -107,8 +115,7 @@ def cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataF
 
     Range boundaries come from a sample, so the result is stored: every reader sees the same cut.
     """
-    ranged = rows.repartitionByRange(shuffle_width(rows.sparkSession), *keys, *order)
-    return materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
+    return materialize(_ranged(rows, [*keys, *order]))
 
 
 def carried_in(sliced: DataFrame, keys: Sequence[str], **totals: Running) -> DataFrame:
@@ -137,6 +144,10 @@ def running_in_slices(sliced: DataFrame, keys: Sequence[str], order: Order, **to
     return joined.select(*sliced.columns, *starts).withColumns(merged).drop(*starts)
 
 
+def _ranged(rows: DataFrame, order: Order) -> DataFrame:
+    return rows.repartitionByRange(shuffle_width(rows.sparkSession), *order).withColumn(SLICE, F.spark_partition_id())
+
+
 def _so_far(total: Running, keys: Sequence[str], order: Order) -> Column:
     last_row = Window.currentRow if total.includes_current else -1
     frame = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)

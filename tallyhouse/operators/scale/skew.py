@@ -40,9 +40,9 @@ class HotKeys:
         return F.xxhash64(*self.keys).isin(*self.hashes)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Count the rows per key, which reads the key columns only, and return the hot keys."""
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(F.count("*").alias("weight"))
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], weight: Column | int = 1) -> HotKeys:
+    """Count the rows per key, each as `weight` rows, and return the hot keys. Other columns are not read."""
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(F.sum(F.lit(weight)).alias("weight"))
     return HotKeys(tuple(keys), tuple(size.key_hash for size in _oversized(sizes)))
 
 

@@ -1,9 +1,9 @@
 """Joining requests to the rows that were valid when each request was made.
 
-A request has `ts` and `seq`. A span is valid between the log moments in its columns `since` and
-`until`, where null means an open end. Comparing every request with every span of its key would be
-quadratic. Instead a key's requests are numbered in log order as turns, and one ordered pass gives
-each span the range of turns that it covers.
+A request has `ts` and `seq`. A span has an `id` that is unique within its key, and is valid between
+the log moments `since` and `until`, where null means an open end. Comparing every request with
+every span of its key would be quadratic. Instead a key's requests are numbered in log order as
+turns, and one ordered pass gives each span the range of turns that it covers.
 """
 
 from collections.abc import Sequence
@@ -11,76 +11,76 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import moment
-from tallyhouse.operators.scale.ordered import Order, running, running_count, running_sum, top_rows
-from tallyhouse.operators.scale.skew import explode_range, salted_join
+from tallyhouse.operators.scale.ordered import Order, numbered, running, running_count, running_sum, top_rows
+from tallyhouse.operators.scale.skew import explode_range, find_hot_keys, salted_join
 from tallyhouse.runtime import materialize
 
-# Block (level, index) holds the turns index * 2^level up to (index + 1) * 2^level - 1.
-_BLOCKS_AROUND_TURN = """
-    transform(sequence(0, length(bin(turn)) - 1), level -> struct(level, shiftright(turn, level) AS index))
-"""
-# At each level, the first and last whole blocks of a range are needed unless they pair up into a larger one.
-_BLOCKS_OF_RANGE = """
+# Turn t is leaf 2^62 + t of a binary tree in which node n has the children 2n and 2n + 1.
+_FIRST_LEAF = 2**62
+_NODES_ABOVE_TURN = f"transform(sequence(0, length(bin(turn)) - 1), level -> shiftright({_FIRST_LEAF} + turn, level))"
+# Of the nodes of one level that lie within a range, only those at its ends can lack a parent within it.
+_NODES_OF_RANGE = f"""
     flatten(transform(
         transform(sequence(0, length(bin(last_turn - first_turn + 1)) - 1), level -> struct(
-            level, shiftright(first_turn - 1, level) + 1 AS low, shiftright(last_turn + 1, level) - 1 AS high)),
-        whole -> array_compact(array(
-            if(whole.low <= whole.high AND whole.low % 2 = 1, struct(whole.level, whole.low AS index), NULL),
-            if(whole.low <= whole.high AND whole.high % 2 = 0, struct(whole.level, whole.high AS index), NULL)))))
+            shiftright({_FIRST_LEAF} + first_turn - 1, level) + 1 AS low,
+            shiftright({_FIRST_LEAF} + last_turn + 1, level) - 1 AS high)),
+        ends -> array_compact(array(
+            if(ends.low <= ends.high AND ends.low % 2 = 1, ends.low, NULL),
+            if(ends.low <= ends.high AND ends.high % 2 = 0, ends.high, NULL)))))
 """
 
 
-def valid_at(requests: DataFrame, spans: DataFrame, keys: Sequence[str], span_key: Sequence[str]) -> DataFrame:
-    """Left join each request to all spans of its key that are valid at its moment.
+def valid_at(requests: DataFrame, spans: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Each request with all spans of its key that are valid at its moment, numbered in `order` as `n`.
 
-    `span_key` names the columns that tell a key's spans apart. The work is that of the output.
+    A request without any gets one row with `n` 0. The work is proportional to the output.
     """
-    turns, covering = _number_turns(requests, spans, keys, span_key)
-    pairs = explode_range(covering, "first_turn", "last_turn", "turn")
-    answered = pairs.join(turns, [*keys, "turn"])
-    return answered.unionByName(turns.where("valid_spans = 0"), allowMissingColumns=True).drop("turn", "valid_spans")
+    turns, covering = _number_turns(requests, spans, keys)
+    request = [*keys, "turn"]
+    hot = find_hot_keys(turns, request, weight=F.col("valid_spans"))
+    pairs = salted_join(explode_range(covering, "first_turn", "last_turn", "turn"), turns, request, hot=hot)
+    return _with_unanswered(numbered(pairs, request, order, "n", hot), turns)
 
 
-def top_valid_at(
-    requests: DataFrame, spans: DataFrame, keys: Sequence[str], span_key: Sequence[str], order: Order, count: int
-) -> DataFrame:
-    """Like `valid_at`, but only each request's first `count` spans in `order`, numbered as `n`.
+def top_valid_at(requests: DataFrame, spans: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
+    """Like `valid_at`, but only each request's first `count` spans.
 
-    A range of turns is cut into a logarithmic number of aligned blocks, and each block keeps its
-    best spans. A request picks from the blocks around its turn, never from all valid spans.
+    This is a segment tree laid out as rows. A span is filed under the few nodes that make up its
+    range and each node keeps its best spans, so a request picks from the nodes above its turn
+    instead of from all valid spans.
     """
-    turns, covering = _number_turns(requests, spans, keys, span_key)
-    block = [*keys, "level", "index"]
-    filed = covering.select("*", F.inline(F.expr(_BLOCKS_OF_RANGE))).drop("first_turn", "last_turn")
-    best = top_rows(filed, block, order, count, "n").drop("n")
-    offered = salted_join(turns.select("*", F.inline(F.expr(_BLOCKS_AROUND_TURN))), best, block)
-    answered = top_rows(offered, ["seq"], order, count, "n").drop("level", "index")
-    return answered.unionByName(turns.where("valid_spans = 0"), allowMissingColumns=True).drop("turn", "valid_spans")
+    turns, covering = _number_turns(requests, spans, keys)
+    node = ["node", *keys]
+    filed = covering.withColumn("node", F.explode(F.expr(_NODES_OF_RANGE))).drop("first_turn", "last_turn")
+    best = top_rows(filed, node, order, count, "n").drop("n")
+    offered = salted_join(turns.withColumn("node", F.explode(F.expr(_NODES_ABOVE_TURN))), best, node)
+    return _with_unanswered(top_rows(offered, ["seq"], order, count, "n").drop("node"), turns)
 
 
-def _number_turns(
-    requests: DataFrame, spans: DataFrame, keys: Sequence[str], span_key: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
+def _number_turns(requests: DataFrame, spans: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Requests with `turn` and `valid_spans`; spans that cover any with `first_turn` and `last_turn`."""
-    request_values = [name for name in requests.columns if name not in keys]
-    span_values = [name for name in spans.columns if name not in (*keys, *span_key, "since", "until")]
-    edges = F.array(
-        F.struct(F.col("since").alias("at"), F.lit(1).alias("step"), F.struct(*span_values).alias("span")),
-        F.struct(F.col("until").alias("at"), F.lit(-1).alias("step"), F.lit(None).alias("span")),
-    )
-    points = spans.select(*keys, *span_key, F.inline(edges)).unionByName(
-        requests.select(*keys, moment().alias("at"), F.lit(0).alias("step"), F.struct(*request_values).alias("request")),
-        allowMissingColumns=True,
+    request = f"struct({', '.join(name for name in requests.columns if name not in keys)}) AS request"
+    span = f"struct({', '.join(name for name in spans.columns if name not in (*keys, 'id', 'since', 'until'))})"
+    ends = spans.selectExpr(*keys, "id", f"stack(2, since, 1, {span}, until, -1, NULL) AS (at, step, span)")
+    points = ends.select(*keys, "id", "at.ts", "at.seq", "step", "span").unionByName(
+        requests.selectExpr(*keys, "ts", "seq", "0 AS step", request), allowMissingColumns=True
     )
-    order = [F.expr("at IS NULL AND step < 0"), "at.ts", "at.seq", *span_key]
-    passed = materialize(
-        running(points, keys, order, turn=running_count(F.col("step") == 0), valid_spans=running_sum("step"))
-    )
-    turns = passed.where("step = 0").select(*keys, "turn", "valid_spans", "request.*")
+    order = [F.expr("ts IS NULL AND step < 0"), "ts", "seq", "id"]
+    totals = {"turn": running_count(F.expr("step = 0")), "valid_spans": running_sum("step")}
+    passed = materialize(running(points, keys, order, **totals).drop("ts", "seq"))
     ranges = (
         passed.where("step <> 0")
-        .groupBy(*keys, *span_key)
-        .agg(F.expr("min(turn) + 1 AS first_turn"), F.expr("max(turn) AS last_turn"), F.expr("any_value(span, true) AS span"))
+        .groupBy("id", *keys)
+        .agg(
+            F.expr("min(turn) + 1 AS first_turn"),
+            F.expr("max(turn) AS last_turn"),
+            F.any_value("span", ignoreNulls=True).alias("span"),
+        )
     )
-    return turns, ranges.where("first_turn <= last_turn").select(*keys, *span_key, "first_turn", "last_turn", "span.*")
+    turns = passed.where("step = 0").select(*keys, "turn", "valid_spans", "request.*")
+    return turns, ranges.where("first_turn <= last_turn").select(*keys, "id", "first_turn", "last_turn", "span.*")
+
+
+def _with_unanswered(answers: DataFrame, turns: DataFrame) -> DataFrame:
+    unanswered = turns.where("valid_spans = 0").withColumn("n", F.lit(0))
+    return answers.unionByName(unanswered, allowMissingColumns=True).drop("turn", "valid_spans")

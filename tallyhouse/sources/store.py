@@ -8,10 +8,12 @@ each table. A job that fails before that leaves the previous state in force. Not
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -71,8 +73,10 @@ class Store:
         return rows.join(self.read(table), list(key), "left_anti").select(*rows.columns)
 
     def commit(self, changes: Mapping[str, Change], **marks: Any) -> None:
-        """Write all changes, then publish them in one step together with `marks` (JSON values)."""
-        tables = {**self._tables, **{table: self._stage(table, change) for table, change in changes.items()}}
+        """Write all changes side by side, then publish them in one step together with `marks` (JSON values)."""
+        with ThreadPoolExecutor() as pool:
+            staged = {table: pool.submit(self._in_thread(self._stage), table, change) for table, change in changes.items()}
+        tables = {**self._tables, **{table: entry.result() for table, entry in staged.items()}}
         marks = {**self.marks, **marks}
         try:
             self._files.create_text(self._manifest_path(self.version + 1), json.dumps({"tables": tables, "marks": marks}))
@@ -80,6 +84,10 @@ class Store:
             raise RuntimeError(f"Another job changed {self.location} in the meantime; nothing was committed.") from error
         self.version, self._tables, self.marks = self.version + 1, tables, marks
 
+    def _in_thread(self, work: Callable) -> Callable:
+        """Let work on another thread keep this thread's job group, so that it is cancelled with it."""
+        return inheritable_thread_target(self.spark)(work)
+
     def _stage(self, table: str, change: Change) -> dict:
         """Write one change and return the manifest entry that would put it in force."""
         entry = self._tables.get(table)

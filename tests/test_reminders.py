@@ -94,16 +94,17 @@ def test_random_calls_match_a_plain_loop(spark, either_plan):
 def test_search_finds_what_a_plain_scan_finds(spark, split_hot_keys, max_scanned_terms):
     random = Random(9)
     stored = [reminder(n, random.choice([1, 1, 2]), text="".join(random.choices("aabB🎂%\\", k=n % 25))) for n in range(120)]
-    asked = [{"chat_id": random.choice([1] * 40 + [2, 3]), "term": "".join(random.choices("aaabb🎂z%_\\", k=n % 6 + 1))} for n in range(200)]
-    terms = frame(spark, asked, REMINDER_LOOKUPS).withColumnRenamed("term", "needle")
-    expected = {
-        (call["chat_id"], call["term"], row["id"])
-        for call in asked
+    terms = ("".join(random.choices("aaabB🎂z%_\\", k=n % 6 + 1)) for n in range(200))
+    calls = log({"chat_id": random.choice([1] * 40 + [2, 3]), "term": term} for term in terms)
+    expected = [
+        (call["seq"], row["id"])
+        for call in calls
         for row in stored
-        if call["chat_id"] == row["chat_id"] and like(row["text"].lower(), call["term"])
-    }
-    found = search.matching_ids(terms, frame(spark, stored, REMINDERS), max_scanned_terms)
-    assert tuples(found, "chat_id", "needle", "id") == sorted(expected)
+        if call["chat_id"] == row["chat_id"] and like(row["text"].lower(), call["term"].lower())
+    ]
+    requests = frame(spark, calls, REMINDER_LOOKUPS).select("seq", "chat_id", "term")
+    asked, matches = search.find_matches(requests, frame(spark, stored, REMINDERS), max_scanned_terms)
+    assert tuples(asked.join(matches, "search"), "seq", "id") == expected
 
 
 def test_a_long_digest_is_whole_in_two_pieces_and_in_pages(spark, either_plan):

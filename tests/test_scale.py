@@ -139,8 +139,9 @@ def test_requests_meet_the_spans_valid_at_their_moment(spark, either_plan):
             started = [span for span in held if not span["since"] or span["since"]["seq"] < request["seq"]]
             valid = [span for span in started if not span["until"] or request["seq"] < span["until"]["seq"]]
             best = sorted((span["score"], span["id"]) for span in valid if span["key"] == request["key"])[:count]
-            pairs += [{"seq": request["seq"], "id": number} for _, number in best or [(0, None)]]
+            listed = [{"n": n, "id": number} for n, (_, number) in enumerate(best, 1)] or [{"n": 0, "id": None}]
+            pairs += [{"seq": request["seq"], **row} for row in listed]
         return pairs
 
-    assert_same_rows(spans.valid_at(requests, rows, ["key"], ["id"]).select("seq", "id"), expected(len(held)))
-    assert_same_rows(spans.top_valid_at(requests, rows, ["key"], ["id"], ["score"], 3).select("seq", "id"), expected(3))
+    assert_same_rows(spans.valid_at(requests, rows, ["key"], ["score"]).select("seq", "n", "id"), expected(len(held)))
+    assert_same_rows(spans.top_valid_at(requests, rows, ["key"], ["score"], 3).select("seq", "n", "id"), expected(3))
