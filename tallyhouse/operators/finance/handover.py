@@ -23,12 +23,17 @@ from tallyhouse.operators.scale.ordered import (
 from tallyhouse.runtime import materialize
 from tallyhouse.schemas import LOG_ORDER
 
+# Up to this many openers between two cancel words are followed in order, within one row.
+MAX_FOLDED_OPENERS = 10_000
+
+_STRETCH = ["chat_id", "stretch"]
+
 
 def open_at_slice_starts(sliced: DataFrame, rules: SessionRules) -> DataFrame:
     """At most one row per slice: its `SLICE`, and the `seq` of the opener whose session it begins in."""
     openers = materialize(_trailing_openers(sliced, rules))
-    chains = reachable(openers.where("sure").selectExpr("seq AS node"), _successors(openers, rules))
-    accepted = openers.join(chains.toDF("seq"), "seq", "left_semi").select("chat_id", SLICE, moment().alias("opener"))
+    foldable = openers.groupBy(*_STRETCH).count().where(f"count > {MAX_FOLDED_OPENERS}").isEmpty()
+    accepted = (_folded if foldable else _chained)(openers).select("chat_id", SLICE, moment().alias("opener"))
     before = carried_in(
         sliced.unionByName(accepted, allowMissingColumns=True),
         ["chat_id"],
@@ -58,15 +63,23 @@ def _trailing_openers(sliced: DataFrame, rules: SessionRules) -> DataFrame:
     judged = openers.withColumn("sure", ~contested.eqNullSafe(True))
     last_sure = F.max(F.when(F.col("sure"), moment())).over(Window.partitionBy("chat_id", SLICE))
     trailing = judged.withColumn("last_sure", last_sure).where("last_sure IS NULL OR struct(ts, seq) >= last_sure")
-    return trailing.select("chat_id", SLICE, "stretch", "ts", "seq", "checked_at", "sure")
+    return trailing.select(*_STRETCH, SLICE, "ts", "seq", "checked_at", "sure", rules.deadline("ts").alias("due"))
 
 
-def _successors(openers: DataFrame, rules: SessionRules) -> DataFrame:
-    """Link each opener to the first of its stretch that would find its session gone, unless that is sure."""
-    stretch = ["chat_id", "stretch"]
-    deadlines = openers.select(*stretch, "seq", rules.deadline("ts").alias("at"))
-    arrivals = openers.selectExpr(*stretch, "seq", "checked_at AS at", "struct(ts, seq, sure) AS arrival")
-    latest_first = [F.desc("at"), F.expr("arrival IS NOT NULL"), "seq"]
+def _folded(openers: DataFrame) -> DataFrame:
+    """The accepted openers, by walking through each stretch."""
+    listed = F.sort_array(F.collect_list(F.struct("ts", "seq", SLICE, "checked_at", "due"))).alias("listed")
+    walk = """aggregate(listed, slice(listed, 1, 1), (accepted, opener) ->
+        if(opener.checked_at > element_at(accepted, -1).due, array_append(accepted, opener), accepted))"""
+    return openers.groupBy(*_STRETCH).agg(listed).selectExpr("chat_id", f"inline({walk})")
+
+
+def _chained(openers: DataFrame) -> DataFrame:
+    """The accepted openers of stretches of any length: each is linked to the first that finds its session gone."""
+    deadlines = openers.selectExpr(*_STRETCH, "seq", "due AS at")
+    arrivals = openers.selectExpr(*_STRETCH, "seq", "checked_at AS at", "struct(ts, seq, sure) AS arrival")
     timeline = deadlines.unionByName(arrivals, allowMissingColumns=True)
-    followed = running(timeline, stretch, latest_first, following=running_min("arrival"))
-    return followed.where("arrival IS NULL AND NOT following.sure").selectExpr("seq AS node", "following.seq AS next")
+    latest_first = [F.desc("at"), F.expr("arrival IS NOT NULL"), "seq"]
+    followed = running(timeline, _STRETCH, latest_first, following=running_min("arrival"))
+    links = followed.where("arrival IS NULL AND NOT following.sure").selectExpr("seq AS node", "following.seq AS next")
+    return openers.join(reachable(openers.where("sure").selectExpr("seq AS node"), links).toDF("seq"), "seq")

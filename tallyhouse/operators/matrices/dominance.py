@@ -1,7 +1,7 @@
 """Choices that another choice matches on every criterion and beats on one."""
 
-from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.matrices.model import CHOICE, CRITERION, Matrices
-from tallyhouse.operators.matrices.scoring import rank_choices
 from tallyhouse.operators.scale.ordered import numbered
 from tallyhouse.operators.scale.skew import find_hot_keys, salted_join
 from tallyhouse.runtime import materialize, shuffle_width
@@ -25,28 +24,37 @@ def dominated_choices(matrices: Matrices, block_size: int = PROFILES_PER_BLOCK)
     and the blocks before it. Each comparison is a few bit-set operations per criterion and returns
     one count per profile, so pairs of choices are never shuffled. Most matrices are a single block.
     """
-    counted = matrices.cells.where("grade <> 0").join(matrices.criteria, CRITERION, "left_semi")
-    grades = counted.groupBy(*CHOICE).agg(F.expr("sort_array(collect_list(struct(criterion_id, grade))) AS grades"))
-    graded = rank_choices(matrices).join(grades, CHOICE, "left")
-    choices = materialize(graded.selectExpr(*CHOICE, "rank", "total", "coalesce(grades, array()) AS grades"))
-    hot = find_hot_keys(choices, ["matrix_id"])
-    profiles = choices.groupBy("matrix_id", "grades", "total").agg(F.min("rank").alias("lead"), F.count("*").alias("copies"))
-
-    placed = numbered(profiles, ["matrix_id"], ["lead"], "place", hot)
+    choices = materialize(_with_grades(matrices))
+    hot = find_hot_keys(matrices.choices, ["matrix_id"])
+    profiles = materialize(
+        choices.groupBy("matrix_id", "grades", "total").agg(
+            F.min(F.struct("position", "choice_id")).alias("first"), F.count("*").alias("copies")
+        )
+    ).selectExpr("matrix_id", "grades", "total", "copies", "first.position", "first.choice_id AS lead")
+    placed = numbered(profiles, ["matrix_id"], [F.desc("total"), "position", "lead"], "place", hot)
     blocks = placed.groupBy("matrix_id", F.expr(f"(place - 1) DIV {block_size} AS block")).agg(
-        F.expr("sort_array(collect_list(struct(lead, total, copies, grades))) AS profiles")
+        F.expr("sort_array(collect_list(struct(place, lead, total, copies, grades))) AS profiles")
     )
     verdicts = (
         _block_pairs(materialize(blocks))
-        .mapInArrow(_compare_blocks, "matrix_id string, lead long, dominators long, best_rank long")
+        .mapInArrow(_compare_blocks, "matrix_id string, lead string, dominators long, place long, best string")
         .groupBy("matrix_id", "lead")
-        .agg(F.sum("dominators").alias("dominators"), F.min("best_rank").alias("rank"))
-        .join(choices.selectExpr("matrix_id", "rank", "choice_id AS best_dominator"), ["matrix_id", "rank"])
-        .join(profiles, ["matrix_id", "lead"])
-        .select("matrix_id", "grades", "dominators", "best_dominator")
+        .agg(F.sum("dominators").alias("dominators"), F.min_by("best", "place").alias("best_dominator"))
+        .join(profiles.select("matrix_id", "lead", "grades"), ["matrix_id", "lead"])
+    )
+    return salted_join(choices, verdicts, ["matrix_id", "grades"], "left", hot).selectExpr(
+        *CHOICE, "coalesce(dominators, 0) AS dominators", "dominators IS NULL AS on_front", "best_dominator"
+    )
+
+
+def _with_grades(matrices: Matrices) -> DataFrame:
+    """Each choice with its non-zero `grades` and their `total`."""
+    counted = matrices.cells.where("grade <> 0").join(matrices.criteria, CRITERION, "left_semi")
+    sums = counted.groupBy(*CHOICE).agg(
+        F.expr("sort_array(collect_list(struct(criterion_id, grade))) AS grades"), F.sum("grade").alias("total")
     )
-    judged = salted_join(choices, verdicts, ["matrix_id", "grades"], "left", hot)
-    return judged.selectExpr(*CHOICE, "coalesce(dominators, 0) AS dominators", "dominators IS NULL AS on_front", "best_dominator")
+    graded = matrices.choices.join(sums, CHOICE, "left")
+    return graded.selectExpr(*CHOICE, "position", "coalesce(total, 0) AS total", "coalesce(grades, array()) AS grades")
 
 
 def _block_pairs(blocks: DataFrame) -> DataFrame:
@@ -58,41 +66,62 @@ def _block_pairs(blocks: DataFrame) -> DataFrame:
     return spread.select("matrix_id", "profiles", "rivals")
 
 
-def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [_dominated(own.as_py(), rivals.as_py()) for own, rivals in zip(batch["profiles"], batch["rivals"])]
-        matrix_ids = batch["matrix_id"].take(np.repeat(np.arange(len(batch)), [len(rows) for rows in found]))
-        yield pa.record_batch([matrix_ids, *np.concatenate(found).T], ["matrix_id", "lead", "dominators", "best_rank"])
-
-
-def _dominated(profiles: list[dict], rivals: list[dict]) -> np.ndarray:
-    """Rows of (lead, dominators, best rank) for the profiles that some rival dominates."""
-
-    def column(block: list[dict], name: str) -> np.ndarray:
-        return np.array([profile[name] for profile in block], dtype=np.int64)
+class _Block(NamedTuple):
+    """Consecutive profiles of a batch, from index `start`, and their non-zero grades as parallel arrays."""
 
-    own, other = _by_criterion(profiles), _by_criterion(rivals)
-    beaten = _at_least(column(rivals, "total"), column(profiles, "total") + 1)
-    for criterion in own.keys() | other.keys():
-        beaten &= _at_least(_dense(other[criterion], len(rivals)), _dense(own[criterion], len(profiles)))
-    hit = beaten.any(axis=1)
-    by_rival = np.unpackbits(beaten[hit], axis=1, count=len(rivals))
-    best = column(rivals, "lead")[by_rival.argmax(axis=1)]
-    return np.column_stack([column(profiles, "lead")[hit], by_rival @ column(rivals, "copies"), best])
+    start: int
+    totals: np.ndarray
+    copies: np.ndarray
+    cell_owners: np.ndarray
+    cell_criteria: np.ndarray
+    cell_grades: np.ndarray
 
+    def grades_for(self, criteria: np.ndarray) -> Iterator[np.ndarray]:
+        """All profiles' grades, one criterion at a time."""
+        order = np.argsort(self.cell_criteria)
+        bounds = np.searchsorted(self.cell_criteria[order], criteria[1:])
+        for cells in np.split(order, bounds):
+            grades = np.zeros_like(self.totals)
+            grades[self.cell_owners[cells] - self.start] = self.cell_grades[cells]
+            yield grades
 
-def _by_criterion(block: list[dict]) -> defaultdict[str, dict[int, int]]:
-    grades = defaultdict(dict)
-    for place, profile in enumerate(block):
-        for cell in profile["grades"]:
-            grades[cell["criterion_id"]][place] = cell["grade"]
-    return grades
 
-
-def _dense(grades: dict[int, int], size: int) -> np.ndarray:
-    values = np.zeros(size, dtype=np.int64)
-    values[list(grades)] = list(grades.values())
-    return values
+def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        both = pa.concat_arrays([batch["profiles"], batch["rivals"]])
+        profiles, blocks = both.flatten(), _unpack(both)
+        found = np.concatenate(list(map(_dominated, blocks[: len(batch)], blocks[len(batch) :])))
+        losers, dominators, winners = found.T
+        columns = {
+            "matrix_id": batch["matrix_id"].take(both.value_parent_indices().take(losers)),
+            "lead": profiles.field("lead").take(losers),
+            "dominators": dominators,
+            "place": profiles.field("place").take(winners),
+            "best": profiles.field("lead").take(winners),
+        }
+        yield pa.record_batch(columns)
+
+
+def _unpack(blocks: pa.ListArray) -> list[_Block]:
+    profiles, starts = blocks.flatten(), blocks.offsets.to_numpy()
+    cells, owners = profiles.field("grades").flatten(), profiles.field("grades").value_parent_indices()
+    per_profile = [profiles.field("total"), profiles.field("copies")]
+    per_cell = [owners, cells.field("criterion_id").dictionary_encode().indices, cells.field("grade")]
+    parts = [np.split(values.to_numpy(), starts[1:-1]) for values in per_profile]
+    parts += [np.split(values.to_numpy(), np.searchsorted(owners, starts[1:-1])) for values in per_cell]
+    return list(map(_Block, starts, *parts))
+
+
+def _dominated(own: _Block, rivals: _Block) -> np.ndarray:
+    """Rows of (profile, its dominators, the first of them) for the profiles that some rival dominates."""
+    criteria = np.union1d(own.cell_criteria, rivals.cell_criteria)
+    beaten = _at_least(rivals.totals, own.totals + 1)
+    for offered, needed in zip(rivals.grades_for(criteria), own.grades_for(criteria), strict=True):
+        beaten &= _at_least(offered, needed)
+    losers = np.flatnonzero(beaten.any(axis=1))
+    by_rival = np.unpackbits(beaten[losers], axis=1, count=len(rivals.totals))
+    dominators = np.einsum("ij,j->i", by_rival, rivals.copies)
+    return np.column_stack([own.start + losers, dominators, rivals.start + by_rival.argmax(axis=1)])
 
 
 def _at_least(offered: np.ndarray, needed: np.ndarray) -> np.ndarray:

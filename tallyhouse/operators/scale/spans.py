@@ -17,17 +17,6 @@ from tallyhouse.runtime import materialize
 
 # Turn t is leaf 2^62 + t of a binary tree in which node n has the children 2n and 2n + 1.
 _FIRST_LEAF = 2**62
-_NODES_ABOVE_TURN = f"transform(sequence(0, length(bin(turn)) - 1), level -> shiftright({_FIRST_LEAF} + turn, level))"
-# Of the nodes of one level that lie within a range, only those at its ends can lack a parent within it.
-_NODES_OF_RANGE = f"""
-    flatten(transform(
-        transform(sequence(0, length(bin(last_turn - first_turn + 1)) - 1), level -> struct(
-            shiftright({_FIRST_LEAF} + first_turn - 1, level) + 1 AS low,
-            shiftright({_FIRST_LEAF} + last_turn + 1, level) - 1 AS high)),
-        ends -> array_compact(array(
-            if(ends.low <= ends.high AND ends.low % 2 = 1, ends.low, NULL),
-            if(ends.low <= ends.high AND ends.high % 2 = 0, ends.high, NULL)))))
-"""
 
 
 def valid_at(requests: DataFrame, spans: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
@@ -51,18 +40,19 @@ def top_valid_at(requests: DataFrame, spans: DataFrame, keys: Sequence[str], ord
     """
     turns, covering = _number_turns(requests, spans, keys)
     node = ["node", *keys]
-    filed = covering.withColumn("node", F.explode(F.expr(_NODES_OF_RANGE))).drop("first_turn", "last_turn")
-    best = top_rows(filed, node, order, count, "n").drop("n")
-    offered = salted_join(turns.withColumn("node", F.explode(F.expr(_NODES_ABOVE_TURN))), best, node)
+    best = top_rows(_under_nodes(covering), node, order, count, "n").drop("n")
+    above = _with_levels(turns, "turn").selectExpr(*turns.columns, f"shiftright({_FIRST_LEAF} + turn, level) AS node")
+    offered = salted_join(above, best, node)
     return _with_unanswered(top_rows(offered, ["seq"], order, count, "n").drop("node"), turns)
 
 
 def _number_turns(requests: DataFrame, spans: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Requests with `turn` and `valid_spans`; spans that cover any with `first_turn` and `last_turn`."""
     request = f"struct({', '.join(name for name in requests.columns if name not in keys)}) AS request"
-    span = f"struct({', '.join(name for name in spans.columns if name not in (*keys, 'id', 'since', 'until'))})"
-    ends = spans.selectExpr(*keys, "id", f"stack(2, since, 1, {span}, until, -1, NULL) AS (at, step, span)")
-    points = ends.select(*keys, "id", "at.ts", "at.seq", "step", "span").unionByName(
+    values = [name for name in spans.columns if name not in (*keys, "id", "since", "until")]
+    ends = spans.selectExpr("*", "stack(2, since, 1, until, -1) AS (at, step)")
+    values_at_start = (f"if(step > 0, {name}, NULL) AS {name}" for name in values)
+    points = ends.selectExpr(*keys, "id", "at.ts", "at.seq", "step", *values_at_start).unionByName(
         requests.selectExpr(*keys, "ts", "seq", "0 AS step", request), allowMissingColumns=True
     )
     order = [F.expr("ts IS NULL AND step < 0"), "ts", "seq", "id"]
@@ -74,11 +64,27 @@ def _number_turns(requests: DataFrame, spans: DataFrame, keys: Sequence[str]) ->
         .agg(
             F.expr("min(turn) + 1 AS first_turn"),
             F.expr("max(turn) AS last_turn"),
-            F.any_value("span", ignoreNulls=True).alias("span"),
+            *(F.any_value(name, ignoreNulls=True).alias(name) for name in values),
         )
     )
     turns = passed.where("step = 0").select(*keys, "turn", "valid_spans", "request.*")
-    return turns, ranges.where("first_turn <= last_turn").select(*keys, "id", "first_turn", "last_turn", "span.*")
+    return turns, ranges.where("first_turn <= last_turn")
+
+
+def _under_nodes(spans: DataFrame) -> DataFrame:
+    """Each span once for every `node` that lies within its range of turns while the node's parent does not."""
+    within = _with_levels(spans, "last_turn - first_turn + 1").selectExpr(
+        "*",
+        f"shiftright({_FIRST_LEAF} + first_turn - 1, level) + 1 AS low",
+        f"shiftright({_FIRST_LEAF} + last_turn + 1, level) - 1 AS high",
+    )
+    ends = within.where("low <= high").selectExpr("*", "stack(2, low, 1, high, 0) AS (node, unpaired_side)")
+    return ends.where("node % 2 = unpaired_side").select(*spans.columns, "node").drop("first_turn", "last_turn")
+
+
+def _with_levels(rows: DataFrame, leaves: str) -> DataFrame:
+    """Each row once for every `level` whose nodes span no more than so many leaves."""
+    return rows.selectExpr("*", f"explode(sequence(0, length(bin({leaves})) - 1)) AS level")
 
 
 def _with_unanswered(answers: DataFrame, turns: DataFrame) -> DataFrame:

@@ -6,13 +6,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from tallyhouse.runtime import scratch_folder
-
 
 class FileSystem:
     """The Hadoop file system that holds `location`."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._location = location
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -32,24 +31,22 @@ class FileSystem:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
-        """Make a file appear with all its content at once; fail if it is there already."""
+    def create_text(self, path: str, text: str) -> bool:
+        """Make a file appear with all its content at once; false if it is there already."""
         draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(path) or not self._files.rename(draft, self._path(path)):
-            raise FileExistsError(path)
-
-
-@contextmanager
-def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A new, uniquely named folder that all executors can reach. It alone is removed afterwards."""
-    folder = scratch_folder(spark, purpose)
-    files = FileSystem(spark, folder)
-    try:
-        yield folder
-    finally:
-        files._files.delete(files._path(folder), True)
+        return not self.exists(path) and self._files.rename(draft, self._path(path))
+
+    @contextmanager
+    def temporary_folder(self, purpose: str) -> Iterator[str]:
+        """Make a new, uniquely named folder at this location, and remove just that folder afterwards."""
+        folder = f"{self._location}/{purpose}-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._files.delete(self._path(folder), True)

@@ -8,9 +8,9 @@ each table. A job that fails before that leaves the previous state in force. Not
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -20,8 +20,8 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.sources.files import FileSystem
 
-# Upserts are laid over a table when it is read; the table is rewritten once there are this many.
-MAX_OVERLAYS = 16
+# This many appends or upserts are merged into one folder, so a stream's tables stay quick to read.
+MERGE_AFTER = 16
 
 
 @dataclass(frozen=True)
@@ -45,6 +45,17 @@ class Upsert:
 Change = DataFrame | Append | Upsert
 
 
+@dataclass(frozen=True)
+class _Table:
+    """A manifest's entry. `overlays` hold upserts, which are laid over the `folders` on reading."""
+
+    schema: dict
+    folders: Sequence[str]
+    appends: int = 0
+    overlays: Sequence[str] = ()
+    key: Sequence[str] = ()
+
+
 class Store:
     """The tables and marks at a location, as of the latest commit. It takes one writer at a time."""
 
@@ -54,77 +65,82 @@ class Store:
         self._files = FileSystem(spark, location)
         self.version = self._latest_version()
         manifest = json.loads(self._files.read_text(self._manifest_path(self.version))) if self.version else {}
-        self._tables: dict[str, dict] = manifest.get("tables", {})
+        self._tables = {name: _Table(**entry) for name, entry in manifest.get("tables", {}).items()}
         self.marks: dict[str, Any] = manifest.get("marks", {})
 
-    def __contains__(self, table: str) -> bool:
-        return table in self._tables
+    def __contains__(self, name: str) -> bool:
+        return name in self._tables
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, name: str) -> DataFrame:
         """The committed rows of a table."""
-        if table not in self:
-            raise KeyError(f"{self.location} has no table {table!r}; it has {sorted(self._tables)}")
-        return self._scan(self._tables[table])
+        if name not in self:
+            raise KeyError(f"{self.location} has no table {name!r}; it has {sorted(self._tables)}")
+        return self._scan(self._tables[name])
 
-    def unseen(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The rows whose key the table does not hold yet."""
-        if table not in self:
+    def unseen(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The rows whose key a table does not hold yet."""
+        if name not in self:
             return rows
-        return rows.join(self.read(table), list(key), "left_anti").select(*rows.columns)
+        return rows.join(self.read(name), list(key), "left_anti").select(*rows.columns)
+
+    def folders_in_use(self) -> list[str]:
+        """The data folders of the current state, which a retention policy must keep."""
+        tables = self._tables.values()
+        return [f"{self.location}/{folder}" for table in tables for folder in (*table.folders, *table.overlays)]
 
     def commit(self, changes: Mapping[str, Change], **marks: Any) -> None:
         """Write all changes side by side, then publish them in one step together with `marks` (JSON values)."""
+        in_job_group = inheritable_thread_target(self.spark)
         with ThreadPoolExecutor() as pool:
-            staged = {table: pool.submit(self._in_thread(self._stage), table, change) for table, change in changes.items()}
-        tables = {**self._tables, **{table: entry.result() for table, entry in staged.items()}}
-        marks = {**self.marks, **marks}
-        try:
-            self._files.create_text(self._manifest_path(self.version + 1), json.dumps({"tables": tables, "marks": marks}))
-        except FileExistsError as error:
-            raise RuntimeError(f"Another job changed {self.location} in the meantime; nothing was committed.") from error
-        self.version, self._tables, self.marks = self.version + 1, tables, marks
-
-    def _in_thread(self, work: Callable) -> Callable:
-        """Let work on another thread keep this thread's job group, so that it is cancelled with it."""
-        return inheritable_thread_target(self.spark)(work)
-
-    def _stage(self, table: str, change: Change) -> dict:
-        """Write one change and return the manifest entry that would put it in force."""
-        entry = self._tables.get(table)
+            staged = {name: pool.submit(in_job_group(self._stage), name, change) for name, change in changes.items()}
+        tables = self._tables | {name: table.result() for name, table in staged.items()}
+        manifest = {"tables": {name: asdict(table) for name, table in tables.items()}, "marks": self.marks | marks}
+        if not self._files.create_text(self._manifest_path(self.version + 1), json.dumps(manifest)):
+            raise RuntimeError(f"Another job changed {self.location} in the meantime; nothing was committed.")
+        self.version, self._tables, self.marks = self.version + 1, tables, manifest["marks"]
+
+    def _stage(self, name: str, change: Change) -> _Table:
+        """Write one change and return the entry that would put it in force."""
         if isinstance(change, DataFrame):
-            return {"schema": change.schema.jsonValue(), "folders": [self._write(table, change)], "overlays": []}
-        if entry is None:
-            return self._stage(table, change.rows)
-        if isinstance(change, Upsert):
-            return self._stage_overlay(table, change)
-        rows = self.unseen(table, change.rows, change.key) if change.key else change.rows
-        if entry["overlays"]:
-            return self._stage_overlay(table, Upsert(rows, entry["key"]))
-        return {**entry, "folders": [*entry["folders"], self._write(table, rows)]}
-
-    def _stage_overlay(self, table: str, change: Upsert) -> dict:
+            return _Table(change.schema.jsonValue(), [self._write(name, change)])
+        if name not in self:
+            return self._stage(name, change.rows)
+        return self._stage_upsert(name, change) if isinstance(change, Upsert) else self._stage_append(name, change)
+
+    def _stage_append(self, name: str, change: Append) -> _Table:
+        table = self._tables[name]
+        rows = self.unseen(name, change.rows, change.key) if change.key else change.rows
+        if table.overlays:
+            return self._stage_upsert(name, Upsert(rows, table.key))
+        folders, run = [*table.folders, self._write(name, rows)], MERGE_AFTER
+        # Merged folders are merged in turn, like the digits of a counter.
+        while (table.appends + 1) % run == 0:
+            folders[-MERGE_AFTER:] = [self._write(name, self._scan(_Table(table.schema, folders[-MERGE_AFTER:])))]
+            run *= MERGE_AFTER
+        return replace(table, folders=folders, appends=table.appends + 1)
+
+    def _stage_upsert(self, name: str, change: Upsert) -> _Table:
         overlay = change.rows.withColumn("_kept", F.lit(True))
         if change.removed is not None:
             overlay = overlay.unionByName(change.removed.select(*change.key), allowMissingColumns=True)
-        folder = self._write(table, overlay.withColumn("_version", F.lit(self.version + 1).cast("long")))
-        entry = self._tables[table]
-        entry = {**entry, "key": list(change.key), "overlays": [*entry["overlays"], folder]}
-        return entry if len(entry["overlays"]) < MAX_OVERLAYS else self._stage(table, self._scan(entry))
+        folder = self._write(name, overlay.withColumn("_version", F.lit(self.version + 1).cast("long")))
+        table = replace(self._tables[name], key=list(change.key), overlays=[*self._tables[name].overlays, folder])
+        return table if len(table.overlays) < MERGE_AFTER else self._stage(name, self._scan(table))
 
-    def _write(self, table: str, rows: DataFrame) -> str:
-        folder = f"{table}/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
+    def _write(self, name: str, rows: DataFrame) -> str:
+        folder = f"{name}/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(f"{self.location}/{folder}")
         return folder
 
-    def _scan(self, entry: dict) -> DataFrame:
-        base = self._scan_folders(entry["folders"], StructType.fromJson(entry["schema"]))
-        if not entry["overlays"]:
+    def _scan(self, table: _Table) -> DataFrame:
+        base = self._scan_folders(table.folders, StructType.fromJson(table.schema))
+        if not table.overlays:
             return base
-        overlay_schema = StructType.fromJson(entry["schema"]).add("_kept", "boolean").add("_version", "long")
-        overlays = self._scan_folders(entry["overlays"], overlay_schema)
-        latest = overlays.groupBy(*entry["key"]).agg(F.max_by(F.struct(*overlays.columns), "_version").alias("row"))
+        overlay_schema = StructType.fromJson(table.schema).add("_kept", "boolean").add("_version", "long")
+        overlays = self._scan_folders(table.overlays, overlay_schema)
+        latest = overlays.groupBy(*table.key).agg(F.max_by(F.struct(*overlays.columns), "_version").alias("row"))
         kept = latest.select("row.*").where("_kept").select(*base.columns)
-        return kept.unionByName(base.join(overlays, entry["key"], "left_anti"))
+        return kept.unionByName(base.join(overlays, list(table.key), "left_anti"))
 
     def _scan_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.location}/{folder}" for folder in folders))

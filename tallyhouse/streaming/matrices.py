@@ -7,6 +7,7 @@ from tallyhouse.functions.times import moment
 from tallyhouse.operators.matrices.edits import edits_of, upsert_cells
 from tallyhouse.operators.matrices.model import CELL, CHOICE, Matrices
 from tallyhouse.operators.matrices.scoring import rank_choices
+from tallyhouse.operators.scale.skew import salted_join
 from tallyhouse.plans.matrices import load_matrices
 from tallyhouse.runtime import materialize
 from tallyhouse.schemas import MATRIX_EDITS
@@ -32,7 +33,7 @@ def track_rankings(
         named = batch.rows.select("matrix_id").distinct()
 
         def touched(rows: DataFrame) -> DataFrame:
-            return rows.join(named, "matrix_id", "left_semi")
+            return salted_join(rows, named, ["matrix_id"], "left_semi")
 
         known = batch.rows.unionByName(touched(store.read("last_edits"))) if "last_edits" in store else batch.rows
         latest = materialize(_last_per_cell(known))

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.sources.files import FileSystem, temporary_folder
+from tallyhouse.runtime import shared_folder
+from tallyhouse.sources.files import FileSystem
 from tallyhouse.sources.store import Change, Store
 
 logger = logging.getLogger(__name__)
@@ -28,7 +29,7 @@ STATE_SETTINGS = {
 }
 
 _WATCH_SECONDS = 30
-_END_OF_TIME_SECONDS = 3 * 10**12
+_END_OF_TIME_MICROS = 3 * 10**18
 # A watermark starts at 1970 and would drop older rows, so event time runs this far ahead of `ts`.
 _EVENT_TIME_LEAD = timedelta(days=366 * 1970)
 
@@ -55,12 +56,16 @@ DEFAULT_OPTIONS = StreamOptions()
 
 @dataclass(frozen=True)
 class Batch:
-    """The rows of one batch. On an ordered stream, all entries up to `clock` have now been delivered."""
+    """The rows of one batch, and the marks that record it as done."""
 
     rows: DataFrame
     store: Store
     marks: Mapping[str, Any]
-    clock: Column | None = None
+
+    @property
+    def clock(self) -> Column:
+        """On an ordered stream, the instant up to which all entries have now been delivered."""
+        return F.timestamp_micros(F.lit(self.marks["clock_micros"]))
 
     def commit(self, changes: Mapping[str, Change], **marks: Any) -> None:
         """Commit the batch's effects, and with them the fact that it is done."""
@@ -81,9 +86,9 @@ def run_stream(
         raise ValueError(f"The checkpoint {checkpoint} is gone, so {store.location} cannot be continued.")
 
     def handle(rows: DataFrame, number: int) -> None:
-        with temporary_folder(spark, "batch") as folder:
+        with FileSystem(spark, shared_folder(spark)).temporary_folder("batch") as folder:
             # Even a batch that is done must be computed, or Spark's own state would not advance.
-            rows.write.parquet(folder)
+            rows.write.parquet(folder, "append")
             if number > store.marks.get("batch", -1):
                 # The job's session has adaptive execution, which a stateful stream turns off in its own.
                 spooled = spark.read.schema(rows.schema).parquet(folder)
@@ -125,11 +130,11 @@ def run_in_order(log: DataFrame, store: Store, checkpoint: str, options: StreamO
     def step_with_clock(batch: Batch) -> None:
         (micros,) = batch.rows.agg(F.unix_micros(F.max("ts"))).first()
         if micros is not None:
-            step(replace(batch, rows=batch.rows.where("seq IS NOT NULL"), clock=F.timestamp_micros(F.lit(micros))))
+            step(Batch(batch.rows.where("seq IS NOT NULL"), store, {**batch.marks, "clock_micros": micros}))
 
     run_stream(released, store, checkpoint, options, step_with_clock)
-    if options.end_of_input:
-        send_heartbeat(spark, checkpoint, F.timestamp_seconds(F.lit(_END_OF_TIME_SECONDS)), options)
+    if options.end_of_input and store.marks.get("clock_micros") != _END_OF_TIME_MICROS:
+        send_heartbeat(spark, checkpoint, F.timestamp_micros(F.lit(_END_OF_TIME_MICROS)), options)
         run_stream(released, store, checkpoint, replace(options, interval=None), step_with_clock)
 
 

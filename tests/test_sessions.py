@@ -4,7 +4,7 @@ from random import Random
 
 import pytest
 
-from tallyhouse.operators.finance import ledger, session_reports, spelling, spending
+from tallyhouse.operators.finance import handover, ledger, session_reports, spelling, spending
 from tallyhouse.operators.finance.rules import SessionRules
 from tallyhouse.operators.finance.sessions import session_intervals, sessionize
 from tallyhouse.schemas import MESSAGES
@@ -59,8 +59,11 @@ def test_random_chats_match_a_plain_loop(spark, either_plan, seed, cancels):
     assert_tags_match_a_plain_loop(spark, odd_tables.finance_messages(Random(seed), cancels=cancels))
 
 
-def test_a_feed_that_never_pauses_or_cancels_is_split_exactly(spark, split_hot_keys):
+@pytest.mark.parametrize("max_folded", [10_000, 0], ids=["folded", "chained"])
+def test_chats_that_rarely_or_never_pause_or_cancel_are_split_exactly(spark, split_hot_keys, monkeypatch, max_folded):
+    monkeypatch.setattr(handover, "MAX_FOLDED_OPENERS", max_folded)
     random = Random(5)
+    assert_tags_match_a_plain_loop(spark, odd_tables.finance_messages(Random(6), cancels=0.003))
     assert_tags_match_a_plain_loop(spark, chat((step * 7, random.choice(["/log-finance", "1, a"])) for step in range(2000)))
 
 

@@ -57,9 +57,18 @@ def test_appending_by_key_skips_stored_rows(spark, tmp_path):
     assert tuples(store.read("log"), "id", "label") == [(1, "a"), (2, "a"), (3, "b")]
 
 
-@pytest.mark.parametrize("max_overlays", [2, 16])
-def test_upserts_replace_delete_and_revive_rows(spark, tmp_path, monkeypatch, max_overlays):
-    monkeypatch.setattr(store_module, "MAX_OVERLAYS", max_overlays)
+def test_many_appends_end_up_in_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MERGE_AFTER", 3)
+    for number in range(11):
+        Store(spark, str(tmp_path)).commit({"log": Append(numbers(spark, number, number))})
+    folders = Store(spark, str(tmp_path)).folders_in_use()
+    assert len(folders) == 3
+    assert tuples(spark.read.parquet(*folders), "id") == [(number,) for number in range(11)]
+
+
+@pytest.mark.parametrize("merge_after", [2, 16])
+def test_upserts_replace_delete_and_revive_rows(spark, tmp_path, monkeypatch, merge_after):
+    monkeypatch.setattr(store_module, "MERGE_AFTER", merge_after)
     store = Store(spark, str(tmp_path))
     for change in [
         Upsert(numbers(spark, 1, 4), ["id"]),
