@@ -16,7 +16,7 @@ from tallyhouse.runtime import shuffle_width
 
 # Session setting: a group with at most this many rows is never worth splitting.
 MIN_HOT_ROWS_SETTING = "spark.tallyhouse.minHotRows"
-DEFAULT_MIN_HOT_ROWS = 20_000
+DEFAULT_MIN_HOT_ROWS = 50_000
 
 _PIECES_PER_TASK = 4
 _RANGE_CHUNK = 4096
