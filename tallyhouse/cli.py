@@ -92,7 +92,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("list-queries", help="Name the ready-made queries.").set_defaults(job=None)
     for job in (query, show, *JOBS):
-        command = commands.add_parser(job.__name__.replace("_", "-"), help=_summary(job), description=inspect.getdoc(job))
+        command = commands.add_parser(
+            job.__name__.replace("_", "-"), help=_summary(job), description=inspect.getdoc(job)
+        )
         command.set_defaults(job=job)
         for parameter in inspect.signature(job).parameters.values():
             _add_option(command, parameter)

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.finance.spending import lower_category
@@ -15,6 +15,7 @@ BANDS_PER_LOG_UNIT = 3
 HABIT_PRIOR = 10
 
 _SITUATION = ["chat_id", "band"]
+_COMMONEST = "min(struct(-uses, category)).category AS category"
 
 
 def suggest_categories(ledger: DataFrame, cutoff: datetime) -> DataFrame:
@@ -28,23 +29,11 @@ def suggest_categories(ledger: DataFrame, cutoff: datetime) -> DataFrame:
     is_earlier = (F.col("ts") < F.lit(cutoff)).alias("is_earlier")
     expenses = materialize(ledger.select("seq", "chat_id", band, lower_category(), is_earlier))
     training, scored = expenses.where("is_earlier AND category <> ''"), expenses.where("NOT is_earlier")
-
-    overall = training.groupBy("category").agg(F.count("*").alias("uses"))
-    rows, commonest = overall.selectExpr("sum(uses)", "min(struct(-uses, category)).category").first()
+    rows, commonest = _uses(training).selectExpr("sum(uses)", _COMMONEST).first()
     baseline = F.lit(commonest).cast("string")
-    in_band = training.groupBy("band", "category").agg(F.count("*").alias("band_uses"))
-    in_chat = training.groupBy("chat_id", "category").agg(F.count("*").alias("chat_uses"))
-    favourites = in_band.groupBy("band").agg(F.expr("min(struct(-band_uses, category)).category AS category"))
 
-    situations = scored.select(*_SITUATION).distinct()
-    by_amount = situations.join(F.broadcast(favourites), "band", "left").withColumn("category", F.coalesce("category", baseline))
-    candidates = materialize(tiled_join(situations, in_chat, ["chat_id"]).unionByName(by_amount, allowMissingColumns=True))
-    hot = find_hot_keys(candidates, ["category"])
-    counted = salted_join(salted_join(candidates, overall, ["category"], hot=hot), in_band, ["band", "category"], "left", hot)
-    share = F.col("uses") / F.lit(rows)
-    score = (F.col("band_uses") + share) * (1 + F.col("chat_uses") / (HABIT_PRIOR * share))
-    best = counted.fillna(0).groupBy(*_SITUATION).agg(F.min(F.struct(-score, "category"))["category"].alias("suggested"))
-    suggested = salted_join(scored, best, _SITUATION, "left")
+    candidates = _candidates(scored.select(*_SITUATION).distinct(), training, baseline)
+    suggested = salted_join(scored, _likeliest(materialize(candidates), training, rows), _SITUATION, "left")
     return suggested.select("seq", "chat_id", "category", "suggested", baseline.alias("baseline"))
 
 
@@ -55,3 +44,26 @@ def evaluate(suggestions: DataFrame) -> DataFrame:
         "avg(int(suggested = category)) AS accuracy",
         "avg(int(baseline = category)) AS baseline_accuracy",
     )
+
+
+def _uses(training: DataFrame, *keys: str) -> DataFrame:
+    return training.groupBy(*keys, "category").agg(F.count("*").alias("uses"))
+
+
+def _candidates(situations: DataFrame, training: DataFrame, baseline: Column) -> DataFrame:
+    """Per chat and band: the chat's own categories with their `chat_uses`, and the band's favourite."""
+    habits = _uses(training, "chat_id").withColumnRenamed("uses", "chat_uses")
+    favourites = _uses(training, "band").groupBy("band").agg(F.expr(_COMMONEST))
+    by_amount = situations.join(F.broadcast(favourites), "band", "left")
+    fallbacks = by_amount.select(*_SITUATION, F.coalesce("category", baseline), F.lit(0))
+    return tiled_join(situations, habits, ["chat_id"]).select(*_SITUATION, "category", "chat_uses").union(fallbacks)
+
+
+def _likeliest(candidates: DataFrame, training: DataFrame, training_rows: int | None) -> DataFrame:
+    """The `suggested` candidate of each chat and band."""
+    hot = find_hot_keys(candidates, ["category"])
+    shares = _uses(training).select("category", (F.col("uses") / F.lit(training_rows)).alias("share"))
+    with_share = salted_join(candidates, shares, ["category"], hot=hot)
+    in_band = salted_join(with_share, _uses(training, "band"), ["band", "category"], "left", hot)
+    score = f"(coalesce(uses, 0) + share) * (1 + chat_uses / ({HABIT_PRIOR} * share))"
+    return in_band.groupBy(*_SITUATION).agg(F.expr(f"min(struct(-{score}, category)).category AS suggested"))

@@ -28,7 +28,8 @@ def predict_completion(reminders: DataFrame, cutoff: datetime) -> DataFrame:
     base_rate = F.lit(training.selectExpr("(count_if(completed) + 1) / (count(*) + 2)").first()[0])
 
     is_chat = F.col("clue").startswith("#")
-    prior, weight = F.when(is_chat, CHAT_PRIOR).otherwise(WORD_PRIOR), F.when(is_chat, CHAT_WEIGHT).otherwise(WORD_WEIGHT)
+    prior = F.when(is_chat, CHAT_PRIOR).otherwise(WORD_PRIOR)
+    weight = F.when(is_chat, CHAT_WEIGHT).otherwise(WORD_WEIGHT)
     rate = (F.count_if("completed") + prior * base_rate) / (F.count("*") + prior)
     shift = ((_log_odds(rate) - _log_odds(base_rate)) * weight * _UNIT).cast("long")
     evidence = training.select("completed", _clues()).groupBy("clue").agg(shift.alias("shift"))

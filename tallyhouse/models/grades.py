@@ -38,7 +38,9 @@ def predict_grades(matrices: Matrices) -> DataFrame:
         shifted = salted_join(cells, cells.where("role = 'train'").groupBy(*keys).agg(effect), keys, "left")
         cells = materialize(shifted.withColumn("estimate", F.expr("estimate + coalesce(effect, 0)")).drop("effect"))
     predicted = F.expr(f"least(greatest(estimate / {_UNIT}, {LOWEST_GRADE}), {HIGHEST_GRADE}) AS predicted")
-    return cells.where("role <> 'train'").select(*CELL, "role", "actual", predicted, F.lit(float(mean)).alias("baseline"))
+    return cells.where("role <> 'train'").select(
+        *CELL, "role", "actual", predicted, F.lit(float(mean)).alias("baseline")
+    )
 
 
 def evaluate(predictions: DataFrame) -> DataFrame:

@@ -16,8 +16,9 @@ _CHATS_PER_TASK = 250_000
 def category_shares(ledger: DataFrame, categories: int = 10, min_transactions: int = 10) -> DataFrame:
     """For each chat with enough `transactions`, their `shares` in the most used categories overall."""
     uses = materialize(ledger.groupBy("chat_id", lower_category()).agg(F.count("*").alias("uses")))
-    main = uses.groupBy("category").agg(F.sum("uses").alias("uses")).orderBy(F.desc("uses"), "category").take(categories)
-    shares = [F.sum(F.when(F.col("category") == row.category, F.col("uses")).otherwise(0)) / F.sum("uses") for row in main]
+    overall = uses.groupBy("category").agg(F.sum("uses").alias("uses"))
+    main = [row.category for row in overall.orderBy(F.desc("uses"), "category").take(categories)]
+    shares = [F.sum(F.when(F.col("category") == name, F.col("uses")).otherwise(0)) / F.sum("uses") for name in main]
     chats = uses.groupBy("chat_id").agg(
         F.sum("uses").alias("transactions"), F.array(*shares).cast("array<double>").alias("shares")
     )

@@ -21,8 +21,8 @@ _STEP = 0.25
 _SUM_OVER_OPPONENTS = """
     inline(transform(field, own -> struct(
         own.name,
-        own.copies * aggregate(
-            field, 0D, (so_far, other) -> so_far + if(other.name = own.name, 0D, other.copies / (own.strength + other.strength))
+        own.copies * aggregate(field, 0D, (so_far, other) ->
+            so_far + if(other.name = own.name, 0D, other.copies / (own.strength + other.strength))
         ) AS exposure)))
 """
 
@@ -94,8 +94,8 @@ def _wide_exposures(rated: DataFrame) -> DataFrame:
     rated = materialize(rated.repartition(shuffle_width(rated.sparkSession), "matrix_id", "name"))
     weakest, strongest = rated.agg(F.min("strength"), F.max("strength")).first()
     first, last = math.floor(math.log(1e-16 / strongest) / _STEP), math.ceil(math.log(20 / weakest) / _STEP)
-    nodes = rated.selectExpr("*", f"explode(sequence({first}, {last})) AS node").withColumn("t", F.exp(F.col("node") * _STEP))
-    factors = nodes.withColumn("factor", F.expr("copies * exp(-t * strength)"))
+    nodes = rated.selectExpr("*", f"explode(sequence({first}, {last})) AS node")
+    factors = nodes.selectExpr("*", f"exp(node * {_STEP}D) AS t", "copies * exp(-t * strength) AS factor")
     totals = factors.groupBy("matrix_id", "node").agg(F.sum("factor").alias("everyone"))
     terms = factors.join(totals, ["matrix_id", "node"])
     return terms.select("name", (F.expr("t * factor * (everyone - factor)") * _STEP).alias("exposure"))

@@ -38,6 +38,5 @@ def answer_messages(messages: DataFrame, model: Model | None, tasks: int = 8, ca
 
     prompts = messages.select("text").distinct().repartition(tasks, "text")
     answers = materialize(prompts.mapInArrow(ask_all, "text string, answer string"))
-    return messages.join(answers, "text").select(
-        *messages.columns, F.col("answer").isNotNull().alias("answered"), F.coalesce("answer", F.lit(APOLOGY)).alias("reply")
-    )
+    replies = {"answered": F.col("answer").isNotNull(), "reply": F.coalesce("answer", F.lit(APOLOGY))}
+    return messages.join(answers, "text").withColumns(replies).select(*messages.columns, *replies)

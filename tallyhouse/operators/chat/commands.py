@@ -38,7 +38,9 @@ def route_commands(messages: DataFrame, registry: DataFrame, bot: str) -> DataFr
     """
     attended = F.expr(ATTENDS_TO[bot]).eqNullSafe(True)
     command = slash_command(F.col("text")) if bot == "finance" else F.nullif(word_command("text"), F.lit(""))
-    read = messages.select("seq", "ts", "chat_id", attended.alias("attended"), F.when(attended, command).alias("command"))
+    read = messages.select(
+        "seq", "ts", "chat_id", attended.alias("attended"), F.when(attended, command).alias("command")
+    )
     return read.join(F.broadcast(_commands_of(registry, bot)), "command", "left").select(
         F.lit(bot).alias("bot"),
         "seq",
@@ -79,7 +81,9 @@ def suggest_for_unknown_commands(routed: DataFrame, registry: DataFrame, max_dis
         distance = F.levenshtein(F.lower("command"), name)
         return F.when(distance <= max_distance, F.struct(distance.alias("distance"), name.alias("suggestion")))
 
-    nearest = tried.join(F.broadcast(names), "bot", "left").withColumn("best", F.array_min(F.transform("names", measured)))
+    nearest = tried.join(F.broadcast(names), "bot", "left").withColumn(
+        "best", F.array_min(F.transform("names", measured))
+    )
     return nearest.select(*tried.columns, "best.suggestion", "best.distance")
 
 

@@ -39,4 +39,5 @@ def addressed_messages(messages: DataFrame, bot_name: str) -> DataFrame:
 
     mentioned = F.col("chat_type").isin(*GROUP_CHAT_TYPES) & F.exists("entities", marks_bot)
     reason = F.when(F.col("chat_type") == "private", "private").when(mentioned, "mention")
-    return messages.select("seq", "ts", "chat_id", "chat_type", "text", reason.alias("reason")).where("reason IS NOT NULL")
+    judged = messages.select("seq", "ts", "chat_id", "chat_type", "text", reason.alias("reason"))
+    return judged.where("reason IS NOT NULL")

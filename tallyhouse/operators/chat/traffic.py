@@ -70,7 +70,9 @@ def busiest_chats(logs: Logs, min_share: float = 0.005) -> DataFrame:
         chats = messages.select("chat_id").dropna()
         candidates = chats.freqItems(["chat_id"], 1 / math.ceil(1 / min_share)).first()[0]
         counts = chats.groupBy(F.when(F.col("chat_id").isin(candidates), F.col("chat_id")).alias("chat_id")).count()
-        listed = counts.agg(F.sum("count").alias("bot_rows"), F.collect_list(F.struct("chat_id", "count")).alias("chats"))
+        listed = counts.agg(
+            F.sum("count").alias("bot_rows"), F.collect_list(F.struct("chat_id", "count")).alias("chats")
+        )
         shares = listed.selectExpr("inline(chats) AS (chat_id, estimated_rows)", "bot_rows")
         return shares.where(F.col("chat_id").isNotNull() & (F.expr("estimated_rows / bot_rows") >= min_share))
 

@@ -41,7 +41,9 @@ def extract_transactions(messages: DataFrame) -> DataFrame:
     """Read every message as an expense line, in or out of a session: its fields, or why it is none."""
     lines = messages.where("text <> ''").select("seq", "text").distinct().withColumn("status", entry_status())
     accepted = F.col("status") == "ok"
-    return lines.select("seq", "status", *(F.when(accepted, field).alias(name) for name, field in entry_fields().items()))
+    return lines.select(
+        "seq", "status", *(F.when(accepted, field).alias(name) for name, field in entry_fields().items())
+    )
 
 
 def normalize_amounts(messages: DataFrame) -> DataFrame:

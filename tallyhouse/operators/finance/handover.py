@@ -41,8 +41,8 @@ def open_at_slice_starts(sliced: DataFrame, rules: SessionRules) -> DataFrame:
         cancel=running_max(F.when(F.col("cancels"), moment())),
         last_ts=running_max("ts"),
     )
-    unanswered = before.where("cancel IS NULL OR cancel < opener").where(F.col("last_ts") <= rules.deadline("opener.ts"))
-    return unanswered.select(SLICE, "opener.seq")
+    uncancelled = before.where("cancel IS NULL OR cancel < opener")
+    return uncancelled.where(F.col("last_ts") <= rules.deadline("opener.ts")).select(SLICE, "opener.seq")
 
 
 def _trailing_openers(sliced: DataFrame, rules: SessionRules) -> DataFrame:

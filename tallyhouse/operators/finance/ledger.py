@@ -73,7 +73,9 @@ def lost_entries(tagged: DataFrame, rules: SessionRules = DEFAULT_RULES, hot: Ho
     relevant = tagged.where(opened | lost).select("seq", "ts", "chat_id", "outcome", "text")
     placed = running(relevant, ["chat_id"], ["ts", "seq"], hot, opener=running_max(F.when(opened, moment())))
     lateness = seconds_between(rules.deadline("opener.ts"), "ts")
-    read = placed.where(~opened).withColumns({**entry_fields(), "last_open_seq": F.col("opener.seq"), "seconds_late": lateness})
+    read = placed.where(~opened).withColumns(
+        {**entry_fields(), "last_open_seq": F.col("opener.seq"), "seconds_late": lateness}
+    )
     return read.select("seq", "ts", "chat_id", "outcome", "amount", "category", "last_open_seq", "seconds_late")
 
 

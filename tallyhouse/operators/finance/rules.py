@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.commands import slash_command
@@ -24,6 +24,16 @@ class SessionRules:
     lifetime_seconds: int = 300
     sweep_seconds: int = 60
 
+    @classmethod
+    def from_registry(cls, registry: DataFrame, bot: str = "finance") -> "SessionRules":
+        """The commands and lifetime that the command registry declares for a bot with one opener."""
+        commands = registry.where(F.col("bot") == bot).orderBy("command_name").collect()
+        openers = [command for command in commands if command.needs_session]
+        if len(openers) != 1:
+            raise ValueError(f"Bot {bot!r} has {len(openers)} commands that open a session; it must have one.")
+        others = tuple(command.command_name for command in commands if not command.needs_session)
+        return cls(openers[0].command_name, others, lifetime_seconds=60 * (openers[0].timeout_minutes or 0))
+
     def is_opener(self, text: Column) -> Column:
         return slash_command(text).eqNullSafe(self.opener)
 

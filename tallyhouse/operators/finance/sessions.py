@@ -22,6 +22,7 @@ from tallyhouse.operators.finance.handover import open_at_slice_starts
 from tallyhouse.operators.finance.rules import DEFAULT_RULES, SessionRules
 from tallyhouse.operators.scale.ordered import SLICE, cut_into_slices
 from tallyhouse.operators.scale.skew import HotKeys, find_hot_keys
+from tallyhouse.runtime import shuffle_width
 from tallyhouse.schemas import LOG_ORDER
 
 _FROM_MESSAGE = ["seq", "ts", "chat_id", "text", "cancels"]
@@ -46,7 +47,7 @@ def sessionize(messages: DataFrame, rules: SessionRules = DEFAULT_RULES, hot: Ho
     attended = attended_by(messages, "finance").select("seq", "ts", "chat_id", "text")
     marked = attended.withColumns({"opens": rules.is_opener(text), "cancels": rules.is_cancel(text)})
     parts = _independent_parts(marked, rules, hot_chats(messages) if hot is None else hot)
-    ordered = parts.repartition("chat_id", SLICE).sortWithinPartitions("chat_id", SLICE, *LOG_ORDER)
+    ordered = parts.sortWithinPartitions("chat_id", SLICE, *LOG_ORDER)
     with_options = ordered.withColumns(session_options(F.when(F.col("opens"), text)))
     scan = partial(_scan, rules.lifetime_seconds * MICROS_PER_SECOND, rules.sweep_seconds * MICROS_PER_SECOND)
 
@@ -95,17 +96,19 @@ def session_intervals(tagged: DataFrame, rules: SessionRules = DEFAULT_RULES) ->
 
 
 def _independent_parts(marked: DataFrame, rules: SessionRules, hot: HotKeys) -> DataFrame:
-    """Add `SLICE`, so that each `(chat_id, SLICE)` can be scanned by itself.
+    """Add `SLICE` and shuffle, so that each `(chat_id, SLICE)` lies in one task and can be scanned by itself.
 
     A slice that begins inside a session gets a copy of that session's opener, marked `borrowed`.
     """
     own = marked.withColumn("borrowed", F.lit(False))
     if not hot:
-        return own.withColumn(SLICE, F.lit(0))
+        return own.withColumn(SLICE, F.lit(0)).repartition("chat_id")
     sliced = cut_into_slices(own.where(hot.holds_row()).distinct(), ["chat_id"], LOG_ORDER)
     handed_over = F.broadcast(open_at_slice_starts(sliced, rules))
     borrowed = sliced.drop(SLICE).join(handed_over, "seq").withColumn("borrowed", F.lit(True))
-    return own.where(~hot.holds_row()).withColumn(SLICE, F.lit(0)).unionByName(sliced).unionByName(borrowed)
+    tasks = shuffle_width(marked.sparkSession)
+    whole = own.where(~hot.holds_row()).withColumn(SLICE, F.pmod(F.hash("chat_id"), F.lit(tasks)))
+    return whole.unionByName(sliced).unionByName(borrowed).repartitionById(tasks, SLICE)
 
 
 def _scan(lifetime: int, sweep: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -40,5 +40,5 @@ def _single_edits(words: DataFrame) -> DataFrame:
     one in common. Linking each to the first of them is enough, so no pairs are formed.
     """
     gaps = words.select("category", F.inline(F.expr(_GAPS)))
-    shared = gaps.groupBy("head", "tail").agg(F.min("category").alias("b"), F.count("*").alias("words")).where("words > 1")
-    return gaps.join(shared, ["head", "tail"]).selectExpr("category AS a", "b")
+    firsts = gaps.groupBy("head", "tail").agg(F.min("category").alias("b"), F.count("*").alias("words"))
+    return gaps.join(firsts.where("words > 1"), ["head", "tail"]).selectExpr("category AS a", "b")

@@ -85,7 +85,9 @@ def account_running_totals(ledger: DataFrame, hot: HotKeys | None = None) -> Dat
     entries = ledger.select("seq", "ts", "chat_id", _account(), "amount", _booking_month())
     account = ["chat_id", "account"]
     hot = find_hot_keys(entries, account) if hot is None else hot
-    overall = running(entries, account, LOG_ORDER, hot, entry_no=running_sum(F.lit(1)), running_total=running_sum("amount"))
+    overall = running(
+        entries, account, LOG_ORDER, hot, entry_no=running_sum(F.lit(1)), running_total=running_sum("amount")
+    )
     return running(overall, [*account, "month"], LOG_ORDER, hot, month_total=running_sum("amount")).drop("month")
 
 
@@ -107,7 +109,9 @@ def recurring_expenses(ledger: DataFrame, min_months: int = 3) -> DataFrame:
     return runs.where(F.col("months") >= min_months).drop("run")
 
 
-def unusual_expenses(ledger: DataFrame, factor: float = 10.0, min_group: int = 5, hot: HotKeys | None = None) -> DataFrame:
+def unusual_expenses(
+    ledger: DataFrame, factor: float = 10.0, min_group: int = 5, hot: HotKeys | None = None
+) -> DataFrame:
     """Expenses above `factor` times the exact median that their chat pays in their category."""
     group = ["chat_id", "category"]
     expenses = materialize(ledger.select("seq", "chat_id", lower_category(), "amount"))

@@ -46,9 +46,11 @@ def winner_sensitivity(matrices: Matrices) -> DataFrame:
     matter, and those are among the first `cells + 2` ranks. The grid is never filled out.
     """
     ranked = materialize(rank_choices(matrices).selectExpr(*CHOICE, "position", "total", "bigint(rank)"))
-    graded = matrices.cells.join(matrices.criteria, CRITERION, "left_semi").join(ranked, CHOICE).select(*CRITERION, "rank", "grade")
-    depths = matrices.criteria.join(matrices.cells.groupBy(*CRITERION).count(), CRITERION, "left")
-    leading = explode_range(depths.selectExpr(*CRITERION, "1L AS top", "coalesce(count, 0) + 2 AS depth"), "top", "depth", "rank")
+    counted = matrices.cells.join(matrices.criteria, CRITERION, "left_semi")
+    graded = counted.join(ranked, CHOICE).select(*CRITERION, "rank", "grade")
+    cell_counts = matrices.criteria.join(matrices.cells.groupBy(*CRITERION).count(), CRITERION, "left")
+    depths = cell_counts.selectExpr(*CRITERION, "1L AS top", "coalesce(count, 0) + 2 AS depth")
+    leading = explode_range(depths, "top", "depth", "rank")
     contenders = (
         graded.unionByName(leading, allowMissingColumns=True)
         .groupBy(*CRITERION, "rank")
@@ -62,10 +64,9 @@ def winner_sensitivity(matrices: Matrices) -> DataFrame:
         F.expr("max(rest) AS total_without"),
         F.expr("if(count(*) = 2, max(rest) - min(rest), NULL) AS margin_without"),
     )
-    compared = outcomes.join(ranked.where("rank = 1").selectExpr("matrix_id", "choice_id AS winner"), "matrix_id")
-    return compared.selectExpr(
-        *CRITERION, "winner", "winner_without", "total_without", "margin_without", "winner <> winner_without AS decisive"
-    )
+    winners = ranked.where("rank = 1").selectExpr("matrix_id", "choice_id AS winner")
+    compared = outcomes.join(winners, "matrix_id").withColumn("decisive", F.expr("winner <> winner_without"))
+    return compared.select(*CRITERION, "winner", "winner_without", "total_without", "margin_without", "decisive")
 
 
 def choice_leaderboard(matrices: Matrices) -> DataFrame:

@@ -73,9 +73,9 @@ def _list_timeline(matrices: Matrices, edits: DataFrame) -> DataFrame:
 
     Stored entries count as adds before the log. An add and the delete that undoes it share a `life`.
     """
-    events = matrices.entries().withColumn("growth", F.lit(1)).unionByName(_entry_edits(edits), allowMissingColumns=True)
+    stored = matrices.entries().withColumn("growth", F.lit(1))
     followed = running(
-        events,
+        stored.unionByName(_entry_edits(edits), allowMissingColumns=True),
         ENTRY,
         LOG_ORDER,
         previous=running_max(F.struct("ts", "seq", "growth")).before(),
@@ -107,7 +107,9 @@ def _default_cells(entries: DataFrame) -> DataFrame:
 
     choices, criteria = side("choice"), side("criterion")
     new_rows = tiled_join(choices.where("choice_born IS NOT NULL"), criteria, ["matrix_id"])
-    new_columns = tiled_join(choices.where("choice_born IS NULL"), criteria.where("criterion_born IS NOT NULL"), ["matrix_id"])
+    new_columns = tiled_join(
+        choices.where("choice_born IS NULL"), criteria.where("criterion_born IS NOT NULL"), ["matrix_id"]
+    )
     at = "greatest(choice_born, criterion_born) AS at"
     return new_rows.unionByName(new_columns).selectExpr(
         *CELL, f"struct({at}, {DEFAULT_GRADE} AS value) AS grade", f"struct({at}, '' AS value) AS notes"
@@ -126,6 +128,8 @@ def _cell_writes(edits: DataFrame) -> DataFrame:
 
 def _last_writes(cells: DataFrame, writes: DataFrame) -> DataFrame:
     before_log = "CAST(NULL AS struct<ts: timestamp, seq: bigint>) AS at"
-    stored = cells.selectExpr(*CELL, *(f"struct({before_log}, {field} AS value) AS {field}" for field in ("grade", "notes")))
+    stored = cells.selectExpr(
+        *CELL, *(f"struct({before_log}, {field} AS value) AS {field}" for field in ("grade", "notes"))
+    )
     merged = stored.unionByName(writes).groupBy(*CELL)
     return merged.agg(F.expr("max(grade).value AS grade"), F.expr("max(notes).value AS notes"))

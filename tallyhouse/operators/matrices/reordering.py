@@ -61,7 +61,9 @@ def _displacements(steps: DataFrame) -> DataFrame:
     scripts = steps.groupBy(*LIST).agg(
         F.expr("sort_array(collect_list(struct(step, upper, place))) AS steps"), F.count("upper").alias("swaps")
     )
-    followed = scripts.where("swaps > 0").mapInArrow(_follow_scripts, "matrix_id string, axis string, moved map<long, long>")
+    followed = scripts.where("swaps > 0").mapInArrow(
+        _follow_scripts, "matrix_id string, axis string, moved map<long, long>"
+    )
     return followed.selectExpr(*LIST, "explode(moved) AS (place, slot)")
 
 

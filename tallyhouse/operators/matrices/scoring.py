@@ -53,7 +53,9 @@ def score_choices(matrices: Matrices) -> DataFrame:
 
     Of equally named criteria the last in the list gives the entry, though all count in the total.
     """
-    last_named = matrices.criteria.groupBy("matrix_id", "name").agg(F.expr("max(struct(position, criterion_id)) AS last"))
+    last_named = matrices.criteria.groupBy("matrix_id", "name").agg(
+        F.expr("max(struct(position, criterion_id)) AS last")
+    )
     grid = Matrices(matrices.choices, last_named.select("matrix_id", "name", "last.*"), matrices.cells).grid()
     scores = grid.groupBy(*CHOICE).agg(_sorted("criterion_name AS name", "coalesce(grade, 0) AS grade").alias("scores"))
     scored = rank_choices(matrices).join(scores, CHOICE, "left")
@@ -82,7 +84,9 @@ def decision_report(matrices: Matrices) -> DataFrame:
     """Each choice with its score, rank, medal and notes."""
     notes = _notes(matrices, "choice", "criterion").withColumnRenamed("entry_id", "choice_id")
     reported = rank_choices(matrices).join(notes, CHOICE, "left")
-    return reported.select(*CHOICE, "name", "position", "total", "average", "rank", "medal", _or_empty("notes", "notes"))
+    return reported.select(
+        *CHOICE, "name", "position", "total", "average", "rank", "medal", _or_empty("notes", "notes")
+    )
 
 
 def _sorted(*fields: str) -> Column:
@@ -99,7 +103,11 @@ def _across(matrices: Matrices, row_key: list[str], other: str) -> DataFrame:
 
 
 def _arrays(other: str) -> list[Column]:
-    return [_or_empty("across.id", f"{other}_ids"), _or_empty("across.name", f"{other}_names"), _or_empty("across.grade", "grades")]
+    return [
+        _or_empty("across.id", f"{other}_ids"),
+        _or_empty("across.name", f"{other}_names"),
+        _or_empty("across.grade", "grades"),
+    ]
 
 
 def _notes(matrices: Matrices, axis: str, other: str) -> DataFrame:

@@ -36,11 +36,12 @@ def import_records(lines: DataFrame) -> DataFrame:
     typed = parsed.withColumn("record", F.explode(F.array(record)))
 
     readable = (is_absent_or(given[name], "VOID") | F.col("record")[name].isNotNull() for name in COLUMNS)
+    incomplete = F.expr(" OR ".join(f"record.{name} IS NULL" for name in REQUIRED if name != "completed"))
     status = (
         F.when(~is_sound("body", F.col("parsed")), "malformed")
         .when(F.exists(F.map_keys("parsed.value"), lambda key: ~key.isin(COLUMNS)), "unknown_key")
         .when(~reduce(and_, readable), "bad_value")
-        .when(F.expr(" OR ".join(f"record.{name} IS NULL" for name in REQUIRED if name != "completed")), "missing_value")
+        .when(incomplete, "missing_value")
         .otherwise("ok")
     )
     completed = F.col("record").withField("completed", F.expr("coalesce(record.completed, false)"))

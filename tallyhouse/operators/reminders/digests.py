@@ -49,16 +49,19 @@ def split_long_text(texts: DataFrame, width: int = MESSAGE_WIDTH) -> DataFrame:
     return pieces.where((F.col("piece") == 1) | (strip("body") != ""))
 
 
-def render_pages(listed: DataFrame, keys: Sequence[str], header: str = LIST_HEADER, width: int = MESSAGE_WIDTH) -> DataFrame:
+def render_pages(
+    listed: DataFrame, keys: Sequence[str], header: str = LIST_HEADER, width: int = MESSAGE_WIDTH
+) -> DataFrame:
     """The same reports as `render_reports`, cut into as many pieces of `width` code points as they need.
 
     Running lengths tell each entry which pieces it falls in, so no report is ever held whole.
     """
     entries = _entries(listed, header).select(*keys, "n", "entry")
     placed = running(entries, keys, ["n"], start=running_sum(F.length("entry")).before())
-    pages = placed.withColumn("page", F.expr(f"explode(sequence(start DIV {width}, (start + length(entry) - 1) DIV {width}))"))
-    part = F.expr(f"substr(left(entry, int((page + 1) * {width} - start)), int(greatest(page * {width} - start, 0)) + 1)")
-    pieces = pages.withColumn("part", part).groupBy(*keys, F.expr("int(page + 1) AS piece"))
+    page = f"explode(sequence(start DIV {width}, (start + length(entry) - 1) DIV {width})) AS page"
+    pages = placed.selectExpr("*", page).withColumn("skipped", F.expr(f"int(page * {width} - start)"))
+    parts = pages.withColumn("part", F.expr(f"substr(left(entry, skipped + {width}), greatest(skipped, 0) + 1)"))
+    pieces = parts.groupBy(*keys, F.expr("int(page + 1) AS piece"))
     return pieces.agg(_joined("n", "part").alias("body"))
 
 
@@ -66,7 +69,8 @@ def _entries(listed: DataFrame, header: str) -> DataFrame:
     """Add each reminder's `entry`; the first carries the header."""
     mark = F.when(F.col("completed"), COMPLETED_MARK).otherwise(ACTIVE_MARK)
     entry = fill(ENTRY, mark=mark, minute=minute_text("created_at"))
-    return listed.where("n > 0").withColumn("entry", F.concat(F.when(F.col("n") == 1, fill(header)).otherwise(""), entry))
+    heading = F.when(F.col("n") == 1, fill(header)).otherwise("")
+    return listed.where("n > 0").withColumn("entry", F.concat(heading, entry))
 
 
 def _joined(order: str, text: str) -> Column:

@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import strip
 from tallyhouse.functions.times import MICROS_PER_DAY
 from tallyhouse.operators.reminders.search import find_matches
 from tallyhouse.operators.reminders.table import COLUMNS, newest_first

@@ -173,7 +173,9 @@ class CommandReplay:
         )
         finished = "if(completed OR first_command <=> died, NULL, first_command) AS finished"
         lives = self._all_rows.join(firsts, "id", "left")
-        return materialize(lives.selectExpr("id", "chat_id", "text", "completed", "created_at", "born", finished, "died"))
+        return materialize(
+            lives.selectExpr("id", "chat_id", "text", "completed", "created_at", "born", finished, "died")
+        )
 
     def _final_states(self) -> DataFrame:
         """Every reminder with its final values. Only its owner's last complete and delete matter for those."""
@@ -209,7 +211,9 @@ class CommandReplay:
             .agg(F.sum("added").alias("added"), F.sum("done").alias("done"))
         )
         hot = find_hot_keys(self._commands, ["chat_id"])
-        counts = running(moments, ["chat_id"], LOG_ORDER, hot, total=running_sum("added"), completed=running_sum("done"))
+        counts = running(
+            moments, ["chat_id"], LOG_ORDER, hot, total=running_sum("added"), completed=running_sum("done")
+        )
         return commands.join(counts.select("seq", "total", "completed"), "seq")
 
 

@@ -53,7 +53,8 @@ def daily_backlog(reminders: DataFrame) -> DataFrame:
         .agg(F.sum("created").alias("created"), F.sum("finished").alias("finished"))
     )
     # The window holds one row per calendar day, however large the chat.
-    return days.withColumn("backlog", F.sum(F.expr("created - finished")).over(Window.partitionBy("chat_id").orderBy("day")))
+    so_far = Window.partitionBy("chat_id").orderBy("day")
+    return days.withColumn("backlog", F.sum(F.expr("created - finished")).over(so_far))
 
 
 def completion_time_quantiles(reminders: DataFrame) -> DataFrame:
@@ -81,9 +82,11 @@ def audit_table(reminders: DataFrame) -> DataFrame:
     failed = F.array_compact(F.array(*(F.when(holds, issue) for issue, holds in checks.items())))
     faults = reminders.select("id", F.explode(failed).alias("issue"), "chat_id")
 
-    active = reminders.where("NOT completed").select("id", "chat_id", "created_at", F.lower(strip("text")).alias("task"))
-    tasks = active.where("task <> ''")
-    firsts = tasks.groupBy("chat_id", "task").agg(F.expr("min(struct(created_at, id)).id AS first_id"), F.count("*").alias("copies"))
+    task = F.lower(strip("text")).alias("task")
+    tasks = reminders.where("NOT completed").select("id", "chat_id", "created_at", task).where("task <> ''")
+    firsts = tasks.groupBy("chat_id", "task").agg(
+        F.expr("min(struct(created_at, id)).id AS first_id"), F.count("*").alias("copies")
+    )
     duplicates = salted_join(tasks, firsts.where("copies > 1"), ["chat_id", "task"]).where("id <> first_id")
     repeated = duplicates.selectExpr("id", "'duplicate_active' AS issue", "chat_id", "first_id")
     return faults.unionByName(repeated, allowMissingColumns=True)

@@ -59,14 +59,15 @@ def running(
 ) -> DataFrame:
     """Add a column for each of `totals`, taken in `order` within each group of `keys`.
 
-    Keys must not be null, and `order` must tell the rows of a group apart. Without keys the whole
-    table is one group. `hot` saves measuring `rows`; it may come from a cheaper table that bounds
-    the groups, such as the one that `rows` derive from.
+    `order` must tell the rows of a group apart. Without keys the whole table is one group. `hot`
+    saves measuring `rows`; it may come from a cheaper table that bounds the groups, such as the
+    one that `rows` derive from.
     """
     if not keys:
         sliced = cut_into_slices(rows.withColumn(_WHOLE, F.lit(0)), [], order)
         return running_in_slices(sliced, [_WHOLE], order, **totals).drop(_WHOLE, SLICE)
-    if find_hot_keys(rows, keys) if hot is None else hot:
+    hot = find_hot_keys(rows, keys) if hot is None else hot
+    if hot:
         return running_in_slices(cut_into_slices(rows, keys, order), keys, order, **totals).drop(SLICE)
     nothing = F.lit(None)
     return rows.withColumns({name: total.merge(nothing, _so_far(total, keys, order)) for name, total in totals.items()})
@@ -80,7 +81,7 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Order, name: str, hot:
     # One group needs no window: the low 33 bits of Spark's increasing id count the rows of a sorted slice.
     ranged = _ranged(rows.withColumn(_WHOLE, F.lit(0)), order).sortWithinPartitions(*order)
     sliced = materialize(ranged.withColumn(name, F.monotonically_increasing_id() % 2**33 + 1))
-    offset = sliced.join(F.broadcast(carried_in(sliced, [_WHOLE], _earlier=count)), [_WHOLE, SLICE], "left")
+    offset = _with_starts(sliced, carried_in(sliced, [_WHOLE], _earlier=count), [_WHOLE])
     return offset.select(*rows.columns, count.merge(F.col("_earlier"), F.col(name)).alias(name))
 
 
@@ -106,7 +107,8 @@ def medians(rows: DataFrame, keys: Sequence[str], value: str, hot: HotKeys | Non
     hot = find_hot_keys(rows, keys) if hot is None else hot
     placed = running(counts, keys, [value], hot, through=running_sum("copies"))
     sizes = counts.groupBy(*keys).agg(F.sum("copies").alias("group_size"))
-    middle = salted_join(placed, sizes, keys, hot=hot).where("group_size BETWEEN 2 * (through - copies) AND 2 * through")
+    sized = salted_join(placed, sizes, keys, hot=hot)
+    middle = sized.where("group_size BETWEEN 2 * (through - copies) AND 2 * through")
     return middle.groupBy(*keys, "group_size").agg(F.avg(value).alias("median"))
 
 
@@ -123,7 +125,9 @@ def carried_in(sliced: DataFrame, keys: Sequence[str], **totals: Running) -> Dat
 
     Only the first group of a slice can be continued, so there is at most one row per slice.
     """
-    parts = sliced.groupBy(*keys, SLICE).agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
+    parts = sliced.groupBy(*keys, SLICE).agg(
+        *(total.aggregate(total.value).alias(name) for name, total in totals.items())
+    )
     by_slice = Window.partitionBy(*keys).orderBy(SLICE)
     earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
     carried = parts.select(
@@ -136,12 +140,18 @@ def carried_in(sliced: DataFrame, keys: Sequence[str], **totals: Running) -> Dat
 
 
 def running_in_slices(sliced: DataFrame, keys: Sequence[str], order: Order, **totals: Running) -> DataFrame:
-    """`running` for rows that `cut_into_slices` has already cut."""
-    part = [*keys, SLICE]
+    """`running` for rows that `cut_into_slices` has already cut. Each slice gets a task of its own."""
     starts = {f"_start_{name}": total for name, total in totals.items()}
-    joined = sliced.join(F.broadcast(carried_in(sliced, keys, **starts)), part, "left")
-    merged = {name: total.merge(F.col(f"_start_{name}"), _so_far(total, part, order)) for name, total in totals.items()}
-    return joined.select(*sliced.columns, *starts).withColumns(merged).drop(*starts)
+    placed = sliced.repartitionById(shuffle_width(sliced.sparkSession), SLICE)
+    local = placed.withColumns({name: _so_far(total, [*keys, SLICE], order) for name, total in totals.items()})
+    merged = {name: total.merge(F.col(f"_start_{name}"), F.col(name)) for name, total in totals.items()}
+    return _with_starts(local, carried_in(sliced, keys, **starts), keys).withColumns(merged).drop(*starts)
+
+
+def _with_starts(rows: DataFrame, carried: DataFrame, keys: Sequence[str]) -> DataFrame:
+    renamed = {name: f"_carried_{name}" for name in (*keys, SLICE)}
+    same_part = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in renamed.items()))
+    return rows.join(F.broadcast(carried.withColumnsRenamed(renamed)), same_part, "left").drop(*renamed.values())
 
 
 def _ranged(rows: DataFrame, order: Order) -> DataFrame:

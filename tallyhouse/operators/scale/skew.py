@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.runtime import shuffle_width
@@ -71,7 +71,9 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     """
     key_hash = F.xxhash64(*keys).alias("key_hash")
     sides = left.select(key_hash, F.lit(True).alias("is_left")).union(right.select(key_hash, F.lit(False)))
-    sizes = sides.groupBy("key_hash").agg(F.expr("count_if(is_left) AS height"), F.expr("count_if(NOT is_left) AS width"))
+    sizes = sides.groupBy("key_hash").agg(
+        F.expr("count_if(is_left) AS height"), F.expr("count_if(NOT is_left) AS width")
+    )
     oversized = _oversized(sizes.withColumn("weight", F.expr("double(height) * width")))
     if not oversized:
         return left.join(right, list(keys))
@@ -106,10 +108,10 @@ def _oversized(sizes: DataFrame) -> list[Row]:
     spark = sizes.sparkSession
     tasks = shuffle_width(spark)
     floor = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
-    overall = Observation()
-    observed = sizes.observe(overall, F.sum("weight").alias("weight"))
-    largest = observed.where(f"weight > {floor}").orderBy(F.desc("weight")).take(tasks)
-    return [size for size in largest if size.weight * tasks > overall.get["weight"]]
+    with_total = sizes.unionByName(sizes.agg(F.sum("weight").alias("weight")), allowMissingColumns=True)
+    # The total, which has no key, sorts first.
+    heaviest = with_total.where(f"weight > {floor}").orderBy(F.desc("weight"), "key_hash").take(tasks + 1)
+    return [size for size in heaviest[1:] if size.weight * tasks > heaviest[0].weight]
 
 
 def _tiling(height: int, width: int, tiles: int) -> tuple[int, int]:

@@ -1,9 +1,13 @@
-"""Jobs that move reminders to and from JSON records."""
+"""Jobs that move reminders to and from JSON records.
+
+A backup's `lines` are a `parquet` table of `line_no` and `body`, or `text` files such as the export writes.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.reminders import backup
 from tallyhouse.operators.reminders.table import highest_id
+from tallyhouse.operators.scale.ordered import numbered
 from tallyhouse.plans.reminder_store import ReminderStore
 from tallyhouse.runtime import materialize
 from tallyhouse.schemas import REMINDER_IMPORTS, REMINDERS
@@ -18,20 +22,22 @@ def export_backup(spark: SparkSession, reminders: str, output: str) -> DataFrame
     return records
 
 
-def import_backup(spark: SparkSession, lines: str, output: str) -> Store:
+def import_backup(spark: SparkSession, lines: str, output: str, lines_format: str = "parquet") -> Store:
     """Check backup lines, writing the good ones as `records` and the others to `quarantine`."""
-    imported = _imported(spark, lines)
+    imported = _imported(spark, lines, lines_format)
     store = Store(spark, output)
     store.commit({"records": backup.accepted_records(imported), "quarantine": backup.rejected_lines(imported)})
     return store
 
 
-def restore_backup(spark: SparkSession, lines: str, reminders: str, output: str) -> ReminderStore:
+def restore_backup(
+    spark: SparkSession, lines: str, reminders: str, output: str, lines_format: str = "parquet"
+) -> ReminderStore:
     """Merge backup lines into the table `reminders`, keeping each reminder's newest version.
 
     `restored` lists the ids that were inserted or replaced, and `quarantine` the rejected lines.
     """
-    imported = _imported(spark, lines)
+    imported = _imported(spark, lines, lines_format)
     store = ReminderStore(spark, output, seed=reminders)
     merged = materialize(backup.restore(store.table, backup.accepted_records(imported)))
     store.commit(
@@ -45,5 +51,14 @@ def restore_backup(spark: SparkSession, lines: str, reminders: str, output: str)
     return store
 
 
-def _imported(spark: SparkSession, lines: str) -> DataFrame:
-    return materialize(backup.import_records(read_table(spark, lines, REMINDER_IMPORTS)))
+def _imported(spark: SparkSession, lines: str, lines_format: str) -> DataFrame:
+    if lines_format not in ("parquet", "text"):
+        raise ValueError(f"Backup lines come as 'parquet' or 'text', not {lines_format!r}.")
+    table = read_table(spark, lines, REMINDER_IMPORTS) if lines_format == "parquet" else _text_lines(spark, lines)
+    return materialize(backup.import_records(table))
+
+
+def _text_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all files, numbered through in the order of their names."""
+    place = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id()) AS place"
+    return numbered(spark.read.text(folder).selectExpr("value AS body", place), [], ["place"], "line_no").drop("place")

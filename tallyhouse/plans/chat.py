@@ -44,7 +44,9 @@ def assistant_inbox(posts: DataFrame, bot_name: str) -> DataFrame:
     return addressed_messages(webhooks.text_messages(decoded), bot_name).distinct()
 
 
-def answer_assistant_inbox(spark: SparkSession, posts: str, output: str, bot_name: str, model: Model | None = None) -> Store:
+def answer_assistant_inbox(
+    spark: SparkSession, posts: str, output: str, bot_name: str, model: Model | None = None
+) -> Store:
     """Append to `outbox` a reply to each new message for the assistant; nothing is sent.
 
     The model defaults to the one that the session's settings name.

@@ -25,7 +25,8 @@ def fill_grades(spark: SparkSession, matrices: str, output: str) -> Store:
 
 def score_reminders(spark: SparkSession, reminders: str, output: str, cutoff: datetime) -> Store:
     """Score the reminders created from `cutoff` on, and report the area under the ROC curve."""
-    return _publish(completion.predict_completion(read_table(spark, reminders, REMINDERS), cutoff), completion.evaluate, output)
+    scores = completion.predict_completion(read_table(spark, reminders, REMINDERS), cutoff)
+    return _publish(scores, completion.evaluate, output)
 
 
 def categorize_expenses(spark: SparkSession, messages: str, output: str, cutoff: datetime) -> Store:

@@ -23,5 +23,8 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def equivalent_sql() -> dict[str, str]:
     """DuckDB's SQL for each query whose result SQL can state."""
-    found = {name: getattr(import_module(f"{query.__module__}_sql"), name.upper(), None) for name, query in all_queries().items()}
+    found = {
+        name: getattr(import_module(f"{query.__module__}_sql"), name.upper(), None)
+        for name, query in all_queries().items()
+    }
     return {name: sql for name, sql in found.items() if sql}

@@ -10,7 +10,8 @@ WITH parsed AS (
 ), sound AS (
     SELECT seq, TRY_CAST(doc ->> 'update_id' AS BIGINT) AS update_id, TRY_CAST(chat ->> 'id' AS BIGINT) AS chat_id,
            chat ->> 'type' AS chat_type, coalesce(message ->> 'text', '') AS text,
-           [{{'type': e ->> 'type', 'offset': TRY_CAST(e ->> 'offset' AS INT), 'length': TRY_CAST(e ->> 'length' AS INT)}}
+           [{{'type': e ->> 'type', 'offset': TRY_CAST(e ->> 'offset' AS INT),
+             'length': TRY_CAST(e ->> 'length' AS INT)}}
             FOR e IN listed] AS entities
     FROM parsed
     WHERE json_type(doc) = 'OBJECT' AND {json_is("message", "OBJECT")} AND {json_is("chat", "OBJECT")}
@@ -85,7 +86,7 @@ FROM screened s LEFT JOIN bot_commands c ON c.bot = s.bot AND command_name = com
 """
 
 COMMAND_AUDIT = f"""
-SELECT *, 'Command executed: /' || command || ' by chat_id ' || chat_id || $$ with args: '$$ || args || $$'$$ AS log_line
+SELECT *, printf($$Command executed: /%s by chat_id %d with args: '%s'$$, command, chat_id, args) AS log_line
 FROM ({EXTRACT_COMMANDS}) WHERE command IN (SELECT command_name FROM bot_commands WHERE bot = 'reminder')
 """
 
@@ -118,6 +119,7 @@ FROM weeks JOIN cohorts USING (bot, chat_id) GROUP BY bot, cohort_week, week_no,
 
 BUSIEST_CHATS_APPROX = """
 SELECT bot, chat_id, count(*) AS estimated_rows, (sum(count(*)) OVER (PARTITION BY bot))::BIGINT AS bot_rows
-FROM (SELECT 'finance' AS bot, chat_id FROM finance_messages UNION ALL SELECT 'reminder', chat_id FROM reminder_messages)
+FROM (SELECT 'finance' AS bot, chat_id FROM finance_messages UNION ALL SELECT 'reminder', chat_id
+     FROM reminder_messages)
 WHERE chat_id IS NOT NULL GROUP BY bot, chat_id QUALIFY estimated_rows * 200 >= bot_rows
 """

@@ -55,7 +55,8 @@ def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def finance_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored expense ledger, with log lines and receipts."""
-    return book_expenses(spark, table_path(data_dir, "finance_messages"), scratch_folder(spark, "ledger")).read("ledger")
+    messages = table_path(data_dir, "finance_messages")
+    return book_expenses(spark, messages, scratch_folder(spark, "ledger")).read("ledger")
 
 
 def transaction_confirmations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +114,9 @@ def category_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return spelling.spelling_groups(spending.category_counts(_ledger(spark, data_dir)))
 
 
-def suggest_expense_category(spark: SparkSession, data_dir: str, cutoff: datetime = CATEGORY_TRAINING_ENDS) -> DataFrame:
+def suggest_expense_category(
+    spark: SparkSession, data_dir: str, cutoff: datetime = CATEGORY_TRAINING_ENDS
+) -> DataFrame:
     """A suggested category for each expense from the cutoff on."""
     messages = table_path(data_dir, "finance_messages")
     return categorize_expenses(spark, messages, scratch_folder(spark, "categories"), cutoff).read("predictions")

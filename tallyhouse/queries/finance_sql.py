@@ -6,7 +6,8 @@ from tallyhouse.queries.shared_sql import plain_number, strip, utc
 
 NORMALIZE_AMOUNTS = rf"""
 WITH cleaned AS (
-    SELECT DISTINCT seq, split_part(text, ', ', 1) AS amount_text, regexp_replace(amount_text, '[^\p{{Nd}}.,]', '', 'g') AS kept,
+    SELECT DISTINCT seq, split_part(text, ', ', 1) AS amount_text,
+           regexp_replace(amount_text, '[^\p{{Nd}}.,]', '', 'g') AS kept,
            CASE WHEN strpos(kept, ',') > strpos(kept, '.') THEN replace(replace(kept, '.', ''), ',', '.')
                 ELSE replace(kept, ',', '') END AS digits
     FROM finance_messages WHERE contains(text, ',')
@@ -24,10 +25,12 @@ def entries_in(messages: str) -> str:
             FROM {messages} WHERE text <> ''
         ), accepted AS (
             SELECT seq, {plain_number("digits")} AS amount, fields[2] AS category,
-                   coalesce(nullif(fields[3], ''), 'today') AS date_text, coalesce(fields[4], 'debit card') AS account_type
+                   coalesce(nullif(fields[3], ''), 'today') AS date_text,
+                   coalesce(fields[4], 'debit card') AS account_type
             FROM split WHERE len(fields) > 1 AND amount IS NOT NULL
         )
-        SELECT seq, CASE WHEN len(fields) = 1 THEN 'too_few_fields' WHEN amount IS NULL THEN 'bad_amount' ELSE 'ok' END AS status,
+        SELECT seq, CASE WHEN len(fields) = 1 THEN 'too_few_fields' WHEN amount IS NULL THEN 'bad_amount'
+               ELSE 'ok' END AS status,
                amount, category, date_text, account_type
         FROM split LEFT JOIN accepted USING (seq)"""
 
@@ -38,7 +41,8 @@ def sessions_in(messages: str) -> str:
         WITH RECURSIVE attended AS (
             SELECT seq, ts, chat_id, text, status, epoch_us(ts) AS micros, {SLASH_COMMAND} AS command,
                    micros - lag(micros) OVER (PARTITION BY chat_id ORDER BY ts, seq) AS pause
-            FROM (SELECT DISTINCT seq, ts, chat_id, chat_type, text FROM {messages}) JOIN ({entries_in(messages)}) USING (seq)
+            FROM (SELECT DISTINCT seq, ts, chat_id, chat_type, text FROM {messages})
+                 JOIN ({entries_in(messages)}) USING (seq)
             WHERE chat_type = 'private' AND chat_id IS NOT NULL
         ), bursts AS MATERIALIZED (
             SELECT *, row_number() OVER in_chat AS n, coalesce(pause > 360000000, true) AS starts_burst
@@ -47,7 +51,8 @@ def sessions_in(messages: str) -> str:
             SELECT chat_id, n - 1, NULL::VARCHAR, NULL::BIGINT, NULL::BIGINT FROM bursts WHERE starts_burst
             UNION ALL
             SELECT chat_id, n, result, CASE WHEN result = 'opened' THEN seq WHEN inside THEN open_seq END,
-                   CASE WHEN result = 'opened' THEN micros + 300000000 WHEN result IN ('transaction', 'invalid') THEN deadline END
+                   CASE WHEN result = 'opened' THEN micros + 300000000
+                        WHEN result IN ('transaction', 'invalid') THEN deadline END
             FROM (
                 SELECT b.*, open_seq, deadline, (micros < (deadline // 60000000 + 1) * 60000000) IS TRUE AS inside,
                        CASE WHEN inside AND micros > deadline THEN 'expired'
@@ -55,9 +60,11 @@ def sessions_in(messages: str) -> str:
                             WHEN inside THEN if(status = 'ok', 'transaction', 'invalid')
                             WHEN command = 'log-finance' THEN 'opened' WHEN command IN ('help', 'status') THEN 'command'
                             WHEN command IS NOT NULL THEN 'unknown' ELSE 'plain' END AS result
-                FROM walk w JOIN bursts b ON b.chat_id = w.chat_id AND b.n = w.n + 1 AND starts_burst = (outcome IS NULL))
+                FROM walk w JOIN bursts b ON b.chat_id = w.chat_id AND b.n = w.n + 1
+                     AND starts_burst = (outcome IS NULL))
         ), options AS (
-            SELECT seq AS open_seq, {option_of("date")} AS date_option, {option_of("account")} AS account_option FROM bursts
+            SELECT seq AS open_seq, {option_of("date")} AS date_option, {option_of("account")} AS account_option
+            FROM bursts
         )
         SELECT seq, ts, chat_id, outcome, open_seq, date_option, account_option
         FROM walk JOIN bursts USING (chat_id, n) LEFT JOIN options USING (open_seq) WHERE outcome IS NOT NULL"""
@@ -66,11 +73,13 @@ def sessions_in(messages: str) -> str:
 def ledger_of(messages: str) -> str:
     """The ledger that a table of messages leads to."""
     return f"""
-        SELECT *, printf('✅ Transaction logged: %.2f$, %s, %s, %s', amount, category, date_text, account_type) AS log_line,
+        SELECT *, printf('✅ Transaction logged: %.2f$, %s, %s, %s', amount, category, date_text,
+               account_type) AS log_line,
                concat_ws(chr(10), '<b>Transaction recorded:</b>', printf('💰 Amount: $%.2f', amount),
                          '📂 Category: ' || category, '📅 Date: ' || date_text, '💳 Account: ' || account_type) AS receipt
         FROM (
-            SELECT seq, ts, chat_id, open_seq, amount, category, coalesce(nullif(date_option, ''), date_text) AS date_text,
+            SELECT seq, ts, chat_id, open_seq, amount, category,
+                   coalesce(nullif(date_option, ''), date_text) AS date_text,
                    coalesce(nullif(account_option, ''), account_type) AS account_type
             FROM ({sessions_in(messages)}) JOIN ({entries_in(messages)}) USING (seq) WHERE outcome = 'transaction')"""
 
@@ -89,8 +98,10 @@ _EXPENSES = f"""(
 _TEXTS = "(SELECT DISTINCT seq, text FROM finance_messages)"
 
 SESSION_INTERVALS = f"""
-SELECT open_seq, chat_id, date_option, account_option, min(ts) AS opened_at, min(ts) + INTERVAL 300 SECONDS AS expires_at,
-       coalesce(max(ts) FILTER (outcome IN ('cancelled', 'expired')), to_timestamp((epoch_us(min(ts)) // 60000000 + 6) * 60))
+SELECT open_seq, chat_id, date_option, account_option, min(ts) AS opened_at,
+       min(ts) + INTERVAL 300 SECONDS AS expires_at,
+       coalesce(max(ts) FILTER (outcome IN ('cancelled', 'expired')),
+            to_timestamp((epoch_us(min(ts)) // 60000000 + 6) * 60))
            AS closed_at,
        coalesce(max(outcome) FILTER (outcome IN ('cancelled', 'expired')), 'swept') AS close_reason,
        count(*) FILTER (outcome = 'transaction') AS transactions, count(*) FILTER (outcome = 'invalid') AS invalid_lines
@@ -114,13 +125,15 @@ WITH firsts AS (SELECT open_seq, min(ts) AS first_ts FROM ({SESSIONIZE}) WHERE o
 SELECT {utc("opened_at")}::DATE AS day, count(*) AS sessions, count(first_ts) AS productive,
        count(*) FILTER (close_reason = 'cancelled') AS cancelled, count(*) FILTER (close_reason = 'expired') AS expired,
        count(*) FILTER (close_reason = 'swept') AS swept, sum(transactions)::BIGINT AS transactions,
-       sum(invalid_lines)::BIGINT AS invalid_lines, median((epoch_us(first_ts) - epoch_us(opened_at)) / 1e6) AS median_wait
+       sum(invalid_lines)::BIGINT AS invalid_lines,
+       median((epoch_us(first_ts) - epoch_us(opened_at)) / 1e6) AS median_wait
 FROM ({SESSION_INTERVALS}) LEFT JOIN firsts USING (open_seq) GROUP BY ALL
 """
 
 TRANSACTION_CONFIRMATIONS = f"""
 WITH replies AS (
-    SELECT *, lead({{'seq': seq, 'outcome': outcome, 'text': text}}) OVER (PARTITION BY open_seq ORDER BY ts, seq) AS reply
+    SELECT *, lead({{'seq': seq, 'outcome': outcome, 'text': text}}) OVER (PARTITION BY open_seq ORDER BY ts,
+           seq) AS reply
     FROM ({SESSIONIZE}) JOIN {_TEXTS} USING (seq)
 )
 SELECT seq, chat_id, amount, reply.seq AS reply_seq,
@@ -143,9 +156,11 @@ FROM placed JOIN ({EXTRACT_TRANSACTIONS}) USING (seq) WHERE outcome IN ('expired
 
 MISREAD_AMOUNTS = f"""
 SELECT seq, chat_id, booked.amount AS booked_amount, category AS booked_category, meant.amount AS meant_amount,
-       if(amount_text = text, NULL, {strip("split_part(substr(text, length(amount_text) + 2), ',', 1)")}) AS meant_category
+       if(amount_text = text, NULL,
+            {strip("split_part(substr(text, length(amount_text) + 2), ',', 1)")}) AS meant_category
 FROM ({FINANCE_LEDGER}) booked JOIN ({NORMALIZE_AMOUNTS}) meant USING (seq) JOIN {_TEXTS} USING (seq)
-WHERE contains(amount_text, ',') AND NOT regexp_matches(amount_text, '(^|[^0-9]),|,($|[^0-9])') AND meant.amount IS NOT NULL
+WHERE contains(amount_text, ',') AND NOT regexp_matches(amount_text, '(^|[^0-9]),|,($|[^0-9])')
+     AND meant.amount IS NOT NULL
 """
 
 MONTHLY_SPENDING = f"""
@@ -170,7 +185,8 @@ FROM (SELECT *, unnest(range(4)) AS depth FROM {_EXPENSES}) GROUP BY ALL
 """
 
 ACCOUNT_RUNNING_TOTALS = f"""
-SELECT seq, ts, chat_id, account, amount, row_number() OVER overall AS entry_no, sum(amount) OVER overall AS running_total,
+SELECT seq, ts, chat_id, account, amount, row_number() OVER overall AS entry_no,
+       sum(amount) OVER overall AS running_total,
        sum(amount) OVER (PARTITION BY chat_id, account, booked_in ORDER BY ts, seq) AS month_total
 FROM {_EXPENSES} WINDOW overall AS (PARTITION BY chat_id, account ORDER BY ts, seq)
 """
@@ -179,7 +195,8 @@ RECURRING_EXPENSES = f"""
 WITH regular AS (
     SELECT * FROM {_EXPENSES} QUALIFY count(*) OVER (PARTITION BY chat_id, category, amount, booked_in) = 1
 ), runs AS (
-    SELECT *, year(booked_on) * 12 + month(booked_on) - row_number() OVER (PARTITION BY chat_id, category, amount ORDER BY ts) AS run
+    SELECT *, year(booked_on) * 12 + month(booked_on) - row_number() OVER (PARTITION BY chat_id, category,
+           amount ORDER BY ts) AS run
     FROM regular
 )
 SELECT chat_id, category, amount, min(booked_in) AS first_month, max(booked_in) AS last_month, count(*)::INT AS months,

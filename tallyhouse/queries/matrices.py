@@ -75,7 +75,9 @@ def predict_missing_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_matrix_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every matrix's grid after the whole edit log."""
     grid = stored_matrices(jobs.replay_edits(spark, *_locations(spark, data_dir))).grid()
-    return grid.select(*CELL, "choice_name", "choice_position", "criterion_name", "criterion_position", "grade", "notes")
+    return grid.select(
+        *CELL, "choice_name", "choice_position", "criterion_name", "criterion_position", "grade", "notes"
+    )
 
 
 def decision_matrix_report(spark: SparkSession, data_dir: str) -> DataFrame:

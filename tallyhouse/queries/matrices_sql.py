@@ -86,17 +86,20 @@ WITH grid AS MATERIALIZED {_GRID}, counts AS (
     FROM (SELECT matrix_id FROM matrix_choices UNION SELECT matrix_id FROM matrix_criteria
           UNION SELECT matrix_id FROM matrix_cells) m
 )
-SELECT *, choices * criteria > 0 AND orphan_cells + missing_cells + cleared_grades + out_of_range + repeated_names = 0 AS clean
+SELECT *, choices * criteria > 0
+       AND orphan_cells + missing_cells + cleared_grades + out_of_range + repeated_names = 0 AS clean
 FROM counts
 """
 
 DOMINATED_CHOICES = f"""
 WITH duels AS (
     SELECT matrix_id, loser.choice_id AS loser_id, winner.choice_id
-    FROM {_GRID} loser JOIN {_GRID} winner USING (matrix_id, criterion_id) GROUP BY matrix_id, loser_id, winner.choice_id
+    FROM {_GRID} loser JOIN {_GRID} winner USING (matrix_id, criterion_id) GROUP BY matrix_id, loser_id,
+    winner.choice_id
     HAVING bool_and(winner.scored_grade >= loser.scored_grade) AND bool_or(winner.scored_grade > loser.scored_grade)
 ), ranked_duels AS (SELECT * FROM duels JOIN {_RANKED} USING (matrix_id, choice_id))
-SELECT c.matrix_id, c.choice_id, count(rank) AS dominators, count(rank) = 0 AS on_front, arg_min(d.choice_id, rank) AS best_dominator
+SELECT c.matrix_id, c.choice_id, count(rank) AS dominators, count(rank) = 0 AS on_front,
+       arg_min(d.choice_id, rank) AS best_dominator
 FROM matrix_choices c LEFT JOIN ranked_duels d ON d.matrix_id = c.matrix_id AND loser_id = c.choice_id GROUP BY ALL
 """
 
@@ -107,7 +110,8 @@ WITH without AS (
            list(total - scored_grade ORDER BY total - scored_grade DESC) AS totals
     FROM {_GRID} JOIN {_RANKED} USING (matrix_id, choice_id) GROUP BY ALL
 )
-SELECT * EXCLUDE (totals), totals[1] AS total_without, totals[1] - totals[2] AS margin_without, winner <> winner_without AS decisive
+SELECT * EXCLUDE (totals), totals[1] AS total_without, totals[1] - totals[2] AS margin_without,
+       winner <> winner_without AS decisive
 FROM without
 """
 
@@ -142,21 +146,25 @@ def _entries_after(*ops: str) -> str:
     """Both lists after some adds, or after some deletes, with each entry's cells counted and summed."""
     return f"""
         WITH named AS (
-            SELECT matrix_id, split_part(op, '_', 2) AS axis, if(axis = 'choice', choice_id, criterion_id) AS entry_id, op, ts, seq
+            SELECT matrix_id, split_part(op, '_', 2) AS axis, if(axis = 'choice', choice_id, criterion_id) AS entry_id,
+                   op, ts, seq
             FROM matrix_edits WHERE op IN {list(ops)} AND entry_id IS NOT NULL
             QUALIFY row_number() OVER (PARTITION BY matrix_id, op, entry_id ORDER BY ts, seq) = 1
         ), kept AS (
             SELECT *, false AS added FROM {_STORED_ENTRIES}
             ANTI JOIN (FROM named WHERE op LIKE 'delete%') USING (matrix_id, axis, entry_id)
             UNION ALL BY NAME
-            SELECT *, true AS added FROM named ANTI JOIN {_STORED_ENTRIES} USING (matrix_id, axis, entry_id) WHERE op LIKE 'add%'
+            SELECT *, true AS added FROM named ANTI JOIN {_STORED_ENTRIES} USING (matrix_id, axis, entry_id)
+            WHERE op LIKE 'add%'
         ), entries AS MATERIALIZED (
-            SELECT *, row_number() OVER (PARTITION BY matrix_id, axis ORDER BY added, ts, seq, position, entry_id) AS place FROM kept
+            SELECT *, row_number() OVER (PARTITION BY matrix_id, axis ORDER BY added, ts, seq, position,
+                   entry_id) AS place FROM kept
         ), pairs AS (
             SELECT c.matrix_id, unnest(['choice', 'criterion']) AS axis, unnest([c.entry_id, k.entry_id]) AS entry_id,
                    if(c.added OR k.added, 5, coalesce(grade, 0)) AS grade
             FROM entries c JOIN entries k ON c.matrix_id = k.matrix_id AND c.axis = 'choice' AND k.axis = 'criterion'
-            LEFT JOIN matrix_cells x ON x.matrix_id = c.matrix_id AND choice_id = c.entry_id AND criterion_id = k.entry_id
+            LEFT JOIN matrix_cells x ON x.matrix_id = c.matrix_id AND choice_id = c.entry_id
+                 AND criterion_id = k.entry_id
             WHERE c.added OR k.added OR choice_id IS NOT NULL
         )
         SELECT matrix_id, axis, entry_id, coalesce(name, if(axis = 'choice', 'Choice ', 'Criteria ') || place) AS name,
@@ -181,7 +189,8 @@ WITH latest AS (
     SELECT * FROM matrix_edits WHERE choice_id IS NOT NULL AND criterion_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY matrix_id, choice_id, criterion_id, op ORDER BY ts DESC, seq DESC) = 1
 )
-SELECT matrix_id, choice_id, criterion_id, if(g.op IS NULL, x.grade, g.grade) AS grade, if(n.op IS NULL, x.notes, n.notes) AS notes
+SELECT matrix_id, choice_id, criterion_id, if(g.op IS NULL, x.grade, g.grade) AS grade,
+       if(n.op IS NULL, x.notes, n.notes) AS notes
 FROM matrix_cells x
 FULL JOIN (FROM latest WHERE op = 'set_grade') g USING (matrix_id, choice_id, criterion_id)
 FULL JOIN (FROM latest WHERE op = 'set_notes') n USING (matrix_id, choice_id, criterion_id)

@@ -65,4 +65,5 @@ def _replay(spark: SparkSession, data_dir: str) -> replay.CommandReplay:
 
 def _locations(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:
     """The messages, the table to start from and a new output."""
-    return table_path(data_dir, "reminder_messages"), table_path(data_dir, "reminders"), scratch_folder(spark, "reminders")
+    output = scratch_folder(spark, "reminders")
+    return table_path(data_dir, "reminder_messages"), table_path(data_dir, "reminders"), output

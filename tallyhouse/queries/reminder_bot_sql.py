@@ -5,7 +5,7 @@ from tallyhouse.queries.shared_sql import COMPLETION_RATE, LIST_REPORT, REPORT_E
 
 _IS_NUMBER = "regexp_full_match(args, '[+-]?[0-9]+')"
 _TYPED_ID = f"CASE WHEN {_IS_NUMBER} THEN TRY_CAST(args AS BIGINT) END"
-_SHOWN = "CASE WHEN lower(args) = 'all' THEN 'all' WHEN lower(args) IN ('completed', 'done') THEN 'completed' ELSE 'active' END"
+_SHOWN = "if(lower(args) = 'all', 'all', if(lower(args) IN ('completed', 'done'), 'completed', 'active'))"
 _PLACE = "if(id IS NULL, 0, row_number() OVER (PARTITION BY c.seq ORDER BY created_at DESC, id DESC))"
 _HOLDS_AT_COMMAND = "v.chat_id = c.chat_id AND first_step <= step AND step < coalesce(next_step, step + 1)"
 
@@ -14,7 +14,8 @@ def replay_of(messages: str) -> str:
     """Table expressions for the numbered `commands` of a table of messages and the reminders' `versions`."""
     return f"""
         WITH commands AS MATERIALIZED (
-            SELECT *, row_number() OVER (ORDER BY ts, seq) AS step, {_TYPED_ID} AS typed_id FROM ({commands_in(messages)})
+            SELECT *, row_number() OVER (ORDER BY ts, seq) AS step, {_TYPED_ID} AS typed_id
+            FROM ({commands_in(messages)})
         ), originals AS MATERIALIZED (
             SELECT *, 0 AS first_step, NULL::BIGINT AS seq FROM reminders
             UNION ALL
@@ -22,7 +23,8 @@ def replay_of(messages: str) -> str:
                    chat_id, NULL, args, false, NULL, ts, ts, step, seq
             FROM commands WHERE command = 'reminderadd' AND args <> ''
         ), effective AS MATERIALIZED (
-            SELECT id, c.* FROM commands c JOIN originals o ON id = typed_id AND o.chat_id = c.chat_id AND first_step < step
+            SELECT id, c.* FROM commands c JOIN originals o ON id = typed_id AND o.chat_id = c.chat_id
+                   AND first_step < step
             WHERE command IN ('remindercomplete', 'reminderdelete')
             QUALIFY step <= coalesce(min(step) FILTER (command = 'reminderdelete') OVER (PARTITION BY id), step)
         ), starts AS (
@@ -39,7 +41,8 @@ def replay_of(messages: str) -> str:
 def table_after(messages: str) -> str:
     """The reminders left after a table of messages."""
     return f"""{replay_of(messages)}
-        SELECT id, chat_id, user_id, text, completed, completed_at, created_at, updated_at FROM versions WHERE ending IS NULL"""
+        SELECT id, chat_id, user_id, text, completed, completed_at, created_at, updated_at FROM versions
+        WHERE ending IS NULL"""
 
 
 _REPLAY = replay_of("reminder_messages")
@@ -56,7 +59,8 @@ FROM versions
 REMINDER_COMMAND_OUTCOMES = f"""{_REPLAY}
 SELECT c.seq, ts, c.chat_id, command,
        CASE WHEN command = 'reminderadd' THEN if(args = '', 'missing_text', 'ok')
-            WHEN args = '' THEN 'missing_id' WHEN NOT {_IS_NUMBER} THEN 'invalid_id' WHEN named.id IS NULL THEN 'not_found'
+            WHEN args = '' THEN 'missing_id' WHEN NOT {_IS_NUMBER} THEN 'invalid_id'
+                 WHEN named.id IS NULL THEN 'not_found'
             WHEN named.chat_id <> c.chat_id THEN 'not_owner' ELSE 'ok' END AS status,
        if(command = 'reminderadd', added.id, typed_id) AS reminder_id,
        (SELECT count(*) FROM versions v WHERE {_HOLDS_AT_COMMAND}) AS chat_total
@@ -89,7 +93,8 @@ WHERE command = 'remindersearch' AND args <> '' QUALIFY n <= 10
 """
 
 REMINDER_SEARCH_MESSAGES = f"""
-SELECT seq, chat_id, count(*) AS entries, $$🔍 **Search Results for '$$ || term || $$':**$$ || chr(10) || {REPORT_ENTRIES} AS body
+SELECT seq, chat_id, count(*) AS entries,
+       $$🔍 **Search Results for '$$ || term || $$':**$$ || chr(10) || {REPORT_ENTRIES} AS body
 FROM ({REMINDER_SEARCH_REPLIES}) WHERE n > 0 GROUP BY seq, chat_id, term
 """
 

@@ -109,7 +109,9 @@ def completion_time_quantiles_approx(spark: SparkSession, data_dir: str) -> Data
     return reports.completion_time_quantiles(read_table(spark, data_dir))
 
 
-def predict_reminder_completion(spark: SparkSession, data_dir: str, cutoff: datetime = COMPLETION_TRAINING_ENDS) -> DataFrame:
+def predict_reminder_completion(
+    spark: SparkSession, data_dir: str, cutoff: datetime = COMPLETION_TRAINING_ENDS
+) -> DataFrame:
     """The chance of completion for each reminder created from the cutoff on."""
     reminders = table_path(data_dir, "reminders")
     return score_reminders(spark, reminders, scratch_folder(spark, "completion"), cutoff).read("predictions")

@@ -27,12 +27,15 @@ REMINDERS_FOR_CHATS = _newest("list", "c.completed IS NULL OR c.completed = r.co
 
 SEARCH_REMINDERS = _newest("search", f"{strip('term')} <> '' AND {contains_term('text', strip('term'))}")
 
-RECENT_REMINDERS = _newest("recent", "epoch_us(created_at) >= epoch_us(ts) - coalesce(days_back, 7)::HUGEINT * 86400000000")
+RECENT_REMINDERS = _newest(
+    "recent", "epoch_us(created_at) >= epoch_us(ts) - coalesce(days_back, 7)::HUGEINT * 86400000000"
+)
 
 COUNT_REMINDERS = """
 SELECT DISTINCT seq, op, chat_id, completed,
        if(op = 'count_all', (SELECT count(*) FROM reminders),
-          (SELECT count(*) FROM reminders r WHERE r.chat_id = c.chat_id AND r.completed = coalesce(c.completed, r.completed))) AS matches
+          (SELECT count(*) FROM reminders r
+               WHERE r.chat_id = c.chat_id AND r.completed = coalesce(c.completed, r.completed))) AS matches
 FROM reminder_lookups c WHERE op IN ('count', 'count_all')
 """
 
@@ -44,7 +47,9 @@ FROM {_calls("page")} JOIN (SELECT row_number() OVER (ORDER BY id) AS row_no, *
 
 COUNT_RECORDS = "SELECT count(*) AS records FROM reminders"
 
-COUNT_BY_CHAT = "SELECT chat_id, count(*) AS total, count(*) FILTER (completed) AS completed FROM reminders GROUP BY ALL"
+COUNT_BY_CHAT = """
+SELECT chat_id, count(*) AS total, count(*) FILTER (completed) AS completed FROM reminders GROUP BY ALL
+"""
 
 _PLACE = "row_number() OVER (PARTITION BY chat_id ORDER BY created_at DESC, id DESC) AS n"
 
@@ -55,7 +60,8 @@ LATEST_PER_CHAT = f"SELECT *, {_PLACE} FROM reminders QUALIFY n <= 10"
 REMINDER_STATS = f"SELECT *, {COMPLETION_RATE} FROM ({COUNT_BY_CHAT})"
 
 _REPORTS = f"""
-SELECT chat_id, count(*) AS active, {LIST_REPORT} AS body FROM (SELECT *, {_PLACE} FROM reminders WHERE NOT completed) GROUP BY ALL
+SELECT chat_id, count(*) AS active, {LIST_REPORT} AS body
+FROM (SELECT *, {_PLACE} FROM reminders WHERE NOT completed) GROUP BY ALL
 """
 
 REMINDER_DIGEST = f"SELECT chat_id, piece, active, body FROM ({in_two_pieces(_REPORTS)})"
@@ -80,7 +86,8 @@ FROM days JOIN lives USING (chat_id) GROUP BY ALL
 
 REMINDER_TABLE_AUDIT = f"""
 WITH tasks AS (
-    SELECT *, lower({strip("text")}) AS task, first_value(id) OVER (PARTITION BY chat_id, completed, task ORDER BY created_at, id) AS oldest
+    SELECT *, lower({strip("text")}) AS task,
+           first_value(id) OVER (PARTITION BY chat_id, completed, task ORDER BY created_at, id) AS oldest
     FROM reminders
 ), checked AS (
     SELECT id, chat_id, oldest, unnest([

@@ -90,7 +90,9 @@ def import_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every backup line as a typed reminder, or the reason why it was rejected."""
     store = backups.import_backup(spark, table_path(data_dir, "reminder_imports"), scratch_folder(spark, "import"))
     accepted = store.read("records").selectExpr("line_no", "'ok' AS status", *COLUMNS)
-    return accepted.unionByName(store.read("quarantine").selectExpr("line_no", "reason AS status"), allowMissingColumns=True)
+    return accepted.unionByName(
+        store.read("quarantine").selectExpr("line_no", "reason AS status"), allowMissingColumns=True
+    )
 
 
 def restore_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +104,8 @@ def restore_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _locations(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:
     """The log of calls, the table to start from and a new output."""
-    return table_path(data_dir, "reminder_changes"), table_path(data_dir, "reminders"), scratch_folder(spark, "reminders")
+    output = scratch_folder(spark, "reminders")
+    return table_path(data_dir, "reminder_changes"), table_path(data_dir, "reminders"), output
 
 
 def _updated_by(spark: SparkSession, data_dir: str, op: str) -> DataFrame:

@@ -23,8 +23,10 @@ def _table_after(*ops: str) -> str:
              FROM calls WHERE op = 'insert' AND chat_id IS NOT NULL AND {strip("text")} <> '')
             UNION ALL
             SELECT w.id, {value("chat_id")} AS chat_now, {value("user_id")} AS user_now, {value("text")} AS text_now,
-                   CASE op WHEN 'complete' THEN true WHEN 'reopen' THEN false ELSE {value("completed")} END AS completed_now,
-                   CASE op WHEN 'complete' THEN ts WHEN 'reopen' THEN NULL ELSE {value("completed_at")} END AS stamp_now,
+                   CASE op WHEN 'complete' THEN true WHEN 'reopen' THEN false
+                        ELSE {value("completed")} END AS completed_now,
+                   CASE op WHEN 'complete' THEN ts WHEN 'reopen' THEN NULL
+                        ELSE {value("completed_at")} END AS stamp_now,
                    created_at,
                    if((chat_now, user_now, text_now, completed_now, stamp_now)
                       IS DISTINCT FROM (w.chat_id, w.user_id, w.text, w.completed, w.completed_at), ts, updated_at),

@@ -24,7 +24,8 @@ def sessionize_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expire_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The abandoned sessions that the stream swept."""
-    return finance.sweep_sessions(spark, table_path(data_dir, "finance_messages"), *_new_run(spark)).read("swept_sessions")
+    store = finance.sweep_sessions(spark, table_path(data_dir, "finance_messages"), *_new_run(spark))
+    return store.read("swept_sessions")
 
 
 def daily_spending_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +59,8 @@ def command_usage_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matrix_ranking_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every matrix's ranking, as kept from the stream of grade edits."""
-    return matrices.track_rankings(spark, table_path(data_dir, "matrix_edits"), data_dir, *_new_run(spark)).read("rankings")
+    store = matrices.track_rankings(spark, table_path(data_dir, "matrix_edits"), data_dir, *_new_run(spark))
+    return store.read("rankings")
 
 
 def _new_run(spark: SparkSession) -> tuple[str, str, StreamOptions]:

@@ -27,19 +27,24 @@ REMINDER_BOT_STREAM = table_after(_messages_to("reminder"))
 
 REMINDER_STATS_STREAM = f"""
 SELECT *, total - completed AS active, completed / total * 100 AS completion_rate
-FROM (SELECT chat_id, count(*) AS total, count(*) FILTER (completed) AS completed FROM ({MERGE_REMINDER_CHANGES}) GROUP BY ALL)
+FROM (SELECT chat_id, count(*) AS total, count(*) FILTER (completed) AS completed
+     FROM ({MERGE_REMINDER_CHANGES}) GROUP BY ALL)
 """
 
 WEBHOOK_RETRIES_STREAM = f"""
-SELECT bot, update_id, first(seq ORDER BY ts, seq) AS first_seq, min(ts) AS first_ts, first(chat_id ORDER BY ts, seq) AS chat_id,
+SELECT bot, update_id, first(seq ORDER BY ts, seq) AS first_seq, min(ts) AS first_ts,
+       first(chat_id ORDER BY ts, seq) AS chat_id,
        first(text ORDER BY ts, seq) AS text, count(*) AS deliveries, max(ts) AS last_ts
 FROM ({WEBHOOK_INGEST}) WHERE update_id IS NOT NULL GROUP BY ALL
 """
 
 COMMAND_USAGE_STREAM = f"""
-SELECT bot, to_timestamp(epoch_us(ts) // 3600000000 * 3600) AS hour_start, if(route = 'known', '/' || command, route) AS label,
+SELECT bot, to_timestamp(epoch_us(ts) // 3600000000 * 3600) AS hour_start,
+       if(route = 'known', '/' || command, route) AS label,
        count(*) AS messages, min(ts) AS first_ts, max(ts) AS last_ts
 FROM ({ROUTE_COMMANDS}) GROUP BY ALL
 """
 
-MATRIX_RANKING_STREAM = f"SELECT matrix_id, choice_id, total, average, rank, medal FROM {ranking_of(f'({UPSERT_CELLS})')}"
+MATRIX_RANKING_STREAM = f"""
+SELECT matrix_id, choice_id, total, average, rank, medal FROM {ranking_of(f"({UPSERT_CELLS})")}
+"""

@@ -107,7 +107,9 @@ class ReminderDatabase:
             if not sql.executeUpdate(f'{claim} WHERE "commits" = {commits_before:d}'):
                 raise RuntimeError("Another job changed the reminder database in the meantime; nothing was committed.")
             sql.executeUpdate(f'DELETE FROM reminders WHERE "id" IN (SELECT "id" FROM {changed})')
-            sql.executeUpdate(f'INSERT INTO reminders ({_COLUMNS}) SELECT {_COLUMNS} FROM {changed} WHERE "chat_id" IS NOT NULL')
+            sql.executeUpdate(
+                f'INSERT INTO reminders ({_COLUMNS}) SELECT {_COLUMNS} FROM {changed} WHERE "chat_id" IS NOT NULL'
+            )
             sql.executeUpdate(f'INSERT INTO reminder_calls SELECT "seq" FROM {applied}')
 
     def _column(self, field: StructField) -> str:

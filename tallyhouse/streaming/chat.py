@@ -23,7 +23,9 @@ def decoded_posts(spark: SparkSession, posts: str, bot: str, options: StreamOpti
     return webhooks.decode_posts(webhooks.posts_to(raw, bot)).drop("entities")
 
 
-def track_retries(spark: SparkSession, posts: str, output: str, checkpoint: str, options: StreamOptions = DEFAULT_OPTIONS) -> Store:
+def track_retries(
+    spark: SparkSession, posts: str, output: str, checkpoint: str, options: StreamOptions = DEFAULT_OPTIONS
+) -> Store:
     """Keep `updates` current, with each update's first delivery and the number of its deliveries."""
     decoded = webhooks.decode_posts(read_stream(spark, posts, WEBHOOK_POSTS, options.files_per_batch))
     updates = webhooks.collapse_retries(webhooks.numbered_updates(decoded).dropDuplicates(["seq"]))
@@ -50,7 +52,9 @@ def track_command_usage(
     both = routed(finance_messages, "finance").union(routed(reminder_messages, "reminder"))
     usage = hourly_usage(both.select("bot", "seq", "ts", "route", "command").dropDuplicates(["bot", "seq"]))
     store = Store(spark, output)
-    run_stream(usage, store, checkpoint, options, _upsert_into("hourly_usage", ["bot", "hour_start", "label"]), mode="update")
+    run_stream(
+        usage, store, checkpoint, options, _upsert_into("hourly_usage", ["bot", "hour_start", "label"]), mode="update"
+    )
     return store
 
 

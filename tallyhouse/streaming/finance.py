@@ -140,4 +140,6 @@ def _advance(batch: Batch, messages: DataFrame, rules: SessionRules) -> SessionP
     is_swept = rules.swept_at("opened_at") <= batch.clock
     still_open = unfinished.where(~is_swept).selectExpr("open_seq AS seq", "transactions AS booked")
     openers = tagged.where(~is_swept).join(still_open, "seq").withColumn("chat_type", F.lit("private"))
-    return SessionProgress(tagged.join(carried, "seq", "left_anti"), unfinished.where(is_swept), openers.select(*carried.columns))
+    return SessionProgress(
+        tagged.join(carried, "seq", "left_anti"), unfinished.where(is_swept), openers.select(*carried.columns)
+    )

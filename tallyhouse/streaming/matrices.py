@@ -17,7 +17,12 @@ from tallyhouse.streaming.runner import DEFAULT_OPTIONS, Batch, StreamOptions, r
 
 
 def track_rankings(
-    spark: SparkSession, edits: str, matrices: str, output: str, checkpoint: str, options: StreamOptions = DEFAULT_OPTIONS
+    spark: SparkSession,
+    edits: str,
+    matrices: str,
+    output: str,
+    checkpoint: str,
+    options: StreamOptions = DEFAULT_OPTIONS,
 ) -> Store:
     """Keep `rankings` current from grade edits; a batch re-ranks only the matrices that it names.
 
@@ -37,7 +42,9 @@ def track_rankings(
 
         known = batch.rows.unionByName(touched(store.read("last_edits"))) if "last_edits" in store else batch.rows
         latest = materialize(_last_per_cell(known))
-        current = Matrices(touched(stored.choices), touched(stored.criteria), upsert_cells(touched(stored.cells), latest))
+        current = Matrices(
+            touched(stored.choices), touched(stored.criteria), upsert_cells(touched(stored.cells), latest)
+        )
         batch.commit(
             {
                 "last_edits": Upsert(latest.join(batch.rows.select("seq").distinct(), "seq", "left_semi"), CELL),

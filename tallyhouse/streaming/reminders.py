@@ -46,7 +46,12 @@ def run_reminder_bot(
 
 
 def track_reminder_stats(
-    spark: SparkSession, changes: str, reminders: str, output: str, checkpoint: str, options: StreamOptions = DEFAULT_OPTIONS
+    spark: SparkSession,
+    changes: str,
+    reminders: str,
+    output: str,
+    checkpoint: str,
+    options: StreamOptions = DEFAULT_OPTIONS,
 ) -> ReminderStore:
     """Apply write calls to the table `reminders` and keep every chat's `stats` current."""
     store = start_up(spark, reminders, output)
@@ -57,9 +62,11 @@ def track_reminder_stats(
         delta = merge_delta(store.table, batch.rows, store.last_id)
         counts = materialize(_recounted(store.read("stats"), delta))
         stats = Upsert(with_completion_rate(counts.where("total > 0")), ["chat_id"], counts.where("total = 0"))
-        batch.commit({"reminders": Upsert(delta.written(), ["id"], delta.removed()), "stats": stats}, last_id=delta.last_id)
+        rows = Upsert(delta.written(), ["id"], delta.removed())
+        batch.commit({"reminders": rows, "stats": stats}, last_id=delta.last_id)
 
-    run_in_order(read_stream(spark, changes, REMINDER_CHANGES, options.files_per_batch), store, checkpoint, options, step)
+    calls = read_stream(spark, changes, REMINDER_CHANGES, options.files_per_batch)
+    run_in_order(calls, store, checkpoint, options, step)
     return store
 
 

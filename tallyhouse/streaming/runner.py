@@ -94,13 +94,13 @@ def run_stream(
                 spooled = spark.read.schema(rows.schema).parquet(folder)
                 step(Batch(spooled, store, {"checkpoint": checkpoint, "batch": number}))
 
-    writer = stream.writeStream.foreachBatch(handle).outputMode(mode).option("checkpointLocation", f"{checkpoint}/query")
+    writer = stream.writeStream.foreachBatch(handle).outputMode(mode)
     if options.interval is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{options.interval.total_seconds()} seconds")
     with _default_settings(spark, STATE_SETTINGS):
-        query = writer.start()
+        query = writer.start(checkpointLocation=f"{checkpoint}/query")
     try:
         _watch(query)
     finally:
@@ -141,7 +141,9 @@ def run_in_order(log: DataFrame, store: Store, checkpoint: str, options: StreamO
 def send_heartbeat(spark: SparkSession, checkpoint: str, complete_until: Column, options: StreamOptions) -> None:
     """Tell an ordered stream that it has read every entry up to an instant, so that a quiet log moves on."""
     ticks = F.array(complete_until, _later(complete_until, options.lateness + timedelta(milliseconds=1)))
-    spark.range(1, numPartitions=1).select(F.explode(ticks).alias("ts")).write.parquet(_heartbeats(checkpoint), "append")
+    # The second tick moves the watermark past the first, which then tells the job the time.
+    heartbeat = spark.range(1, numPartitions=1).select(F.explode(ticks).alias("ts"))
+    heartbeat.write.parquet(_heartbeats(checkpoint), "append")
 
 
 def _watch(query: StreamingQuery) -> None:

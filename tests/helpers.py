@@ -108,4 +108,6 @@ def _alike(a, b) -> bool:
 
 def _sort_key(row: dict) -> tuple:
     values = [row[name] for name in sorted(row)]
-    return repr([value for value in values if not isinstance(value, float)]), [v for v in values if isinstance(v, float)]
+    return repr([value for value in values if not isinstance(value, float)]), [
+        v for v in values if isinstance(v, float)
+    ]

@@ -13,8 +13,17 @@ HOT_CHAT = 7
 DAY = 86_400
 
 REGISTRY = [
-    {"bot": "finance", "command_name": "log-finance", "command_key": "log_finance", "needs_session": True, "timeout_minutes": 5},
-    *({"bot": "finance", "command_name": name, "command_key": name, "needs_session": False} for name in ("help", "status")),
+    {
+        "bot": "finance",
+        "command_name": "log-finance",
+        "command_key": "log_finance",
+        "needs_session": True,
+        "timeout_minutes": 5,
+    },
+    *(
+        {"bot": "finance", "command_name": name, "command_key": name, "needs_session": False}
+        for name in ("help", "status")
+    ),
     *(
         {"bot": "reminder", "command_name": name, "command_key": name}
         for name in ("ping", *(f"reminder{verb}" for verb in ("add", "list", "complete", "stats", "search", "delete")))
@@ -29,13 +38,62 @@ OPENERS = [
     "/log-finance date=2025-01-31 date=",
 ]
 FINANCE_LINES = [
-    *("3, tea", "3, tea", "4.125$, Coffee", "1.015, cofee, Today, work card", "0, covfee, 2025-02-30", "900, tea", "5,,,"),
-    *("2,500.10, fuel", "1.234,56 €, Miete, 1899-12-31", "7,5", ".5 ,\x1cTaxi\xa0, 2024-02-29, cash, more", "1e3, 🍕 night"),
-    *("1.2.3, x", "٣, tea", "abc, food", "yes", " YES ", "no ", " ", "", None, "/help", "/status 1, tea", "/", "/Hlep", "/log-financ"),
+    *(
+        "3, tea",
+        "3, tea",
+        "4.125$, Coffee",
+        "1.015, cofee, Today, work card",
+        "0, covfee, 2025-02-30",
+        "900, tea",
+        "5,,,",
+    ),
+    *(
+        "2,500.10, fuel",
+        "1.234,56 €, Miete, 1899-12-31",
+        "7,5",
+        ".5 ,\x1cTaxi\xa0, 2024-02-29, cash, more",
+        "1e3, 🍕 night",
+    ),
+    *(
+        "1.2.3, x",
+        "٣, tea",
+        "abc, food",
+        "yes",
+        " YES ",
+        "no ",
+        " ",
+        "",
+        None,
+        "/help",
+        "/status 1, tea",
+        "/",
+        "/Hlep",
+        "/log-financ",
+    ),
 ]
 CANCELS = ["no", "N", "Edit", "CHANGE"]
-TASKS = ["Buy milk", "buy MILK ", "pay 50% rent", "a_b\\c", "two\nlines", "Ünïcode 🎂 cake", "", " ", "ends in %", "x" * 4100]
-TERMS = ["milk", "MILK", "m_lk", "%", "_", "50\\%", "b%k", "\\\\", "in \\", "o%l", "_ cake", "ü", "\\a", "a.b", "zzz", " ", None]
+TASKS = [
+    "Buy milk", "buy MILK ", "pay 50% rent", "a_b\\c", "two\nlines", "Ünïcode 🎂 cake", "", " ", "ends in %", "x" * 4100
+]
+TERMS = [
+    "milk",
+    "MILK",
+    "m_lk",
+    "%",
+    "_",
+    "50\\%",
+    "b%k",
+    "\\\\",
+    "in \\",
+    "o%l",
+    "_ cake",
+    "ü",
+    "\\a",
+    "a.b",
+    "zzz",
+    " ",
+    None,
+]
 
 
 def odd_tables(seed: int) -> dict[str, list[dict]]:
@@ -80,7 +138,9 @@ def message(random: Random, text: str | None) -> dict:
 
 
 def finance_messages(random: Random, count: int = 1200, cancels: float = 0.02) -> list[dict]:
-    texts = (random.choice(random.choices([OPENERS, FINANCE_LINES, CANCELS], [0.35, 0.6, cancels])[0]) for _ in range(count))
+    texts = (
+        random.choice(random.choices([OPENERS, FINANCE_LINES, CANCELS], [0.35, 0.6, cancels])[0]) for _ in range(count)
+    )
     steps = [0, 10, 10, 20, 30, 30, 60, 60] * 12 + [1e-6, 299, 300, 360, 9 * DAY]
     return as_log(random, [message(random, text) for text in texts], steps)
 
@@ -114,10 +174,18 @@ def webhook_posts(random: Random) -> list[dict]:
             "assistant": random.choice(["@Zuvomi_Bot hi", "🎂 @zuvomi_bot", "@zuvomi_bots"]),
         }
         chat_type = random.choice(["group", "supergroup", "channel", "private"]) if bot == "assistant" else "private"
-        entity = {"type": "mention", "offset": random.choice([0, 2, -1, None, 2**31 - 1]), "length": random.choice([11, 11, 99, None])}
+        entity = {
+            "type": "mention",
+            "offset": random.choice([0, 2, -1, None, 2**31 - 1]),
+            "length": random.choice([11, 11, 99, None]),
+        }
         content = {"chat": {"id": some_chat(random), "type": chat_type}, "text": texts[bot], "entities": [entity]}
-        body = json.dumps({"update_id": random.choice([None, 1, *range(90)]), "message": content}, ensure_ascii=random.random() < 0.5)
-        posts.append({"bot": bot, "body": random.choice([body] * 40 + [body[:-9], body + "}", "{}", '{"message": 5}', None])})
+        body = json.dumps(
+            {"update_id": random.choice([None, 1, *range(90)]), "message": content}, ensure_ascii=random.random() < 0.5
+        )
+        posts.append(
+            {"bot": bot, "body": random.choice([body] * 40 + [body[:-9], body + "}", "{}", '{"message": 5}', None])}
+        )
     return as_log(random, posts)
 
 
@@ -182,8 +250,17 @@ def reminder_imports(random: Random, reminders: list[dict]) -> list[dict]:
         record = dict(random.choice(reminders))
         record["id"] = random.choice([record["id"], some_id(random)])
         zone = timezone(timedelta(minutes=random.choice([0, 330, -45])))
-        record |= {name: value.astimezone(zone).isoformat() for name, value in record.items() if name.endswith("_at") and value}
-        faults = [{"due": None}, {"id": "1"}, {"chat_id": 1.0}, {"text": None}, {"completed": None}, {"created_at": "2025-02-30T00:00:00Z"}]
+        record |= {
+            name: value.astimezone(zone).isoformat() for name, value in record.items() if name.endswith("_at") and value
+        }
+        faults = [
+            {"due": None},
+            {"id": "1"},
+            {"chat_id": 1.0},
+            {"text": None},
+            {"completed": None},
+            {"created_at": "2025-02-30T00:00:00Z"},
+        ]
         body = json.dumps(record | random.choice([{}] * 12 + faults))
         lines.append({"line_no": line_no, "body": random.choice([body] * 20 + [body[:20], f"[{body}]", None])})
     return lines
@@ -198,7 +275,12 @@ def matrices(random: Random) -> dict[str, list[dict]]:
 
     def entries(axis: str, side: int) -> list[dict]:
         return [
-            {"matrix_id": matrix, f"{axis}_id": str(number), "name": random.choice("AAABCDÉf🎂"), "position": random.randint(-1, 6)}
+            {
+                "matrix_id": matrix,
+                f"{axis}_id": str(number),
+                "name": random.choice("AAABCDÉf🎂"),
+                "position": random.randint(-1, 6),
+            }
             for matrix, size in sizes.items()
             for number in range(size[side])
         ]
@@ -220,7 +302,9 @@ def matrices(random: Random) -> dict[str, list[dict]]:
 
 
 def matrix_edits(random: Random, count: int = 500) -> list[dict]:
-    ops = ["set_grade", "set_notes", "add_choice", "move_up", "move_down"] * 2 + ["add_criterion", "delete_choice", "delete_criterion", "x"]
+    ops = ["set_grade", "set_notes", "add_choice", "move_up", "move_down"] * 2 + [
+        "add_criterion", "delete_choice", "delete_criterion", "x"
+    ]
     edits = [
         {
             "matrix_id": some_matrix(random),

@@ -101,7 +101,9 @@ def run_commands(reminders: list[dict], commands: list[dict]) -> tuple[ReminderT
         elif command == "reminderdelete" and named:
             del table.rows[named[0]["id"]]
         elif command == "reminderstats":
-            answers[command].append({"seq": entry["seq"], "total": len(held), "completed": sum(row["completed"] for row in held)})
+            answers[command].append(
+                {"seq": entry["seq"], "total": len(held), "completed": sum(row["completed"] for row in held)}
+            )
         elif command == "reminderlist":
             wanted = {"all": [True, False], "completed": [True], "done": [True]}.get(args.lower(), [False])
             answers[command] += _numbered(entry, [row for row in held if row["completed"] in wanted])
@@ -122,7 +124,9 @@ def edited_grid(tables: dict[str, list[dict]], edits: list[dict]) -> list[dict]:
         for row in sorted(tables[table], key=lambda row, axis=axis: (row["position"], row[f"{axis}_id"])):
             lists[row["matrix_id"], axis].append(row[f"{axis}_id"])
             names[row["matrix_id"], axis, row[f"{axis}_id"]] = row["name"]
-    cells = defaultdict(dict, {(c["matrix_id"], c["choice_id"], c["criterion_id"]): dict(c) for c in tables["matrix_cells"]})
+    cells = defaultdict(
+        dict, {(c["matrix_id"], c["choice_id"], c["criterion_id"]): dict(c) for c in tables["matrix_cells"]}
+    )
 
     for edit in in_order(edits):
         matrix, (verb, _, subject) = edit["matrix_id"], edit["op"].partition("_")
@@ -135,7 +139,9 @@ def edited_grid(tables: dict[str, list[dict]], edits: list[dict]) -> list[dict]:
                 choices.insert(upper, choices.pop(upper + 1))
         elif verb in ("add", "delete") and (entry := edit[f"{subject}_id"]) is not None:
             own = lists[matrix, subject]
-            line = [(matrix, entry, k) for k in criteria] if subject == "choice" else [(matrix, c, entry) for c in choices]
+            line = [(matrix, entry, k) for k in criteria] if subject == "choice" else [
+                (matrix, c, entry) for c in choices
+            ]
             if verb == "add" and entry not in own:
                 own.append(entry)
                 names[matrix, subject, entry] = f"{'Choice' if subject == 'choice' else 'Criteria'} {len(own)}"

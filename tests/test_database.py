@@ -40,7 +40,9 @@ def test_connection_properties_come_from_the_sessions_settings(spark, database,
 
 
 def test_extreme_values_survive(spark, url, odd):
-    extremes = [{"id": 2**63 - 1, "text": "🎂 \n" * 30_000}, {"id": -(2**63), "text": "", "created_at": at(-4e9 + 0.000_001)}]
+    extremes = [
+        {"id": 2**63 - 1, "text": "🎂 \n" * 30_000}, {"id": -(2**63), "text": "", "created_at": at(-4e9 + 0.000_001)}
+    ]
     rows = odd["reminders"] + [odd["reminders"][0] | values for values in extremes]
     database = ReminderDatabase(spark, url)
     database.create_if_absent(frame(spark, rows, REMINDERS))

@@ -54,7 +54,10 @@ def test_amount_quantiles(spark, data_dir):
         groups[row["category"].lower()].append(row["amount"])
     rows = records(finance.amount_quantiles_approx(spark, data_dir))
     assert_quantiles_are_close(rows, "category", "transactions", groups)
-    assert all((row["smallest"], row["largest"]) == (min(groups[row["category"]]), max(groups[row["category"]])) for row in rows)
+    assert all(
+        (row["smallest"], row["largest"]) == (min(groups[row["category"]]), max(groups[row["category"]]))
+        for row in rows
+    )
 
 
 def test_completion_time_quantiles(spark, data_dir):
@@ -63,7 +66,9 @@ def test_completion_time_quantiles(spark, data_dir):
         if row["completed"] and row["completed_at"] and row["completed_at"] >= row["created_at"]:
             for month in (f"{row['created_at']:%Y-%m}", "all"):
                 groups[month].append((row["completed_at"] - row["created_at"]) // timedelta(seconds=1))
-    assert_quantiles_are_close(records(reminder_reads.completion_time_quantiles_approx(spark, data_dir)), "month", "finished", groups)
+    assert_quantiles_are_close(
+        records(reminder_reads.completion_time_quantiles_approx(spark, data_dir)), "month", "finished", groups
+    )
 
 
 def test_active_chats(spark, data_dir):
@@ -98,12 +103,16 @@ def test_completion_scores_rank_finished_reminders_higher_without_seeing_their_s
     cutoff = reminder_reads.COMPLETION_TRAINING_ENDS
     store = predictions.score_reminders(spark, table_path(sample, "reminders"), str(tmp_path), cutoff)
     scored = records(store.read("predictions"))
-    done, undone = (np.array([row["probability"] for row in scored if row["completed"] is status]) for status in (True, False))
+    done, undone = (
+        np.array([row["probability"] for row in scored if row["completed"] is status]) for status in (True, False)
+    )
     area = (np.sign(done[:, None] - undone).mean() + 1) / 2
     assert records(store.read("evaluation")) == [{"scored_rows": len(scored), "auc": pytest.approx(area)}]
     assert area > 0.72
 
-    hidden = load(spark, sample, "reminders").withColumn("completed", F.col("completed") & (F.col("created_at") < cutoff))
+    hidden = load(spark, sample, "reminders").withColumn(
+        "completed", F.col("completed") & (F.col("created_at") < cutoff)
+    )
     again = completion.predict_completion(hidden.drop("completed_at", "updated_at").repartition(3), cutoff)
     assert tuples(again, "id", "probability") == tuples(store.read("predictions"), "id", "probability")
 
@@ -124,7 +133,9 @@ def test_suggested_categories_beat_the_commonest_without_seeing_the_answer(spark
 def test_segments_are_tight_and_do_not_depend_on_partitioning(spark, sample, ledger):
     chats = records(finance.spender_segments(spark, sample))
     booked = [(row["chat_id"], row["category"].lower()) for row in records(ledger)]
-    sizes, overall, uses = Counter(chat_id for chat_id, _ in booked), Counter(name for _, name in booked), Counter(booked)
+    sizes, overall, uses = Counter(chat_id for chat_id, _ in booked), Counter(
+        name for _, name in booked
+    ), Counter(booked)
     main = sorted(overall, key=lambda name: (-overall[name], name))[:10]
     expected = {chat_id: [uses[chat_id, name] / size for name in main] for chat_id, size in sizes.items() if size >= 10}
     assert {row["chat_id"]: row["shares"] for row in chats} == expected

@@ -42,7 +42,9 @@ def test_fixed_point_prints_the_exact_binary_value(spark):
     values += [random.random() * 2.0**power for power in [*range(80), *range(40, 70), *range(80, 1024, 41)]]
     values += [math.nextafter(2.0**power, 0) for power in (53, 62, 63, 64, 200)]
     for decimals in (1, 2):
-        printed = evaluate(spark, lambda value, decimals=decimals: numbers.fixed_point(value, decimals), values, pa.float64())
+        printed = evaluate(
+            spark, lambda value, decimals=decimals: numbers.fixed_point(value, decimals), values, pa.float64()
+        )
         assert printed == {value: f"{value:.{decimals}f}" for value in values}
 
 
@@ -54,7 +56,9 @@ def test_word_commands(spark):
         "/a_1½": ["a_1½", ""],
         **{other: ["", ""] for other in ["/ping@bot", "/echo a\nb", "/log-finance", "/", "/ x", "hi", " "]},
     }
-    split = evaluate(spark, lambda value: F.array(commands.word_command(value), commands.word_command_args(value)), expected)
+    split = evaluate(
+        spark, lambda value: F.array(commands.word_command(value), commands.word_command_args(value)), expected
+    )
     assert split == expected
 
 
@@ -66,7 +70,9 @@ def test_slash_commands_and_their_last_option(spark):
         "/ date=x": ["", "x"],
         " /help": [None, None],
     }
-    read = evaluate(spark, lambda value: F.array(commands.slash_command(value), commands.command_option(value, "date")), expected)
+    read = evaluate(
+        spark, lambda value: F.array(commands.slash_command(value), commands.command_option(value, "date")), expected
+    )
     assert read == expected
 
 
@@ -95,8 +101,12 @@ def test_calendar_fields_are_in_utc_across_clock_changes(spark):
 
 def test_only_complete_iso_instants_are_read(spark):
     valid = ["2025-01-09T07:05:00Z", "2024-02-29T23:59:59.5-00:30", "2025-03-09T02:30:00.000001+23:59"]
-    invalid = ["2025-02-29T00:00:00Z", "2025-01-09T24:00:00Z", "2025-01-09T07:05:60Z", "2025-01-09T07:05:00", "2025-01-09"]
-    invalid += ["2025-01-09 07:05:00Z", "2025-01-09T07:05:00.1234567Z", "2025-01-09T07:05:00+0100", valid[0] + "\n", "", "Z"]
+    invalid = [
+        "2025-02-29T00:00:00Z", "2025-01-09T24:00:00Z", "2025-01-09T07:05:60Z", "2025-01-09T07:05:00", "2025-01-09"
+    ]
+    invalid += [
+        "2025-01-09 07:05:00Z", "2025-01-09T07:05:00.1234567Z", "2025-01-09T07:05:00+0100", valid[0] + "\n", "", "Z"
+    ]
     expected = {value: datetime.fromisoformat(value) for value in valid} | dict.fromkeys(invalid)
     assert evaluate(spark, times.parse_iso_instant, expected) == expected
 
@@ -107,7 +117,9 @@ def test_only_exact_iso_dates_are_read(spark):
 
 
 def test_wildcard_terms_match_like_a_brute_force_scan(spark):
-    terms = ["".join(chars) for size in (1, 2, 3) for chars in product("a🎂%_\\.", repeat=size)] + ["a%a%a\\", "\\E", "(a"]
+    terms = ["".join(chars) for size in (1, 2, 3) for chars in product("a🎂%_\\.", repeat=size)] + [
+        "a%a%a\\", "\\E", "(a"
+    ]
     texts = ["".join(chars) for size in range(4) for chars in product("a🎂%\\\n", repeat=size)] + ["aaa%a%", "E", "(a."]
 
     def matched(term):
@@ -121,7 +133,9 @@ def test_wildcard_terms_match_like_a_brute_force_scan(spark):
 
 def test_many_wildcards_do_not_stall_on_a_long_text(spark):
     term = "a%" * 30 + "b"
-    assert evaluate(spark, lambda value: F.rlike(F.lit("a" * 50_000), wildcards.term_regex(value)), [term]) == {term: False}
+    assert evaluate(
+        spark, lambda value: F.rlike(F.lit("a" * 50_000), wildcards.term_regex(value)), [term]
+    ) == {term: False}
 
 
 def test_trigrams_count_code_points(spark):

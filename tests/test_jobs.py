@@ -11,7 +11,7 @@ from tallyhouse.plans import backups, chat, finance, matrices, reminder_bot, rem
 from tallyhouse.queries import chat_sql, finance_sql, reminder_bot_sql, reminder_writes_sql
 from tallyhouse.schemas import MESSAGES, REMINDER_CHANGES, REMINDERS, TABLES
 from tallyhouse.sources.tables import load, table_path
-from tests.helpers import assert_same_rows, at, frame, records, run_sql, tuples, write_file
+from tests.helpers import assert_same_rows, at, frame, records, run_sql, settings, tuples, write_file
 from tests.one_at_a_time import edited_grid, in_order, merge_calls, run_commands
 
 
@@ -31,7 +31,9 @@ def growing(odd, odd_dir, tmp_path):
 
     def paths(name: str) -> list[str]:
         entries = in_order(odd[name])
-        return [write_file(tmp_path / "half.parquet", entries[: len(entries) // 2], TABLES[name]), table_path(odd_dir, name)]
+        return [
+            write_file(tmp_path / "half.parquet", entries[: len(entries) // 2], TABLES[name]), table_path(odd_dir, name)
+        ]
 
     return paths
 
@@ -41,7 +43,10 @@ def test_ingest_stores_each_post_once_and_quarantines_raw_bodies(spark, odd, odd
         store = chat.ingest_webhooks(spark, posts, output)
     statuses = {row["seq"]: row["status"] for row in records(run_sql(odd_dir, chat_sql.WEBHOOK_INGEST))}
     assert tuples(store.read("messages"), "seq") == sorted((seq,) for seq, status in statuses.items() if status == "ok")
-    assert_same_rows(store.read("quarantine"), [post for post in in_order(odd["webhook_posts"]) if statuses[post["seq"]] == "malformed"])
+    assert_same_rows(
+        store.read("quarantine"),
+        [post for post in in_order(odd["webhook_posts"]) if statuses[post["seq"]] == "malformed"],
+    )
 
 
 def test_the_ledger_books_nothing_twice_and_keeps_invalid_lines_apart(spark, odd_dir, growing, output):
@@ -73,7 +78,9 @@ def test_the_id_of_a_deleted_reminder_is_not_reused_by_the_next_run(spark, tmp_p
     empty = write_file(tmp_path / "empty.parquet", [], REMINDERS)
     # Made-up chat turns, one run each.
     for seq, text in enumerate(["/reminderadd first", "/reminderdelete 1", "/reminderadd second"]):
-        messages = write_file(tmp_path / f"{seq}.parquet", [{"seq": seq, "ts": at(seq), "chat_id": 1, "text": text}], MESSAGES)
+        messages = write_file(
+            tmp_path / f"{seq}.parquet", [{"seq": seq, "ts": at(seq), "chat_id": 1, "text": text}], MESSAGES
+        )
         store = reminder_bot.apply_commands(spark, messages, empty, output)
     assert tuples(store.table, "id", "text") == [(2, "second")]
 
@@ -93,8 +100,12 @@ def test_refused_calls_are_kept_with_their_reason(spark, tmp_path, seed, output)
         "null_chat_id": {"op": "patch", "id": 30, "set_fields": ["chat_id"]},
         "null_completed": {"op": "patch", "id": 30, "text": "a", "set_fields": [None, "text", "completed"]},
     }
-    entries = [{"seq": seq, "ts": at(0), **call} for seq, call in enumerate([*refused.values(), {"op": "patch", "id": 30}])]
-    store = reminder_changes.merge_changes(spark, write_file(tmp_path / "calls.parquet", entries * 2, REMINDER_CHANGES), seed, output)
+    entries = [
+        {"seq": seq, "ts": at(0), **call} for seq, call in enumerate([*refused.values(), {"op": "patch", "id": 30}])
+    ]
+    store = reminder_changes.merge_changes(
+        spark, write_file(tmp_path / "calls.parquet", entries * 2, REMINDER_CHANGES), seed, output
+    )
     assert tuples(store.read("rejected_calls"), "seq", "reason") == list(enumerate(refused))
 
 
@@ -102,13 +113,17 @@ def test_reports_account_for_every_call_and_row(spark, odd, odd_dir, seed, outpu
     log, stored = table_path(odd_dir, "reminder_changes"), {row["id"] for row in odd["reminders"]}
     calls = in_order(odd["reminder_changes"])
     marks = [(call["seq"], call["id"] in stored) for call in calls if call["op"] in ("complete", "reopen")]
-    assert tuples(reminder_changes.mark_reminders(spark, log, seed, output).read("mark_report"), "seq", "found") == sorted(marks)
+    assert tuples(
+        reminder_changes.mark_reminders(spark, log, seed, output).read("mark_report"), "seq", "found"
+    ) == sorted(marks)
 
     deletes = []
     for call in (call for call in calls if call["op"] == "delete"):
         deletes.append((call["seq"], call["id"] in stored))
         stored.discard(call["id"])
-    assert tuples(reminder_changes.delete_reminders(spark, log, seed, output).read("delete_report"), "seq", "removed") == sorted(deletes)
+    assert tuples(
+        reminder_changes.delete_reminders(spark, log, seed, output).read("delete_report"), "seq", "removed"
+    ) == sorted(deletes)
 
     store = reminder_changes.erase_chats(spark, log, seed, output)
     assert store.table.count() + sum(row["deleted"] for row in records(store.read("erasure_report"))) == len(stored)
@@ -120,7 +135,9 @@ def test_reports_account_for_every_call_and_row(spark, odd, odd_dir, seed, outpu
 )
 def test_the_table_refuses_repeated_ids_and_missing_values(spark, odd, seed, output, faults):
     with pytest.raises(ConstraintError):
-        reminder_bot.start_up(spark, seed, output).append(frame(spark, [odd["reminders"][0] | fault for fault in faults], REMINDERS))
+        reminder_bot.start_up(spark, seed, output).append(
+            frame(spark, [odd["reminders"][0] | fault for fault in faults], REMINDERS)
+        )
     assert_same_rows(reminder_bot.start_up(spark, seed, output).table, odd["reminders"])
 
 
@@ -130,6 +147,22 @@ def test_the_export_writes_one_json_line_per_reminder(spark, odd, tmp_path, seed
     assert Counter(json.loads(line)["text"] for line in lines) == Counter(row["text"] for row in odd["reminders"])
 
 
+def test_an_exported_folder_restores_an_empty_table(spark, odd, tmp_path, seed, output):
+    backups.export_backup(spark, seed, str(tmp_path / "export"))
+    empty = write_file(tmp_path / "empty.parquet", [], REMINDERS)
+    store = backups.restore_backup(spark, str(tmp_path / "export"), empty, output, lines_format="text")
+    assert_same_rows(store.table, odd["reminders"])
+
+
+def test_text_lines_are_numbered_through_files_and_splits(spark, tmp_path, output):
+    (tmp_path / "lines").mkdir()
+    for name, numbers in {"a": range(1, 10), "b": range(10, 500)}.items():
+        (tmp_path / "lines" / name).write_text("".join(f"{number}\n" for number in numbers))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        store = backups.import_backup(spark, str(tmp_path / "lines"), output, lines_format="text")
+    assert tuples(store.read("quarantine"), "line_no", "body") == [(number, str(number)) for number in range(1, 500)]
+
+
 def test_restoring_twice_changes_nothing_more(spark, odd_dir, seed, output):
     for _ in range(2):
         store = backups.restore_backup(spark, table_path(odd_dir, "reminder_imports"), seed, output)

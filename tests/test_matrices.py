@@ -46,9 +46,13 @@ def test_ties_rank_in_list_order_and_follow_a_move(spark):
         (3, "cab", 17, 5.67, "bronze"),
     ]
     steps = [{"op": "move_up", "position": 1}, {"op": "add_criterion", "criterion_id": "new"}]
-    log = frame(spark, ({"seq": seq, "ts": at(0), "matrix_id": "m", **step} for seq, step in enumerate(steps)), MATRIX_EDITS)
+    log = frame(
+        spark, ({"seq": seq, "ts": at(0), "matrix_id": "m", **step} for seq, step in enumerate(steps)), MATRIX_EDITS
+    )
     edited = edits.apply_edits(matrix, log)
-    assert tuples(scoring.rank_choices(edited), "rank", "choice_id", "total") == [(1, "bus", 27), (2, "van", 27), (3, "cab", 22)]
+    assert tuples(scoring.rank_choices(edited), "rank", "choice_id", "total") == [
+        (1, "bus", 27), (2, "van", 27), (3, "cab", 22)
+    ]
     assert tuples(edited.criteria, "position", "name")[-1] == (3, "Criteria 4")
 
 
@@ -103,4 +107,6 @@ def test_equal_choices_each_count_as_dominators_but_not_of_each_other(spark):
 
 def test_strengths_by_quadrature_equal_those_summed_by_opponent(spark, odd_dir):
     ranked = scoring.rank_choices(load_matrices(spark, odd_dir))
-    assert_same_rows(choice_strengths(ranked, iterations=3, max_names_per_row=4), choice_strengths(ranked, iterations=3))
+    assert_same_rows(
+        choice_strengths(ranked, iterations=3, max_names_per_row=4), choice_strengths(ranked, iterations=3)
+    )

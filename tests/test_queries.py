@@ -15,7 +15,9 @@ def run_selected(request, spark, data_dir: str) -> dict:
     """Run the queries of the selected tests a few at a time, since small inputs leave most cores idle."""
     names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
     with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(lambda name=name: QUERIES[name](spark, data_dir).toArrow()) for name in reversed(names)}
+        return {
+            name: pool.submit(lambda name=name: QUERIES[name](spark, data_dir).toArrow()) for name in reversed(names)
+        }
 
 
 @pytest.fixture(scope="module")

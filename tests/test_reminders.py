@@ -66,7 +66,16 @@ def test_a_patch_moves_a_row_into_or_out_of_an_erasures_reach(spark):
         return {"op": "patch", "id": number, "chat_id": chat_id, "set_fields": ["chat_id"]}
 
     stored = [reminder(1, 1), reminder(2, 2), reminder(3, 1), reminder(4, 2), reminder(5, 2)]
-    calls = [move(1, 2), move(2, 1), move(5, 1), {"op": "delete_chat", "chat_id": 1}, move(3, 2), move(4, 1), move(5, 2), move(1, 1)]
+    calls = [
+        move(1, 2),
+        move(2, 1),
+        move(5, 1),
+        {"op": "delete_chat", "chat_id": 1},
+        move(3, 2),
+        move(4, 1),
+        move(5, 2),
+        move(1, 1),
+    ]
     merged = changes.merge_changes(frame(spark, stored, REMINDERS), frame(spark, log(calls), REMINDER_CHANGES), 5)
     assert tuples(merged, "id", "chat_id") == [(1, 1), (4, 1)]
 
@@ -78,7 +87,9 @@ def test_only_a_real_change_moves_updated_at_and_null_is_a_value(spark):
         {"op": "patch", "id": 1, "user_id": 6, "set_fields": ["user_id", "text"]},
         {"op": "reopen", "id": 1},
     ]
-    updated = changes.update_reminders(frame(spark, [reminder(1, user_id=5)], REMINDERS), frame(spark, log(calls), REMINDER_CHANGES))
+    updated = changes.update_reminders(
+        frame(spark, [reminder(1, user_id=5)], REMINDERS), frame(spark, log(calls), REMINDER_CHANGES)
+    )
     assert records(updated) == [reminder(1, updated_at=at(0))]
 
 
@@ -93,7 +104,9 @@ def test_random_calls_match_a_plain_loop(spark, either_plan):
 @pytest.mark.parametrize("max_scanned_terms", [1000, 3], ids=["scan", "trigram index"])
 def test_search_finds_what_a_plain_scan_finds(spark, split_hot_keys, max_scanned_terms):
     random = Random(9)
-    stored = [reminder(n, random.choice([1, 1, 2]), text="".join(random.choices("aabB🎂%\\", k=n % 25))) for n in range(120)]
+    stored = [
+        reminder(n, random.choice([1, 1, 2]), text="".join(random.choices("aabB🎂%\\", k=n % 25))) for n in range(120)
+    ]
     terms = ("".join(random.choices("aaabB🎂z%_\\", k=n % 6 + 1)) for n in range(200))
     calls = log({"chat_id": random.choice([1] * 40 + [2, 3]), "term": term} for term in terms)
     expected = [
@@ -109,7 +122,9 @@ def test_search_finds_what_a_plain_scan_finds(spark, split_hot_keys, max_scanned
 
 def test_a_long_digest_is_whole_in_two_pieces_and_in_pages(spark, either_plan):
     stored = [reminder(number, text="🎂" * (number % 9)) for number in range(2500)]
-    entries = (f"\n{n}. ⏳ **{row['text']}**\n   🆔 {row['id']} | 📅 2025-02-28 23:59\n" for n, row in enumerate(stored[::-1], 1))
+    entries = (
+        f"\n{n}. ⏳ **{row['text']}**\n   🆔 {row['id']} | 📅 2025-02-28 23:59\n" for n, row in enumerate(stored[::-1], 1)
+    )
     report = "📋 **Your Reminders:**\n" + "".join(entries)
     listed = digests.active_lists(frame(spark, stored, REMINDERS))
     pieces = digests.split_long_text(digests.render_reports(listed, ["chat_id"]))
@@ -137,14 +152,20 @@ def test_export_then_import_gives_the_same_rows(spark, odd):
 def test_a_record_is_rejected_for_its_first_fault(spark):
     stamp = "2025-01-09T07:05:00Z"
     record = {"id": 1, "chat_id": -2, "text": "", "created_at": stamp, "updated_at": stamp}
-    bad_values = [{"id": "1"}, {"id": 1.0}, {"id": True}, {"user_id": 2**63}, {"text": 5}, {"completed": 0}, {"created_at": 5}]
+    bad_values = [
+        {"id": "1"}, {"id": 1.0}, {"id": True}, {"user_id": 2**63}, {"text": 5}, {"completed": 0}, {"created_at": 5}
+    ]
     expected = {
         **dict.fromkeys([None, "", "[]", "null", json.dumps(record)[:-1], json.dumps(record) + "x"], "malformed"),
         **{json.dumps(record | extra): "unknown_key" for extra in [{"due": None}, {"Text": "a", "id": "1"}]},
         **{json.dumps(record | value | {"chat_id": None}): "bad_value" for value in bad_values},
         **dict.fromkeys(["{}", json.dumps(record | {"text": None})], "missing_value"),
-        **dict.fromkeys([json.dumps(record), json.dumps(record | {"completed": None}), json.dumps(record)[:-1] + ', "id": 1}'], "ok"),
+        **dict.fromkeys(
+            [json.dumps(record), json.dumps(record | {"completed": None}), json.dumps(record)[:-1] + ', "id": 1}'], "ok"
+        ),
     }
-    lines = frame(spark, ({"line_no": line_no, "body": body} for line_no, body in enumerate(expected)), REMINDER_IMPORTS)
+    lines = frame(
+        spark, ({"line_no": line_no, "body": body} for line_no, body in enumerate(expected)), REMINDER_IMPORTS
+    )
     statuses = tuples(backup.import_records(lines), "line_no", "status")
     assert {body: status for body, (_, status) in zip(expected, statuses, strict=True)} == expected

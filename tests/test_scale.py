@@ -35,8 +35,9 @@ def test_small_tables_have_no_hot_keys(skewed):
     assert not skew.find_hot_keys(skewed, ["key"])
 
 
-@pytest.mark.parametrize("keys", [["key"], []])
+@pytest.mark.parametrize("keys", [["key"], ["nullable_key"], []])
 def test_running_totals_equal_a_window(skewed, either_plan, keys):
+    skewed = skewed.withColumn("nullable_key", F.expr("nullif(key, 0)"))
     actual = ordered.running(
         skewed,
         keys,
@@ -76,7 +77,9 @@ def test_medians_are_exact(skewed, either_plan):
 @pytest.mark.parametrize("count", [2, 5000])
 def test_top_rows(skewed, count):
     place = F.row_number().over(Window.partitionBy("key").orderBy("id"))
-    assert_same_rows(ordered.top_rows(skewed, ["key"], ["id"], count, "n"), skewed.withColumn("n", place).where(f"n <= {count}"))
+    assert_same_rows(
+        ordered.top_rows(skewed, ["key"], ["id"], count, "n"), skewed.withColumn("n", place).where(f"n <= {count}")
+    )
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -115,7 +118,13 @@ def test_reachable_follows_long_and_merging_chains(spark):
 
 def test_connected_components_of_a_shuffled_path_a_star_and_a_loop(spark, either_plan):
     path = Random(2).sample(range(60), 60)
-    edges = [*zip(path, path[1:], strict=False), *((199, leaf) for leaf in range(100, 140)), (300, 300), (401, 400), (400, 401)]
+    edges = [
+        *zip(path, path[1:], strict=False),
+        *((199, leaf) for leaf in range(100, 140)),
+        (300, 300),
+        (401, 400),
+        (400, 401),
+    ]
     given = frame(spark, ({"a": a, "b": b} for a, b in edges), StructType.fromDDL("a long, b long"))
     expected = [*((node, 0) for node in range(1, 60)), *((node, 100) for node in [*range(101, 140), 199]), (401, 400)]
     assert tuples(graphs.connected_components(given), "node", "root") == expected
@@ -128,7 +137,15 @@ def test_requests_meet_the_spans_valid_at_their_moment(spark, either_plan):
     for number in range(60):
         ends = ({"ts": at(seq // 10), "seq": seq} for seq in sorted(random.sample(range(1, 300, 2), 2)))
         since, until = (random.choice([end, end, end, None]) for end in ends)
-        held.append({"key": random.choice([0] * 8 + [1, 3]), "id": number, "score": random.random(), "since": since, "until": until})
+        held.append(
+            {
+                "key": random.choice([0] * 8 + [1, 3]),
+                "id": number,
+                "score": random.random(),
+                "since": since,
+                "until": until,
+            }
+        )
     moment = "struct<ts: timestamp, seq: long>"
     requests = frame(spark, asked, StructType.fromDDL("key long, ts timestamp, seq long"))
     rows = frame(spark, held, StructType.fromDDL(f"key long, id long, score double, since {moment}, until {moment}"))

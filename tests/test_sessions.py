@@ -8,6 +8,7 @@ from tallyhouse.operators.finance import handover, ledger, session_reports, spel
 from tallyhouse.operators.finance.rules import SessionRules
 from tallyhouse.operators.finance.sessions import session_intervals, sessionize
 from tallyhouse.schemas import MESSAGES
+from tallyhouse.sources.tables import load
 from tests import odd_tables
 from tests.helpers import assert_same_rows, at, frame, records, tuples
 from tests.one_at_a_time import tag_messages
@@ -35,13 +36,17 @@ def chat(turns) -> list[dict]:
 
 
 def assert_tags_match_a_plain_loop(spark, messages: list[dict]) -> None:
-    assert_same_rows(sessionize(frame(spark, messages, MESSAGES)).select("seq", "outcome", "open_seq"), tag_messages(messages))
+    assert_same_rows(
+        sessionize(frame(spark, messages, MESSAGES)).select("seq", "outcome", "open_seq"), tag_messages(messages)
+    )
 
 
 def test_a_chat_through_deadline_cancel_and_sweep_with_every_row_repeated(spark, either_plan):
     tagged = sessionize(frame(spark, chat(TRACE) * 2, MESSAGES))
     assert tuples(tagged, "seq", "outcome") == [(seq, outcome) for seq, (_, _, outcome) in enumerate(TRACE)]
-    assert tuples(session_intervals(tagged), "opened_at", "closed_at", "close_reason", "transactions", "invalid_lines") == [
+    assert tuples(
+        session_intervals(tagged), "opened_at", "closed_at", "close_reason", "transactions", "invalid_lines"
+    ) == [
         (at(10), at(320), "expired", 2, 2),
         (at(330), at(340), "cancelled", 0, 0),
         (at(420), at(780), "swept", 0, 0),
@@ -50,7 +55,9 @@ def test_a_chat_through_deadline_cancel_and_sweep_with_every_row_repeated(spark,
 
 def test_an_overdue_session_is_held_until_its_sweep(spark):
     sessions = session_intervals(sessionize(frame(spark, chat(TRACE), MESSAGES)))
-    held = {second: tuples(session_reports.sessions_held_at(sessions, at(second)), "overdue") for second in (720, 721, 780)}
+    held = {
+        second: tuples(session_reports.sessions_held_at(sessions, at(second)), "overdue") for second in (720, 721, 780)
+    }
     assert held == {720: [(False,)], 721: [(True,)], 780: []}
 
 
@@ -64,7 +71,9 @@ def test_chats_that_rarely_or_never_pause_or_cancel_are_split_exactly(spark, spl
     monkeypatch.setattr(handover, "MAX_FOLDED_OPENERS", max_folded)
     random = Random(5)
     assert_tags_match_a_plain_loop(spark, odd_tables.finance_messages(Random(6), cancels=0.003))
-    assert_tags_match_a_plain_loop(spark, chat((step * 7, random.choice(["/log-finance", "1, a"])) for step in range(2000)))
+    assert_tags_match_a_plain_loop(
+        spark, chat((step * 7, random.choice(["/log-finance", "1, a"])) for step in range(2000))
+    )
 
 
 def test_one_session_may_span_all_slices(spark, split_hot_keys):
@@ -76,13 +85,28 @@ def test_sweeps_fall_on_whole_minutes_before_1970_too(spark, either_plan):
     assert_tags_match_a_plain_loop(spark, chat((long_ago + second, text) for second, text, _ in TRACE))
 
 
+def test_the_default_rules_are_those_of_the_registry(spark, data_root):
+    registry = load(spark, f"{data_root}/sf0.001", "bot_commands")
+    assert SessionRules.from_registry(registry) == SessionRules()
+    with pytest.raises(ValueError, match="0 commands"):
+        SessionRules.from_registry(registry, "reminder")
+
+
 def test_other_timings(spark, odd, either_plan):
-    tagged = sessionize(frame(spark, odd["finance_messages"], MESSAGES), SessionRules(lifetime_seconds=70, sweep_seconds=600))
+    tagged = sessionize(
+        frame(spark, odd["finance_messages"], MESSAGES), SessionRules(lifetime_seconds=70, sweep_seconds=600)
+    )
     assert_same_rows(tagged.select("seq", "outcome", "open_seq"), tag_messages(odd["finance_messages"], 70, 600))
 
 
 def test_session_options_override_fields_without_shifting_them(spark):
-    turns = ["/log-finance date=2024-01-15", "5, tea, cash", "no", "/log-finance date= account=cash", "4.125, tea, monday, card"]
+    turns = [
+        "/log-finance date=2024-01-15",
+        "5, tea, cash",
+        "no",
+        "/log-finance date= account=cash",
+        "4.125, tea, monday, card",
+    ]
     booked = ledger.with_receipts(ledger.transactions(sessionize(frame(spark, chat(enumerate(turns)), MESSAGES))))
     assert tuples(booked, "seq", "log_line") == [
         (1, "✅ Transaction logged: 5.00$, tea, 2024-01-15, debit card"),
@@ -92,21 +116,39 @@ def test_session_options_override_fields_without_shifting_them(spark):
 
 def test_a_comma_inside_the_amount_is_booked_as_typed_and_flagged(spark):
     tagged = sessionize(frame(spark, chat(enumerate(["/log-finance", "2,500.10, fuel", "7,5", "3,tea"])), MESSAGES))
-    flagged = tuples(ledger.misread_amounts(tagged), "booked_amount", "booked_category", "meant_amount", "meant_category")
+    flagged = tuples(
+        ledger.misread_amounts(tagged), "booked_amount", "booked_category", "meant_amount", "meant_category"
+    )
     assert flagged == [(2.0, "500.10", 2500.1, "fuel"), (7.0, "5", 7.5, None)]
 
 
 def test_subscriptions_cross_a_new_year_and_end_at_a_double_booking(spark):
-    months = ["2024-11", "2024-12", "2025-01", "2025-02", "2025-02", "2025-03", "2025-04", "2025-05", "2025-06", "2025-08"]
+    months = [
+        "2024-11", "2024-12", "2025-01", "2025-02", "2025-02", "2025-03", "2025-04", "2025-05", "2025-06", "2025-08"
+    ]
     booked = spark.sql("SELECT explode(split(:months, ',')) AS month", {"months": ",".join(months)}).selectExpr(
-        "1L AS chat_id", "if(month > '2025', 'Gym', 'gym') AS category", "9.5D AS amount", "timestamp(month || '-01T00:00:00Z') AS ts"
+        "1L AS chat_id",
+        "if(month > '2025', 'Gym', 'gym') AS category",
+        "9.5D AS amount",
+        "timestamp(month || '-01T00:00:00Z') AS ts",
     )
     runs = tuples(spending.recurring_expenses(booked), "first_month", "last_month", "months")
     assert runs == [("2024-11", "2025-01", 3), ("2025-03", "2025-06", 4)]
 
 
 def test_spellings_join_by_chains_of_single_edits(spark):
-    uses = {"coffee": 9, "cofee": 1, "cofeé": 1, "coffees": 9, "cofefe1": 1, "ocffee": 2, "cofe": 1, "🍕 bar": 1, "🍔 bar": 2, "": 3}
+    uses = {
+        "coffee": 9,
+        "cofee": 1,
+        "cofeé": 1,
+        "coffees": 9,
+        "cofefe1": 1,
+        "ocffee": 2,
+        "cofe": 1,
+        "🍕 bar": 1,
+        "🍔 bar": 2,
+        "": 3,
+    }
     counts = spark.createDataFrame(list(uses.items()), "category string, transactions long")
     canonical = {row["category"]: row["canonical"] for row in records(spelling.spelling_groups(counts))}
     merged = {"cofee": "coffee", "cofeé": "coffee", "coffees": "coffee", "🍕 bar": "🍔 bar"}

@@ -28,7 +28,9 @@ def test_a_failed_write_changes_no_table_and_no_mark(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     store.commit({"first": numbers(spark, 1, 1)}, step=1)
     with pytest.raises(PySparkException):
-        store.commit({"first": numbers(spark, 2, 2), "second": spark.range(1).selectExpr("string(raise_error('no'))")}, step=2)
+        store.commit(
+            {"first": numbers(spark, 2, 2), "second": spark.range(1).selectExpr("string(raise_error('no'))")}, step=2
+        )
     reopened = Store(spark, str(tmp_path))
     assert (tuples(reopened.read("first"), "id"), "second" in reopened, reopened.marks) == ([(1,)], False, {"step": 1})
 

@@ -2,6 +2,7 @@
 
 import os
 import shutil
+import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import timedelta
@@ -27,7 +28,9 @@ JOBS = {
     finance.tag_messages: (["finance_messages"], [], "tagged_messages", streams_sql.SESSIONIZE_STREAM),
     finance.sweep_sessions: (["finance_messages"], [], "swept_sessions", streams_sql.EXPIRE_SESSIONS_STREAM),
     finance.track_daily_spending: (["finance_messages"], [], "daily_spending", streams_sql.DAILY_SPENDING_STREAM),
-    reminders.run_reminder_bot: (["webhook_posts"], ["reminders", "bot_commands"], "reminders", streams_sql.REMINDER_BOT_STREAM),
+    reminders.run_reminder_bot: (
+        ["webhook_posts"], ["reminders", "bot_commands"], "reminders", streams_sql.REMINDER_BOT_STREAM
+    ),
     reminders.track_reminder_stats: (["reminder_changes"], ["reminders"], "stats", streams_sql.REMINDER_STATS_STREAM),
     chat.track_retries: (["webhook_posts"], [], "updates", streams_sql.WEBHOOK_RETRIES_STREAM),
     chat.track_command_usage: (
@@ -48,8 +51,10 @@ def deliveries(log: list[dict], count: int) -> list[list[dict]]:
 
 
 def deliver(folder, number: int, rows: list[dict], schema) -> None:
-    path = write_file(folder / f"{number}.parquet", rows, schema)
-    os.utime(path, (at(number).timestamp(),) * 2)
+    """Make a file appear whole in a streamed folder, dated by its number."""
+    draft = write_file(folder / "_draft", rows, schema)
+    os.utime(draft, (at(number).timestamp(),) * 2)
+    os.rename(draft, folder / f"{number}.parquet")
 
 
 @pytest.fixture(scope="module")
@@ -58,14 +63,18 @@ def interrupted_runs(request, spark, odd, odd_dir, tmp_path_factory):
 
     def run(job, folder):
         logs, stored, table, _ = JOBS[job]
-        inputs = [str(folder / log) for log in logs] + [table_path(odd_dir, name) if name else odd_dir for name in stored]
+        inputs = [str(folder / log) for log in logs] + [
+            table_path(odd_dir, name) if name else odd_dir for name in stored
+        ]
         tables = []
         for files in ([0, 1], [2]):
             for log in logs:
                 for number in files:
                     deliver(folder / log, number, deliveries(odd[log], 3)[number], TABLES[log])
             options = StreamOptions(LATENESS, files_per_batch=1, end_of_input=2 in files)
-            tables.append(job(spark, *inputs, str(folder / "output"), str(folder / "checkpoint"), options).read(table).toArrow())
+            tables.append(
+                job(spark, *inputs, str(folder / "output"), str(folder / "checkpoint"), options).read(table).toArrow()
+            )
         return tables
 
     jobs = [item.callspec.params["job"] for item in request.session.items if request.fixturename in item.fixturenames]
@@ -87,7 +96,12 @@ def turn(seq: int, second: float, text: str = "hello", chat_id: int = 1) -> dict
 
 def test_a_silent_chats_session_is_swept_by_other_traffic_or_a_heartbeat(spark, tmp_path):
     options, locations = StreamOptions(timedelta(0)), [str(tmp_path / name) for name in ("log", "output", "checkpoint")]
-    deliver(tmp_path / "log", 0, [turn(1, 0, "/log-finance"), turn(2, 5, "3, tea"), turn(3, 360, "/log-finance", 2)], MESSAGES)
+    deliver(
+        tmp_path / "log",
+        0,
+        [turn(1, 0, "/log-finance"), turn(2, 5, "3, tea"), turn(3, 360, "/log-finance", 2)],
+        MESSAGES,
+    )
     store = finance.sweep_sessions(spark, *locations, options)
     assert tuples(store.read("swept_sessions"), "open_seq", "swept_at", "transactions") == [(1, at(360), 1)]
     assert tuples(store.read("open_sessions"), "seq") == [(3,)]
@@ -131,6 +145,23 @@ def test_a_crash_on_either_side_of_a_commit_loses_and_repeats_nothing(spark, tmp
         copier.run(options)
 
 
+def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path):
+    def wait_for_commits(count: int) -> None:
+        deadline = time.monotonic() + 120
+        while Store(spark, str(tmp_path / "output")).version < count and time.monotonic() < deadline:
+            time.sleep(0.2)
+
+    deliver(tmp_path / "log", 0, [turn(1, 0)], MESSAGES)
+    with ThreadPoolExecutor(1) as pool:
+        copied = pool.submit(Copier(spark, tmp_path).run, StreamOptions(timedelta(0), interval=timedelta(seconds=0.2)))
+        wait_for_commits(1)
+        deliver(tmp_path / "log", 1, [turn(2, 1)], MESSAGES)
+        wait_for_commits(2)
+        for query in spark.streams.active:
+            query.stop()
+    assert copied.result() == [1, 2]
+
+
 def test_rows_beyond_the_lateness_are_dropped_with_a_warning(spark, tmp_path, caplog):
     copier, options = Copier(spark, tmp_path), StreamOptions(LATENESS)
     deliver(tmp_path / "log", 0, [turn(1, 0), turn(2, 900)], MESSAGES)

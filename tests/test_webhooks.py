@@ -21,7 +21,13 @@ MALFORMED = [
     *(json.dumps({"message": value}) for value in ("", [], {"chat": []}, {"text": 5}, {"chat": {"type": {}}})),
     *(json.dumps({"message": {"entities": value}}) for value in ({}, [1], [None], [{"type": 1}], [{"offset": 2**31}])),
 ]
-EMPTY = ["{}", ' {"message": null}\n', '{"Message": {"text": "a"}}', '{"message": {"text": null, "entities": null}}', '{"fault": 1}']
+EMPTY = [
+    "{}",
+    ' {"message": null}\n',
+    '{"Message": {"text": "a"}}',
+    '{"message": {"text": null, "entities": null}}',
+    '{"fault": 1}',
+]
 SOUND = ['{"message": {"text": " "}}', '{"a": 1, "a": 2, "message": {"text": "a", "text": "a"}}']
 
 
@@ -76,10 +82,14 @@ def test_the_assistant_asks_each_text_once_and_apologises_for_failures(spark, tm
             calls.write(prompt + "\n")
         return {"ping": "pong"}[prompt]
 
-    source = write_file(tmp_path / "posts.parquet", posts(update("private", text) for text in ("ping", "ping", "?")), WEBHOOK_POSTS)
+    source = write_file(
+        tmp_path / "posts.parquet", posts(update("private", text) for text in ("ping", "ping", "?")), WEBHOOK_POSTS
+    )
     for _ in range(2):
         store = chat.answer_assistant_inbox(spark, source, str(tmp_path / "out"), "bot", model)
-    assert tuples(store.read("outbox"), "seq", "answered", "reply") == [(0, True, "pong"), (1, True, "pong"), (2, False, APOLOGY)]
+    assert tuples(store.read("outbox"), "seq", "answered", "reply") == [
+        (0, True, "pong"), (1, True, "pong"), (2, False, APOLOGY)
+    ]
     assert sorted(asked.read_text().split()) == ["?", "ping"]
 
 
