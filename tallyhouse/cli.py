@@ -52,6 +52,7 @@ JOBS = (
     reminder_streams.track_reminder_stats,
     chat_streams.track_retries,
     chat_streams.track_command_usage,
+    matrix_streams.run_editor,
     matrix_streams.track_rankings,
 )
 

@@ -3,8 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.matrices.model import CELL, DEFAULT_GRADE, HIGHEST_GRADE, LOWEST_GRADE, Matrices
-from tallyhouse.operators.scale.skew import salted_join
+from tallyhouse.operators.matrices.model import (
+    CELL,
+    CHOICE,
+    CRITERION,
+    DEFAULT_GRADE,
+    HIGHEST_GRADE,
+    LOWEST_GRADE,
+    Matrices,
+)
 from tallyhouse.runtime import materialize
 
 # What shifts a grade, in the order fitted: the option, the matrix's author, the option on one criterion.
@@ -21,26 +28,17 @@ def predict_grades(matrices: Matrices) -> DataFrame:
     Cells whose choice and criterion have equal position are held out, with their grade as `actual`.
     The estimate is the mean training grade plus `EFFECTS`, each a shrunken mean of what is left.
     """
-    graded = f"grade BETWEEN {LOWEST_GRADE} AND {HIGHEST_GRADE}"
-    cells = materialize(
-        matrices.grid().selectExpr(
-            *CELL,
-            "choice_name",
-            "criterion_name",
-            f"if({graded}, if(choice_position = criterion_position, 'test', 'train'), 'fill') AS role",
-            f"if({graded}, grade, NULL) AS actual",
-        )
-    )
-    mean = cells.where("role = 'train'").agg(F.avg("actual")).first()[0] or DEFAULT_GRADE
-    cells = cells.withColumn("estimate", F.lit(round(mean * _UNIT)).cast("long"))
-    for keys, prior_weight in EFFECTS:
-        effect = F.expr(f"sum(actual * {_UNIT} - estimate) DIV (count(*) + {prior_weight}) AS effect")
-        shifted = salted_join(cells, cells.where("role = 'train'").groupBy(*keys).agg(effect), keys, "left")
-        cells = materialize(shifted.withColumn("estimate", F.expr("estimate + coalesce(effect, 0)")).drop("effect"))
-    predicted = F.expr(f"least(greatest(estimate / {_UNIT}, {LOWEST_GRADE}), {HIGHEST_GRADE}) AS predicted")
-    return cells.where("role <> 'train'").select(
-        *CELL, "role", "actual", predicted, F.lit(float(mean)).alias("baseline")
-    )
+    stored = matrices.cells.join(matrices.labelled_criteria(), CRITERION).join(matrices.labelled_choices(), CHOICE)
+    training = materialize(_with_roles(stored).where("role = 'train'"))
+    mean = training.agg(F.avg("actual")).first()[0] or DEFAULT_GRADE
+    effects = _fit(training.withColumn("rest", F.col("actual") * _UNIT - round(mean * _UNIT)))
+
+    # Only now is the grid filled out. The effects are stored tables, so adaptive execution can split these joins.
+    wanted = _with_roles(matrices.grid()).where("role <> 'train'").withColumn("shift", F.lit(0))
+    for keys, effect in effects:
+        wanted = wanted.join(effect, keys, "left").withColumn("shift", F.expr("shift + nvl(effect, 0)")).drop("effect")
+    predicted = f"least(greatest(baseline + shift / {_UNIT}, {LOWEST_GRADE}), {HIGHEST_GRADE}) AS predicted"
+    return wanted.withColumn("baseline", F.lit(float(mean))).selectExpr(*CELL, "role", "actual", predicted, "baseline")
 
 
 def evaluate(predictions: DataFrame) -> DataFrame:
@@ -50,3 +48,26 @@ def evaluate(predictions: DataFrame) -> DataFrame:
         "sqrt(avg(pow(predicted - actual, 2))) AS rmse",
         "sqrt(avg(pow(baseline - actual, 2))) AS baseline_rmse",
     )
+
+
+def _with_roles(cells: DataFrame) -> DataFrame:
+    graded = f"grade BETWEEN {LOWEST_GRADE} AND {HIGHEST_GRADE}"
+    return cells.selectExpr(
+        *CELL,
+        "choice_name",
+        "criterion_name",
+        f"if({graded}, if(choice_position = criterion_position, 'test', 'train'), 'fill') AS role",
+        f"if({graded}, grade, NULL) AS actual",
+    )
+
+
+def _fit(training: DataFrame) -> list[tuple[list[str], DataFrame]]:
+    """The keys and table of each effect, fitted to the `rest` that the effects before it leave unexplained."""
+    fitted = []
+    for keys, prior_weight in EFFECTS:
+        effect = materialize(
+            training.groupBy(*keys).agg(F.expr(f"sum(rest) DIV (count(*) + {prior_weight}) AS effect"))
+        )
+        training = training.join(effect, keys).withColumn("rest", F.expr("rest - effect")).drop("effect")
+        fitted.append((keys, effect))
+    return fitted

@@ -5,12 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.scale.skew import tiled_join
+from tallyhouse.operators.scale.skew import salted_join, tiled_join
 
 CHOICE = ["matrix_id", "choice_id"]
 CRITERION = ["matrix_id", "criterion_id"]
 CELL = ["matrix_id", "choice_id", "criterion_id"]
 ENTRY = ["matrix_id", "axis", "entry_id"]
+TABLE_KEYS = {"matrix_choices": CHOICE, "matrix_criteria": CRITERION, "matrix_cells": CELL}
 
 # The editor's scale, and the grade that it shows for a cell nobody has filled in.
 LOWEST_GRADE = 1
@@ -36,6 +37,14 @@ class Matrices:
 
         return cls(of_axis("choice"), of_axis("criterion"), cells)
 
+    def tables(self) -> dict[str, DataFrame]:
+        """The three tables under the names that they are stored by."""
+        return dict(zip(TABLE_KEYS, (self.choices, self.criteria, self.cells), strict=True))
+
+    def named_in(self, rows: DataFrame) -> "Matrices":
+        """Only the matrices whose `matrix_id` occurs in `rows`."""
+        return Matrices(*(in_matrices_of(table, rows) for table in self.tables().values()))
+
     def entries(self) -> DataFrame:
         """Both lists as one table, told apart by `axis`, with each id as `entry_id`."""
 
@@ -64,6 +73,11 @@ class Matrices:
         return pairs.join(self.cells.withColumn("has_cell", F.lit(True)), CELL, "left").fillna(False, ["has_cell"])
 
 
+def in_matrices_of(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """The part of a table whose `matrix_id` occurs in `rows`."""
+    return salted_join(table, rows.select("matrix_id").distinct(), ["matrix_id"], "left_semi")
+
+
 def entry_sums(matrices: Matrices) -> DataFrame:
     """Each choice and criterion with the number of its live `cells` and their `grade_sum`."""
     ends = "stack(2, 'choice', choice_id, 'criterion', criterion_id) AS (axis, entry_id)"

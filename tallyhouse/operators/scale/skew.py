@@ -6,7 +6,7 @@ joins whose output is much larger than their input, which `tiled_join` is for.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
@@ -18,7 +18,8 @@ from tallyhouse.runtime import shuffle_width
 MIN_HOT_ROWS_SETTING = "spark.tallyhouse.minHotRows"
 DEFAULT_MIN_HOT_ROWS = 50_000
 
-_PIECES_PER_TASK = 4
+# Pieces are hashed to tasks, so there must be several per task for the load to even out.
+_PIECES_PER_TASK = 8
 _RANGE_CHUNK = 4096
 
 
@@ -26,24 +27,29 @@ _RANGE_CHUNK = 4096
 class HotKeys:
     """The keys that hold more than one task's share of a table; false if there are none.
 
-    Keys are held as hashes. A collision merely treats a small group like a large one.
+    `shares` maps each one's hash to its share. A collision merely treats a small group like a large one.
     """
 
     keys: tuple[str, ...]
-    hashes: tuple[int, ...]
+    shares: Mapping[int, float]
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.shares)
 
     def holds_row(self) -> Column:
         """True for the rows of hot keys, in any table that has the key columns."""
-        return F.xxhash64(*self.keys).isin(*self.hashes)
+        return F.xxhash64(*self.keys).isin(*self.shares)
+
+    def pieces(self, overall: int) -> Column:
+        """Into how many pieces to cut a row's key so that the whole table has about `overall`."""
+        counts = ", ".join(f"{key_hash}L, {math.ceil(share * overall)}" for key_hash, share in self.shares.items())
+        return F.when(self.holds_row(), F.expr(f"map({counts})")[F.xxhash64(*self.keys)]).otherwise(1)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], weight: Column | int = 1) -> HotKeys:
     """Count the rows per key, each as `weight` rows, and return the hot keys. Other columns are not read."""
     sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(F.sum(F.lit(weight)).alias("weight"))
-    return HotKeys(tuple(keys), tuple(size.key_hash for size in _oversized(sizes)))
+    return HotKeys(tuple(keys), {size.key_hash: share for size, share in _oversized(sizes)})
 
 
 def salted_join(
@@ -51,13 +57,15 @@ def salted_join(
 ) -> DataFrame:
     """Inner, left, semi or anti join to a table that has few rows per key.
 
-    The rows of a hot key are scattered by a salt and its partners are copied to every salt.
-    Other keys are joined as usual. `hot` saves measuring `many`, if its hot keys are known.
+    The rows of a hot key are scattered by a salt and its partners are copied to every salt; other
+    keys are joined as usual. `hot` saves measuring `many`. If it was found for coarser keys, it only
+    helps by being empty, since a coarser key may have too many partners to copy.
     """
-    hot = find_hot_keys(many, keys) if hot is None else hot
+    if hot is None or (hot and hot.keys != tuple(keys)):
+        hot = find_hot_keys(many, keys)
     if not hot:
         return many.join(few, list(keys), how)
-    salts = F.when(hot.holds_row(), _PIECES_PER_TASK * shuffle_width(many.sparkSession)).otherwise(1)
+    salts = hot.pieces(_PIECES_PER_TASK * shuffle_width(many.sparkSession))
     scattered = many.withColumn("_salt", _one_of(salts, many))
     copied = few.withColumn("_salt", _each_of(salts))
     return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")
@@ -80,7 +88,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
 
     tasks = shuffle_width(left.sparkSession)
     shapes = left.sparkSession.createDataFrame(
-        [(size.key_hash, *_tiling(size.height, size.width, _PIECES_PER_TASK * tasks)) for size in oversized],
+        [(size.key_hash, *_tiling(size.height, size.width, _PIECES_PER_TASK * tasks)) for size, _ in oversized],
         "_key_hash long, _down int, _across int",
     )
 
@@ -103,15 +111,16 @@ def explode_range(rows: DataFrame, first: str, last: str, name: str) -> DataFram
     return chunks.repartition(shuffle_width(rows.sparkSession)).withColumn(name, F.explode(numbers)).drop(first, last)
 
 
-def _oversized(sizes: DataFrame) -> list[Row]:
-    """The rows whose `weight` exceeds one task's share. There are fewer of them than tasks."""
+def _oversized(sizes: DataFrame) -> list[tuple[Row, float]]:
+    """The rows whose share of all `weight` exceeds one task's, with that share. They are fewer than the tasks."""
     spark = sizes.sparkSession
     tasks = shuffle_width(spark)
     floor = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
     with_total = sizes.unionByName(sizes.agg(F.sum("weight").alias("weight")), allowMissingColumns=True)
     # The total, which has no key, sorts first.
     heaviest = with_total.where(f"weight > {floor}").orderBy(F.desc("weight"), "key_hash").take(tasks + 1)
-    return [size for size in heaviest[1:] if size.weight * tasks > heaviest[0].weight]
+    shares = ((size, size.weight / heaviest[0].weight) for size in heaviest[1:])
+    return [(size, share) for size, share in shares if share * tasks > 1]
 
 
 def _tiling(height: int, width: int, tiles: int) -> tuple[int, int]:

@@ -7,23 +7,21 @@ runs go on from the tables in `output`, and skip the edits listed in its `applie
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.matrices import edits as editor
-from tallyhouse.operators.matrices.model import Matrices
+from tallyhouse.operators.matrices.model import TABLE_KEYS, Matrices
 from tallyhouse.operators.matrices.scoring import decision_report
 from tallyhouse.schemas import MATRIX_EDITS
 from tallyhouse.sources.store import Append, Store
 from tallyhouse.sources.tables import load, read_table
 
-TABLES = ("matrix_choices", "matrix_criteria", "matrix_cells")
-
 
 def load_matrices(spark: SparkSession, matrices: str) -> Matrices:
     """The matrices in a data folder."""
-    return Matrices(*(load(spark, matrices, table) for table in TABLES))
+    return Matrices(*(load(spark, matrices, table) for table in TABLE_KEYS))
 
 
 def stored_matrices(store: Store) -> Matrices:
     """The matrices that a job has committed."""
-    return Matrices(*(store.read(table) for table in TABLES))
+    return Matrices(*(store.read(table) for table in TABLE_KEYS))
 
 
 def replay_edits(spark: SparkSession, edits: str, matrices: str, output: str) -> Store:
@@ -60,14 +58,13 @@ def report_decisions(spark: SparkSession, edits: str, matrices: str, output: str
 
 def _open(spark: SparkSession, edits: str, matrices: str, output: str, *ops: str) -> tuple[Store, Matrices, DataFrame]:
     store = Store(spark, output)
-    current = Matrices(*(store.read(table) if table in store else load(spark, matrices, table) for table in TABLES))
+    current = Matrices(*(store.read(table) if table in store else load(spark, matrices, table) for table in TABLE_KEYS))
     wanted = editor.edits_of(read_table(spark, edits, MATRIX_EDITS), *ops)
     return store, current, store.unseen("applied_edits", wanted, ["seq"])
 
 
 def _commit(store: Store, edits: DataFrame, edited: Matrices) -> Store:
-    tables = dict(zip(TABLES, (edited.choices, edited.criteria, edited.cells), strict=True))
-    store.commit({**tables, "applied_edits": _applied(edits)})
+    store.commit({**edited.tables(), "applied_edits": _applied(edits)})
     return store
 
 

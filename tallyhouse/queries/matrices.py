@@ -11,6 +11,8 @@ from tallyhouse.plans.predictions import fill_grades
 from tallyhouse.runtime import scratch_folder
 from tallyhouse.sources.tables import load, table_path
 
+GRID_COLUMNS = (*CELL, "choice_name", "choice_position", "criterion_name", "criterion_position", "grade", "notes")
+
 
 def dense_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every matrix's full grid, with the grade shown and the grade that scores."""
@@ -74,10 +76,7 @@ def predict_missing_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_matrix_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every matrix's grid after the whole edit log."""
-    grid = stored_matrices(jobs.replay_edits(spark, *_locations(spark, data_dir))).grid()
-    return grid.select(
-        *CELL, "choice_name", "choice_position", "criterion_name", "criterion_position", "grade", "notes"
-    )
+    return stored_matrices(jobs.replay_edits(spark, *_locations(spark, data_dir))).grid().select(*GRID_COLUMNS)
 
 
 def decision_matrix_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.plans.matrices import stored_matrices
 from tallyhouse.queries.finance import TAG_COLUMNS
+from tallyhouse.queries.matrices import GRID_COLUMNS
 from tallyhouse.runtime import scratch_folder
 from tallyhouse.sources.tables import table_path
 from tallyhouse.streaming import chat, finance, matrices, reminders
@@ -63,6 +65,12 @@ def matrix_ranking_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("rankings")
 
 
+def matrix_edits_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every matrix's grid, as the live editor keeps it from the stream of all edits."""
+    store = matrices.run_editor(spark, table_path(data_dir, "matrix_edits"), data_dir, *_new_run(spark))
+    return stored_matrices(store).grid().select(*GRID_COLUMNS)
+
+
 def _new_run(spark: SparkSession) -> tuple[str, str, StreamOptions]:
     """A new output and checkpoint, and the options that drop no row and deliver the last ones too."""
     folder = scratch_folder(spark, "stream")

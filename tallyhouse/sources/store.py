@@ -40,6 +40,11 @@ class Upsert:
     key: Sequence[str]
     removed: DataFrame | None = None
 
+    @classmethod
+    def between(cls, before: DataFrame, after: DataFrame, key: Sequence[str]) -> "Upsert":
+        """The smallest change that turns the rows `before` into the rows `after`."""
+        return cls(after.subtract(before.select(*after.columns)), key, before.join(after, list(key), "left_anti"))
+
 
 # A plain DataFrame replaces its table.
 Change = DataFrame | Append | Upsert

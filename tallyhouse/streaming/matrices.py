@@ -1,19 +1,40 @@
-"""Rankings that follow grades as they are typed."""
+"""Matrices on a live stream of edits. A batch works only on the matrices that it names."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import moment
-from tallyhouse.operators.matrices.edits import edits_of, upsert_cells
-from tallyhouse.operators.matrices.model import CELL, CHOICE, Matrices
+from tallyhouse.operators.matrices.edits import apply_edits, edits_of, upsert_cells
+from tallyhouse.operators.matrices.model import CELL, CHOICE, TABLE_KEYS, Matrices, in_matrices_of
 from tallyhouse.operators.matrices.scoring import rank_choices
-from tallyhouse.operators.scale.skew import salted_join
-from tallyhouse.plans.matrices import load_matrices
+from tallyhouse.plans.matrices import load_matrices, stored_matrices
 from tallyhouse.runtime import materialize
 from tallyhouse.schemas import MATRIX_EDITS
 from tallyhouse.sources.store import Store, Upsert
 from tallyhouse.sources.tables import read_stream
-from tallyhouse.streaming.runner import DEFAULT_OPTIONS, Batch, StreamOptions, run_stream
+from tallyhouse.streaming.runner import DEFAULT_OPTIONS, Batch, StreamOptions, run_in_order, run_stream
+
+
+def run_editor(
+    spark: SparkSession,
+    edits: str,
+    matrices: str,
+    output: str,
+    checkpoint: str,
+    options: StreamOptions = DEFAULT_OPTIONS,
+) -> Store:
+    """Keep the choice, criterion and cell tables current from edits of all kinds, applied in log order."""
+    store = Store(spark, output)
+    if "matrix_cells" not in store:
+        store.commit(load_matrices(spark, matrices).without_orphans().tables())
+
+    def step(batch: Batch) -> None:
+        before = _computed(stored_matrices(store).named_in(batch.rows))
+        old, new = before.tables(), _computed(apply_edits(before, batch.rows)).tables()
+        batch.commit({table: Upsert.between(old[table], new[table], key) for table, key in TABLE_KEYS.items()})
+
+    run_in_order(read_stream(spark, edits, MATRIX_EDITS, options.files_per_batch), store, checkpoint, options, step)
+    return store
 
 
 def track_rankings(
@@ -24,7 +45,7 @@ def track_rankings(
     checkpoint: str,
     options: StreamOptions = DEFAULT_OPTIONS,
 ) -> Store:
-    """Keep `rankings` current from grade edits; a batch re-ranks only the matrices that it names.
+    """Keep `rankings` current as grades are typed; the lists of choices and criteria stay as stored.
 
     `last_edits` holds each cell's latest edit in log order. An older one that arrives late loses
     against it, so nothing has to wait for a watermark.
@@ -35,28 +56,24 @@ def track_rankings(
         store.commit({"rankings": _rankings(stored)})
 
     def step(batch: Batch) -> None:
-        named = batch.rows.select("matrix_id").distinct()
-
-        def touched(rows: DataFrame) -> DataFrame:
-            return salted_join(rows, named, ["matrix_id"], "left_semi")
-
-        known = batch.rows.unionByName(touched(store.read("last_edits"))) if "last_edits" in store else batch.rows
+        known = batch.rows
+        if "last_edits" in store:
+            known = known.unionByName(in_matrices_of(store.read("last_edits"), batch.rows))
         latest = materialize(_last_per_cell(known))
-        current = Matrices(
-            touched(stored.choices), touched(stored.criteria), upsert_cells(touched(stored.cells), latest)
-        )
-        batch.commit(
-            {
-                "last_edits": Upsert(latest.join(batch.rows.select("seq").distinct(), "seq", "left_semi"), CELL),
-                "rankings": Upsert(_rankings(current), CHOICE),
-            }
-        )
-
-    grades = edits_of(read_stream(spark, edits, MATRIX_EDITS, options.files_per_batch), "set_grade").dropna(subset=CELL)
-    run_stream(grades, store, checkpoint, options, step)
+        touched = stored.named_in(batch.rows)
+        regraded = Matrices(touched.choices, touched.criteria, upsert_cells(touched.cells, latest))
+        arrived = latest.join(batch.rows.select("seq").distinct(), "seq", "left_semi")
+        batch.commit({"last_edits": Upsert(arrived, CELL), "rankings": Upsert(_rankings(regraded), CHOICE)})
+
+    log = read_stream(spark, edits, MATRIX_EDITS, options.files_per_batch)
+    run_stream(edits_of(log, "set_grade").dropna(subset=CELL), store, checkpoint, options, step)
     return store
 
 
+def _computed(matrices: Matrices) -> Matrices:
+    return Matrices(*map(materialize, matrices.tables().values()))
+
+
 def _last_per_cell(edits: DataFrame) -> DataFrame:
     return edits.groupBy(*CELL).agg(F.max_by(F.struct(*edits.columns), moment()).alias("last")).select("last.*")
 

@@ -62,7 +62,7 @@ def track_reminder_stats(
         delta = merge_delta(store.table, batch.rows, store.last_id)
         counts = materialize(_recounted(store.read("stats"), delta))
         stats = Upsert(with_completion_rate(counts.where("total > 0")), ["chat_id"], counts.where("total = 0"))
-        rows = Upsert(delta.written(), ["id"], delta.removed())
+        rows = Upsert.between(delta.before, delta.after, ["id"])
         batch.commit({"reminders": rows, "stats": stats}, last_id=delta.last_id)
 
     calls = read_stream(spark, changes, REMINDER_CHANGES, options.files_per_batch)

@@ -7,19 +7,18 @@ import pytest
 
 from tallyhouse.models.strengths import choice_strengths
 from tallyhouse.operators.matrices import dominance, edits, scoring
-from tallyhouse.operators.matrices.model import Matrices
-from tallyhouse.plans.matrices import TABLES, load_matrices
+from tallyhouse.operators.matrices.model import TABLE_KEYS, Matrices
+from tallyhouse.plans.matrices import load_matrices
 from tallyhouse.queries import matrices as queries
 from tallyhouse.queries import matrices_sql
-from tallyhouse.schemas import MATRIX_EDITS
-from tallyhouse.schemas import TABLES as SCHEMAS
+from tallyhouse.schemas import MATRIX_EDITS, TABLES
 from tests import odd_tables
 from tests.helpers import assert_same_rows, at, frame, read_rows, records, run_sql, tuples
 from tests.one_at_a_time import edited_grid
 
 
 def as_matrices(spark, tables: dict[str, list[dict]]) -> Matrices:
-    return Matrices(*(frame(spark, tables[name], SCHEMAS[name]) for name in TABLES))
+    return Matrices(*(frame(spark, tables[name], TABLES[name]) for name in TABLE_KEYS))
 
 
 def one_matrix(spark, grades: dict[str, list[int | None]]) -> Matrices:
@@ -33,7 +32,7 @@ def one_matrix(spark, grades: dict[str, list[int | None]]) -> Matrices:
         for place, grade in enumerate(row)
         if grade is not None
     ]
-    tables = zip(TABLES, (choices, criteria, cells), strict=True)
+    tables = zip(TABLE_KEYS, (choices, criteria, cells), strict=True)
     return as_matrices(spark, {table: [{"matrix_id": "m", **row} for row in rows] for table, rows in tables})
 
 
@@ -71,7 +70,7 @@ def test_random_edits_match_a_plain_loop(spark, either_plan, seed, steps_per_pas
 
 def test_the_sample_log_gives_the_grid_and_report_of_a_plain_loop(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
-    grid = edited_grid({name: read_rows(data_dir, name) for name in TABLES}, read_rows(data_dir, "matrix_edits"))
+    grid = edited_grid({name: read_rows(data_dir, name) for name in TABLE_KEYS}, read_rows(data_dir, "matrix_edits"))
     assert_same_rows(queries.replay_matrix_edits(spark, data_dir), grid)
 
     rows = defaultdict(list)

@@ -95,6 +95,13 @@ def test_salted_join_spreads_a_hot_key_without_help_from_spark(spark, skewed, sp
         assert largest_share(skew.salted_join(skewed, sizes, ["key"])) < 0.3
 
 
+def test_a_hot_coarser_key_does_not_get_all_its_partners_copied(skewed, split_hot_keys, capsys):
+    skew.salted_join(
+        skewed, skewed.select("key", "id"), ["key", "id"], hot=skew.find_hot_keys(skewed, ["key"])
+    ).explain()
+    assert "_salt" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("partners", [1, 40])
 def test_tiled_join_equals_a_plain_join_and_spreads_its_output(skewed, split_hot_keys, partners):
     others = skewed.where(f"id <= {partners}").selectExpr("key", "id AS other")

@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tallyhouse.plans.matrices import stored_matrices
 from tallyhouse.queries import streams_sql
 from tallyhouse.schemas import MESSAGES, TABLES
 from tallyhouse.sources.store import Append, Store
@@ -19,6 +20,7 @@ from tallyhouse.sources.tables import read_stream, table_path
 from tallyhouse.streaming import chat, finance, matrices, reminders, runner
 from tallyhouse.streaming.runner import StreamOptions
 from tests.helpers import assert_same_rows, at, run_sql, tuples, write_file
+from tests.one_at_a_time import edited_grid
 
 LATENESS = timedelta(minutes=10)
 
@@ -90,6 +92,16 @@ def test_a_cut_shuffled_and_restarted_stream_gives_the_batch_result(interrupted_
     assert_same_rows(final.select(expected.column_names), expected)
 
 
+def test_the_live_editor_gives_the_grid_of_a_plain_loop(spark, odd, odd_dir, tmp_path):
+    locations = [str(tmp_path / "edits"), odd_dir, str(tmp_path / "output"), str(tmp_path / "checkpoint")]
+    for number, edits in enumerate(deliveries(odd["matrix_edits"], 2)):
+        deliver(tmp_path / "edits", number, edits, TABLES["matrix_edits"])
+        store = matrices.run_editor(spark, *locations, StreamOptions(LATENESS, end_of_input=number == 1))
+    edited = stored_matrices(store)
+    assert_same_rows(edited.grid().drop("has_cell"), edited_grid(odd, odd["matrix_edits"]))
+    assert edited.cells.count() == edited.live_cells().count()
+
+
 def turn(seq: int, second: float, text: str = "hello", chat_id: int = 1) -> dict:
     return {"seq": seq, "ts": at(second), "chat_id": chat_id, "chat_type": "private", "text": text}
 
