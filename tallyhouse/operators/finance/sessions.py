@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.commands import slash_command
 from tallyhouse.functions.times import MICROS_PER_SECOND
 from tallyhouse.operators.chat.commands import session_options
-from tallyhouse.operators.chat.screening import attended_by
+from tallyhouse.operators.chat.screening import attended_by, private_messages
 from tallyhouse.operators.finance.entries import entry_status
 from tallyhouse.operators.finance.handover import open_at_slice_starts
 from tallyhouse.operators.finance.rules import DEFAULT_RULES, SessionRules
@@ -33,7 +33,7 @@ _SCANNED = """seq long, ts timestamp, chat_id long, text string, cancels boolean
 
 def hot_chats(messages: DataFrame) -> HotKeys:
     """The chats too large for one task. This also bounds every per-chat table derived from them."""
-    return find_hot_keys(messages.where("chat_id IS NOT NULL"), ["chat_id"])
+    return find_hot_keys(private_messages(messages), ["chat_id"])
 
 
 def sessionize(messages: DataFrame, rules: SessionRules = DEFAULT_RULES, hot: HotKeys | None = None) -> DataFrame:

@@ -38,17 +38,12 @@ class HotKeys:
 
     def holds_row(self) -> Column:
         """True for the rows of hot keys, in any table that has the key columns."""
-        return F.xxhash64(*self.keys).isin(*self.shares)
-
-    def pieces(self, overall: int) -> Column:
-        """Into how many pieces to cut a row's key so that the whole table has about `overall`."""
-        counts = ", ".join(f"{key_hash}L, {math.ceil(share * overall)}" for key_hash, share in self.shares.items())
-        return F.when(self.holds_row(), F.expr(f"map({counts})")[F.xxhash64(*self.keys)]).otherwise(1)
+        return _key_hash(self.keys).isin(*self.shares)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], weight: Column | int = 1) -> HotKeys:
     """Count the rows per key, each as `weight` rows, and return the hot keys. Other columns are not read."""
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(F.sum(F.lit(weight)).alias("weight"))
+    sizes = rows.groupBy(_key_hash(keys).alias("key_hash")).agg(F.sum(F.lit(weight)).alias("weight"))
     return HotKeys(tuple(keys), {size.key_hash: share for size, share in _oversized(sizes)})
 
 
@@ -65,7 +60,8 @@ def salted_join(
         hot = find_hot_keys(many, keys)
     if not hot:
         return many.join(few, list(keys), how)
-    salts = hot.pieces(_PIECES_PER_TASK * shuffle_width(many.sparkSession))
+    pieces = _PIECES_PER_TASK * shuffle_width(many.sparkSession)
+    salts = _by_key(keys, {key: math.ceil(share * pieces) for key, share in hot.shares.items()})
     scattered = many.withColumn("_salt", _one_of(salts, many))
     copied = few.withColumn("_salt", _each_of(salts))
     return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")
@@ -77,28 +73,25 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     A key that would produce more than one task's share of the output is cut into near-square
     tiles, and each tile is joined by itself.
     """
-    key_hash = F.xxhash64(*keys).alias("key_hash")
+    key_hash = _key_hash(keys).alias("key_hash")
     sides = left.select(key_hash, F.lit(True).alias("is_left")).union(right.select(key_hash, F.lit(False)))
+    # Counting at least one partner also spreads a hot key that finds none.
     sizes = sides.groupBy("key_hash").agg(
-        F.expr("count_if(is_left) AS height"), F.expr("count_if(NOT is_left) AS width")
+        F.expr("greatest(count_if(is_left), 1) AS height"), F.expr("greatest(count_if(NOT is_left), 1) AS width")
     )
     oversized = _oversized(sizes.withColumn("weight", F.expr("double(height) * width")))
     if not oversized:
         return left.join(right, list(keys))
 
     tasks = shuffle_width(left.sparkSession)
-    shapes = left.sparkSession.createDataFrame(
-        [(size.key_hash, *_tiling(size.height, size.width, _PIECES_PER_TASK * tasks)) for size, _ in oversized],
-        "_key_hash long, _down int, _across int",
-    )
-
-    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-        shaped = side.join(F.broadcast(shapes), F.xxhash64(*keys) == F.col("_key_hash"), "left").fillna(1, [own, other])
-        placed = shaped.select(*side.columns, _one_of(F.col(own), side).alias(own), _each_of(F.col(other)).alias(other))
-        return placed.repartition(tasks, *keys, "_down", "_across")
-
-    joined = tiled(left, "_down", "_across").join(tiled(right, "_across", "_down"), [*keys, "_down", "_across"])
-    return joined.drop("_down", "_across")
+    shapes = {size.key_hash: _tiling(size, math.ceil(share * _PIECES_PER_TASK * tasks)) for size, share in oversized}
+    down = _by_key(keys, {key: shape[0] for key, shape in shapes.items()})
+    across = _by_key(keys, {key: shape[1] for key, shape in shapes.items()})
+    tile = [*keys, "_down", "_across"]
+    rows = left.withColumn("_down", _one_of(down, left)).withColumn("_across", _each_of(across))
+    columns = right.withColumn("_across", _one_of(across, right)).withColumn("_down", _each_of(down))
+    # The explicit number keeps adaptive execution from merging tiles because their input is small.
+    return rows.repartition(tasks, *tile).join(columns.repartition(tasks, *tile), tile).drop("_down", "_across")
 
 
 def explode_range(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:
@@ -123,9 +116,22 @@ def _oversized(sizes: DataFrame) -> list[tuple[Row, float]]:
     return [(size, share) for size, share in shares if share * tasks > 1]
 
 
-def _tiling(height: int, width: int, tiles: int) -> tuple[int, int]:
-    down = max(1, min(tiles, height, round(math.sqrt(tiles * height / width))))
-    return down, min(width, math.ceil(tiles / down))
+def _tiling(size: Row, tiles: int) -> tuple[int, int]:
+    """How many near-square tiles go down and across a key's output."""
+    down = max(1, min(tiles, size.height, round(math.sqrt(tiles * size.height / size.width))))
+    return down, min(size.width, math.ceil(tiles / down))
+
+
+def _key_hash(keys: Sequence[str]) -> Column:
+    """Keys are hashed as text, so that two tables agree even if they hold a key in integers of different width."""
+    return F.xxhash64(*(F.col(key).cast("string") for key in keys))
+
+
+def _by_key(keys: Sequence[str], counts: Mapping[int, int]) -> Column:
+    """The count listed for the hash of a row's key, or else 1."""
+    key_hash = _key_hash(keys)
+    entries = ", ".join(f"{hot_hash}L, {count}" for hot_hash, count in counts.items())
+    return F.when(key_hash.isin(*counts), F.expr(f"map({entries})")[key_hash]).otherwise(1)
 
 
 def _one_of(count: Column, rows: DataFrame) -> Column:

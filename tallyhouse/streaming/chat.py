@@ -4,8 +4,9 @@ These counts do not depend on order, so they are updated as rows arrive and no r
 late. The price is state that remembers every entry's number, in order to recognise copies.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.chat import webhooks
@@ -28,7 +29,7 @@ def track_retries(
 ) -> Store:
     """Keep `updates` current, with each update's first delivery and the number of its deliveries."""
     decoded = webhooks.decode_posts(read_stream(spark, posts, WEBHOOK_POSTS, options.files_per_batch))
-    updates = webhooks.collapse_retries(webhooks.numbered_updates(decoded).dropDuplicates(["seq"]))
+    updates = webhooks.collapse_retries(_once_each(webhooks.numbered_updates(decoded)))
     store = Store(spark, output)
     run_stream(updates, store, checkpoint, options, _upsert_into("updates", ["bot", "update_id"]), mode="update")
     return store
@@ -50,7 +51,7 @@ def track_command_usage(
         return route_commands(read_stream(spark, messages, MESSAGES, options.files_per_batch), commands, bot)
 
     both = routed(finance_messages, "finance").union(routed(reminder_messages, "reminder"))
-    usage = hourly_usage(both.select("bot", "seq", "ts", "route", "command").dropDuplicates(["bot", "seq"]))
+    usage = hourly_usage(_once_each(both.select("bot", "seq", "ts", "route", "command")))
     store = Store(spark, output)
     run_stream(
         usage, store, checkpoint, options, _upsert_into("hourly_usage", ["bot", "hour_start", "label"]), mode="update"
@@ -58,5 +59,18 @@ def track_command_usage(
     return store
 
 
+def _once_each(log: DataFrame) -> DataFrame:
+    """Drop the copies of an entry, also across batches.
+
+    On a stream Spark does that only after the shuffle, so a flood of copies is thinned out before.
+    """
+    return log.mapInArrow(_distinct_within_batches, log.schema).dropDuplicates(["bot", "seq"])
+
+
+def _distinct_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+
 def _upsert_into(table: str, key: Sequence[str]) -> Step:
     return lambda batch: batch.commit({table: Upsert(batch.rows, key)})

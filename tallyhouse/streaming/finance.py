@@ -129,7 +129,7 @@ def _advance(batch: Batch, messages: DataFrame, rules: SessionRules) -> SessionP
     if "open_sessions" in batch.store:
         carried = batch.store.read("open_sessions")
     else:
-        carried = messages.limit(0).selectExpr("*", "0L AS booked")
+        carried = messages.where("false").selectExpr("*", "0L AS booked")
     tagged = materialize(sessionize(messages.unionByName(carried.drop("booked")), rules))
     unfinished = (
         swept_sessions(session_intervals(tagged, rules))

@@ -133,9 +133,8 @@ def test_suggested_categories_beat_the_commonest_without_seeing_the_answer(spark
 def test_segments_are_tight_and_do_not_depend_on_partitioning(spark, sample, ledger):
     chats = records(finance.spender_segments(spark, sample))
     booked = [(row["chat_id"], row["category"].lower()) for row in records(ledger)]
-    sizes, overall, uses = Counter(chat_id for chat_id, _ in booked), Counter(
-        name for _, name in booked
-    ), Counter(booked)
+    uses = Counter(booked)
+    sizes, overall = Counter(chat_id for chat_id, _ in booked), Counter(name for _, name in booked)
     main = sorted(overall, key=lambda name: (-overall[name], name))[:10]
     expected = {chat_id: [uses[chat_id, name] / size for name in main] for chat_id, size in sizes.items() if size >= 10}
     assert {row["chat_id"]: row["shares"] for row in chats} == expected

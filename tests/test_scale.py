@@ -84,7 +84,7 @@ def test_top_rows(skewed, count):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(spark, skewed, split_hot_keys, how):
-    labels = spark.range(20).selectExpr("id AS key", "concat('label ', id) AS label")
+    labels = spark.range(20).selectExpr("int(id) AS key", "concat('label ', id) AS label")
     assert_same_rows(skew.salted_join(skewed, labels, ["key"], how), skewed.join(labels, "key", how))
 
 
@@ -96,9 +96,8 @@ def test_salted_join_spreads_a_hot_key_without_help_from_spark(spark, skewed, sp
 
 
 def test_a_hot_coarser_key_does_not_get_all_its_partners_copied(skewed, split_hot_keys, capsys):
-    skew.salted_join(
-        skewed, skewed.select("key", "id"), ["key", "id"], hot=skew.find_hot_keys(skewed, ["key"])
-    ).explain()
+    hot = skew.find_hot_keys(skewed, ["key"])
+    skew.salted_join(skewed, skewed.select("key", "id"), ["key", "id"], hot=hot).explain()
     assert "_salt" not in capsys.readouterr().out
 
 
