@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.matrices.model import CHOICE, CRITERION, Matrices
-from tallyhouse.operators.scale.ordered import numbered
+from tallyhouse.operators.scale.ordered import running, running_sum
 from tallyhouse.operators.scale.skew import find_hot_keys, salted_join
 from tallyhouse.runtime import materialize, shuffle_width
 
-PROFILES_PER_BLOCK = 2048
+# A block holds about this many grades. A profile counts for some more, which also bounds their number.
+GRADES_PER_BLOCK = 65_536
+_PROFILE_WEIGHT = 24
 
 
-def dominated_choices(matrices: Matrices, block_size: int = PROFILES_PER_BLOCK) -> DataFrame:
+def dominated_choices(matrices: Matrices, block_size: int = GRADES_PER_BLOCK) -> DataFrame:
     """Each choice with its number of `dominators` and the best ranked of them; without any it is `on_front`.
 
     Choices with identical grades are merged into one profile. A matrix's profiles are cut into
@@ -25,14 +27,15 @@ def dominated_choices(matrices: Matrices, block_size: int = PROFILES_PER_BLOCK)
     one count per profile, so pairs of choices are never shuffled. Most matrices are a single block.
     """
     choices = materialize(_with_grades(matrices))
-    hot = find_hot_keys(matrices.choices, ["matrix_id"])
+    hot = find_hot_keys(choices, ["matrix_id"], weight=F.size("grades") + 1)
     profiles = materialize(
         choices.groupBy("matrix_id", "grades", "total").agg(
             F.min(F.struct("position", "choice_id")).alias("first"), F.count("*").alias("copies")
         )
     ).selectExpr("matrix_id", "grades", "total", "copies", "first.position", "first.choice_id AS lead")
-    placed = numbered(profiles, ["matrix_id"], [F.desc("total"), "position", "lead"], "place", hot)
-    blocks = placed.groupBy("matrix_id", F.expr(f"(place - 1) DIV {block_size} AS block")).agg(
+    weight_before = running_sum(F.size("grades") + _PROFILE_WEIGHT).before()
+    placed = running(profiles, ["matrix_id"], [F.desc("total"), "position", "lead"], hot, place=weight_before)
+    blocks = placed.groupBy("matrix_id", F.expr(f"place DIV {block_size} AS block")).agg(
         F.expr("sort_array(collect_list(struct(place, lead, total, copies, grades))) AS profiles")
     )
     verdicts = (

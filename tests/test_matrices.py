@@ -94,7 +94,7 @@ def test_moves_alone(spark, odd, odd_dir):
 
 
 def test_dominance_is_the_same_in_small_blocks(spark, odd_dir):
-    found = dominance.dominated_choices(load_matrices(spark, odd_dir), block_size=3)
+    found = dominance.dominated_choices(load_matrices(spark, odd_dir), block_size=80)
     assert_same_rows(found, run_sql(odd_dir, matrices_sql.DOMINATED_CHOICES))
 
 
