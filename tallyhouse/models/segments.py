@@ -1,7 +1,5 @@
 """Clustering chats by what they spend on."""
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -11,6 +9,7 @@ from tallyhouse.operators.finance.spending import lower_category
 from tallyhouse.runtime import materialize
 
 _CHATS_PER_TASK = 250_000
+_MIN_TASKS = 8
 
 
 def category_shares(ledger: DataFrame, categories: int = 10, min_transactions: int = 10) -> DataFrame:
@@ -36,6 +35,6 @@ def segment_chats(chats: DataFrame, segments: int = 5, seed: int = 1) -> DataFra
     if size == 0:
         return chats.withColumn("segment", F.lit(0))
     points = chats.withColumn("features", array_to_vector("shares"))
-    laid_out = points.repartition(math.ceil(size / _CHATS_PER_TASK), "chat_id").sortWithinPartitions("chat_id")
+    laid_out = points.repartition(max(_MIN_TASKS, size // _CHATS_PER_TASK), "chat_id").sortWithinPartitions("chat_id")
     model = KMeans(predictionCol="segment", k=segments, seed=seed, solver="row").fit(laid_out)
     return model.transform(points).drop("features")

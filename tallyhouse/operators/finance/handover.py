@@ -1,8 +1,10 @@
-"""Which session is open where a slice of a hot chat begins, found without reading the chat in order.
+"""Cutting a hot chat into parts whose sessions can be followed independently.
 
-An opener is sure to start a session if a cancel word or enough time separates it from the opener
-before. Every other accepted opener is the first to arrive after an accepted session has gone. So
-the accepted openers are the chains that lead on from the sure ones.
+A chat falls into bursts at every sweep after which no session can be open, and that is usually
+enough. A burst that is itself hot is cut into slices, and the session open at the start of each is
+found without reading the burst in order: an opener is sure to start a session if a cancel word or
+enough time separates it from the opener before, and every other accepted opener is the first to
+arrive after an accepted session has gone. So the accepted openers lie on chains from the sure ones.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -20,23 +22,51 @@ from tallyhouse.operators.scale.ordered import (
     running_max,
     running_min,
 )
+from tallyhouse.operators.scale.skew import HotKeys, find_hot_keys
 from tallyhouse.runtime import materialize
 from tallyhouse.schemas import LOG_ORDER
 
-# Up to this many openers between two cancel words are followed in order, within one row.
-MAX_FOLDED_OPENERS = 10_000
+BURST = ["chat_id", "burst"]
 
-_STRETCH = ["chat_id", "stretch"]
+_MAX_BROADCAST_PERIODS = 2_000_000
+_STRETCH = [*BURST, "stretch"]
+
+
+def cut_into_bursts(marked: DataFrame, rules: SessionRules, hot_chats: HotKeys) -> tuple[DataFrame, HotKeys]:
+    """The messages with a `burst` number, which is 0 outside hot chats, and the bursts that are hot in turn."""
+    timed = marked.withColumn("sweep", rules.last_sweep("ts"))
+    summaries = (
+        timed.where(hot_chats.holds_row())
+        .groupBy("chat_id", "sweep")
+        .agg(
+            F.count("*").alias("messages"),
+            F.expr("max(ts) FILTER (WHERE opens) AS last_opener"),
+            F.expr("max(ts) FILTER (WHERE cancels) AS last_cancel"),
+        )
+    )
+    # The window holds one row per sweep, however many messages the chat has.
+    in_order = Window.partitionBy("chat_id").orderBy("sweep")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    opened, cancelled = F.max("last_opener").over(earlier), F.max("last_cancel").over(earlier)
+    idle = opened.isNull() | (cancelled > opened) | (rules.swept_at(opened) <= F.col("sweep"))
+    numbered = summaries.withColumn("idle", idle).withColumn("burst", F.count_if("idle").over(in_order))
+    periods = materialize(numbered.select(*BURST, "sweep", "messages"))
+
+    lookup = periods.drop("messages")
+    if periods.count() <= _MAX_BROADCAST_PERIODS:
+        lookup = F.broadcast(lookup)
+    in_bursts = timed.join(lookup, ["chat_id", "sweep"], "left").fillna(0, ["burst"]).drop("sweep")
+    return in_bursts, find_hot_keys(periods, BURST, weight=F.col("messages"))
 
 
 def open_at_slice_starts(sliced: DataFrame, rules: SessionRules) -> DataFrame:
     """At most one row per slice: its `SLICE`, and the `seq` of the opener whose session it begins in."""
     openers = materialize(_trailing_openers(sliced, rules))
-    foldable = openers.groupBy(*_STRETCH).count().where(f"count > {MAX_FOLDED_OPENERS}").isEmpty()
-    accepted = (_folded if foldable else _chained)(openers).select("chat_id", SLICE, moment().alias("opener"))
+    chains = reachable(openers.where("sure").selectExpr("seq AS node"), _successors(openers))
+    accepted = openers.join(chains.toDF("seq"), "seq").select(*BURST, SLICE, moment().alias("opener"))
     before = carried_in(
         sliced.unionByName(accepted, allowMissingColumns=True),
-        ["chat_id"],
+        BURST,
         opener=running_max("opener"),
         cancel=running_max(F.when(F.col("cancels"), moment())),
         last_ts=running_max("ts"),
@@ -52,7 +82,7 @@ def _trailing_openers(sliced: DataFrame, rules: SessionRules) -> DataFrame:
     """
     placed = running_in_slices(
         sliced.drop("text"),
-        ["chat_id"],
+        BURST,
         LOG_ORDER,
         stretch=running_count(F.col("cancels")).before(),
         previous_ts=running_max("ts").before(),
@@ -61,25 +91,16 @@ def _trailing_openers(sliced: DataFrame, rules: SessionRules) -> DataFrame:
     openers = placed.where("opens").withColumn("checked_at", F.greatest("previous_ts", rules.last_sweep("ts")))
     contested = F.col("control.opens") & (F.col("checked_at") <= rules.deadline("control.ts"))
     judged = openers.withColumn("sure", ~contested.eqNullSafe(True))
-    last_sure = F.max(F.when(F.col("sure"), moment())).over(Window.partitionBy("chat_id", SLICE))
+    last_sure = F.max(F.when(F.col("sure"), moment())).over(Window.partitionBy(*BURST, SLICE))
     trailing = judged.withColumn("last_sure", last_sure).where("last_sure IS NULL OR struct(ts, seq) >= last_sure")
     return trailing.select(*_STRETCH, SLICE, "ts", "seq", "checked_at", "sure", rules.deadline("ts").alias("due"))
 
 
-def _folded(openers: DataFrame) -> DataFrame:
-    """The accepted openers, by walking through each stretch."""
-    listed = F.sort_array(F.collect_list(F.struct("ts", "seq", SLICE, "checked_at", "due"))).alias("listed")
-    walk = """aggregate(listed, slice(listed, 1, 1), (accepted, opener) ->
-        if(opener.checked_at > element_at(accepted, -1).due, array_append(accepted, opener), accepted))"""
-    return openers.groupBy(*_STRETCH).agg(listed).selectExpr("chat_id", f"inline({walk})")
-
-
-def _chained(openers: DataFrame) -> DataFrame:
-    """The accepted openers of stretches of any length: each is linked to the first that finds its session gone."""
+def _successors(openers: DataFrame) -> DataFrame:
+    """Link each opener to the first of its stretch that would find its session gone, unless that one is sure."""
     deadlines = openers.selectExpr(*_STRETCH, "seq", "due AS at")
     arrivals = openers.selectExpr(*_STRETCH, "seq", "checked_at AS at", "struct(ts, seq, sure) AS arrival")
     timeline = deadlines.unionByName(arrivals, allowMissingColumns=True)
     latest_first = [F.desc("at"), F.expr("arrival IS NOT NULL"), "seq"]
     followed = running(timeline, _STRETCH, latest_first, following=running_min("arrival"))
-    links = followed.where("arrival IS NULL AND NOT following.sure").selectExpr("seq AS node", "following.seq AS next")
-    return openers.join(reachable(openers.where("sure").selectExpr("seq AS node"), links).toDF("seq"), "seq")
+    return followed.where("arrival IS NULL AND NOT following.sure").selectExpr("seq AS node", "following.seq AS next")

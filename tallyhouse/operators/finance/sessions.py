@@ -2,7 +2,7 @@
 
 Whether an opener counts depends on which earlier openers counted, which no window can express.
 Messages are shuffled once by chat, sorted, and streamed through a vectorised scan. A hot chat is
-cut into slices that are scanned independently, each starting from the session open at its start.
+first cut into parts that can be scanned independently; see `handover`.
 """
 
 from collections.abc import Iterator
@@ -18,7 +18,7 @@ from tallyhouse.functions.times import MICROS_PER_SECOND
 from tallyhouse.operators.chat.commands import session_options
 from tallyhouse.operators.chat.screening import attended_by, private_messages
 from tallyhouse.operators.finance.entries import entry_status
-from tallyhouse.operators.finance.handover import open_at_slice_starts
+from tallyhouse.operators.finance.handover import BURST, cut_into_bursts, open_at_slice_starts
 from tallyhouse.operators.finance.rules import DEFAULT_RULES, SessionRules
 from tallyhouse.operators.scale.ordered import SLICE, cut_into_slices
 from tallyhouse.operators.scale.skew import HotKeys, find_hot_keys
@@ -47,7 +47,7 @@ def sessionize(messages: DataFrame, rules: SessionRules = DEFAULT_RULES, hot: Ho
     attended = attended_by(messages, "finance").select("seq", "ts", "chat_id", "text")
     marked = attended.withColumns({"opens": rules.is_opener(text), "cancels": rules.is_cancel(text)})
     parts = _independent_parts(marked, rules, hot_chats(messages) if hot is None else hot)
-    ordered = parts.sortWithinPartitions("chat_id", SLICE, *LOG_ORDER)
+    ordered = parts.sortWithinPartitions("chat_id", *LOG_ORDER)
     with_options = ordered.withColumns(session_options(F.when(F.col("opens"), text)))
     scan = partial(_scan, rules.lifetime_seconds * MICROS_PER_SECOND, rules.sweep_seconds * MICROS_PER_SECOND)
 
@@ -96,19 +96,24 @@ def session_intervals(tagged: DataFrame, rules: SessionRules = DEFAULT_RULES) ->
 
 
 def _independent_parts(marked: DataFrame, rules: SessionRules, hot: HotKeys) -> DataFrame:
-    """Add `SLICE` and shuffle, so that each `(chat_id, SLICE)` lies in one task and can be scanned by itself.
+    """Add `burst` and shuffle, so that what a task holds of a chat's burst can be scanned by itself.
 
-    A slice that begins inside a session gets a copy of that session's opener, marked `borrowed`.
+    That is all of the burst or one slice of it. A slice that begins inside a session gets a copy of
+    that session's opener, marked `borrowed`.
     """
     own = marked.withColumn("borrowed", F.lit(False))
     if not hot:
-        return own.withColumn(SLICE, F.lit(0)).repartition("chat_id")
-    sliced = cut_into_slices(own.where(hot.holds_row()).distinct(), ["chat_id"], LOG_ORDER)
+        return own.repartition("chat_id").withColumn("burst", F.lit(0))
+    in_bursts, hot_bursts = cut_into_bursts(own, rules, hot)
+    if not hot_bursts:
+        return in_bursts.repartition(*BURST)
+
+    tasks = shuffle_width(marked.sparkSession)
+    whole = in_bursts.where(~hot_bursts.holds_row()).withColumn(SLICE, F.pmod(F.hash(*BURST), F.lit(tasks)))
+    sliced = cut_into_slices(in_bursts.where(hot_bursts.holds_row()).distinct(), BURST, LOG_ORDER)
     handed_over = F.broadcast(open_at_slice_starts(sliced, rules))
     borrowed = sliced.drop(SLICE).join(handed_over, "seq").withColumn("borrowed", F.lit(True))
-    tasks = shuffle_width(marked.sparkSession)
-    whole = own.where(~hot.holds_row()).withColumn(SLICE, F.pmod(F.hash("chat_id"), F.lit(tasks)))
-    return whole.unionByName(sliced).unionByName(borrowed).repartitionById(tasks, SLICE)
+    return whole.unionByName(sliced).unionByName(borrowed).repartitionById(tasks, SLICE).drop(SLICE)
 
 
 def _scan(lifetime: int, sweep: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +125,7 @@ def _scan(lifetime: int, sweep: int, batches: Iterator[pa.RecordBatch]) -> Itera
     for batch in batches:
         context = batch.slice(0, 0) if context is None else context
         rows = pa.concat_batches([context, batch])
-        rows = rows.filter(_differs_from_previous(rows, "seq") | _differs_from_previous(rows, SLICE))
+        rows = rows.filter(_differs_from_previous(rows, "seq"))
         opener = _find_openers(rows, lifetime, sweep)
 
         tagged = rows.select(_FROM_MESSAGE)
@@ -133,8 +138,8 @@ def _scan(lifetime: int, sweep: int, batches: Iterator[pa.RecordBatch]) -> Itera
 def _find_openers(rows: pa.RecordBatch, lifetime: int, sweep: int) -> np.ndarray:
     """For each row, the index of the row that opened its session, or -1."""
     now = rows["ts"].cast(pa.int64()).to_numpy()
-    # No session lasts beyond a stretch: one begins with each chat or slice and after each cancel word.
-    begins = _differs_from_previous(rows, "chat_id") | _differs_from_previous(rows, SLICE)
+    # No session lasts beyond a stretch: one begins with each burst and after each cancel word.
+    begins = _differs_from_previous(rows, "chat_id") | _differs_from_previous(rows, "burst")
     begins[1:] |= _values(rows, "cancels")[:-1]
     stretch = np.cumsum(begins)
     # A session is gone on arrival if it was already overdue at the previous message or the last sweep.

@@ -4,7 +4,7 @@ from random import Random
 
 import pytest
 
-from tallyhouse.operators.finance import handover, ledger, session_reports, spelling, spending
+from tallyhouse.operators.finance import ledger, session_reports, spelling, spending
 from tallyhouse.operators.finance.rules import SessionRules
 from tallyhouse.operators.finance.sessions import session_intervals, sessionize
 from tallyhouse.schemas import MESSAGES
@@ -66,9 +66,7 @@ def test_random_chats_match_a_plain_loop(spark, either_plan, seed, cancels):
     assert_tags_match_a_plain_loop(spark, odd_tables.finance_messages(Random(seed), cancels=cancels))
 
 
-@pytest.mark.parametrize("max_folded", [10_000, 0], ids=["folded", "chained"])
-def test_chats_that_rarely_or_never_pause_or_cancel_are_split_exactly(spark, split_hot_keys, monkeypatch, max_folded):
-    monkeypatch.setattr(handover, "MAX_FOLDED_OPENERS", max_folded)
+def test_chats_that_rarely_or_never_pause_or_cancel_are_split_exactly(spark, split_hot_keys):
     random = Random(5)
     assert_tags_match_a_plain_loop(spark, odd_tables.finance_messages(Random(6), cancels=0.003))
     assert_tags_match_a_plain_loop(
@@ -76,6 +74,23 @@ def test_chats_that_rarely_or_never_pause_or_cancel_are_split_exactly(spark, spl
     )
 
 
+def test_long_bursts_with_cancel_words_inside_and_short_ones_between_are_split_exactly(spark, split_hot_keys):
+    random, turns = Random(7), []
+    for minute in range(400):
+        texts = random.choices(["/log-finance", "1, a", "no"], [5, 12, 0.4], k=4)
+        closing = "no" if minute in (150, 151, 153, 300, 301) else "/log-finance"
+        turns += [
+            (minute * 60 + second, text) for second, text in zip((0, 7, 7, 30, 59), [*texts, closing], strict=True)
+        ]
+    assert_tags_match_a_plain_loop(spark, chat(turns) * 2)
+
+
+def test_an_opener_at_the_instant_of_a_cancel_word_keeps_its_burst_going(spark, split_hot_keys):
+    cycle = [(0, "/log-finance"), (59, "no"), (59, "/log-finance"), (60, "1, a"), (70, "no")]
+    turns = [(120 * repeat + second, text) for repeat in range(30) for second, text in cycle]
+    assert_tags_match_a_plain_loop(spark, chat(turns))
+
+
 def test_one_session_may_span_all_slices(spark, split_hot_keys):
     assert_tags_match_a_plain_loop(spark, chat([(0, "/log-finance"), *[(1, "1, a"), (1, "/log-finance")] * 200]))
 
