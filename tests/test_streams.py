@@ -19,7 +19,7 @@ from tallyhouse.sources.store import Append, Store
 from tallyhouse.sources.tables import read_stream, table_path
 from tallyhouse.streaming import chat, finance, matrices, reminders, runner
 from tallyhouse.streaming.runner import StreamOptions
-from tests.helpers import assert_same_rows, at, run_sql, tuples, write_file
+from tests.helpers import assert_same_rows, at, run_sql, settings, tuples, write_file
 from tests.one_at_a_time import edited_grid
 
 LATENESS = timedelta(minutes=10)
@@ -45,6 +45,13 @@ JOBS = {
 }
 
 
+@pytest.fixture(scope="module", autouse=True)
+def few_state_stores(spark):
+    """Every partition has a state store that writes files in every batch, however few rows it holds."""
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 def deliveries(log: list[dict], count: int) -> list[list[dict]]:
     """A log cut into files, with each row and each of its copies delayed by less than the lateness."""
     random = Random(len(log))
