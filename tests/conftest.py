@@ -6,6 +6,9 @@ from tallyhouse.runtime import build_session
 from tests.helpers import SPLIT_EVERYTHING, settings, write_data_folder
 from tests.odd_tables import odd_tables
 
+# Tiny jobs finish before the optimising compiler would pay off.
+JAVA_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,8 +17,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # Tiny jobs finish before the optimising compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Results must be in UTC whatever the session's zone, so the tests use an awkward one.
