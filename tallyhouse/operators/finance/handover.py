@@ -1,6 +1,6 @@
 """Cutting a hot chat into parts whose sessions can be followed independently.
 
-A chat falls into bursts at every sweep after which no session can be open, and that is usually
+A chat falls into bursts wherever a period of time starts with no session open, and that is usually
 enough. A burst that is itself hot is cut into slices, and the session open at the start of each is
 found without reading the burst in order: an opener is sure to start a session if a cancel word or
 enough time separates it from the opener before, and every other accepted opener is the first to
@@ -10,7 +10,7 @@ arrive after an accepted session has gone. So the accepted openers lie on chains
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import moment
+from tallyhouse.functions.times import floor_time, moment
 from tallyhouse.operators.finance.rules import SessionRules
 from tallyhouse.operators.scale.graphs import reachable
 from tallyhouse.operators.scale.ordered import (
@@ -28,34 +28,35 @@ from tallyhouse.schemas import LOG_ORDER
 
 BURST = ["chat_id", "burst"]
 
+_SWEEPS_PER_PERIOD = 10
 _MAX_BROADCAST_PERIODS = 2_000_000
 _STRETCH = [*BURST, "stretch"]
 
 
 def cut_into_bursts(marked: DataFrame, rules: SessionRules, hot_chats: HotKeys) -> tuple[DataFrame, HotKeys]:
     """The messages with a `burst` number, which is 0 outside hot chats, and the bursts that are hot in turn."""
-    timed = marked.withColumn("sweep", rules.last_sweep("ts"))
+    timed = marked.withColumn("period", floor_time("ts", _SWEEPS_PER_PERIOD * rules.sweep_seconds))
     summaries = (
         timed.where(hot_chats.holds_row())
-        .groupBy("chat_id", "sweep")
+        .groupBy("chat_id", "period")
         .agg(
             F.count("*").alias("messages"),
             F.expr("max(ts) FILTER (WHERE opens) AS last_opener"),
             F.expr("max(ts) FILTER (WHERE cancels) AS last_cancel"),
         )
     )
-    # The window holds one row per sweep, however many messages the chat has.
-    in_order = Window.partitionBy("chat_id").orderBy("sweep")
+    # The window holds one row per period of the calendar, however many messages the chat has.
+    in_order = Window.partitionBy("chat_id").orderBy("period")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     opened, cancelled = F.max("last_opener").over(earlier), F.max("last_cancel").over(earlier)
-    idle = opened.isNull() | (cancelled > opened) | (rules.swept_at(opened) <= F.col("sweep"))
+    idle = opened.isNull() | (cancelled > opened) | (rules.swept_at(opened) <= F.col("period"))
     numbered = summaries.withColumn("idle", idle).withColumn("burst", F.count_if("idle").over(in_order))
-    periods = materialize(numbered.select(*BURST, "sweep", "messages"))
+    periods = materialize(numbered.select(*BURST, "period", "messages"))
 
     lookup = periods.drop("messages")
     if periods.count() <= _MAX_BROADCAST_PERIODS:
         lookup = F.broadcast(lookup)
-    in_bursts = timed.join(lookup, ["chat_id", "sweep"], "left").fillna(0, ["burst"]).drop("sweep")
+    in_bursts = timed.join(lookup, ["chat_id", "period"], "left").fillna(0, ["burst"]).drop("period")
     return in_bursts, find_hot_keys(periods, BURST, weight=F.col("messages"))
 
 

@@ -78,7 +78,7 @@ def test_long_bursts_with_cancel_words_inside_and_short_ones_between_are_split_e
     random, turns = Random(7), []
     for minute in range(400):
         texts = random.choices(["/log-finance", "1, a", "no"], [5, 12, 0.4], k=4)
-        closing = "no" if minute in (150, 151, 153, 300, 301) else "/log-finance"
+        closing = "no" if minute in (149, 159, 179, 299, 309) else "/log-finance"
         turns += [
             (minute * 60 + second, text) for second, text in zip((0, 7, 7, 30, 59), [*texts, closing], strict=True)
         ]
@@ -86,8 +86,8 @@ def test_long_bursts_with_cancel_words_inside_and_short_ones_between_are_split_e
 
 
 def test_an_opener_at_the_instant_of_a_cancel_word_keeps_its_burst_going(spark, split_hot_keys):
-    cycle = [(0, "/log-finance"), (59, "no"), (59, "/log-finance"), (60, "1, a"), (70, "no")]
-    turns = [(120 * repeat + second, text) for repeat in range(30) for second, text in cycle]
+    cycle = [(540, "/log-finance"), (599, "no"), (599, "/log-finance"), (600, "1, a"), (610, "no")]
+    turns = [(1200 * repeat + second, text) for repeat in range(30) for second, text in cycle]
     assert_tags_match_a_plain_loop(spark, chat(turns))
 
 
