@@ -61,3 +61,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they survive the loss of any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def spool(rows: DataFrame, purpose: str) -> DataFrame:
+    """`materialize` for large results: they are kept as Parquet, so Spark knows their size and prunes columns."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -24,6 +24,14 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._files.mkdirs(self._path(path))
 
+    def change_suffix(self, folder: str, old: str, new: str) -> None:
+        """Rename the files of a folder that end in `old`."""
+        for status in self._files.listStatus(self._path(folder)):
+            path = status.getPath()
+            name = path.toString()
+            if name.endswith(old) and not self._files.rename(path, self._path(name.removesuffix(old) + new)):
+                raise OSError(f"Could not rename {name}")
+
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))
         try:
