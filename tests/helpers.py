@@ -53,10 +53,10 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
     return records(pq.read_table(f"{data_dir}/{name}.parquet"))
 
 
-def run_sql(data_dir: str, sql: str) -> pa.Table:
+def run_sql(data_dir: str, sql: str, tables: Iterable[str] = TABLES) -> pa.Table:
     """Run DuckDB's SQL over the tables of a data folder."""
     with duckdb.connect() as database:
-        for name in TABLES:
+        for name in tables:
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return database.sql(sql).to_arrow_table()
 
