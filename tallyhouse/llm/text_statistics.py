@@ -15,14 +15,14 @@ _STOPS = ".?。？…"
 _PAUSES = ",;:、，"
 _CHARACTER_KINDS = ("n_symbols", "n_stops", "n_pauses", "n_capitals", "n_small_letters", "n_digits", "n_other_marks")
 _SHORT_WORD = 3
-_LONG_WORD = 20
 
 # Each rule statistic is a count divided by another.
 RATIOS = (
     *((kind, "word_chars") for kind in _CHARACTER_KINDS),
     ("n_words", "word_chars"),
     ("n_short_words", "n_words"),
-    ("n_long_words", "n_words"),
+    ("n_letterless_words", "n_words"),
+    ("n_symbols", "n_words"),
     ("n_distinct_words", "n_words"),
     ("n_repeat_words", "n_words"),
     ("n_doubled_words", "n_words"),
@@ -41,10 +41,8 @@ def text_counts(texts: pa.Array) -> dict[str, np.ndarray]:
     owners = run_numbers(words.counts)
     characters, lengths = code_points(words.vocabulary)
     kinds, word_lengths = _kinds_of(characters), lengths[words.codes]
-    counts = {
-        name: words.per_text(run_sums(kinds == kind, lengths)[words.codes])
-        for kind, name in enumerate(_CHARACTER_KINDS)
-    }
+    in_word = {name: run_sums(kinds == kind, lengths) for kind, name in enumerate(_CHARACTER_KINDS)}
+    counts = {name: words.per_text(count[words.codes]) for name, count in in_word.items()}
     own_words = pair_codes(owners, words.codes)
     lines = Words.from_lists(pc.split_pattern(texts, "\n"))
     lines = lines.only(pc.match_substring_regex(lines.vocabulary, WORD).to_numpy(zero_copy_only=False))
@@ -53,7 +51,7 @@ def text_counts(texts: pa.Array) -> dict[str, np.ndarray]:
         "n_words": words.counts,
         "word_chars": words.per_text(word_lengths),
         "n_short_words": words.per_text(word_lengths <= _SHORT_WORD),
-        "n_long_words": words.per_text(word_lengths >= _LONG_WORD),
+        "n_letterless_words": words.per_text((in_word["n_capitals"] + in_word["n_small_letters"] == 0)[words.codes]),
         "n_distinct_words": words.per_text(_is_first(own_words)),
         "n_repeat_words": words.per_text(_in_repeated_window(own_words)),
         "n_doubled_words": words.per_text(np.diff(own_words, prepend=-1) == 0),
