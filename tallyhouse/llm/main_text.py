@@ -32,6 +32,7 @@ _FURNITURE_WORDS = frozenset(
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 _LAYOUT_WORDS = frozenset("has layout no with without".split())
+_WHOLE_PAGE = ("", "html", "body")
 _PROSE_TAGS = HEADINGS | frozenset("blockquote dl figure ol p pre table ul".split())
 
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -41,8 +42,9 @@ _COMMAS = ",，、،"
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH_CHARS = 25
 _CONTENT_BONUS = 2.0
-_SIBLING_SHARE = 0.2
-_MIN_SIBLING_POINTS = 10
+# A sibling scores well from so many points, but never needs less or more than these shares of the best score.
+_SIBLING_POINTS = 10
+_SIBLING_SHARES = (0.2, 0.75)
 _MAX_PROSE_LINK_DENSITY = 0.25
 _LINK_LIST_DENSITY = 0.5
 
@@ -92,6 +94,7 @@ class _ScoredPage:
     def _score(self) -> list[float]:
         points = [0.0] * len(self.elements)
         titled = {self.elements[block].parent for block, _ in self.paragraphs if self.elements[block].tag == "h1"}
+        titled = {place for place in titled if self.elements[place].tag not in _WHOLE_PAGE}
         for block, text in self.paragraphs:
             earned = 1 + sum(map(text.count, _COMMAS)) + min(len(text) // 100, 3)
             earned *= min(len(text) / _FULL_PARAGRAPH_CHARS, 1)
@@ -121,7 +124,8 @@ class _ScoredPage:
         kind = article.attributes.get("class")
         telling = kind or article.tag == "section"
         alike = telling and (element.tag, element.attributes.get("class")) == (article.tag, kind)
-        strong = self.scores[place] >= max(_MIN_SIBLING_POINTS, _SIBLING_SHARE * self.scores[best])
+        least, most = (share * self.scores[best] for share in _SIBLING_SHARES)
+        strong = self.scores[place] >= min(max(_SIBLING_POINTS, least), most)
         return bool(strong or alike or element.tag in _PROSE_TAGS)
 
     def _furniture(self, runs: list[Run]) -> list[bool]:
@@ -133,7 +137,7 @@ class _ScoredPage:
         marks = []
         for place, (element, names) in enumerate(zip(self.elements, self.names)):
             holds_body = titles[place] or articles[place] == articles[0] == 1 or names & _LAYOUT_WORDS
-            wraps = element.tag in ("html", "body") or mains[place] or holds_body and 2 * chars[place] > chars[0]
+            wraps = element.tag in _WHOLE_PAGE or mains[place] or holds_body and 2 * chars[place] > chars[0]
             is_header = (element.tag == "header" or "header" in names) and not (in_content[place] and titles[place])
             suspect = is_header or element.tag == "form" or names & _FURNITURE_WORDS
             marks.append(bool(_is_declared_furniture(element) and not mains[place] or suspect and not wraps))
