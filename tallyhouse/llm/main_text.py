@@ -109,10 +109,23 @@ class _ScoredPage:
         ]
 
     def _widen(self, best: int) -> int:
-        """The `article` element around a container, or else the outermost element that adds no text to it."""
+        """The element that the best container is only a part of.
+
+        That is the `article` around it, or its grandparent if cousins of its kind score nearly as well, or else the
+        outermost element that adds no text to it.
+        """
         path = list(self._path_up(best))
-        articles = [place for place in path if self.elements[place].tag == "article"]
-        return articles[0] if articles else [place for place in path if self.chars[place] == self.chars[best]][-1]
+        for place in path:
+            if self.elements[place].tag == "article":
+                return place
+        for place, element in enumerate(self.elements):
+            grandparent = self.elements[element.parent].parent
+            is_cousin = path[2:3] == [grandparent] and element.parent != path[1]
+            is_rival = self.scores[place] >= max(_SIBLING_SHARES) * self.scores[best]
+            if is_cousin and is_rival and self._kind(place) == self._kind(best):
+                if self.elements[grandparent].tag not in _WHOLE_PAGE:
+                    return grandparent
+        return [place for place in path if self.chars[place] == self.chars[best]][-1]
 
     def _continues(self, place: int, whole: int, best: int) -> bool:
         """Whether an element is a sibling that scores well too, is of the same kind, or is prose."""
@@ -121,9 +134,7 @@ class _ScoredPage:
             return False
         if article.tag == "article":
             return element.tag == "h1"
-        kind = article.attributes.get("class")
-        telling = kind or article.tag == "section"
-        alike = telling and (element.tag, element.attributes.get("class")) == (article.tag, kind)
+        alike = self._kind(place) == self._kind(whole) and ("class" in article.attributes or article.tag == "section")
         least, most = (share * self.scores[best] for share in _SIBLING_SHARES)
         strong = self.scores[place] >= min(max(_SIBLING_POINTS, least), most)
         return bool(strong or alike or element.tag in _PROSE_TAGS)
@@ -143,6 +154,9 @@ class _ScoredPage:
             marks.append(bool(_is_declared_furniture(element) and not mains[place] or suspect and not wraps))
         return marks
 
+    def _kind(self, place: int) -> tuple[str, str | None]:
+        return self.elements[place].tag, self.elements[place].attributes.get("class")
+
     def _is_content(self, place: int) -> bool:
         return self.elements[place].tag in ("article", "main") or bool(self.names[place] & _CONTENT_WORDS)
 
