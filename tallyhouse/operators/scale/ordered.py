@@ -1,8 +1,8 @@
 """Running totals, row numbers, top rows and medians within groups of any size.
 
-A window sends each group to one task. That is the cheapest plan and is used as long as no group is
-hot. Otherwise the rows are cut into even, consecutive slices; windows run within each slice, and
-a group that continues from earlier slices starts from their totals.
+A window sends each group to one task. That is the cheapest plan and is used for every group that is
+not hot. The rows of hot groups are cut into even, consecutive slices; windows run within each slice,
+and a group that continues from earlier slices starts from their totals.
 """
 
 from collections.abc import Callable, Sequence
@@ -67,10 +67,12 @@ def running(
         sliced = cut_into_slices(rows.withColumn(_WHOLE, F.lit(0)), [], order)
         return running_in_slices(sliced, [_WHOLE], order, **totals).drop(_WHOLE, SLICE)
     hot = find_hot_keys(rows, keys) if hot is None else hot
-    if hot:
-        return running_in_slices(cut_into_slices(rows, keys, order), keys, order, **totals).drop(SLICE)
-    nothing = F.lit(None)
-    return rows.withColumns({name: total.merge(nothing, _so_far(total, keys, order)) for name, total in totals.items()})
+    windows = {name: total.merge(F.lit(None), _so_far(total, keys, order)) for name, total in totals.items()}
+    if not hot:
+        return rows.withColumns(windows)
+    in_hot_group = hot.holds_row() if set(hot.keys) <= set(keys) else F.lit(True)
+    sliced = running_in_slices(cut_into_slices(rows.where(in_hot_group), keys, order), keys, order, **totals)
+    return rows.where(~in_hot_group).withColumns(windows).unionByName(sliced.drop(SLICE))
 
 
 def numbered(rows: DataFrame, keys: Sequence[str], order: Order, name: str, hot: HotKeys | None = None) -> DataFrame:

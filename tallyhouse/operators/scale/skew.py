@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyhouse.runtime import shuffle_width
+from tallyhouse.runtime import estimated_bytes, shuffle_width
 
 # Session setting: a group with at most this many rows is never worth splitting.
 MIN_HOT_ROWS_SETTING = "spark.tallyhouse.minHotRows"
@@ -21,6 +21,11 @@ DEFAULT_MIN_HOT_ROWS = 50_000
 # Pieces are hashed to tasks, so there must be several per task for the load to even out.
 _PIECES_PER_TASK = 8
 _RANGE_CHUNK = 4096
+_BYTES_PER_HOT_ROW = 100
+_SAMPLED_PER_HOT_KEY = 1_000
+
+# A table of 64-bit keys is broadcast up to this many rows.
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -41,9 +46,19 @@ class HotKeys:
         return _key_hash(self.keys).isin(*self.shares)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], weight: Column | int = 1) -> HotKeys:
-    """Count the rows per key, each as `weight` rows, and return the hot keys. Other columns are not read."""
-    sizes = rows.groupBy(_key_hash(keys).alias("key_hash")).agg(F.sum(F.lit(weight)).alias("weight"))
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], weight: Column | None = None) -> HotKeys:
+    """Estimate the rows per key, each as `weight` rows, and return the hot keys. Other columns are not read.
+
+    The answer only ever picks a plan, never a result. So unweighted rows are sampled before they are
+    shuffled, and not read at all if Spark knows them to be too few bytes for any split to pay.
+    """
+    if weight is None:
+        floor = _min_hot_rows(rows)
+        if _is_within(rows, floor * _BYTES_PER_HOT_ROW):
+            return HotKeys(tuple(keys), {})
+        rate = min(1.0, _SAMPLED_PER_HOT_KEY / max(floor, 1))
+        rows, weight = rows.sample(rate, seed=0), F.lit(1 / rate)
+    sizes = rows.groupBy(_key_hash(keys).alias("key_hash")).agg(F.sum(weight).alias("weight"))
     return HotKeys(tuple(keys), {size.key_hash: share for size, share in _oversized(sizes)})
 
 
@@ -67,6 +82,11 @@ def salted_join(
     return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Count a stored table of 64-bit keys. If they are few, joins to it leave the other side where it is."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+
+
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join of two tables that may both have many rows per key, as a grid's two axes do.
 
@@ -104,11 +124,19 @@ def explode_range(rows: DataFrame, first: str, last: str, name: str) -> DataFram
     return chunks.repartition(shuffle_width(rows.sparkSession)).withColumn(name, F.explode(numbers)).drop(first, last)
 
 
+def _is_within(rows: DataFrame, size: int) -> bool:
+    """Whether Spark knows a table to have at most so many bytes. Its estimates are blind to generators."""
+    generator = rows.sparkSession._jvm.org.apache.spark.sql.catalyst.trees.TreePattern.GENERATE()
+    return estimated_bytes(rows) <= size and not rows._jdf.queryExecution().optimizedPlan().containsPattern(generator)
+
+
+def _min_hot_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+
+
 def _oversized(sizes: DataFrame) -> list[tuple[Row, float]]:
     """The rows whose share of all `weight` exceeds one task's, with that share. They are fewer than the tasks."""
-    spark = sizes.sparkSession
-    tasks = shuffle_width(spark)
-    floor = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+    tasks, floor = shuffle_width(sizes.sparkSession), _min_hot_rows(sizes)
     with_total = sizes.unionByName(sizes.agg(F.sum("weight").alias("weight")), allowMissingColumns=True)
     # The total, which has no key, sorts first.
     heaviest = with_total.where(f"weight > {floor}").orderBy(F.desc("weight"), "key_hash").take(tasks + 1)

@@ -1,5 +1,8 @@
 """Session settings, and the shared folder that holds intermediate results."""
 
+import atexit
+import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Mapping
@@ -19,6 +22,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_RUNAWAY_ESTIMATE = 1e300
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; `settings` adds to or overrides them."""
@@ -41,14 +46,15 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
 
-    Only a session on a single machine may leave the setting out; it gets a temporary folder.
+    Only a session on a single machine may leave the setting out; it gets a temporary folder until
+    the process ends.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured and not runs_in_one_process(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tallyhouse-"))
+        context.setCheckpointDir(configured or _temporary_folder())
     return context.getCheckpointDir()
 
 
@@ -60,7 +66,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they survive the loss of any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # A checkpoint inherits its plan's size estimate. In a loop of joins the estimate's digits double with
+    # every pass, until planning takes longer than the work. Parquet files start again from their true size.
+    return spool(rows, "pass") if estimated_bytes(rows) > _RUNAWAY_ESTIMATE else rows.checkpoint()
 
 
 def spool(rows: DataFrame, purpose: str) -> DataFrame:
@@ -68,3 +76,16 @@ def spool(rows: DataFrame, purpose: str) -> DataFrame:
     folder = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def estimated_bytes(rows: DataFrame) -> float:
+    """The optimizer's estimate of a table's size, which costs no job. For a join it is the product of both sides."""
+    statistics = rows._jdf.queryExecution().optimizedPlan().stats().simpleString()
+    amount, unit = re.match(r"sizeInBytes=(\S+) (\w)", statistics).groups()
+    return float(amount) * 1024 ** "BKMGTPE".index(unit)
+
+
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="tallyhouse-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder

@@ -1,6 +1,8 @@
 """Properties of plans that decide whether they scale."""
 
+import math
 import re
+from collections import Counter
 
 import pytest
 
@@ -8,7 +10,7 @@ from tallyhouse import runtime
 from tallyhouse.operators.scale.ordered import numbered
 from tallyhouse.queries import chat, finance, matrices, reminder_reads
 from tallyhouse.sources.database import trial_database
-from tests.helpers import settings
+from tests.helpers import records, settings
 
 
 @pytest.fixture
@@ -53,11 +55,20 @@ def test_ranking_broadcasts_nothing_and_reads_no_notes(spark, odd_dir, plan_of):
     assert not re.search("Broadcast|Cartesian|SinglePartition|notes", plan_of(matrices.rank_choices(spark, odd_dir)))
 
 
-def test_slices_are_not_hashed_together_again(spark, split_hot_keys):
+def test_only_the_hot_key_is_sliced_and_slices_are_not_hashed_together_again(spark, split_hot_keys):
     placed = numbered(spark.range(800).selectExpr("id", "id DIV 700 AS key"), ["key"], ["id"], "n")
-    sizes = placed.selectExpr("spark_partition_id() AS task", "n").toArrow()["task"].value_counts().field("counts")
-    assert len(sizes) == 8
-    assert max(sizes.to_pylist()) < 130
+    rows = records(placed.selectExpr("spark_partition_id() AS task", "key", "n"))
+    hot, cold = (Counter(row["task"] for row in rows if row["key"] == key) for key in (0, 1))
+    assert (len(hot), len(cold)) == (8, 1)
+    assert max(hot.values()) < 114
+
+
+def test_size_estimates_stay_finite_in_a_loop_of_joins(spark):
+    rows = spark.range(3, numPartitions=1)
+    for _ in range(10):
+        rows = runtime.materialize(rows.join(rows.select("id"), "id"))
+    assert runtime.estimated_bytes(rows) < math.inf
+    assert rows.count() == 3
 
 
 def test_a_cluster_gets_no_machine_local_folder_or_database(spark, monkeypatch):

@@ -35,6 +35,12 @@ def test_small_tables_have_no_hot_keys(skewed):
     assert not skew.find_hot_keys(skewed, ["key"])
 
 
+def test_a_sample_finds_the_hot_key_of_a_large_table_and_of_a_small_one_that_explodes(spark):
+    for ids in (spark.range(1_500_000), spark.range(1).selectExpr("explode(sequence(1, 600000)) AS id")):
+        hot = skew.find_hot_keys(ids.selectExpr("if(id % 3 = 0, -1, id) AS key"), ["key"])
+        assert list(hot.shares.values()) == [pytest.approx(1 / 3, rel=0.05)]
+
+
 @pytest.mark.parametrize("keys", [["key"], ["nullable_key"], []])
 def test_running_totals_equal_a_window(skewed, either_plan, keys):
     skewed = skewed.withColumn("nullable_key", F.expr("nullif(key, 0)"))
