@@ -1,7 +1,8 @@
 """Bradley-Terry ratings of option names, from who beats whom within each matrix.
 
-Every two differently named choices of a matrix are a game, but games are never listed: wins follow
-from ranks, and each iteration's sum over opponents is taken within one row per matrix.
+Every two differently named choices of a matrix are a game, but games are never listed. Wins follow
+from ranks. Each iteration's sum over opponents is taken from one aggregate per matrix, by the same
+method at every width, so the work grows with the names and not with their pairs.
 """
 
 import math
@@ -9,44 +10,31 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.scale.skew import find_hot_keys, salted_join
-from tallyhouse.runtime import materialize, shuffle_width
+from tallyhouse.operators.scale.skew import HotKeys, find_hot_keys, salted_join
+from tallyhouse.runtime import materialize
 
-# Matrices with more names than this are summed by quadrature instead of opponent by opponent.
-MAX_NAMES_PER_ROW = 256
-
-# With this step the quadrature is as accurate as doubles are.
+# With this step and these ends the quadrature is as accurate as doubles are.
 _STEP = 0.25
-
-_SUM_OVER_OPPONENTS = """
-    inline(transform(field, own -> struct(
-        own.name,
-        own.copies * aggregate(field, 0D, (so_far, other) ->
-            so_far + if(other.name = own.name, 0D, other.copies / (own.strength + other.strength))
-        ) AS exposure)))
-"""
+_FIRST_NODE = -14
+_LAST_EXPONENT = 40
 
 
-def choice_strengths(ranked: DataFrame, iterations: int = 20, max_names_per_row: int = MAX_NAMES_PER_ROW) -> DataFrame:
+def choice_strengths(ranked: DataFrame, iterations: int = 20) -> DataFrame:
     """`games`, `wins` and `strength` per name, from the rows of `rank_choices`. A tie is half a win.
 
     Strengths start at 1 and follow the update of Hunter, "MM algorithms for generalized
     Bradley-Terry models" (2004). One win and one loss against strength 1 keep them positive and finite.
     """
     fields = materialize(_fields(ranked))
-    hot_names = find_hot_keys(fields, ["name"])
-    is_wide = F.col("names") > max_names_per_row
-    any_wide = not fields.where(is_wide).isEmpty()
+    hot_names, hot_matrices = find_hot_keys(fields, ["name"]), find_hot_keys(fields, ["matrix_id"])
     records = fields.groupBy("name").agg(F.sum("games").alias("games"), F.sum("wins").alias("wins"))
     ratings = records.withColumn("strength", F.lit(1.0))
     for _ in range(iterations):
         ratings = materialize(ratings)
+        nodes = _quadrature(*ratings.selectExpr("least(min(strength), 1D)", "greatest(max(strength), 1D)").first())
         rated = salted_join(fields.drop("games", "wins"), ratings.select("name", "strength"), ["name"], hot=hot_names)
-        exposures = _narrow_exposures(rated.where(~is_wide))
-        if any_wide:
-            exposures = exposures.union(_wide_exposures(rated.where(is_wide)))
         ratings = (
-            ratings.unionByName(exposures, allowMissingColumns=True)
+            ratings.unionByName(_exposures(rated, nodes, hot_matrices), allowMissingColumns=True)
             .groupBy("name")
             .agg(
                 F.max("games").alias("games"),
@@ -58,7 +46,7 @@ def choice_strengths(ranked: DataFrame, iterations: int = 20, max_names_per_row:
 
 
 def _fields(ranked: DataFrame) -> DataFrame:
-    """Per matrix and name that has opponents: its `copies`, `games` and `wins`, and the matrix's `names`."""
+    """Per matrix and name that has opponents: its `copies`, `games` and `wins`."""
     entries = materialize(ranked.where("criteria > 0").select("matrix_id", "name", "total", "rank"))
     hot = find_hot_keys(entries, ["matrix_id"])
     ties = entries.groupBy("matrix_id", "total").agg(F.expr("(bigint(min(rank)) + max(rank)) / 2 AS mean_rank"))
@@ -73,29 +61,33 @@ def _fields(ranked: DataFrame) -> DataFrame:
         "matrix_id",
         "name",
         "copies",
-        "names",
         "copies * (size - copies) AS games",
         "copies * size - ranks - copies * (copies - 1) / 2 AS wins",
     )
 
 
-def _narrow_exposures(rated: DataFrame) -> DataFrame:
-    """Per matrix and name, the sum over its games of `1 / (strength + opponent's strength)`."""
-    fields = rated.groupBy("matrix_id").agg(F.expr("collect_list(struct(name, copies, strength)) AS field"))
-    return fields.selectExpr(_SUM_OVER_OPPONENTS)
+def _quadrature(weakest: float, strongest: float) -> list[tuple[float, float]]:
+    """Nodes `t` and weights `w` for which `1 / (a + b)` is the sum of `w * exp(-t * a) * exp(-t * b)`.
+
+    This is the trapezoid rule for the integral of `exp(-t * (a + b))`, with `t` proportional to
+    `exp(u - exp(-u))`. The range of `a` and `b` is widened to powers of 16, so that most iterations
+    reuse the same generated code.
+    """
+    low, high = 16.0 ** math.floor(math.log(weakest, 16)), 16.0 ** math.ceil(math.log(strongest, 16))
+    steps = range(_FIRST_NODE, math.ceil(math.log(_LAST_EXPONENT * high / low) / _STEP) + 1)
+    nodes = ((u, math.exp(u - math.exp(-u)) / (2 * high)) for u in (step * _STEP for step in steps))
+    return [(t, _STEP * t * (1 + math.exp(-u))) for u, t in nodes]
 
 
-def _wide_exposures(rated: DataFrame) -> DataFrame:
-    """Terms of the same sums, in work that grows with the names instead of their pairs.
+def _exposures(rated: DataFrame, nodes: list[tuple[float, float]], hot: HotKeys) -> DataFrame:
+    """Per matrix and name, the sum over its games of `1 / (strength + opponent's strength)`.
 
-    1 / (a + b) is the integral over t > 0 of exp(-ta) * exp(-tb). At each node t of a trapezoid
-    rule in log t, the opponents' factors add up to one number for the whole matrix.
+    At each node, a name's opponents are `everyone` in the matrix but itself.
     """
-    rated = materialize(rated.repartition(shuffle_width(rated.sparkSession), "matrix_id", "name"))
-    weakest, strongest = rated.agg(F.min("strength"), F.max("strength")).first()
-    first, last = math.floor(math.log(1e-16 / strongest) / _STEP), math.ceil(math.log(20 / weakest) / _STEP)
-    nodes = rated.selectExpr("*", f"explode(sequence({first}, {last})) AS node")
-    factors = nodes.selectExpr("*", f"exp(node * {_STEP}D) AS t", "copies * exp(-t * strength) AS factor")
-    totals = factors.groupBy("matrix_id", "node").agg(F.sum("factor").alias("everyone"))
-    terms = factors.join(totals, ["matrix_id", "node"])
-    return terms.select("name", (F.expr("t * factor * (everyone - factor)") * _STEP).alias("exposure"))
+    sums = ", ".join(f"sum(copies * exp(-{t!r}D * strength))" for t, _ in nodes)
+    totals = rated.groupBy("matrix_id").agg(F.expr(f"array({sums}) AS everyone"))
+    times, weights = (f"array({', '.join(f'{value!r}D' for value in column)})" for column in zip(*nodes))
+    own = f"transform({times}, t -> copies * exp(-t * strength))"
+    terms = f"transform({own}, (own, i) -> {weights}[i] * own * (everyone[i] - own))"
+    exposure = f"aggregate({terms}, 0D, (total, term) -> total + term) AS exposure"
+    return salted_join(rated, totals, ["matrix_id"], hot=hot).selectExpr("name", exposure)
