@@ -8,7 +8,7 @@ place instead of a choice, are followed step by step; see `reordering`.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.matrices.model import CELL, DEFAULT_GRADE, ENTRY, Matrices
+from tallyhouse.operators.matrices.model import CELL, CHOICE, CRITERION, DEFAULT_GRADE, ENTRY, Matrices
 from tallyhouse.operators.matrices.reordering import LIST, STEPS_PER_PASS, reorder
 from tallyhouse.operators.scale.ordered import numbered, running, running_count, running_max, running_sum
 from tallyhouse.operators.scale.skew import tiled_join
@@ -38,9 +38,12 @@ def apply_edits(matrices: Matrices, edits: DataFrame, steps_per_pass: int = STEP
     cells; a move swaps neighbouring choices. Edits that find nothing to act on do nothing. Filter
     the log with `edits_of` to apply only some kinds.
     """
-    entries = reorder(_list_timeline(matrices, edits), steps_per_pass)
-    writes = _cell_writes(edits).unionByName(_default_cells(entries))
-    return Matrices.from_entries(entries, _last_writes(matrices.cells, writes)).without_orphans()
+    return _edited(matrices, edits, steps_per_pass).without_orphans()
+
+
+def extend_matrices(matrices: Matrices, edits: DataFrame) -> Matrices:
+    """Apply only the adds. Stored cells stay, orphans too, unless a new entry's default cell replaces them."""
+    return _edited(matrices, edits_of(edits, *ADD_OPS), STEPS_PER_PASS)
 
 
 def upsert_cells(cells: DataFrame, edits: DataFrame) -> DataFrame:
@@ -49,11 +52,22 @@ def upsert_cells(cells: DataFrame, edits: DataFrame) -> DataFrame:
 
 
 def prune_matrices(matrices: Matrices, edits: DataFrame) -> Matrices:
-    """Apply only the deletes, whose order does not matter, and close the gaps in the lists."""
-    deleted = _entry_edits(edits_of(edits, *DELETE_OPS)).select(*ENTRY).distinct()
-    kept = numbered(matrices.entries().join(deleted, ENTRY, "left_anti"), LIST, ["position", "entry_id"], "place")
+    """Apply only the deletes, whose order does not matter, and close the gaps in the lists.
+
+    A cell goes only with a stored entry that is deleted, so cells that were orphans already may stay.
+    """
+    named = _entry_edits(edits_of(edits, *DELETE_OPS)).select(*ENTRY).distinct()
+    kept = numbered(matrices.entries().join(named, ENTRY, "left_anti"), LIST, ["position", "entry_id"], "place")
+    gone = Matrices.from_entries(matrices.entries().join(named, ENTRY, "left_semi"), matrices.cells)
+    cells = matrices.cells.join(gone.choices, CHOICE, "left_anti").join(gone.criteria, CRITERION, "left_anti")
     entries = materialize(kept.withColumn("position", F.col("place") - 1))
-    return Matrices.from_entries(entries, matrices.cells).without_orphans()
+    return Matrices.from_entries(entries, cells.select(*matrices.cells.columns))
+
+
+def _edited(matrices: Matrices, edits: DataFrame, steps_per_pass: int) -> Matrices:
+    entries = reorder(_list_timeline(matrices, edits), steps_per_pass)
+    writes = _cell_writes(edits).unionByName(_default_cells(entries))
+    return Matrices.from_entries(entries, _last_writes(matrices.cells, writes))
 
 
 def _entry_edits(edits: DataFrame) -> DataFrame:
@@ -92,6 +106,7 @@ def _list_timeline(matrices: Matrices, edits: DataFrame) -> DataFrame:
         length=running_sum("growth"),
         place=running_count(F.expr("growth > 0")).before(),
         step=running_count(F.expr("growth <= 0")).before(),
+        run=running_count(F.expr("growth < 0")).before(),
     )
     prefix = F.when(F.col("axis") == "choice", NEW_CHOICE_PREFIX).otherwise(NEW_CRITERION_PREFIX)
     named = counted.withColumn("name", F.coalesce("name", F.concat(prefix, F.col("length").cast("string"))))

@@ -1,20 +1,24 @@
 """The final order of lists after swaps by place and deletes by id.
 
-Which entries a swap touches depends on all earlier steps, so each list's steps are followed in
-order. That work is kept small: it sees only step numbers and places, never the list, and at most
-`STEPS_PER_PASS` of them at a time. A longer history takes further passes.
+A task follows a list's steps in order. It sees only places, never the list, and a bounded number of
+steps. A longer history is shortened first: swaps by place compose whatever the list holds, so its
+slices become sparse permutations in parallel, and neighbours are combined in a number of rounds
+that grows with the logarithm of the swaps. Only deletes keep permutations apart, because the place
+of the id that they name depends on all earlier steps. What remains is applied in passes.
 """
 
 from bisect import bisect_right, insort
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import count
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, MapType, StructType
 
-from tallyhouse.operators.scale.ordered import numbered
+from tallyhouse.operators.scale.ordered import numbered, running, running_sum
 from tallyhouse.operators.scale.skew import HotKeys, find_hot_keys, salted_join
 from tallyhouse.runtime import materialize
 
@@ -22,6 +26,7 @@ LIST = ["matrix_id", "axis"]
 STEPS_PER_PASS = 250_000
 
 _LIFE = [*LIST, "entry_id", "life"]
+_PIECE = [*LIST, "run", "piece"]
 
 
 def reorder(timeline: DataFrame, steps_per_pass: int = STEPS_PER_PASS) -> DataFrame:
@@ -29,62 +34,101 @@ def reorder(timeline: DataFrame, steps_per_pass: int = STEPS_PER_PASS) -> DataFr
 
     In `timeline`, `growth` is 1 for an entry, which has its `place` among all that its list ever
     holds; -1 for the delete of an entry's `life`; and 0 for a swap of places `upper` and `upper + 1`.
-    Deletes and swaps are numbered by `step`. Adds append, so entries that are added later can stand
-    at the end from the start without being disturbed.
+    Deletes and swaps are numbered by `step`, and `run` counts the deletes before them. Adds append,
+    so entries that are added later can stand at the end from the start without being disturbed.
     """
     timeline = materialize(timeline)
     hot = find_hot_keys(timeline, LIST)
     entries = timeline.where("growth > 0").select(*_LIFE, "name", "ts", "seq", "place")
-    steps = timeline.where("growth <= 0").select(*_LIFE, "step", "upper")
+    # A step is a delete, or a permutation with a row for each entry that goes from `source` to `target`.
+    shifts = "stack(2, upper, upper + 1, upper + 1, upper) AS (source, target)"
+    swaps = timeline.where("growth = 0").selectExpr(*LIST, "step", "run", shifts)
+    steps = timeline.where("growth < 0").select(*_LIFE, "step", "run").unionByName(swaps, allowMissingColumns=True)
+    last_piece = (steps.agg(F.max("step")).first()[0] or 0) // steps_per_pass
+    if not last_piece:
+        return materialize(_after(steps, entries, hot)).withColumnRenamed("place", "position")
+
+    steps = _in_passes(_composed(steps, steps_per_pass, last_piece), steps_per_pass, hot)
     finished = []
-    for first in count(0, steps_per_pass):
-        beyond = first + steps_per_pass
-        entries = materialize(_after(steps.where(f"step >= {first} AND step < {beyond}"), entries, hot))
-        unfinished = steps.where(f"step >= {beyond}").select(*LIST)
-        if unfinished.isEmpty():
-            return reduce(DataFrame.unionByName, finished, entries).withColumnRenamed("place", "position")
-        finished.append(salted_join(entries, unfinished.distinct(), LIST, "left_anti", hot))
-        entries = salted_join(entries, unfinished.distinct(), LIST, "left_semi", hot)
+    while (turn := steps.agg(F.min("turn")).first()[0]) is not None:
+        waiting = steps.select(*LIST).distinct()
+        finished.append(salted_join(entries, waiting, LIST, "left_anti", hot))
+        entries = salted_join(entries, waiting, LIST, "left_semi", hot)
+        now, steps = steps.where(F.col("turn") == turn), steps.where(F.col("turn") > turn)
+        whole = now.selectExpr(*LIST, "source AS place", "target AS slot")
+        entries = materialize(_displaced(entries, whole, hot) if turn % 2 else _after(now, entries, hot))
+    return reduce(DataFrame.unionByName, finished, entries).withColumnRenamed("place", "position")
+
+
+def _composed(steps: DataFrame, steps_per_piece: int, last_piece: int) -> DataFrame:
+    """The same history with one step for each run of swaps between two deletes."""
+    swaps = steps.where("target IS NOT NULL").withColumn("piece", F.expr(f"step DIV {steps_per_piece}"))
+    shifts = _displacements(swaps, _PIECE).withColumnsRenamed({"place": "source", "slot": "target"})
+    for _ in range(last_piece.bit_length()):
+        paired = materialize(shifts).withColumns({"later": F.expr("piece % 2 = 1"), "piece": F.expr("piece DIV 2")})
+        first = paired.where("NOT later").selectExpr(*_PIECE, "source", "target AS via")
+        second = paired.where("later").selectExpr(*_PIECE, "source AS via", "target")
+        chained = first.join(second, [*_PIECE, "via"], "full")
+        shifts = chained.selectExpr(*_PIECE, "ifnull(source, via) AS source", "ifnull(target, via) AS target")
+    permutations = shifts.where("source <> target").selectExpr(*LIST, "2 * run AS step", "source", "target")
+    deletes = steps.where("target IS NULL").selectExpr(*_LIFE, "2 * run + 1 AS step")
+    return materialize(deletes.unionByName(permutations, allowMissingColumns=True))
+
+
+def _in_passes(steps: DataFrame, rows_per_pass: int, hot: HotKeys) -> DataFrame:
+    """Add each step's `turn`. A permutation too large for a task gets an odd one to itself, to be joined."""
+    sizes = steps.groupBy(*LIST, "step").count()
+    sizes = running(sizes, LIST, ["step"], hot, earlier=running_sum("count").before())
+    turns = sizes.selectExpr(*LIST, "step", f"2 * (earlier DIV {rows_per_pass}) + int(count > {rows_per_pass}) AS turn")
+    return materialize(salted_join(steps, turns, [*LIST, "step"]))
 
 
 def _after(steps: DataFrame, entries: DataFrame, hot: HotKeys) -> DataFrame:
     """The entries, with new gapless places, after one pass of steps."""
-    deletes, swaps = steps.where("upper IS NULL"), steps.where("upper IS NOT NULL")
-    located = deletes.join(entries, _LIFE).unionByName(swaps, allowMissingColumns=True)
-    remaining = entries.join(deletes, _LIFE, "left_anti").join(_displacements(located), [*LIST, "place"], "left")
-    renumbered = numbered(remaining, LIST, [F.coalesce("slot", "place")], "rank", hot)
+    deletes = steps.where("target IS NULL").select(*_LIFE, "step")
+    located = deletes.join(entries, _LIFE).selectExpr(*LIST, "step", "place AS source")
+    script = steps.where("target IS NOT NULL").unionByName(located, allowMissingColumns=True)
+    return _displaced(entries.join(deletes, _LIFE, "left_anti"), _displacements(script, LIST), hot)
+
+
+def _displaced(entries: DataFrame, displacements: DataFrame, hot: HotKeys) -> DataFrame:
+    moved = entries.join(displacements, [*LIST, "place"], "left")
+    renumbered = numbered(moved, LIST, [F.coalesce("slot", "place")], "rank", hot)
     return renumbered.withColumn("place", F.col("rank") - 1).drop("slot", "rank")
 
 
-def _displacements(steps: DataFrame) -> DataFrame:
-    """For each entry that a swap moved, its starting `place` and the `slot` it ends up in."""
-    scripts = steps.groupBy(*LIST).agg(
-        F.expr("sort_array(collect_list(struct(step, upper, place))) AS steps"), F.count("upper").alias("swaps")
-    )
-    followed = scripts.where("swaps > 0").mapInArrow(
-        _follow_scripts, "matrix_id string, axis string, moved map<long, long>"
+def _displacements(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each entry that the steps of a group moved, its starting `place` and the `slot` it ends up in."""
+    scripts = steps.groupBy(*keys).agg(
+        F.expr("sort_array(collect_list(struct(step, source, target))) AS steps"), F.count("target").alias("shifts")
     )
-    return followed.selectExpr(*LIST, "explode(moved) AS (place, slot)")
+    schema = StructType([scripts.schema[key] for key in keys]).add("moved", MapType(LongType(), LongType()))
+    followed = scripts.where("shifts > 0").drop("shifts").mapInArrow(_follow_scripts, schema)
+    return followed.selectExpr(*keys, "explode(moved) AS (place, slot)")
 
 
 def _follow_scripts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        moved = [list(_follow(steps.as_py()).items()) for steps in batch["steps"]]
-        yield batch.select(LIST).append_column("moved", pa.array(moved, pa.map_(pa.int64(), pa.int64())))
+        rows = zip(*(field.to_pylist() for field in batch["steps"].flatten().flatten()))
+        moved = [list(_follow(islice(rows, size)).items()) for size in batch["steps"].value_lengths().to_pylist()]
+        yield batch.drop_columns("steps").append_column("moved", pa.array(moved, pa.map_(pa.int64(), pa.int64())))
 
 
-def _follow(steps: list[dict]) -> dict[int, int]:
-    """Slots stay where they are: a delete vacates one, and a swap exchanges the entries of two."""
+def _follow(rows: Iterable[tuple[int, int, int | None]]) -> dict[int, int]:
+    """Slots stay where they are: a delete vacates one, and a permutation exchanges the entries of several."""
     vacated, slot_of, entry_in = [], {}, {}
 
     def occupied_slot(index: int) -> int:
         return index + bisect_right(range(len(vacated)), index, key=lambda gaps: vacated[gaps] - gaps)
 
-    for step in steps:
-        if step["upper"] is None:
-            insort(vacated, slot_of.pop(step["place"], step["place"]))
-        else:
-            upper, lower = occupied_slot(step["upper"]), occupied_slot(step["upper"] + 1)
-            entry_in[upper], entry_in[lower] = entry_in.get(lower, lower), entry_in.get(upper, upper)
-            slot_of[entry_in[upper]], slot_of[entry_in[lower]] = upper, lower
+    for _, step in groupby(rows, itemgetter(0)):
+        arrivals = {}
+        for _, source, target in step:
+            if target is None:
+                insort(vacated, slot_of.pop(source, source))
+            else:
+                slot = occupied_slot(source)
+                arrivals[occupied_slot(target)] = entry_in.get(slot, slot)
+        entry_in.update(arrivals)
+        slot_of.update(zip(arrivals.values(), arrivals))
     return slot_of

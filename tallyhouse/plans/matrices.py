@@ -26,26 +26,27 @@ def stored_matrices(store: Store) -> Matrices:
 
 def replay_edits(spark: SparkSession, edits: str, matrices: str, output: str) -> Store:
     """Apply edits of all kinds in log order and commit the three tables together."""
-    store, current, fresh = _open(spark, edits, matrices, output, *editor.ALL_OPS)
-    return _commit(store, fresh, editor.apply_edits(current, fresh))
+    store, fresh = _open(spark, edits, output, *editor.ALL_OPS)
+    return _commit(store, fresh, editor.apply_edits(_current_matrices(store, matrices), fresh))
 
 
 def extend_matrices(spark: SparkSession, edits: str, matrices: str, output: str) -> Store:
     """Apply only the adds of choices and criteria."""
-    store, current, fresh = _open(spark, edits, matrices, output, *editor.ADD_OPS)
-    return _commit(store, fresh, editor.apply_edits(current, fresh))
+    store, fresh = _open(spark, edits, output, *editor.ADD_OPS)
+    return _commit(store, fresh, editor.extend_matrices(_current_matrices(store, matrices), fresh))
 
 
 def prune_matrices(spark: SparkSession, edits: str, matrices: str, output: str) -> Store:
     """Apply only the deletes of choices and criteria."""
-    store, current, fresh = _open(spark, edits, matrices, output, *editor.DELETE_OPS)
-    return _commit(store, fresh, editor.prune_matrices(current, fresh))
+    store, fresh = _open(spark, edits, output, *editor.DELETE_OPS)
+    return _commit(store, fresh, editor.prune_matrices(_current_matrices(store, matrices), fresh))
 
 
 def update_cells(spark: SparkSession, edits: str, matrices: str, output: str) -> Store:
-    """Apply only the grade and note edits, and commit the cell table."""
-    store, current, fresh = _open(spark, edits, matrices, output, *editor.CELL_OPS)
-    store.commit({"matrix_cells": editor.upsert_cells(current.cells, fresh), "applied_edits": _applied(fresh)})
+    """Apply only the grade and note edits, and commit the cell table. The two lists need not exist."""
+    store, fresh = _open(spark, edits, output, *editor.CELL_OPS)
+    cells = editor.upsert_cells(_current(store, matrices, "matrix_cells"), fresh)
+    store.commit({"matrix_cells": cells, "applied_edits": _applied(fresh)})
     return store
 
 
@@ -56,11 +57,18 @@ def report_decisions(spark: SparkSession, edits: str, matrices: str, output: str
     return store
 
 
-def _open(spark: SparkSession, edits: str, matrices: str, output: str, *ops: str) -> tuple[Store, Matrices, DataFrame]:
+def _open(spark: SparkSession, edits: str, output: str, *ops: str) -> tuple[Store, DataFrame]:
     store = Store(spark, output)
-    current = Matrices(*(store.read(table) if table in store else load(spark, matrices, table) for table in TABLE_KEYS))
     wanted = editor.edits_of(read_table(spark, edits, MATRIX_EDITS), *ops)
-    return store, current, store.unseen("applied_edits", wanted, ["seq"])
+    return store, store.unseen("applied_edits", wanted, ["seq"])
+
+
+def _current(store: Store, matrices: str, table: str) -> DataFrame:
+    return store.read(table) if table in store else load(store.spark, matrices, table)
+
+
+def _current_matrices(store: Store, matrices: str) -> Matrices:
+    return Matrices(*(_current(store, matrices, table) for table in TABLE_KEYS))
 
 
 def _commit(store: Store, edits: DataFrame, edited: Matrices) -> Store:

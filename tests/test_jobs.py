@@ -8,7 +8,7 @@ import pytest
 from tallyhouse.operators.chat.commands import extract_commands
 from tallyhouse.operators.reminders.table import ConstraintError
 from tallyhouse.plans import backups, chat, finance, matrices, reminder_bot, reminder_changes
-from tallyhouse.queries import chat_sql, finance_sql, reminder_bot_sql, reminder_writes_sql
+from tallyhouse.queries import chat_sql, finance_sql, matrices_sql, reminder_bot_sql, reminder_writes_sql
 from tallyhouse.schemas import MESSAGES, REMINDER_CHANGES, REMINDERS, TABLES
 from tallyhouse.sources.tables import load, table_path
 from tests.helpers import assert_same_rows, at, frame, records, run_sql, settings, tuples, write_file
@@ -178,3 +178,16 @@ def test_edits_are_applied_once_across_runs_and_the_tables_agree(spark, odd, odd
         edited = matrices.stored_matrices(matrices.replay_edits(spark, edits, odd_dir, output))
     assert_same_rows(edited.grid().drop("has_cell"), edited_grid(odd, odd["matrix_edits"]))
     assert edited.cells.count() == edited.live_cells().count()
+
+
+@pytest.mark.parametrize("job", [matrices.prune_matrices, matrices.extend_matrices])
+def test_adds_and_deletes_leave_unrelated_orphan_cells_alone(spark, odd, odd_dir, tmp_path, output, job):
+    unknown = {"seq": 1, "ts": at(0), "matrix_id": "gone", "op": "delete_choice", "choice_id": "0"}
+    store = job(spark, write_file(tmp_path / "edits.parquet", [unknown], TABLES["matrix_edits"]), odd_dir, output)
+    assert_same_rows(store.read("matrix_cells"), odd["matrix_cells"])
+
+
+def test_cells_are_updated_without_the_lists(spark, odd, odd_dir, tmp_path, output):
+    write_file(tmp_path / "matrix_cells.parquet", odd["matrix_cells"], TABLES["matrix_cells"])
+    store = matrices.update_cells(spark, table_path(odd_dir, "matrix_edits"), str(tmp_path), output)
+    assert_same_rows(store.read("matrix_cells"), run_sql(odd_dir, matrices_sql.UPSERT_CELLS))
