@@ -8,45 +8,50 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.matrices.grade_ranges import BLOCK, lay_out
 from tallyhouse.operators.matrices.model import CHOICE, CRITERION, Matrices
-from tallyhouse.operators.scale.ordered import running, running_sum
 from tallyhouse.operators.scale.skew import find_hot_keys, salted_join
 from tallyhouse.runtime import materialize, shuffle_width
 
-# A block holds about this many grades. A profile counts for some more, which also bounds their number.
-GRADES_PER_BLOCK = 65_536
+# A block holds at most this many grades. A profile counts for some more, which also bounds their number.
+GRADES_PER_BLOCK = 131_072
 _PROFILE_WEIGHT = 24
+# Matrices of up to this share of a block are compared by array expressions.
+_SMALL_SHARE = 1 / 8
+
+# Grades of 0 are not listed, so a rival's negative grades must be checked as well as the profile's own.
+_COMPARE_WITHIN_FIELD = """
+    filter(field, rival -> rival.total > own.total
+        AND forall(own.grades, c -> ifnull(rival.by_criterion[c.criterion_id], 0) >= c.grade)
+        AND forall(rival.grades, c -> c.grade > 0 OR c.grade >= ifnull(own.by_criterion[c.criterion_id], 0)))
+"""
 
 
 def dominated_choices(matrices: Matrices, block_size: int = GRADES_PER_BLOCK) -> DataFrame:
     """Each choice with its number of `dominators` and the best ranked of them; without any it is `on_front`.
 
-    Choices with identical grades are merged into one profile. A matrix's profiles are cut into
-    blocks by rank, and since a dominator has a higher total, a block is compared only with itself
-    and the blocks before it. Each comparison is a few bit-set operations per criterion and returns
-    one count per profile, so pairs of choices are never shuffled. Most matrices are a single block.
+    Choices with identical grades are merged into one profile. A small matrix's profiles are compared
+    within one row. A large one is cut into blocks by ranges of grades, and only blocks whose ranges
+    leave the matter open are compared, by a few bit-set operations per criterion. Both ways are exact
+    and give one count per profile, so pairs of choices are never shuffled.
     """
     choices = materialize(_with_grades(matrices))
     hot = find_hot_keys(choices, ["matrix_id"], weight=F.size("grades") + 1)
-    profiles = materialize(
-        choices.groupBy("matrix_id", "grades", "total").agg(
-            F.min(F.struct("position", "choice_id")).alias("first"), F.count("*").alias("copies")
-        )
-    ).selectExpr("matrix_id", "grades", "total", "copies", "first.position", "first.choice_id AS lead")
-    weight_before = running_sum(F.size("grades") + _PROFILE_WEIGHT).before()
-    placed = running(profiles, ["matrix_id"], [F.desc("total"), "position", "lead"], hot, place=weight_before)
-    blocks = placed.groupBy("matrix_id", F.expr(f"place DIV {block_size} AS block")).agg(
-        F.expr("sort_array(collect_list(struct(place, lead, total, copies, grades))) AS profiles")
-    )
-    verdicts = (
-        _block_pairs(materialize(blocks))
-        .mapInArrow(_compare_blocks, "matrix_id string, lead string, dominators long, place long, best string")
-        .groupBy("matrix_id", "lead")
-        .agg(F.sum("dominators").alias("dominators"), F.min_by("best", "place").alias("best_dominator"))
-        .join(profiles.select("matrix_id", "lead", "grades"), ["matrix_id", "lead"])
+    profiles = choices.groupBy("matrix_id", "grades", "total").agg(
+        F.expr("min(struct(-total AS lag, position, choice_id)) AS rank"), F.count("*").alias("copies")
     )
+    profiles = profiles.withColumn("weight", F.size("grades") + _PROFILE_WEIGHT)
+    sizes = profiles.groupBy("matrix_id").agg((F.sum("weight") <= block_size * _SMALL_SHARE).alias("small"))
+    profiles = materialize(salted_join(profiles, sizes, ["matrix_id"], hot=hot))
+    verdicts = _compare_small(profiles.where("small"))
+    if not (large := profiles.where("NOT small")).isEmpty():
+        verdicts = verdicts.union(_compare_large(large, block_size))
+    verdicts = verdicts.join(profiles.select("matrix_id", "rank", "grades"), ["matrix_id", "rank"])
     return salted_join(choices, verdicts, ["matrix_id", "grades"], "left", hot).selectExpr(
-        *CHOICE, "coalesce(dominators, 0) AS dominators", "dominators IS NULL AS on_front", "best_dominator"
+        *CHOICE,
+        "coalesce(dominators, 0) AS dominators",
+        "dominators IS NULL AS on_front",
+        "best.choice_id AS best_dominator",
     )
 
 
@@ -60,13 +65,28 @@ def _with_grades(matrices: Matrices) -> DataFrame:
     return graded.selectExpr(*CHOICE, "position", "coalesce(total, 0) AS total", "coalesce(grades, array()) AS grades")
 
 
-def _block_pairs(blocks: DataFrame) -> DataFrame:
-    """Each block's `profiles` beside the `rivals` of itself and of every earlier block, spread over all tasks."""
-    wanted = blocks.withColumn("rival_block", F.expr("explode(sequence(0L, block))"))
-    rivals = blocks.selectExpr("matrix_id", "block AS rival_block", "profiles AS rivals")
-    pairs = wanted.join(rivals, ["matrix_id", "rival_block"])
-    spread = pairs.repartition(shuffle_width(blocks.sparkSession), "matrix_id", "block", "rival_block")
-    return spread.select("matrix_id", "profiles", "rivals")
+def _compare_small(profiles: DataFrame) -> DataFrame:
+    """Per dominated profile, its `rank`, its `dominators` and the `best` rank among them."""
+    entry = "struct(rank, total, copies, grades, map_from_entries(grades) AS by_criterion)"
+    fields = profiles.groupBy("matrix_id").agg(F.expr(f"collect_list({entry}) AS field"))
+    verdict = f"""aggregate({_COMPARE_WITHIN_FIELD}, struct(own.rank, 0L AS dominators, own.rank AS best),
+        (so_far, rival) -> struct(
+            so_far.rank, so_far.dominators + rival.copies AS dominators, least(so_far.best, rival.rank) AS best))"""
+    return fields.selectExpr("matrix_id", f"inline(transform(field, own -> {verdict}))").where("dominators > 0")
+
+
+def _compare_large(profiles: DataFrame, block_size: int) -> DataFrame:
+    """The same as `_compare_small`. Grades are attached to the open pairs of blocks only."""
+    layout = lay_out(profiles, block_size)
+    settled = layout.profiles.join(layout.settled, BLOCK).select("matrix_id", "rank", "dominators", "best")
+    entries = F.expr("sort_array(collect_list(struct(rank, total, copies, grades))) AS profiles")
+    blocks = materialize(layout.profiles.groupBy(*BLOCK).agg(entries))
+    rivals = blocks.selectExpr("matrix_id", "block AS rival", "profiles AS rivals")
+    pairs = layout.open_pairs.join(blocks, BLOCK).join(rivals, ["matrix_id", "rival"])
+    spread = pairs.repartition(shuffle_width(blocks.sparkSession), *BLOCK, "rival")
+    compared = spread.select("matrix_id", "profiles", "rivals").mapInArrow(_compare_blocks, settled.schema)
+    by_profile = compared.union(settled).groupBy("matrix_id", "rank")
+    return by_profile.agg(F.sum("dominators").alias("dominators"), F.min("best").alias("best"))
 
 
 class _Block(NamedTuple):
@@ -97,10 +117,9 @@ def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         losers, dominators, winners = found.T
         columns = {
             "matrix_id": batch["matrix_id"].take(both.value_parent_indices().take(losers)),
-            "lead": profiles.field("lead").take(losers),
+            "rank": profiles.field("rank").take(losers),
             "dominators": dominators,
-            "place": profiles.field("place").take(winners),
-            "best": profiles.field("lead").take(winners),
+            "best": profiles.field("rank").take(winners),
         }
         yield pa.record_batch(columns)
 

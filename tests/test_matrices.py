@@ -1,16 +1,20 @@
 """Matrix scoring and editing against hand-worked cases and plain loops."""
 
 from collections import defaultdict
+from itertools import permutations
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyhouse.models.strengths import choice_strengths
-from tallyhouse.operators.matrices import dominance, edits, scoring
+from tallyhouse.operators.matrices import dominance, edits, grade_ranges, reordering, scoring
 from tallyhouse.operators.matrices.model import TABLE_KEYS, Matrices
 from tallyhouse.plans.matrices import load_matrices
 from tallyhouse.queries import matrices as queries
 from tallyhouse.queries import matrices_sql
+from tallyhouse.runtime import materialize
 from tallyhouse.schemas import MATRIX_EDITS, TABLES
 from tests import odd_tables
 from tests.helpers import assert_same_rows, at, frame, read_rows, records, run_sql, tuples
@@ -104,8 +108,71 @@ def test_equal_choices_each_count_as_dominators_but_not_of_each_other(spark):
     assert found == [("a", 0, None), ("b", 0, None), ("c", 2, "a"), ("d", 2, "a"), ("e", 0, None)]
 
 
-def test_strengths_by_quadrature_equal_those_summed_by_opponent(spark, odd_dir):
-    ranked = scoring.rank_choices(load_matrices(spark, odd_dir))
-    assert_same_rows(
-        choice_strengths(ranked, iterations=3, max_names_per_row=4), choice_strengths(ranked, iterations=3)
-    )
+def test_small_matrices_are_compared_without_python(spark, odd_dir, capsys):
+    dominance.dominated_choices(load_matrices(spark, odd_dir)).explain()
+    assert "Arrow" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("ranged_criteria", [64, 2], ids=["all criteria ranged", "some criteria ranged"])
+def test_a_large_matrix_has_the_dominators_of_a_plain_loop_from_few_block_pairs(spark, monkeypatch, ranged_criteria):
+    grades, layouts = np.random.default_rng(4).integers(-20, 80, (1500, 3)), []
+
+    def recorded(*arguments):
+        layouts.append(grade_ranges.lay_out(*arguments))
+        return layouts[0]
+
+    monkeypatch.setattr(dominance, "lay_out", recorded)
+    monkeypatch.setattr(grade_ranges, "_RANGED_CRITERIA", ranged_criteria)
+    matrix = one_matrix(spark, {f"{number:04}": row for number, row in enumerate(grades.tolist())})
+    expected = []
+    for number, own in enumerate(grades):
+        rivals = np.flatnonzero((grades >= own).all(axis=1) & (grades > own).any(axis=1))
+        best = min(rivals, key=lambda rival: -grades[rival].sum(), default=None)
+        expected.append((f"{number:04}", len(rivals), None if best is None else f"{best:04}"))
+    assert tuples(dominance.dominated_choices(matrix, 1_600), "choice_id", "dominators", "best_dominator") == expected
+    blocks = layouts[0].profiles.select("block").distinct().count()
+    assert blocks >= 32 and layouts[0].open_pairs.count() < 0.4 * blocks**2
+    assert layouts[0].settled.isEmpty() == (ranged_criteria < 3)
+
+
+def test_strengths_equal_a_plain_sum_over_games_in_narrow_and_wide_matrices(spark):
+    random = Random(5)
+    fields = {"narrow": [0, 1, 1, 2, 1100], "wide": list(range(1050)), "alone": [3, 3]}
+    totals = {matrix: [random.randint(0, 400) for _ in names] for matrix, names in fields.items()}
+    games, wins = np.zeros((1101, 1101)), np.zeros(1101)
+    for matrix, names in fields.items():
+        for (own, own_total), (other, other_total) in permutations(zip(names, totals[matrix]), 2):
+            if own != other:
+                games[own, other] += 1
+                wins[own] += (own_total > other_total) + (own_total == other_total) / 2
+    strengths = np.ones(1101)
+    for _ in range(20):
+        strengths = (wins + 1) / (2 / (strengths + 1) + (games / np.add.outer(strengths, strengths)).sum(axis=1))
+
+    choices = [
+        {"matrix_id": matrix, "choice_id": str(place), "name": str(name), "position": place, "grade": total}
+        for matrix, names in fields.items()
+        for place, (name, total) in enumerate(zip(names, totals[matrix]))
+    ]
+    criteria = [{"matrix_id": matrix, "criterion_id": "k", "name": "k", "position": 0} for matrix in fields]
+    cells = [choice | {"criterion_id": "k"} for choice in choices]
+    matrices = as_matrices(spark, dict(zip(TABLE_KEYS, (choices, criteria, cells))))
+    rated = choice_strengths(scoring.rank_choices(matrices))
+    played = np.flatnonzero(games.any(axis=1))
+    expected = {"name": played.astype(str), "games": games[played].sum(axis=1).astype(int)}
+    assert_same_rows(rated, pa.table(expected | {"wins": wins[played], "strength": strengths[played]}))
+
+
+@pytest.mark.parametrize("length", [12, 600], ids=["short list", "long list"])
+def test_the_rounds_for_a_hot_matrix_grow_with_the_logarithm_of_its_moves(spark, monkeypatch, length):
+    random, rounds = Random(6), []
+    monkeypatch.setattr(reordering, "materialize", lambda rows: rounds.append(1) or materialize(rows))
+    tables = odd_tables.matrices(random)
+    steps = [{"op": "add_choice", "choice_id": f"new {number}"} for number in range(length)]
+    steps += [{"op": random.choice(edits.MOVE_OPS), "position": random.randrange(length)} for _ in range(3150)]
+    steps.insert(2000, {"op": "delete_choice", "choice_id": "new 3"})
+    log = [{"seq": seq, "ts": at(seq), "matrix_id": "a", **step} for seq, step in enumerate(steps)]
+    edited = edits.apply_edits(as_matrices(spark, tables), frame(spark, log, MATRIX_EDITS), steps_per_pass=50)
+    assert_same_rows(edited.grid().drop("has_cell"), edited_grid(tables, log))
+    # There are 64 slices of moves: six rounds to combine them, three stored inputs, and up to three passes.
+    assert len(rounds) <= 12
