@@ -30,6 +30,12 @@ def is_sound(body: Column | str, parsed: Column) -> Column:
     return parsed["value"].isNotNull() & parsed["fault"].isNull() & alone
 
 
+def shorten_numbers(body: Column) -> Column:
+    """Cut runs of over a hundred digits outside strings; Spark's parser takes very long numbers for broken JSON."""
+    shortened = F.regexp_replace(body, r'(?s)("(?:[^"\\]++|\\.)*+"?)|([0-9]{100})[0-9]++', "$1$2")
+    return F.when(body.rlike("[0-9]{101}"), shortened).otherwise(body)
+
+
 def is_absent_or(value: Column, kind: str) -> Column:
     """Whether a variant is missing, JSON null, or of the kind named: STRING, BIGINT or BOOLEAN."""
     return value.isNull() | F.schema_of_variant(value).isin("VOID", kind)

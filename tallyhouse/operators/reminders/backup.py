@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, TimestampType
 
-from tallyhouse.functions.strict_json import is_absent_or, is_sound, parse_object
+from tallyhouse.functions.strict_json import is_absent_or, is_sound, parse_object, shorten_numbers
 from tallyhouse.functions.times import iso_text, parse_iso_instant
 from tallyhouse.operators.reminders.table import COLUMNS, REQUIRED
 from tallyhouse.schemas import REMINDERS
@@ -31,6 +31,13 @@ def import_records(lines: DataFrame) -> DataFrame:
     """
     # Generators keep the optimizer from repeating the parsing in every later expression.
     parsed = lines.select("*", F.explode(F.array(parse_object("body", "map<string, variant>"))).alias("parsed"))
+    parsed = parsed.withColumn("convertible", F.explode(F.array(is_sound("body", F.col("parsed")))))
+    # A complete object may hold values that no variant can, such as an inner object with a repeated key.
+    shortened = shorten_numbers(F.col("body"))
+    outline = parse_object(shortened, "map<string, string>")
+    keys = F.when(F.col("convertible"), F.map_keys("parsed.value"))
+    keys = keys.when(is_sound(shortened, outline), F.map_keys(outline["value"]))
+    parsed = parsed.withColumn("keys", F.explode(F.array(keys)))
     given = {field.name: F.try_element_at("parsed.value", F.lit(field.name)) for field in REMINDERS}
     record = F.struct(*(_typed(given[field.name], field).alias(field.name) for field in REMINDERS))
     typed = parsed.withColumn("record", F.explode(F.array(record)))
@@ -38,9 +45,9 @@ def import_records(lines: DataFrame) -> DataFrame:
     readable = (is_absent_or(given[name], "VOID") | F.col("record")[name].isNotNull() for name in COLUMNS)
     incomplete = F.expr(" OR ".join(f"record.{name} IS NULL" for name in REQUIRED if name != "completed"))
     status = (
-        F.when(~is_sound("body", F.col("parsed")), "malformed")
-        .when(F.exists(F.map_keys("parsed.value"), lambda key: ~key.isin(COLUMNS)), "unknown_key")
-        .when(~reduce(and_, readable), "bad_value")
+        F.when(F.col("keys").isNull(), "malformed")
+        .when(F.exists("keys", lambda key: ~key.isin(COLUMNS)), "unknown_key")
+        .when(~reduce(and_, readable, F.col("convertible")), "bad_value")
         .when(incomplete, "missing_value")
         .otherwise("ok")
     )
