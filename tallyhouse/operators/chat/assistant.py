@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.runtime import materialize
+from tallyhouse.sources.language_model import SETTINGS_PREFIX
 
 # What the assistant says when the model gives no answer.
 APOLOGY = "⚠️ Sorry, I had trouble thinking right now."
@@ -16,17 +17,22 @@ APOLOGY = "⚠️ Sorry, I had trouble thinking right now."
 Model = Callable[[str], str]
 
 
-def answer_messages(messages: DataFrame, model: Model | None, tasks: int = 8, calls_per_task: int = 8) -> DataFrame:
+def answer_messages(messages: DataFrame, model: Model | None) -> DataFrame:
     """Add the model's `reply` to each message's text, or the apology if it is not `answered`.
 
-    Each distinct text is asked once, with at most `tasks * calls_per_task` calls in flight. Answers
-    are stored before they are joined back, so a lost executor does not cause calls to be repeated
-    later. Without a model nothing is answered.
+    Each distinct text is asked once. The session's settings `tasks` and `callsPerTask` bound the
+    calls in flight. Answers are stored before they are joined back, so a lost executor does not
+    cause calls to be repeated later. Without a model no message is `asked`.
     """
+    if model is None:
+        return messages.withColumns({"asked": F.lit(False), "answered": F.lit(False), "reply": F.lit(APOLOGY)})
+    spark = messages.sparkSession
+    tasks = int(spark.conf.get(SETTINGS_PREFIX + "tasks", str(spark.sparkContext.defaultParallelism)))
+    calls_per_task = int(spark.conf.get(SETTINGS_PREFIX + "callsPerTask", "8"))
 
     def ask(prompt: str) -> str | None:
         try:
-            return model(prompt) if model else None
+            return model(prompt)
         except Exception as error:
             logging.getLogger("tallyhouse").warning("The model gave no answer: %s", error)
             return None
@@ -38,5 +44,5 @@ def answer_messages(messages: DataFrame, model: Model | None, tasks: int = 8, ca
 
     prompts = messages.select("text").distinct().repartition(tasks, "text")
     answers = materialize(prompts.mapInArrow(ask_all, "text string, answer string"))
-    replies = {"answered": F.col("answer").isNotNull(), "reply": F.coalesce("answer", F.lit(APOLOGY))}
+    replies = {"asked": F.lit(True), "answered": F.isnotnull("answer"), "reply": F.coalesce("answer", F.lit(APOLOGY))}
     return messages.join(answers, "text").withColumns(replies).select(*messages.columns, *replies)

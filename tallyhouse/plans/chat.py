@@ -49,10 +49,15 @@ def answer_assistant_inbox(
 ) -> Store:
     """Append to `outbox` a reply to each new message for the assistant; nothing is sent.
 
-    The model defaults to the one that the session's settings name.
+    The model defaults to the one that the session's settings name. Without any, new messages are
+    only listed in `unasked`, and a later run answers them.
     """
     store = Store(spark, output)
     inbox = store.unseen("outbox", assistant_inbox(read_table(spark, posts, WEBHOOK_POSTS), bot_name), ["seq"])
     replies = answer_messages(materialize(inbox), model or HostedModel.from_settings(spark))
-    store.commit({"outbox": Append(replies.select("seq", "ts", "chat_id", "text", "answered", "reply"))})
+    asked, unasked = (
+        replies.where(condition).select("seq", "ts", "chat_id", "text", "answered", "reply")
+        for condition in ("asked", "NOT asked")
+    )
+    store.commit({"outbox": Append(asked), "unasked": unasked})
     return store

@@ -34,9 +34,10 @@ def addressed_messages(spark: SparkSession, data_dir: str, bot_name: str = ASSIS
 
 
 def assistant_replies(spark: SparkSession, data_dir: str, bot_name: str = ASSISTANT_NAME) -> DataFrame:
-    """The assistant's outbox. Unless the session names a hosted model, every reply is the apology."""
+    """The assistant's reply to each message. Unless the session names a hosted model, that is the apology."""
     posts = table_path(data_dir, "webhook_posts")
-    return jobs.answer_assistant_inbox(spark, posts, scratch_folder(spark, "assistant"), bot_name).read("outbox")
+    store = jobs.answer_assistant_inbox(spark, posts, scratch_folder(spark, "assistant"), bot_name)
+    return store.read("outbox").union(store.read("unasked"))
 
 
 def drop_empty_messages(spark: SparkSession, data_dir: str) -> DataFrame:

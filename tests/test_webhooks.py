@@ -74,7 +74,7 @@ def test_a_group_message_needs_a_mention_entity_on_the_name(spark):
     assert tuples(inbox, "seq", "reason") == [(0, "private"), (1, "mention"), (2, "mention")]
 
 
-def test_the_assistant_asks_each_text_once_and_apologises_for_failures(spark, tmp_path):
+def test_the_assistant_waits_for_a_model_asks_each_text_once_and_apologises_for_failures(spark, tmp_path):
     asked = tmp_path / "asked.txt"
 
     def model(prompt: str) -> str:
@@ -85,12 +85,15 @@ def test_the_assistant_asks_each_text_once_and_apologises_for_failures(spark, tm
     source = write_file(
         tmp_path / "posts.parquet", posts(update("private", text) for text in ("ping", "ping", "?")), WEBHOOK_POSTS
     )
+    without_model = chat.answer_assistant_inbox(spark, source, str(tmp_path / "out"), "bot")
+    assert (without_model.read("outbox").count(), without_model.read("unasked").count()) == (0, 3)
     for _ in range(2):
         store = chat.answer_assistant_inbox(spark, source, str(tmp_path / "out"), "bot", model)
     assert tuples(store.read("outbox"), "seq", "answered", "reply") == [
         (0, True, "pong"), (1, True, "pong"), (2, False, APOLOGY)
     ]
     assert sorted(asked.read_text().split()) == ["?", "ping"]
+    assert store.read("unasked").isEmpty()
 
 
 def test_the_hosted_model_retries_passing_faults_only(monkeypatch):
