@@ -4,6 +4,7 @@ Executors read in parallel and load changes into staging tables. One transaction
 database then moves them into place, so readers see all of a commit or none of it.
 """
 
+import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
@@ -116,9 +117,19 @@ class ReminderDatabase:
         return f'"{field.name}" {self._dialect.type_of(field)}'
 
     def _scan(self, table: str, key: str) -> DataFrame:
-        low, high = self._first_row(f'SELECT MIN("{key}"), MAX("{key}") FROM {table}')
         reader = self.spark.read.option("fetchsize", _ROWS_PER_TRIP)
-        return reader.jdbc(self._url, table, key, low or 0, high or 0, self._connections, properties=self._properties)
+        return reader.jdbc(self._url, table, predicates=self._even_ranges(table, key), properties=self._properties)
+
+    def _even_ranges(self, table: str, key: str) -> list[str]:
+        """One condition per connection, each for as many rows. Finding them walks the key's index once."""
+        (rows,) = self._first_row(f"SELECT COUNT(*) FROM {table}")
+        size, ranges, after = math.ceil(rows / self._connections), [], "1 = 1"
+        for _ in range(size, rows, size or 1):
+            page = f'ORDER BY "{key}" OFFSET {size - 1} ROWS FETCH FIRST ROW ONLY'
+            (last,) = self._first_row(f'SELECT "{key}" FROM {table} WHERE {after} {page}')
+            ranges.append(f'{after} AND "{key}" <= {last:d}')
+            after = f'"{key}" > {last:d}'
+        return [*ranges, after]
 
     @contextmanager
     def _staged(self, rows: DataFrame, key: str) -> Iterator[str]:

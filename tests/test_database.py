@@ -39,7 +39,7 @@ def test_connection_properties_come_from_the_sessions_settings(spark, database,
     assert (own.read().count(), database.read().count()) == (0, len(odd["reminders"]))
 
 
-def test_extreme_values_survive(spark, url, odd):
+def test_extreme_values_survive_and_outlying_ids_do_not_skew_the_read(spark, url, odd):
     extremes = [
         {"id": 2**63 - 1, "text": "🎂 \n" * 30_000}, {"id": -(2**63), "text": "", "created_at": at(-4e9 + 0.000_001)}
     ]
@@ -48,6 +48,8 @@ def test_extreme_values_survive(spark, url, odd):
     database.create_if_absent(frame(spark, rows, REMINDERS))
     database.create_if_absent(frame(spark, [], REMINDERS))
     assert_same_rows(database.read(), rows)
+    tasks = database.read().selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(task["count"] for task in tasks.collect()) <= len(rows) / 8 + 1
 
 
 def test_calls_are_applied_once_across_runs(spark, url, odd, odd_dir, tmp_path):
