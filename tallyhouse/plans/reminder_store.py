@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.reminders.table import COLUMNS, check_constraints, highest_id
 from tallyhouse.runtime import materialize
 from tallyhouse.schemas import REMINDERS
-from tallyhouse.sources.store import Append, Store
+from tallyhouse.sources.store import Append, Change, Keyed, Store, Upsert
 from tallyhouse.sources.tables import read_table
 
+_BY_CHAT = ["chat_id", "id"]
+
 
 class ReminderStore(Store):
     """Until the table `reminders` is first committed, the table at `seed` stands in for it."""
@@ -39,7 +41,26 @@ class ReminderStore(Store):
         rows = materialize(rows.select(*COLUMNS).to(self.table.schema))
         extended = self.table.union(rows)
         check_constraints(extended)
-        self.commit({"reminders": Append(rows)}, last_id=max(self.last_id, highest_id(extended)))
+        changes = self.upserts(rows) if self.key_of("reminders") else {"reminders": Append(rows)}
+        self.commit(changes, last_id=max(self.last_id, highest_id(extended)))
+
+    def index_by_chat(self) -> None:
+        """Ready the table for small changes: store it in buckets by chat, beside `owners` in buckets by id."""
+        if not self.key_of("reminders"):
+            check_constraints(self.table)
+            keyed = {"reminders": Keyed(self.table, _BY_CHAT), "owners": Keyed(self.table.select(*_BY_CHAT), ["id"])}
+            self.commit(keyed, last_id=self.last_id)
+
+    def rows_near(self, chats: DataFrame, ids: DataFrame) -> DataFrame:
+        """A part of the indexed table that includes every `chat_id` of `chats` and every `id` of `ids`."""
+        ids = ids.select("id").dropna().distinct()
+        owners = self.read("owners", near=ids).join(ids, "id", "left_semi")
+        return self.read("reminders", near=chats.select("chat_id").union(owners.select("chat_id")))
+
+    def upserts(self, rows: DataFrame, removed: DataFrame | None = None) -> dict[str, Change]:
+        """The changes that store `rows` in the indexed table, in place of the rows `removed`."""
+        owners = Upsert(rows.select(*_BY_CHAT), ["id"], removed)
+        return {"reminders": Upsert(rows, _BY_CHAT, removed), "owners": owners}
 
     @cached_property
     def _highest_seed_id(self) -> int:

@@ -24,6 +24,16 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._files.mkdirs(self._path(path))
 
+    def remove_folder(self, path: str) -> None:
+        """Delete a folder with all that it holds. Callers pass only folders that they made themselves."""
+        self._files.delete(self._path(path), True)
+
+    def subfolders(self, path: str) -> list[str]:
+        return [found.getPath().getName() for found in self._files.listStatus(self._path(path)) if found.isDirectory()]
+
+    def total_bytes(self, path: str) -> int:
+        return self._files.getContentSummary(self._path(path)).getLength()
+
     def change_suffix(self, folder: str, old: str, new: str) -> None:
         """Rename the files of a folder that end in `old`."""
         for status in self._files.listStatus(self._path(folder)):
@@ -57,4 +67,4 @@ class FileSystem:
         try:
             yield folder
         finally:
-            self._files.delete(self._path(folder), True)
+            self.remove_folder(folder)

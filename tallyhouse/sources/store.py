@@ -3,9 +3,13 @@
 Spark's `overwrite` deletes a table before it writes the new one, and cannot span tables. Here
 every write goes to a new folder, and a small numbered manifest then names the folders that make up
 each table. A job that fails before that leaves the previous state in force. Nothing is deleted.
+
+A table that is updated by key is partitioned by a hash of its first key column, into as many
+buckets as its size needs. A small change then reads and rewrites only the buckets that it touches.
 """
 
 import json
+import math
 import uuid
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
@@ -14,7 +18,7 @@ from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +27,9 @@ from tallyhouse.sources.files import FileSystem
 # This many appends or upserts are merged into one folder, so a stream's tables stay quick to read.
 MERGE_AFTER = 16
 
+# A keyed table gets new buckets when they hold twice this on average.
+BUCKET_BYTES = 256 << 20
+
 
 @dataclass(frozen=True)
 class Append:
@@ -34,7 +41,7 @@ class Append:
 
 @dataclass(frozen=True)
 class Upsert:
-    """Insert or replace rows by `key`, and delete the other keys listed in `removed`."""
+    """Insert or replace rows by `key`, and delete those keys of `removed` that `rows` does not have."""
 
     rows: DataFrame
     key: Sequence[str]
@@ -46,19 +53,42 @@ class Upsert:
         return cls(after.subtract(before.select(*after.columns)), key, before.join(after, list(key), "left_anti"))
 
 
+@dataclass(frozen=True)
+class Keyed:
+    """Replace a table by rows that later upserts will change by `key`."""
+
+    rows: DataFrame
+    key: Sequence[str]
+
+
 # A plain DataFrame replaces its table.
-Change = DataFrame | Append | Upsert
+Change = DataFrame | Append | Upsert | Keyed
 
 
 @dataclass(frozen=True)
 class _Table:
-    """A manifest's entry. `overlays` hold upserts, which are laid over the `folders` on reading."""
+    """A manifest's entry. `overlays` hold upserts, which are laid over the `folders` on reading.
+
+    With several `buckets`, each folder is one of them, and together they have `size` bytes.
+    """
 
     schema: dict
     folders: Sequence[str]
     appends: int = 0
     overlays: Sequence[str] = ()
     key: Sequence[str] = ()
+    buckets: int = 1
+    size: int = 0
+
+    def bucket(self) -> Column:
+        first = StructType.fromJson(self.schema)[self.key[0]]
+        return F.pmod(F.xxhash64(F.col(first.name).cast(first.dataType)), F.lit(self.buckets))
+
+    def buckets_of(self, rows: DataFrame) -> set[int]:
+        return {bucket for (bucket,) in rows.select(self.bucket()).distinct().collect()}
+
+    def folders_of(self, buckets: set[int]) -> list[str]:
+        return [folder for folder in self.folders if int(folder.rpartition("=")[2]) in buckets]
 
 
 class Store:
@@ -76,11 +106,21 @@ class Store:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
-    def read(self, name: str) -> DataFrame:
-        """The committed rows of a table."""
+    def key_of(self, name: str) -> list[str]:
+        """The key that a table is updated by; empty if it has none or is absent."""
+        return list(self._tables[name].key) if name in self else []
+
+    def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
+        """The committed rows of a table.
+
+        Of a keyed table, rows may be left out whose first key column has a value that `near` lacks.
+        """
         if name not in self:
             raise KeyError(f"{self.location} has no table {name!r}; it has {sorted(self._tables)}")
-        return self._scan(self._tables[name])
+        table = self._tables[name]
+        if near is None or table.buckets == 1:
+            return self._scan(table)
+        return self._scan_buckets(table, table.buckets_of(near))
 
     def unseen(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows whose key a table does not hold yet."""
@@ -108,6 +148,9 @@ class Store:
         """Write one change and return the entry that would put it in force."""
         if isinstance(change, DataFrame):
             return _Table(change.schema.jsonValue(), [self._write(name, change)])
+        if isinstance(change, Keyed) or (isinstance(change, Upsert) and name not in self):
+            plain = self._stage(name, change.rows)
+            return self._resized(name, replace(plain, key=list(change.key), size=self._size(plain.folders)))
         if name not in self:
             return self._stage(name, change.rows)
         return self._stage_upsert(name, change) if isinstance(change, Upsert) else self._stage_append(name, change)
@@ -115,7 +158,7 @@ class Store:
     def _stage_append(self, name: str, change: Append) -> _Table:
         table = self._tables[name]
         rows = self.unseen(name, change.rows, change.key) if change.key else change.rows
-        if table.overlays:
+        if table.key:
             return self._stage_upsert(name, Upsert(rows, table.key))
         folders, run = [*table.folders, self._write(name, rows)], MERGE_AFTER
         # Merged folders are merged in turn, like the digits of a counter.
@@ -130,20 +173,47 @@ class Store:
             overlay = overlay.unionByName(change.removed.select(*change.key), allowMissingColumns=True)
         folder = self._write(name, overlay.withColumn("_version", F.lit(self.version + 1).cast("long")))
         table = replace(self._tables[name], key=list(change.key), overlays=[*self._tables[name].overlays, folder])
-        return table if len(table.overlays) < MERGE_AFTER else self._stage(name, self._scan(table))
-
-    def _write(self, name: str, rows: DataFrame) -> str:
+        return table if len(table.overlays) < MERGE_AFTER else self._merge_overlays(name, table)
+
+    def _merge_overlays(self, name: str, table: _Table) -> _Table:
+        if table.buckets == 1:
+            return self._stage(name, Keyed(self._scan(table), table.key))
+        touched = table.buckets_of(self._scan_folders(table.overlays, StructType.fromJson(table.schema)))
+        old, new = table.folders_of(touched), self._write_buckets(name, table, self._scan_buckets(table, touched))
+        folders, size = sorted({*table.folders, *new} - {*old}), table.size - self._size(old) + self._size(new)
+        return self._resized(name, replace(table, folders=folders, overlays=(), size=size))
+
+    def _resized(self, name: str, table: _Table) -> _Table:
+        if table.size <= 2 * BUCKET_BYTES * table.buckets:
+            return table
+        resized = replace(table, buckets=math.ceil(table.size / BUCKET_BYTES))
+        folders = self._write_buckets(name, resized, self._scan(table))
+        return replace(resized, folders=folders, size=self._size(folders))
+
+    def _write_buckets(self, name: str, table: _Table, rows: DataFrame) -> list[str]:
+        """Rebalancing gives each bucket few files, but still spreads the bucket of a hot key over many tasks."""
+        folder = self._write(name, rows.withColumn("bucket", table.bucket()).hint("rebalance", "bucket"), "bucket")
+        return [f"{folder}/{bucket}" for bucket in self._files.subfolders(f"{self.location}/{folder}")]
+
+    def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
         folder = f"{name}/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.location}/{folder}")
+        rows.write.partitionBy(*partition_by).parquet(f"{self.location}/{folder}")
         return folder
 
+    def _size(self, folders: Sequence[str]) -> int:
+        return sum(self._files.total_bytes(f"{self.location}/{folder}") for folder in folders)
+
+    def _scan_buckets(self, table: _Table, buckets: set[int]) -> DataFrame:
+        return self._scan(replace(table, folders=table.folders_of(buckets))).where(table.bucket().isin(*buckets))
+
     def _scan(self, table: _Table) -> DataFrame:
         base = self._scan_folders(table.folders, StructType.fromJson(table.schema))
         if not table.overlays:
             return base
         overlay_schema = StructType.fromJson(table.schema).add("_kept", "boolean").add("_version", "long")
         overlays = self._scan_folders(table.overlays, overlay_schema)
-        latest = overlays.groupBy(*table.key).agg(F.max_by(F.struct(*overlays.columns), "_version").alias("row"))
+        newest = F.max_by(F.struct(*overlays.columns), F.struct("_version", "_kept"))
+        latest = overlays.groupBy(*table.key).agg(newest.alias("row"))
         kept = latest.select("row.*").where("_kept").select(*base.columns)
         return kept.unionByName(base.join(overlays, list(table.key), "left_anti"))
 

@@ -73,6 +73,11 @@ def tuples(result: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row.values()) for row in records(result.select(*columns).orderBy(*columns))]
 
 
+def buckets_read(rows: DataFrame) -> set[str]:
+    """The buckets of stored tables whose files a result needs."""
+    return {part for path in rows.inputFiles() for part in path.split("/") if part.startswith("bucket=")}
+
+
 def assert_same_rows(actual, expected) -> None:
     """Compare two results as multisets of rows, allowing doubles to differ by summation order."""
     actual, expected = (sorted(records(result), key=_sort_key) for result in (actual, expected))

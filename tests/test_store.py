@@ -5,8 +5,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.sources import store as store_module
-from tallyhouse.sources.store import Append, Store, Upsert
-from tests.helpers import tuples
+from tallyhouse.sources.store import Append, Keyed, Store, Upsert
+from tests.helpers import buckets_read, tuples
 
 
 def numbers(spark, first: int, last: int, label: str = "a"):
@@ -80,3 +80,23 @@ def test_upserts_replace_delete_and_revive_rows(spark, tmp_path, monkeypatch, me
     ]:
         store.commit({"table": change})
     assert tuples(Store(spark, str(tmp_path)).read("table"), "id", "label") == [(1, "c"), (3, "a"), (4, "d")]
+
+
+def test_a_small_change_reads_and_rewrites_only_its_bucket_and_buckets_grow(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "BUCKET_BYTES", 10_000)
+    monkeypatch.setattr(store_module, "MERGE_AFTER", 2)
+    store, changed = Store(spark, str(tmp_path)), numbers(spark, 7, 7, "b")
+    store.commit({"table": Keyed(numbers(spark, 1, 10_000), ["id"])})
+    before = set(store.folders_in_use())
+    for _ in range(2):
+        store.commit({"table": Upsert(changed, ["id"], removed=changed)})
+        near = store.read("table", near=changed.selectExpr("int(id)"))
+        assert len(buckets_read(near)) == 1 < len(before)
+        assert tuples(near.where("id = 7"), "label") == [("b",)]
+    assert len(before - set(store.folders_in_use())) == 1
+    assert store.read("table", near=changed.limit(0)).isEmpty()
+
+    for first in (10_001, 30_001):
+        store.commit({"table": Append(numbers(spark, first, first + 19_999))})
+    assert len(store.folders_in_use()) > 2 * len(before)
+    assert tuples(Store(spark, str(tmp_path)).read("table"), "id") == [(number,) for number in range(1, 50_001)]
