@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import MICROS_PER_DAY
-from tallyhouse.operators.reminders.search import find_matches
+from tallyhouse.operators.reminders.search import drop_outranked, find_matches
 from tallyhouse.operators.reminders.table import COLUMNS, newest_first
 from tallyhouse.operators.scale.ordered import numbered, running, running_count, top_rows
 from tallyhouse.operators.scale.skew import explode_range, salted_join
@@ -69,8 +69,10 @@ def search_reminders(requests: DataFrame, reminders: DataFrame) -> DataFrame:
     `%` and `_` are wildcards and a backslash escapes. A blank term finds nothing.
     """
     texts = reminders.select("chat_id", "text", "id", "created_at")
-    asked, matches = find_matches(requests.select("seq", "chat_id", "max_rows", "term"), texts)
-    return _newest_matches(asked, materialize(matches), ["search"], reminders)
+    largest_limit = F.expr("if(count_if(max_rows > 0) = count(*), max(max_rows), NULL)")
+    asked, matches = find_matches(requests.select("seq", "chat_id", "max_rows", "term"), texts, limit=largest_limit)
+    needed = drop_outranked(matches, F.col("limit"), F.lit(True))
+    return _newest_matches(asked, materialize(needed), ["search"], reminders)
 
 
 def page_records(requests: DataFrame, table: DataFrame, key: str = "id") -> DataFrame:

@@ -10,7 +10,7 @@ from tallyhouse.functions.times import moment
 from tallyhouse.operators.chat.commands import extract_commands
 from tallyhouse.operators.reminders.lookups import reminders_for_chats, view_of
 from tallyhouse.operators.reminders.reports import with_completion_rate
-from tallyhouse.operators.reminders.search import find_matches
+from tallyhouse.operators.reminders.search import drop_outranked, find_matches
 from tallyhouse.operators.reminders.table import COLUMNS, follows, highest_id, new_reminders, newest_first
 from tallyhouse.operators.scale.ordered import running, running_count, running_max, running_sum
 from tallyhouse.operators.scale.skew import HotKeys, find_hot_keys, salted_join
@@ -42,7 +42,8 @@ class CommandReplay:
     def __init__(self, reminders: DataFrame, messages: DataFrame, last_id: int | None = None):
         self._stored = reminders
         self._id_before = highest_id(reminders) if last_id is None else last_id
-        self._commands = materialize(extract_commands(messages))
+        on_table = F.col("command").isin(ADD, LIST, COMPLETE, STATS, SEARCH, DELETE)
+        self._commands = materialize(extract_commands(messages).where(on_table))
 
     @cached_property
     def last_id(self) -> int:
@@ -86,12 +87,16 @@ class CommandReplay:
         )
 
     def outcomes(self) -> DataFrame:
-        """What became of each add, complete and delete, and how many reminders its chat then holds."""
-        lives = self._lives.selectExpr("id", "chat_id AS owner", "born", "died")
+        """What became of each add, complete and delete, and how many reminders its chat then holds.
+
+        A command that succeeded also has its reminder's `text`.
+        """
+        lives = self._lives.selectExpr("id", "chat_id AS owner", "text", "born", "died")
         named = salted_join(self._targeted(), lives, ["id"], hot=self._hot_ids)
-        found = named.where(follows("at") & F.expr("died IS NULL OR at <= died")).select("at.seq", "id", "owner")
-        added = lives.where("born IS NOT NULL").select("born.seq", "id", "owner")
-        judged = self._with_counts(self._commands_named(ADD, COMPLETE, DELETE)).join(found.union(added), "seq", "left")
+        alive = follows("at") & F.expr("died IS NULL OR at <= died")
+        found = named.where(alive).select("at.seq", "id", "owner", "text")
+        added = lives.where("born IS NOT NULL").select("born.seq", "id", "owner", "text")
+        judged = self._with_counts(self.commands_named(ADD, COMPLETE, DELETE)).join(found.union(added), "seq", "left")
         lacks_text = (F.col("command") == ADD) & F.col("id").isNull()
         return judged.select(
             "seq",
@@ -101,11 +106,12 @@ class CommandReplay:
             F.when(lacks_text, "missing_text").otherwise(_ownership_status()).alias("status"),
             F.coalesce("id", typed_id(F.col("args"))).alias("reminder_id"),
             F.col("total").alias("chat_total"),
+            F.expr("if(owner = chat_id, text, NULL) AS text"),
         )
 
     def stats_replies(self) -> DataFrame:
         """For each statistics command, the chat's counts and completion rate at that moment."""
-        counted = self._with_counts(self._commands_named(STATS))
+        counted = self._with_counts(self.commands_named(STATS))
         return with_completion_rate(counted.select("seq", "ts", "chat_id", "total", "completed"))
 
     def list_replies(self) -> DataFrame:
@@ -114,7 +120,7 @@ class CommandReplay:
         The argument picks the view `shown`. A command that lists nothing gets one row with `n` 0.
         """
         keys = ["chat_id", "shown"]
-        requests = self._commands_named(LIST).select("seq", "ts", "chat_id", view_of(_status_wanted()).alias("shown"))
+        requests = self.commands_named(LIST).select("seq", "ts", "chat_id", view_of(_status_wanted()).alias("shown"))
         in_views = """stack(3,
             'all', true, born, died,
             'active', NOT completed, born, coalesce(finished, died),
@@ -131,23 +137,30 @@ class CommandReplay:
         A command without a term gets no row, and one that finds nothing gets one row with `n` 0.
         """
         requests, matches = find_matches(
-            self._commands_named(SEARCH).selectExpr("seq", "ts", "chat_id", "args AS term"),
+            self.commands_named(SEARCH).selectExpr("seq", "ts", "chat_id", "args AS term"),
             self._lives.selectExpr("chat_id", "text", "id", "created_at", "born AS since", "died AS until"),
+            first_asked=F.min(moment()),
+            last_asked=F.max(moment()),
         )
+        ever_valid = "(since IS NULL OR since < last_asked) AND (until IS NULL OR until > first_asked)"
+        always_valid = "(since IS NULL OR since < first_asked) AND (until IS NULL OR until > last_asked)"
+        matches = matches.where(ever_valid).withColumn("lasting", F.expr(always_valid))
+        matches = drop_outranked(matches.drop("first_asked", "last_asked"), F.lit(count), F.col("lasting"))
         found = top_valid_at(requests, materialize(matches), ["search"], newest_first(), count)
         shown = found.join(self._lives.select("id", "text", "completed", "finished"), "id", "left")
         return shown.selectExpr("seq", "chat_id", "term", "n", "id", "text", _COMPLETED_BY_THEN, "created_at")
 
-    def _commands_named(self, *names: str) -> DataFrame:
+    def commands_named(self, *names: str) -> DataFrame:
+        """The distinct commands of the given names, with their `args`."""
         return self._commands.where(F.col("command").isin(*names))
 
     def _additions(self) -> DataFrame:
-        adds = self._commands_named(ADD).where("args <> ''")
+        adds = self.commands_named(ADD).where("args <> ''")
         return adds.selectExpr("seq", "ts", "chat_id", "bigint(NULL) AS user_id", "args AS text")
 
     def _targeted(self) -> DataFrame:
         """The completes and deletes that name a possible `id`, each `at` its moment."""
-        named = self._commands_named(COMPLETE, DELETE).withColumn("id", typed_id(F.col("args"))).where("id IS NOT NULL")
+        named = self.commands_named(COMPLETE, DELETE).withColumn("id", typed_id(F.col("args"))).where("id IS NOT NULL")
         return named.select("id", "chat_id", moment().alias("at"), (F.col("command") == DELETE).alias("deletes"))
 
     def _owners_commands(self, rows: DataFrame) -> DataFrame:
@@ -217,6 +230,12 @@ class CommandReplay:
         return commands.join(counts.select("seq", "total", "completed"), "seq")
 
 
+def ids_named(messages: DataFrame) -> DataFrame:
+    """The `id` that each complete and delete command names, or null."""
+    commands = extract_commands(messages).where(F.col("command").isin(COMPLETE, DELETE))
+    return commands.select(typed_id(F.col("args")).alias("id"))
+
+
 def check_ownership(messages: DataFrame, reminders: DataFrame) -> DataFrame:
     """Judge each complete and delete command against a table as it is, applying none of them.
 

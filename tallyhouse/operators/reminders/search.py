@@ -1,34 +1,40 @@
 """Matching many search terms against the texts of their chats."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import strip
 from tallyhouse.functions.wildcards import literal_runs, longest_literal, term_regex, trigrams
-from tallyhouse.operators.scale.skew import find_hot_keys, salted_join, tiled_join
+from tallyhouse.operators.scale.skew import MAX_BROADCAST_KEYS, find_hot_keys, salted_join, tiled_join
 from tallyhouse.runtime import materialize
 
 # Up to this many terms in a chat, trying each on every text is cheaper than indexing the texts.
 MAX_SCANNED_TERMS = 256
 
-_TEST = ["search", "literal", "regex"]
+# A task that trims matches holds about this many before it sorts them.
+_HELD_MATCHES = 1_000_000
 
 
 def find_matches(
-    requests: DataFrame, reminders: DataFrame, max_scanned_terms: int = MAX_SCANNED_TERMS
+    requests: DataFrame, reminders: DataFrame, max_scanned_terms: int = MAX_SCANNED_TERMS, **per_search: Column
 ) -> tuple[DataFrame, DataFrame]:
     """Search each request's chat for the texts that fit `%term%`, ignoring case.
 
     Requests for the same thing share a number, `search`, and are searched once. The results are the
-    requests whose term is not blank, with their `search`, and each search's matches, with all
-    columns of `reminders` but `chat_id` and `text`.
+    requests whose term is not blank, with their `search`, and each search's matches. These have all
+    columns of `reminders` but `chat_id` and `text`, and the aggregates of requests in `per_search`.
 
     In a chat with many terms, a term meets only the texts that contain its rarest trigram. All
     other terms are tried on every text of their chat.
     """
     asked = requests.withColumn("needle", F.lower(strip("term"))).where("needle <> '' AND chat_id IS NOT NULL")
     hot = find_hot_keys(asked, ["chat_id"])
-    distinct = asked.groupBy("chat_id", "needle").agg(F.min("seq").alias("search"))
+    aggregates = (column.alias(name) for name, column in per_search.items())
+    distinct = asked.groupBy("chat_id", "needle").agg(F.min("seq").alias("search"), *aggregates)
     load = distinct.groupBy("chat_id").agg((F.count("*") > max_scanned_terms).alias("busy"))
     grams = F.array_distinct(F.flatten(F.transform(literal_runs("needle"), trigrams)))
     searches = materialize(
@@ -39,22 +45,56 @@ def find_matches(
             F.when(F.col("busy") & (F.size(grams) > 0), grams).alias("grams"),
         )
     )
+    search_count, indexed_count = searches.agg(F.count("*"), F.count("grams")).first()
+    if search_count <= MAX_BROADCAST_KEYS:
+        # This keeps the texts of other chats out of the shuffle. With more searches, the join below drops them.
+        reminders = reminders.join(F.broadcast(searches.select("chat_id")), "chat_id", "left_semi")
 
-    texts = reminders.withColumn("text", F.lower("text"))
-    candidates = tiled_join(texts, searches.where("grams IS NULL").select("chat_id", *_TEST), ["chat_id"])
-    indexed = searches.where("grams IS NOT NULL")
-    if not indexed.isEmpty():
-        candidates = candidates.unionByName(_sharing_rarest_trigram(indexed, texts))
+    texts, tests = reminders.withColumn("text", F.lower("text")), searches.drop("needle")
+    candidates = tiled_join(texts, tests.where("grams IS NULL").drop("grams"), ["chat_id"])
+    if indexed_count:
+        candidates = candidates.unionByName(_sharing_rarest_trigram(tests.where("grams IS NOT NULL"), texts))
     matches = candidates.where("contains(text, literal) AND (regex IS NULL OR text RLIKE regex)")
-    numbered = salted_join(asked, searches.select(*distinct.columns), ["chat_id", "needle"], hot=hot)
+    numbered = salted_join(asked, searches.select("chat_id", "needle", "search"), ["chat_id", "needle"], hot=hot)
     return numbered.drop("needle"), matches.drop("chat_id", "text", "literal", "regex")
 
 
+def drop_outranked(matches: DataFrame, limit: Column, lasting: Column) -> DataFrame:
+    """Drop matches that `limit` newer, `lasting` matches of the same search keep out of every answer.
+
+    Each task trims what it has found, before any of it is shuffled or stored, so a few more than
+    needed may remain. A search whose `limit` is null keeps all its matches.
+    """
+    marked = matches.withColumns({"limit": limit.cast("long"), "lasting": lasting.cast("int")})
+    return marked.mapInArrow(_trim_batches, marked.schema).drop("limit", "lasting")
+
+
 def _sharing_rarest_trigram(searches: DataFrame, texts: DataFrame) -> DataFrame:
-    gram = ["chat_id", "gram"]
-    wanted = searches.select("chat_id", *_TEST, F.explode("grams").alias("gram"))
+    gram, search = ["chat_id", "gram"], searches.drop("grams").columns
+    wanted = searches.select(*search, F.explode("grams").alias("gram"))
     searched = salted_join(texts, searches.select("chat_id").distinct(), ["chat_id"], "left_semi")
     postings = materialize(searched.select("chat_id", "id", F.explode(trigrams("text")).alias("gram")))
     counted = salted_join(wanted, postings.groupBy(*gram).count(), gram, "left")
-    anchors = counted.groupBy("chat_id", *_TEST).agg(F.expr("min(struct(count, gram)).gram AS gram"))
+    anchors = counted.groupBy(*search).agg(F.expr("min(struct(count, gram)).gram AS gram"))
     return tiled_join(postings, materialize(anchors), gram).drop(*gram).join(texts, "id")
+
+
+def _trim_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in batches:
+        yield batch.filter(batch["limit"].is_null())
+        held.append(batch.filter(batch["limit"].is_valid()))
+        if sum(map(len, held)) > _HELD_MATCHES:
+            held = [_trim(held)]
+            if 2 * len(held[0]) > _HELD_MATCHES:
+                yield held.pop()
+    if held:
+        yield _trim(held)
+
+
+def _trim(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    newest_first = [("search", "ascending"), ("created_at", "descending"), ("id", "descending")]
+    matches = pa.concat_batches(batches).sort_by(newest_first)
+    searches, lasting = matches["search"].to_numpy(), matches["lasting"].to_numpy()
+    ahead = np.cumsum(lasting) - lasting
+    return matches.filter(ahead - ahead[np.searchsorted(searches, searches)] < matches["limit"].to_numpy())

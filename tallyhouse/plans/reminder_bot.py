@@ -4,9 +4,10 @@ from pyspark.sql import SparkSession
 
 from tallyhouse.operators.reminders.digests import render_reports, split_long_text
 from tallyhouse.operators.reminders.replay import CommandReplay
+from tallyhouse.operators.reminders.replies import replies
 from tallyhouse.plans.reminder_store import ReminderStore
 from tallyhouse.schemas import MESSAGES, REMINDERS
-from tallyhouse.sources.store import Append, Store
+from tallyhouse.sources.store import Append, Change, Store
 from tallyhouse.sources.tables import read_table
 
 
@@ -20,10 +21,16 @@ def start_up(spark: SparkSession, reminders: str, output: str) -> ReminderStore:
 def apply_commands(spark: SparkSession, messages: str, reminders: str, output: str) -> ReminderStore:
     """Apply the add, complete and delete commands that no earlier run has applied to the table `reminders`."""
     store = ReminderStore(spark, output, seed=reminders)
-    fresh = store.unseen("applied_messages", read_table(spark, messages, MESSAGES), ["seq"])
-    replay = CommandReplay(store.table, fresh, store.last_id)
-    applied = Append(fresh.select("seq").distinct())
-    store.commit({"reminders": replay.table(), "applied_messages": applied}, last_id=replay.last_id)
+    replay, changes = _replay_new_messages(store, messages)
+    store.commit(changes, last_id=replay.last_id)
+    return store
+
+
+def answer_commands(spark: SparkSession, messages: str, reminders: str, output: str) -> ReminderStore:
+    """Apply new commands like `apply_commands`, and append the reply to each to `outbox`; nothing is sent."""
+    store = ReminderStore(spark, output, seed=reminders)
+    replay, changes = _replay_new_messages(store, messages)
+    store.commit({**changes, "outbox": Append(replies(replay))}, last_id=replay.last_id)
     return store
 
 
@@ -37,3 +44,9 @@ def build_list_outbox(spark: SparkSession, messages: str, reminders: str, output
     store = Store(spark, output)
     store.commit({"outbox": Append(split_long_text(reports), ["seq"])})
     return store
+
+
+def _replay_new_messages(store: ReminderStore, messages: str) -> tuple[CommandReplay, dict[str, Change]]:
+    fresh = store.unseen("applied_messages", read_table(store.spark, messages, MESSAGES), ["seq"])
+    replay = CommandReplay(store.table, fresh, store.last_id)
+    return replay, {"reminders": replay.table(), "applied_messages": Append(fresh.select("seq").distinct())}

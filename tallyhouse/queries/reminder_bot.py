@@ -15,7 +15,7 @@ def materialize_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reminder_command_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each add, complete and delete command."""
-    return _replay(spark, data_dir).outcomes()
+    return _replay(spark, data_dir).outcomes().drop("text")
 
 
 def check_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +59,11 @@ def reminder_search_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return digests.render_reports(found, ["seq", "chat_id"], digests.SEARCH_HEADER)
 
 
+def reminder_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reply to every command on the table, in pieces that each fit one message."""
+    return jobs.answer_commands(spark, *_locations(spark, data_dir)).read("outbox")
+
+
 def _replay(spark: SparkSession, data_dir: str) -> replay.CommandReplay:
     return replay.CommandReplay(load(spark, data_dir, "reminders"), load(spark, data_dir, "reminder_messages"))
 

@@ -7,9 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.chat.commands import extract_commands
-from tallyhouse.operators.reminders import backup, changes, digests, search
+from tallyhouse.operators.reminders import backup, changes, digests, lookups, search
+from tallyhouse.operators.reminders import replay as replay_module
 from tallyhouse.operators.reminders.replay import CommandReplay
+from tallyhouse.operators.reminders.replies import replies
 from tallyhouse.operators.reminders.table import highest_id
+from tallyhouse.runtime import materialize
 from tallyhouse.schemas import MESSAGES, REMINDER_CHANGES, REMINDER_IMPORTS, REMINDER_LOOKUPS, REMINDERS
 from tests import odd_tables
 from tests.helpers import assert_same_rows, at, frame, records, tuples
@@ -120,6 +123,37 @@ def test_search_finds_what_a_plain_scan_finds(spark, split_hot_keys, max_scanned
     assert tuples(asked.join(matches, "search"), "seq", "id") == expected
 
 
+def test_broad_terms_in_a_busy_chat_store_about_as_many_rows_as_they_answer(spark, monkeypatch):
+    stored_matches = []
+
+    def counted(rows):
+        rows = materialize(rows)
+        if "search" in rows.columns:
+            stored_matches.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(lookups, "materialize", counted)
+    monkeypatch.setattr(replay_module, "materialize", counted)
+    monkeypatch.setattr(search, "_HELD_MATCHES", 5_000)
+    table = frame(spark, [reminder(number, text="a" * 60) for number in range(3000)], REMINDERS)
+    terms = ["a%" * count for count in range(1, 41)]
+    calls = frame(spark, log({"chat_id": 1, "term": term, "max_rows": 10} for term in terms), REMINDER_LOOKUPS)
+    commands = frame(spark, log({"chat_id": 1, "text": f"/remindersearch {term}"} for term in terms), MESSAGES)
+    expected = [(seq, n, 3000 - n) for seq in range(40) for n in range(1, 11)]
+    assert tuples(lookups.search_reminders(calls, table), "seq", "n", "id") == expected
+    assert tuples(CommandReplay(table, commands).search_replies(), "seq", "n", "id") == expected
+    assert max(stored_matches) <= 9 * len(expected)
+
+
+def test_replies_of_every_kind_are_cut_into_pieces_that_fit(spark):
+    turns = [f"/reminderadd {'🎂' * 250}", "/reminderlist", "/remindersearch 🎂"]
+    messages = frame(spark, log({"chat_id": 1, "text": text} for text in turns), MESSAGES)
+    pieces = tuples(replies(CommandReplay(frame(spark, [], REMINDERS), messages), width=100), "seq", "piece", "body")
+    assert [piece[:2] for piece in pieces] == [(seq, piece) for seq in range(3) for piece in range(1, 5)]
+    assert all(len(body) == 100 for _, piece, body in pieces if piece < 4)
+    assert "".join(body for *_, body in pieces).count("🎂" * 250) == 3
+
+
 def test_a_long_digest_is_whole_in_two_pieces_and_in_pages(spark, either_plan):
     stored = [reminder(number, text="🎂" * (number % 9)) for number in range(2500)]
     entries = (
@@ -159,6 +193,10 @@ def test_a_record_is_rejected_for_its_first_fault(spark):
         **dict.fromkeys([None, "", "[]", "null", json.dumps(record)[:-1], json.dumps(record) + "x"], "malformed"),
         **{json.dumps(record | extra): "unknown_key" for extra in [{"due": None}, {"Text": "a", "id": "1"}]},
         **{json.dumps(record | value | {"chat_id": None}): "bad_value" for value in bad_values},
+        **dict.fromkeys(['{"meta": {"k": 1, "k": 2}}', f'{{"n": {"9" * 1100}}}'], "unknown_key"),
+        **dict.fromkeys(['{"text": {"k": 1, "k": 2}}', f'{{"user_id": {"9" * 1100}}}'], "bad_value"),
+        **dict.fromkeys(['{"text": {"k": 1, "k": 2}', f'{{"user_id": 0{"9" * 1100}}}'], "malformed"),
+        json.dumps(record | {"text": "9" * 1100}): "ok",
         **dict.fromkeys(["{}", json.dumps(record | {"text": None})], "missing_value"),
         **dict.fromkeys(
             [json.dumps(record), json.dumps(record | {"completed": None}), json.dumps(record)[:-1] + ', "id": 1}'], "ok"
