@@ -4,19 +4,23 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields, replace
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
+from tallyhouse.operators.finance.rules import DEFAULT_RULES, SessionRules
 from tallyhouse.plans import backups, chat, finance, matrices, predictions, reminder_bot, reminder_changes
 from tallyhouse.queries.catalog import all_queries
 from tallyhouse.runtime import build_session
+from tallyhouse.schemas import BOT_COMMANDS
 from tallyhouse.sources.store import Store
+from tallyhouse.sources.tables import read_table
 from tallyhouse.streaming import chat as chat_streams
 from tallyhouse.streaming import finance as finance_streams
 from tallyhouse.streaming import matrices as matrix_streams
 from tallyhouse.streaming import reminders as reminder_streams
-from tallyhouse.streaming.runner import DEFAULT_OPTIONS, StreamOptions
+from tallyhouse.streaming.runner import OrderedOptions, StreamOptions
 
 JOBS = (
     chat.ingest_webhooks,
@@ -25,6 +29,7 @@ JOBS = (
     finance.book_expenses,
     reminder_bot.start_up,
     reminder_bot.apply_commands,
+    reminder_bot.answer_commands,
     reminder_bot.build_list_outbox,
     reminder_changes.merge_changes,
     reminder_changes.insert_reminders,
@@ -81,11 +86,20 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         for name, function in all_queries().items():
             print(f"{name:34} {_summary(function)}")
         return
-    if "lateness" in values:
-        values["options"] = StreamOptions(**{name: values.pop(name) for name in vars(DEFAULT_OPTIONS)})
+    spark = spark or build_session()
+    if "interval" in values:
+        kind = OrderedOptions if "lateness" in values else StreamOptions
+        values["options"] = kind(**{field.name: values.pop(field.name) for field in fields(kind)})
+    if "session_seconds" in values:
+        values["rules"] = _session_rules(spark, values.pop("registry"), values.pop("session_seconds"))
     logging.basicConfig()
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    job(spark or build_session(), **values)
+    job(spark, **values)
+
+
+def _session_rules(spark: SparkSession, registry: str | None, seconds: int | None) -> SessionRules:
+    rules = SessionRules.from_registry(read_table(spark, registry, BOT_COMMANDS)) if registry else DEFAULT_RULES
+    return rules if seconds is None else replace(rules, lifetime_seconds=seconds)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -108,12 +122,19 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, required=parameter.default is parameter.empty, default=parameter.default)
     elif parameter.annotation is datetime:
         command.add_argument(flag, required=True, type=_instant, help="ISO 8601; UTC unless it has an offset")
-    elif parameter.annotation is StreamOptions:
+    elif parameter.annotation is bool:
+        command.add_argument(flag, action="store_true")
+    elif parameter.annotation is SessionRules:
+        command.add_argument("--registry", help="take the commands and the session timeout from this table")
+        command.add_argument("--session-seconds", type=int, metavar="SECONDS", help="how long a session lasts")
+    elif parameter.annotation in (StreamOptions, OrderedOptions):
         seconds = {"type": _seconds, "metavar": "SECONDS"}
-        command.add_argument("--lateness", **seconds, default=DEFAULT_OPTIONS.lateness, help="how late a row may come")
         command.add_argument("--interval", **seconds, help="keep running, with a batch this often")
-        command.add_argument("--files-per-batch", type=int, metavar="N")
-        command.add_argument("--end-of-input", action="store_true", help="release all waiting rows, for good")
+        command.add_argument("--files-per-batch", type=int, metavar="N", default=StreamOptions.files_per_batch)
+        if parameter.annotation is OrderedOptions:
+            command.add_argument("--lateness", **seconds, required=True, help="how late a row may come")
+            command.add_argument("--rows-per-slice", type=int, metavar="N", default=OrderedOptions.rows_per_slice)
+            command.add_argument("--end-of-input", action="store_true", help="release all waiting rows, for good")
 
 
 def _instant(text: str) -> datetime:

@@ -8,9 +8,9 @@ from tallyhouse.queries.matrices import GRID_COLUMNS
 from tallyhouse.runtime import scratch_folder
 from tallyhouse.sources.tables import table_path
 from tallyhouse.streaming import chat, finance, matrices, reminders
-from tallyhouse.streaming.runner import ANY_LATENESS, StreamOptions
+from tallyhouse.streaming.runner import ANY_LATENESS, OrderedOptions
 
-WHOLE_LOG = StreamOptions(lateness=ANY_LATENESS, end_of_input=True)
+WHOLE_LOG = OrderedOptions(lateness=ANY_LATENESS, end_of_input=True)
 
 
 def finance_bot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,13 @@ def daily_spending_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def reminder_bot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that the live reminder bot keeps from raw posts."""
     inputs = (table_path(data_dir, name) for name in ("webhook_posts", "reminders", "bot_commands"))
-    return reminders.run_reminder_bot(spark, *inputs, *_new_run(spark)).table
+    return reminders.run_reminder_bot(spark, *inputs, *_new_run(spark), silent=True).table
+
+
+def reminder_outbox_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live reminder bot's reply to every command in the raw posts."""
+    inputs = (table_path(data_dir, name) for name in ("webhook_posts", "reminders", "bot_commands"))
+    return reminders.run_reminder_bot(spark, *inputs, *_new_run(spark)).read("outbox")
 
 
 def reminder_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +77,7 @@ def matrix_edits_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_matrices(store).grid().select(*GRID_COLUMNS)
 
 
-def _new_run(spark: SparkSession) -> tuple[str, str, StreamOptions]:
+def _new_run(spark: SparkSession) -> tuple[str, str, OrderedOptions]:
     """A new output and checkpoint, and the options that drop no row and deliver the last ones too."""
     folder = scratch_folder(spark, "stream")
     return f"{folder}/output", f"{folder}/checkpoint", WHOLE_LOG

@@ -5,23 +5,49 @@ late. The price is state that remembers every entry's number, in order to recogn
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.chat import webhooks
 from tallyhouse.operators.chat.commands import route_commands
+from tallyhouse.operators.chat.screening import ATTENDS_TO
 from tallyhouse.operators.chat.traffic import hourly_usage
 from tallyhouse.schemas import BOT_COMMANDS, MESSAGES, WEBHOOK_POSTS
-from tallyhouse.sources.store import Store, Upsert
+from tallyhouse.sources.store import Append, Change, Store, Upsert
 from tallyhouse.sources.tables import read_stream, read_table
-from tallyhouse.streaming.runner import DEFAULT_OPTIONS, Step, StreamOptions, run_stream
+from tallyhouse.streaming.runner import (
+    DEFAULT_OPTIONS,
+    OrderedJob,
+    OrderedOptions,
+    Step,
+    StreamOptions,
+    run_in_order,
+    run_stream,
+)
 
 
-def decoded_posts(spark: SparkSession, posts: str, bot: str, options: StreamOptions) -> DataFrame:
-    """One bot's posts as a decoded stream, without the entities that only the assistant reads."""
-    raw = read_stream(spark, posts, WEBHOOK_POSTS, options.files_per_batch)
-    return webhooks.decode_posts(webhooks.posts_to(raw, bot)).drop("entities")
+def follow_posts(store: Store, posts: str, bot: str, checkpoint: str, options: OrderedOptions, job: OrderedJob) -> None:
+    """Run a job on the decoded posts that a bot attends to or that are malformed.
+
+    The job must add those that are `quarantined` to its `quarantine`; late ones are added here.
+    """
+
+    def prepare(raw: DataFrame) -> DataFrame:
+        decoded = webhooks.decode_posts(webhooks.posts_to(raw, bot)).drop("entities")
+        return decoded.where(f"status = 'malformed' OR {ATTENDS_TO[bot]}")
+
+    def on_late(late: DataFrame) -> dict[str, Change]:
+        return {"quarantine": Append(quarantined(late), ["seq"])}
+
+    log = read_stream(store.spark, posts, WEBHOOK_POSTS, options.files_per_batch)
+    run_in_order(log, store, checkpoint, options, replace(job, prepare=prepare, on_late=on_late))
+
+
+def quarantined(decoded: DataFrame) -> DataFrame:
+    """Each malformed post once."""
+    return webhooks.malformed_posts(decoded).distinct()
 
 
 def track_retries(
@@ -31,7 +57,7 @@ def track_retries(
     decoded = webhooks.decode_posts(read_stream(spark, posts, WEBHOOK_POSTS, options.files_per_batch))
     updates = webhooks.collapse_retries(_once_each(webhooks.numbered_updates(decoded)))
     store = Store(spark, output)
-    run_stream(updates, store, checkpoint, options, _upsert_into("updates", ["bot", "update_id"]), mode="update")
+    run_stream(updates, store, checkpoint, options, _upsert_into("updates", ["update_id", "bot"]), mode="update")
     return store
 
 
@@ -54,7 +80,7 @@ def track_command_usage(
     usage = hourly_usage(_once_each(both.select("bot", "seq", "ts", "route", "command")))
     store = Store(spark, output)
     run_stream(
-        usage, store, checkpoint, options, _upsert_into("hourly_usage", ["bot", "hour_start", "label"]), mode="update"
+        usage, store, checkpoint, options, _upsert_into("hourly_usage", ["hour_start", "bot", "label"]), mode="update"
     )
     return store
 

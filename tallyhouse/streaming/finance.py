@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.chat import webhooks
+from tallyhouse.operators.chat.screening import attended_by
 from tallyhouse.operators.finance.ledger import transactions
 from tallyhouse.operators.finance.rules import DEFAULT_RULES, SessionRules
 from tallyhouse.operators.finance.session_reports import swept_sessions
@@ -21,8 +22,8 @@ from tallyhouse.runtime import materialize
 from tallyhouse.schemas import MESSAGES
 from tallyhouse.sources.store import Append, Change, Store, Upsert
 from tallyhouse.sources.tables import read_stream
-from tallyhouse.streaming.chat import decoded_posts
-from tallyhouse.streaming.runner import DEFAULT_OPTIONS, Batch, StreamOptions, run_in_order
+from tallyhouse.streaming.chat import follow_posts, quarantined
+from tallyhouse.streaming.runner import Batch, OrderedJob, OrderedOptions, run_in_order
 
 
 @dataclass(frozen=True)
@@ -39,18 +40,18 @@ def run_finance_bot(
     posts: str,
     output: str,
     checkpoint: str,
-    options: StreamOptions = DEFAULT_OPTIONS,
+    options: OrderedOptions,
     rules: SessionRules = DEFAULT_RULES,
 ) -> Store:
     """Turn raw posts into the append-only `ledger`, with `invalid_lines` and a `quarantine` of malformed posts."""
 
     def step(batch: Batch) -> None:
         progress = _advance(batch, webhooks.text_messages(batch.rows), rules)
-        added = {**ledger_tables(progress.tagged), "quarantine": webhooks.malformed_posts(batch.rows)}
+        added = {**ledger_tables(progress.tagged), "quarantine": quarantined(batch.rows)}
         batch.commit({"open_sessions": progress.still_open, **{table: Append(rows) for table, rows in added.items()}})
 
     store = Store(spark, output)
-    run_in_order(decoded_posts(spark, posts, "finance", options), store, checkpoint, options, step)
+    follow_posts(store, posts, "finance", checkpoint, options, OrderedJob(step, follows_clock=True))
     return store
 
 
@@ -59,7 +60,7 @@ def tag_messages(
     messages: str,
     output: str,
     checkpoint: str,
-    options: StreamOptions = DEFAULT_OPTIONS,
+    options: OrderedOptions,
     rules: SessionRules = DEFAULT_RULES,
 ) -> Store:
     """Append every message to `tagged_messages` with its outcome and its session's options."""
@@ -75,7 +76,7 @@ def sweep_sessions(
     messages: str,
     output: str,
     checkpoint: str,
-    options: StreamOptions = DEFAULT_OPTIONS,
+    options: OrderedOptions,
     rules: SessionRules = DEFAULT_RULES,
 ) -> Store:
     """Append each abandoned session to `swept_sessions` once the log's time passes its sweep, in any chat."""
@@ -91,7 +92,7 @@ def track_daily_spending(
     messages: str,
     output: str,
     checkpoint: str,
-    options: StreamOptions = DEFAULT_OPTIONS,
+    options: OrderedOptions,
     rules: SessionRules = DEFAULT_RULES,
 ) -> Store:
     """Keep `daily_spending` current. A batch rewrites only the days of the chats that it adds to."""
@@ -100,7 +101,8 @@ def track_daily_spending(
     def changes(store: Store, progress: SessionProgress) -> dict[str, Change]:
         days = daily_spending(transactions(progress.tagged))
         if "daily_spending" in store:
-            days = merge_daily_spending(days.unionByName(store.read("daily_spending").join(days, key, "left_semi")))
+            so_far = store.read("daily_spending", near=days).join(days, key, "left_semi")
+            days = merge_daily_spending(days.unionByName(so_far))
         return {"daily_spending": Upsert(days, key)}
 
     return _follow_sessions(spark, messages, output, checkpoint, options, rules, changes)
@@ -111,7 +113,7 @@ def _follow_sessions(
     messages: str,
     output: str,
     checkpoint: str,
-    options: StreamOptions,
+    options: OrderedOptions,
     rules: SessionRules,
     changes: Callable[[Store, SessionProgress], Mapping[str, Change]],
 ) -> Store:
@@ -120,7 +122,8 @@ def _follow_sessions(
         batch.commit({"open_sessions": progress.still_open, **changes(batch.store, progress)})
 
     store = Store(spark, output)
-    run_in_order(read_stream(spark, messages, MESSAGES, options.files_per_batch), store, checkpoint, options, step)
+    job = OrderedJob(step, lambda log: attended_by(log, "finance"), follows_clock=True)
+    run_in_order(read_stream(spark, messages, MESSAGES, options.files_per_batch), store, checkpoint, options, job)
     return store
 
 

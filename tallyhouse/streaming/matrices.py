@@ -1,39 +1,43 @@
-"""Matrices on a live stream of edits. A batch works only on the matrices that it names."""
+"""Matrices on a live stream of edits. A batch reads only the buckets of the matrices that it names."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import moment
-from tallyhouse.operators.matrices.edits import apply_edits, edits_of, upsert_cells
+from tallyhouse.operators.matrices.edits import ALL_OPS, apply_edits, edits_of, upsert_cells
 from tallyhouse.operators.matrices.model import CELL, CHOICE, TABLE_KEYS, Matrices, in_matrices_of
 from tallyhouse.operators.matrices.scoring import rank_choices
-from tallyhouse.plans.matrices import load_matrices, stored_matrices
+from tallyhouse.plans.matrices import load_matrices
 from tallyhouse.runtime import materialize
 from tallyhouse.schemas import MATRIX_EDITS
-from tallyhouse.sources.store import Store, Upsert
+from tallyhouse.sources.store import Keyed, Store, Upsert
 from tallyhouse.sources.tables import read_stream
-from tallyhouse.streaming.runner import DEFAULT_OPTIONS, Batch, StreamOptions, run_in_order, run_stream
+from tallyhouse.streaming.runner import (
+    DEFAULT_OPTIONS,
+    Batch,
+    OrderedJob,
+    OrderedOptions,
+    StreamOptions,
+    run_in_order,
+    run_stream,
+)
 
 
 def run_editor(
-    spark: SparkSession,
-    edits: str,
-    matrices: str,
-    output: str,
-    checkpoint: str,
-    options: StreamOptions = DEFAULT_OPTIONS,
+    spark: SparkSession, edits: str, matrices: str, output: str, checkpoint: str, options: OrderedOptions
 ) -> Store:
     """Keep the choice, criterion and cell tables current from edits of all kinds, applied in log order."""
     store = Store(spark, output)
     if "matrix_cells" not in store:
-        store.commit(load_matrices(spark, matrices).without_orphans().tables())
+        store.commit(_keyed(load_matrices(spark, matrices).without_orphans()))
 
     def step(batch: Batch) -> None:
-        before = _computed(stored_matrices(store).named_in(batch.rows))
+        before = _computed(_named_in(store, batch.rows))
         old, new = before.tables(), _computed(apply_edits(before, batch.rows)).tables()
         batch.commit({table: Upsert.between(old[table], new[table], key) for table, key in TABLE_KEYS.items()})
 
-    run_in_order(read_stream(spark, edits, MATRIX_EDITS, options.files_per_batch), store, checkpoint, options, step)
+    job = OrderedJob(step, lambda log: edits_of(log, *ALL_OPS))
+    run_in_order(read_stream(spark, edits, MATRIX_EDITS, options.files_per_batch), store, checkpoint, options, job)
     return store
 
 
@@ -50,17 +54,17 @@ def track_rankings(
     `last_edits` holds each cell's latest edit in log order. An older one that arrives late loses
     against it, so nothing has to wait for a watermark.
     """
-    stored = load_matrices(spark, matrices)
     store = Store(spark, output)
     if "rankings" not in store:
-        store.commit({"rankings": _rankings(stored)})
+        given = load_matrices(spark, matrices)
+        store.commit({**_keyed(given), "rankings": Keyed(_rankings(given), CHOICE)})
 
     def step(batch: Batch) -> None:
         known = batch.rows
         if "last_edits" in store:
-            known = known.unionByName(in_matrices_of(store.read("last_edits"), batch.rows))
+            known = known.unionByName(in_matrices_of(store.read("last_edits", near=batch.rows), batch.rows))
         latest = materialize(_last_per_cell(known))
-        touched = stored.named_in(batch.rows)
+        touched = _named_in(store, batch.rows)
         regraded = Matrices(touched.choices, touched.criteria, upsert_cells(touched.cells, latest))
         arrived = latest.join(batch.rows.select("seq").distinct(), "seq", "left_semi")
         batch.commit({"last_edits": Upsert(arrived, CELL), "rankings": Upsert(_rankings(regraded), CHOICE)})
@@ -70,6 +74,14 @@ def track_rankings(
     return store
 
 
+def _keyed(matrices: Matrices) -> dict[str, Keyed]:
+    return {table: Keyed(rows, TABLE_KEYS[table]) for table, rows in matrices.tables().items()}
+
+
+def _named_in(store: Store, edits: DataFrame) -> Matrices:
+    return Matrices(*(store.read(table, near=edits) for table in TABLE_KEYS)).named_in(edits)
+
+
 def _computed(matrices: Matrices) -> Matrices:
     return Matrices(*map(materialize, matrices.tables().values()))
 

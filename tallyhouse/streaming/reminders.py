@@ -1,21 +1,21 @@
-"""The reminder table on live streams. A batch writes only the rows that it changes."""
+"""The reminder table on live streams. A batch reads only the buckets that it needs and writes only what it changes."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.chat import webhooks
 from tallyhouse.operators.chat.commands import audit_commands
-from tallyhouse.operators.reminders.changes import Delta, merge_delta
-from tallyhouse.operators.reminders.replay import CommandReplay
+from tallyhouse.operators.reminders.changes import ALL_OPS, Delta, calls_of, merge_delta
+from tallyhouse.operators.reminders.replay import CommandReplay, ids_named
+from tallyhouse.operators.reminders.replies import replies
 from tallyhouse.operators.reminders.reports import chat_counts, reminder_stats, with_completion_rate
-from tallyhouse.plans.reminder_bot import start_up
 from tallyhouse.plans.reminder_store import ReminderStore
 from tallyhouse.runtime import materialize
 from tallyhouse.schemas import BOT_COMMANDS, REMINDER_CHANGES
-from tallyhouse.sources.store import Append, Upsert
+from tallyhouse.sources.store import Append, Keyed, Upsert
 from tallyhouse.sources.tables import read_stream, read_table
-from tallyhouse.streaming.chat import decoded_posts
-from tallyhouse.streaming.runner import DEFAULT_OPTIONS, Batch, StreamOptions, run_in_order
+from tallyhouse.streaming.chat import follow_posts, quarantined
+from tallyhouse.streaming.runner import Batch, OrderedJob, OrderedOptions, run_in_order
 
 
 def run_reminder_bot(
@@ -25,48 +25,50 @@ def run_reminder_bot(
     registry: str,
     output: str,
     checkpoint: str,
-    options: StreamOptions = DEFAULT_OPTIONS,
+    options: OrderedOptions,
+    silent: bool = False,
 ) -> ReminderStore:
-    """Apply the commands in raw posts to the table `reminders`, with an `audit` log and a `quarantine`."""
-    store = start_up(spark, reminders, output)
+    """Apply the commands in raw posts to the table `reminders`, with an `audit` log and a `quarantine`.
+
+    Unless the bot is `silent`, the reply to each command is appended to `outbox`; nothing is sent.
+    """
+    store = ReminderStore(spark, output, seed=reminders)
+    store.index_by_chat()
 
     def step(batch: Batch) -> None:
         messages = webhooks.text_messages(batch.rows)
-        replay = CommandReplay(store.table, messages, store.last_id)
+        replay = CommandReplay(store.rows_near(messages, ids_named(messages)), messages, store.last_id)
         changed = materialize(replay.changed_rows())
         changes = {
-            "reminders": Upsert(changed.where("NOT removed").drop("removed"), ["id"], changed.where("removed")),
+            **store.upserts(changed.where("NOT removed").drop("removed"), changed.where("removed")),
             "audit": Append(audit_commands(messages, read_table(spark, registry, BOT_COMMANDS))),
-            "quarantine": Append(webhooks.malformed_posts(batch.rows)),
+            "quarantine": Append(quarantined(batch.rows)),
         }
+        if not silent:
+            changes["outbox"] = Append(replies(replay))
         batch.commit(changes, last_id=replay.last_id)
 
-    run_in_order(decoded_posts(spark, posts, "reminder", options), store, checkpoint, options, step)
+    follow_posts(store, posts, "reminder", checkpoint, options, OrderedJob(step))
     return store
 
 
 def track_reminder_stats(
-    spark: SparkSession,
-    changes: str,
-    reminders: str,
-    output: str,
-    checkpoint: str,
-    options: StreamOptions = DEFAULT_OPTIONS,
+    spark: SparkSession, changes: str, reminders: str, output: str, checkpoint: str, options: OrderedOptions
 ) -> ReminderStore:
     """Apply write calls to the table `reminders` and keep every chat's `stats` current."""
-    store = start_up(spark, reminders, output)
+    store = ReminderStore(spark, output, seed=reminders)
+    store.index_by_chat()
     if "stats" not in store:
-        store.commit({"stats": reminder_stats(store.table)})
+        store.commit({"stats": Keyed(reminder_stats(store.table), ["chat_id"])})
 
     def step(batch: Batch) -> None:
-        delta = merge_delta(store.table, batch.rows, store.last_id)
-        counts = materialize(_recounted(store.read("stats"), delta))
+        delta = merge_delta(store.rows_near(calls_of(batch.rows, "delete_chat"), batch.rows), batch.rows, store.last_id)
+        counts = materialize(_recounted(store.read("stats", near=delta.before.unionByName(delta.after)), delta))
         stats = Upsert(with_completion_rate(counts.where("total > 0")), ["chat_id"], counts.where("total = 0"))
-        rows = Upsert.between(delta.before, delta.after, ["id"])
-        batch.commit({"reminders": rows, "stats": stats}, last_id=delta.last_id)
+        batch.commit({**store.upserts(delta.after, delta.before), "stats": stats}, last_id=delta.last_id)
 
     calls = read_stream(spark, changes, REMINDER_CHANGES, options.files_per_batch)
-    run_in_order(calls, store, checkpoint, options, step)
+    run_in_order(calls, store, checkpoint, options, OrderedJob(step, lambda log: calls_of(log, *ALL_OPS)))
     return store
 
 

@@ -3,17 +3,17 @@
 import logging
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.runtime import shared_folder
 from tallyhouse.sources.files import FileSystem
-from tallyhouse.sources.store import Change, Store
+from tallyhouse.sources.store import Append, Change, Store
+from tallyhouse.streaming.waiting import WaitingRows
 
 logger = logging.getLogger(__name__)
 
@@ -28,26 +28,34 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_WATCH_SECONDS = 30
 _END_OF_TIME_MICROS = 3 * 10**18
-# A watermark starts at 1970 and would drop older rows, so event time runs this far ahead of `ts`.
-_EVENT_TIME_LEAD = timedelta(days=366 * 1970)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class StreamOptions:
     """How a streaming job runs.
 
-    lateness: how far a row may lag behind the newest `ts` seen and still take its place in log
-        order. Results lag by as much, and later rows are dropped. Jobs that need no order ignore it.
     files_per_batch: the most input files to read in one batch.
     interval: keep running and start a batch this often. By default a job stops once it has caught up.
-    end_of_input: no more rows will come, so release those still waiting and end all sessions.
     """
 
-    lateness: timedelta = timedelta(hours=1)
-    files_per_batch: int | None = None
+    files_per_batch: int = 1_000
     interval: timedelta | None = None
+
+
+@dataclass(frozen=True)
+class OrderedOptions(StreamOptions):
+    """How a job runs that must see its entries in log order.
+
+    lateness: a row takes its place in log order if it lags less than this behind the newest `ts`
+        seen, and results lag by as much. Rows that come after their place has been passed are kept
+        in the table `late_rows`. No value suits every log, so there is no default.
+    rows_per_slice: about the most waiting rows to release at once.
+    end_of_input: no more rows will come, so release those still waiting and end all sessions.
+    """
+
+    lateness: timedelta
+    rows_per_slice: int = 100_000_000
     end_of_input: bool = False
 
 
@@ -75,15 +83,28 @@ class Batch:
 Step = Callable[[Batch], None]
 
 
+@dataclass(frozen=True)
+class OrderedJob:
+    """What an ordered stream does with its log.
+
+    step: applies a batch of entries. All of a batch precede all of the next in log order, so the
+        copies of an entry come together.
+    prepare: picks and decodes the entries for `step`, before they wait. The others only tell the time.
+    on_late: further changes to commit for prepared entries that came too late.
+    follows_clock: call `step` also when time has passed without any entry.
+    """
+
+    step: Step
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    on_late: Callable[[DataFrame], Mapping[str, Change]] = lambda rows: {}
+    follows_clock: bool = False
+
+
 def run_stream(
     stream: DataFrame, store: Store, checkpoint: str, options: StreamOptions, step: Step, mode: str = "append"
 ) -> None:
     """Call `step` on every batch that `store` has not committed yet."""
     spark = store.spark
-    if store.marks.get("checkpoint", checkpoint) != checkpoint:
-        raise ValueError(f"{store.location} is kept by the stream with checkpoint {store.marks['checkpoint']}.")
-    if "batch" in store.marks and not FileSystem(spark, checkpoint).exists(f"{checkpoint}/query"):
-        raise ValueError(f"The checkpoint {checkpoint} is gone, so {store.location} cannot be continued.")
 
     def handle(rows: DataFrame, number: int) -> None:
         with FileSystem(spark, shared_folder(spark)).temporary_folder("batch") as folder:
@@ -94,76 +115,88 @@ def run_stream(
                 spooled = spark.read.schema(rows.schema).parquet(folder)
                 step(Batch(spooled, store, {"checkpoint": checkpoint, "batch": number}))
 
-    writer = stream.writeStream.foreachBatch(handle).outputMode(mode)
-    if options.interval is None:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=f"{options.interval.total_seconds()} seconds")
-    with _default_settings(spark, STATE_SETTINGS):
-        query = writer.start(checkpointLocation=f"{checkpoint}/query")
-    try:
-        _watch(query)
-    finally:
-        query.stop()
+    _check_continuity(store, checkpoint)
+    _follow(stream, checkpoint, options, handle, mode)
 
 
-def run_in_order(log: DataFrame, store: Store, checkpoint: str, options: StreamOptions, step: Step) -> None:
-    """Like `run_stream`, but each entry comes once, and all of a batch precede all of the next in log order.
+def run_in_order(log: DataFrame, store: Store, checkpoint: str, options: OrderedOptions, job: OrderedJob) -> None:
+    """Hold each entry back until the watermark passes it, and then hand it to the job in slices of log time.
 
-    Entries wait in Spark's state store until the watermark passes them. The state is keyed by the
-    entry itself, so copies collapse and a busy chat is spread over all tasks.
+    Entries wait as Parquet files under `checkpoint`, so Spark's state store holds nothing.
     """
-    spark = store.spark
+    spark, lateness = store.spark, options.lateness // timedelta(microseconds=1)
+    _check_continuity(store, checkpoint)
     FileSystem(spark, checkpoint).make_folder(_heartbeats(checkpoint))
     heartbeats = spark.readStream.schema("ts timestamp").parquet(_heartbeats(checkpoint))
-    # Heartbeats fill these columns with nulls, and the state's schema must be the same in batches without any.
-    nullable = log.select(*(F.when(F.col("ts").isNotNull(), F.col(name)).alias(name) for name in log.columns))
-    released = (
-        nullable.unionByName(heartbeats, allowMissingColumns=True)
-        .withColumn("event_time", _later(F.col("ts"), _EVENT_TIME_LEAD))
-        .withWatermark("event_time", f"{options.lateness.days} days {options.lateness.seconds} seconds")
-        .groupBy("event_time", *log.columns)
-        .count()
-        .select(*log.columns)
-    )
-
-    def step_with_clock(batch: Batch) -> None:
-        (micros,) = batch.rows.agg(F.unix_micros(F.max("ts"))).first()
-        if micros is not None:
-            step(Batch(batch.rows.where("seq IS NOT NULL"), store, {**batch.marks, "clock_micros": micros}))
-
-    run_stream(released, store, checkpoint, options, step_with_clock)
-    if options.end_of_input and store.marks.get("clock_micros") != _END_OF_TIME_MICROS:
-        send_heartbeat(spark, checkpoint, F.timestamp_micros(F.lit(_END_OF_TIME_MICROS)), options)
-        run_stream(released, store, checkpoint, replace(options, interval=None), step_with_clock)
-
-
-def send_heartbeat(spark: SparkSession, checkpoint: str, complete_until: Column, options: StreamOptions) -> None:
+    waiting = WaitingRows(spark, f"{checkpoint}/waiting", job.prepare(log).schema, options.rows_per_slice)
+
+    def clock() -> int:
+        return store.marks.get("clock_micros", -_END_OF_TIME_MICROS)
+
+    def admit(rows: DataFrame, number: int) -> None:
+        micros = F.unix_micros("ts")
+        is_entry, is_late = F.col("seq").isNotNull(), micros <= clock()
+        complete_until = F.max(F.when(is_entry, micros - lateness).otherwise(micros))
+        count, late_count, watermark = rows.agg(F.count("*"), F.count_if(is_entry & is_late), complete_until).first()
+        entries, changes = job.prepare(rows.where(is_entry)), {}
+        if late_count:
+            logger.warning("Batch %d has %d rows that came later than allowed; see late_rows.", number, late_count)
+            late = entries.where(is_late).distinct()
+            changes = {"late_rows": Append(late, ["seq"]), **job.on_late(late)}
+        parts = store.marks.get("waiting", []) + waiting.add(entries.where(~is_late), count)
+        watermark = max(store.marks.get("watermark_micros", clock()), clock() if watermark is None else watermark)
+        store.commit(changes, checkpoint=checkpoint, batch=number, waiting=parts, watermark_micros=watermark)
+
+    def release(until: int) -> None:
+        for due in waiting.slices(store.marks.get("waiting", []), clock(), until):
+            if due.has_rows or (job.follows_clock and "clock_micros" in store.marks) or until == _END_OF_TIME_MICROS:
+                job.step(Batch(due.rows, store, {"clock_micros": due.until, "waiting": due.remaining}))
+                waiting.remove_all_but(due.remaining)
+
+    def handle(rows: DataFrame, number: int) -> None:
+        if number > store.marks.get("batch", -1):
+            admit(rows, number)
+        release(store.marks["watermark_micros"])
+
+    _follow(log.unionByName(heartbeats, allowMissingColumns=True), checkpoint, options, handle)
+    if options.end_of_input:
+        release(_END_OF_TIME_MICROS)
+
+
+def send_heartbeat(spark: SparkSession, checkpoint: str, complete_until: Column) -> None:
     """Tell an ordered stream that it has read every entry up to an instant, so that a quiet log moves on."""
-    ticks = F.array(complete_until, _later(complete_until, options.lateness + timedelta(milliseconds=1)))
-    # The second tick moves the watermark past the first, which then tells the job the time.
-    heartbeat = spark.range(1, numPartitions=1).select(F.explode(ticks).alias("ts"))
-    heartbeat.write.parquet(_heartbeats(checkpoint), "append")
+    spark.range(1, numPartitions=1).select(complete_until.alias("ts")).write.parquet(_heartbeats(checkpoint), "append")
 
 
-def _watch(query: StreamingQuery) -> None:
-    """Wait for a query to end, and warn about each batch that dropped late rows."""
-    ended, reported = False, -1
-    while not ended:
-        ended = query.awaitTermination(_WATCH_SECONDS)
-        for progress in query.recentProgress:
-            dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
-            if dropped and progress.batchId > reported:
-                logger.warning("Batch %d dropped %d rows that came later than allowed.", progress.batchId, dropped)
-                reported = progress.batchId
+def _check_continuity(store: Store, checkpoint: str) -> None:
+    if store.marks.get("checkpoint", checkpoint) != checkpoint:
+        raise ValueError(f"{store.location} is kept by the stream with checkpoint {store.marks['checkpoint']}.")
+    if "batch" in store.marks and not FileSystem(store.spark, checkpoint).exists(f"{checkpoint}/query"):
+        raise ValueError(f"The checkpoint {checkpoint} is gone, so {store.location} cannot be continued.")
 
 
-def _heartbeats(checkpoint: str) -> str:
-    return f"{checkpoint}/heartbeats"
+def _follow(
+    stream: DataFrame,
+    checkpoint: str,
+    options: StreamOptions,
+    handle: Callable[[DataFrame, int], None],
+    mode: str = "append",
+) -> None:
+    writer = stream.writeStream.foreachBatch(handle).outputMode(mode)
+    if options.interval is None:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{options.interval.total_seconds()} seconds")
+    with _default_settings(stream.sparkSession, STATE_SETTINGS):
+        query = writer.start(checkpointLocation=f"{checkpoint}/query")
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
-def _later(instant: Column, span: timedelta) -> Column:
-    return F.timestamp_micros(F.unix_micros(instant) + span // timedelta(microseconds=1))
+def _heartbeats(checkpoint: str) -> str:
+    return f"{checkpoint}/heartbeats"
 
 
 @contextmanager

@@ -5,9 +5,10 @@ import pytest
 from tallyhouse import cli
 from tallyhouse.queries import finance_sql, reminder_reads_sql
 from tallyhouse.queries.catalog import all_queries
+from tallyhouse.schemas import BOT_COMMANDS, MESSAGES
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import table_path
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import assert_same_rows, at, run_sql, tuples, write_file
 
 
 def test_every_query_is_listed_with_a_summary(capsys):
@@ -37,3 +38,23 @@ def test_a_stream_runs_with_its_options_and_its_table_is_shown(spark, odd_dir, t
     assert_same_rows(Store(spark, output).read("swept_sessions"), run_sql(odd_dir, finance_sql.EXPIRE_SESSIONS))
     cli.main(["show", "--output", output, "--table", "swept_sessions"], spark)
     assert "swept_at" in capsys.readouterr().out
+
+
+def test_an_ordered_stream_must_be_told_its_lateness(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["sweep-sessions", "--messages", "m", "--output", "o", "--checkpoint", "c"])
+    assert "required: --lateness" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(("override", "booked"), [([], [(1,)]), (["--session-seconds", "90"], [(1,), (2,)])])
+def test_sessions_follow_the_registry_unless_their_length_is_given(spark, tmp_path, override, booked):
+    opener = {"bot": "finance", "command_name": "pay", "needs_session": True, "timeout_minutes": 1}
+    # Made-up chat turns.
+    turns = [
+        {"seq": seq, "ts": at(40 * seq), "chat_id": 1, "chat_type": "private", "text": text}
+        for seq, text in enumerate(["/pay", "1, tea", "2, tea", "3, tea"])
+    ]
+    registry, messages = write_file(tmp_path / "r", [opener], BOT_COMMANDS), write_file(tmp_path / "m", turns, MESSAGES)
+    output = str(tmp_path / "output")
+    cli.main(["book-expenses", "--messages", messages, "--output", output, "--registry", registry, *override], spark)
+    assert tuples(Store(spark, output).read("ledger"), "seq") == booked

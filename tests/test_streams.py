@@ -12,14 +12,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.chat import webhooks
+from tallyhouse.operators.chat.commands import audit_commands
+from tallyhouse.operators.reminders.replay import CommandReplay
+from tallyhouse.operators.reminders.replies import replies
 from tallyhouse.plans.matrices import stored_matrices
-from tallyhouse.queries import streams_sql
+from tallyhouse.queries import chat_sql, streams_sql
 from tallyhouse.schemas import MESSAGES, TABLES
+from tallyhouse.sources import store as store_module
 from tallyhouse.sources.store import Append, Store
-from tallyhouse.sources.tables import read_stream, table_path
+from tallyhouse.sources.tables import load, read_stream, table_path
 from tallyhouse.streaming import chat, finance, matrices, reminders, runner
-from tallyhouse.streaming.runner import StreamOptions
-from tests.helpers import assert_same_rows, at, run_sql, settings, tuples, write_file
+from tallyhouse.streaming.runner import ANY_LATENESS, OrderedJob, OrderedOptions
+from tests.helpers import assert_same_rows, at, buckets_read, frame, records, run_sql, settings, tuples, write_file
 from tests.one_at_a_time import edited_grid
 
 LATENESS = timedelta(minutes=10)
@@ -68,42 +73,71 @@ def deliver(folder, number: int, rows: list[dict], schema) -> None:
 
 @pytest.fixture(scope="module")
 def interrupted_runs(request, spark, odd, odd_dir, tmp_path_factory):
-    """Per selected job, its table after two files and after a restart with the third."""
+    """Per selected job, its store after two files and after a restart with the third. Tables get several buckets."""
 
     def run(job, folder):
-        logs, stored, table, _ = JOBS[job]
+        logs, stored, *_ = JOBS[job]
         inputs = [str(folder / log) for log in logs] + [
             table_path(odd_dir, name) if name else odd_dir for name in stored
         ]
-        tables = []
+        stores = []
         for files in ([0, 1], [2]):
             for log in logs:
                 for number in files:
                     deliver(folder / log, number, deliveries(odd[log], 3)[number], TABLES[log])
-            options = StreamOptions(LATENESS, files_per_batch=1, end_of_input=2 in files)
-            tables.append(
-                job(spark, *inputs, str(folder / "output"), str(folder / "checkpoint"), options).read(table).toArrow()
-            )
-        return tables
+            options = OrderedOptions(LATENESS, files_per_batch=1, end_of_input=2 in files)
+            stores.append(job(spark, *inputs, str(folder / "output"), str(folder / "checkpoint"), options))
+        return stores
 
     jobs = [item.callspec.params["job"] for item in request.session.items if request.fixturename in item.fixturenames]
-    with ThreadPoolExecutor(4) as pool:
-        return {job: pool.submit(run, job, tmp_path_factory.mktemp(job.__name__)) for job in jobs}
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
+        patch.setattr(store_module, "BUCKET_BYTES", 800)
+        return {job: pool.submit(run, job, tmp_path_factory.mktemp(job.__name__)) for job in dict.fromkeys(jobs)}
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_a_cut_shuffled_and_restarted_stream_gives_the_batch_result(interrupted_runs, odd_dir, job):
-    midway, final = interrupted_runs[job].result()
+    midway, final = (store.read(JOBS[job][2]).toArrow() for store in interrupted_runs[job].result())
     expected = run_sql(odd_dir, JOBS[job][-1])
     assert midway.num_rows > 0
     assert_same_rows(final.select(expected.column_names), expected)
 
 
+@pytest.mark.parametrize(
+    ("job", "bot"), [(finance.run_finance_bot, "finance"), (reminders.run_reminder_bot, "reminder")]
+)
+def test_each_malformed_post_is_quarantined_once_across_a_restart(interrupted_runs, odd_dir, job, bot):
+    malformed = f"SELECT seq FROM ({chat_sql.WEBHOOK_INGEST}) WHERE status = 'malformed' AND bot = '{bot}'"
+    expected = run_sql(odd_dir, f"SELECT DISTINCT * FROM webhook_posts WHERE seq IN ({malformed})")
+    assert expected.num_rows > 0
+    assert_same_rows(interrupted_runs[job].result()[-1].read("quarantine"), expected)
+
+
+@pytest.mark.parametrize("job", [reminders.run_reminder_bot])
+def test_the_live_bots_audit_and_replies_equal_the_batch_ones_across_a_restart(spark, interrupted_runs, odd_dir, job):
+    store, posts = interrupted_runs[job].result()[-1], load(spark, odd_dir, "webhook_posts")
+    messages = webhooks.text_messages(webhooks.decode_posts(webhooks.posts_to(posts, "reminder")))
+    assert_same_rows(store.read("audit"), audit_commands(messages, load(spark, odd_dir, "bot_commands")))
+    assert_same_rows(store.read("outbox"), replies(CommandReplay(load(spark, odd_dir, "reminders"), messages)))
+    commands = tuples(store.read("audit").where("command <> 'ping'"), "seq")
+    assert commands and tuples(store.read("outbox").where("piece = 1"), "seq") == commands
+
+
+@pytest.mark.parametrize("job", [reminders.track_reminder_stats])
+def test_one_call_needs_one_bucket_of_the_reminder_table(spark, interrupted_runs, job):
+    store = interrupted_runs[job].result()[-1]
+    assert_same_rows(store.read("owners"), store.table.select("chat_id", "id"))
+    call = frame(spark, [{"id": tuples(store.table, "id")[0][0]}], TABLES["reminder_changes"])
+    near = store.rows_near(call.limit(0), call)
+    assert near.join(call, "id").count() == 1
+    assert len(buckets_read(near)) <= 1 < len(buckets_read(store.table))
+
+
 def test_the_live_editor_gives_the_grid_of_a_plain_loop(spark, odd, odd_dir, tmp_path):
     locations = [str(tmp_path / "edits"), odd_dir, str(tmp_path / "output"), str(tmp_path / "checkpoint")]
     for number, edits in enumerate(deliveries(odd["matrix_edits"], 2)):
         deliver(tmp_path / "edits", number, edits, TABLES["matrix_edits"])
-        store = matrices.run_editor(spark, *locations, StreamOptions(LATENESS, end_of_input=number == 1))
+        store = matrices.run_editor(spark, *locations, OrderedOptions(LATENESS, end_of_input=number == 1))
     edited = stored_matrices(store)
     assert_same_rows(edited.grid().drop("has_cell"), edited_grid(odd, odd["matrix_edits"]))
     assert edited.cells.count() == edited.live_cells().count()
@@ -114,18 +148,18 @@ def turn(seq: int, second: float, text: str = "hello", chat_id: int = 1) -> dict
 
 
 def test_a_silent_chats_session_is_swept_by_other_traffic_or_a_heartbeat(spark, tmp_path):
-    options, locations = StreamOptions(timedelta(0)), [str(tmp_path / name) for name in ("log", "output", "checkpoint")]
-    deliver(
-        tmp_path / "log",
-        0,
-        [turn(1, 0, "/log-finance"), turn(2, 5, "3, tea"), turn(3, 360, "/log-finance", 2)],
-        MESSAGES,
-    )
+    options, locations = OrderedOptions(LATENESS), [str(tmp_path / name) for name in ("log", "output", "checkpoint")]
+    sessions = [turn(1, 0, "/log-finance"), turn(2, 5, "3, tea"), turn(3, 300, "/log-finance", 2)]
+    deliver(tmp_path / "log", 0, [*sessions, turn(4, 959, chat_id=3)], MESSAGES)
+    assert finance.sweep_sessions(spark, *locations, options).read("swept_sessions").isEmpty()
+
+    # This moves the watermark onto the first sweep without releasing any row.
+    deliver(tmp_path / "log", 1, [turn(5, 960, "", 3)], MESSAGES)
     store = finance.sweep_sessions(spark, *locations, options)
     assert tuples(store.read("swept_sessions"), "open_seq", "swept_at", "transactions") == [(1, at(360), 1)]
     assert tuples(store.read("open_sessions"), "seq") == [(3,)]
 
-    runner.send_heartbeat(spark, locations[-1], F.lit(at(720)), options)
+    runner.send_heartbeat(spark, locations[-1], F.lit(at(660)))
     store = finance.sweep_sessions(spark, *locations, options)
     assert tuples(store.read("swept_sessions"), "open_seq") == [(1,), (3,)]
     assert store.read("open_sessions").isEmpty()
@@ -135,22 +169,23 @@ class Copier:
     """An ordered stream that copies its log, and can crash just before or after a commit."""
 
     def __init__(self, spark, folder):
-        self.spark, self.folder = spark, folder
+        self.spark, self.folder, self.batches = spark, folder, []
 
-    def run(self, options: StreamOptions, crash: str = "", checkpoint: str = "checkpoint") -> list[int]:
+    def run(self, options: OrderedOptions, crash: str = "", checkpoint: str = "checkpoint") -> list[int]:
         def step(batch: runner.Batch) -> None:
             assert crash != "before"
-            batch.commit({"copy": Append(batch.rows)})
+            batch.commit({"copy": Append(batch.rows.distinct())})
+            self.batches.append(tuples(batch.rows, "ts", "seq"))
             assert crash != "after"
 
         store = Store(self.spark, str(self.folder / "output"))
         log = read_stream(self.spark, str(self.folder / "log"), MESSAGES)
-        runner.run_in_order(log, store, str(self.folder / checkpoint), options, step)
+        runner.run_in_order(log, store, str(self.folder / checkpoint), options, OrderedJob(step))
         return [seq for (seq,) in tuples(store.read("copy"), "seq")]
 
 
 def test_a_crash_on_either_side_of_a_commit_loses_and_repeats_nothing(spark, tmp_path):
-    copier, options = Copier(spark, tmp_path), StreamOptions(LATENESS)
+    copier, options = Copier(spark, tmp_path), OrderedOptions(LATENESS)
     deliver(tmp_path / "log", 0, [turn(1, -3e9), turn(2, 0), turn(3, 900)], MESSAGES)
     for crash in ("before", "after"):
         with pytest.raises(StreamingQueryException):
@@ -172,19 +207,42 @@ def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path
 
     deliver(tmp_path / "log", 0, [turn(1, 0)], MESSAGES)
     with ThreadPoolExecutor(1) as pool:
-        copied = pool.submit(Copier(spark, tmp_path).run, StreamOptions(timedelta(0), interval=timedelta(seconds=0.2)))
-        wait_for_commits(1)
-        deliver(tmp_path / "log", 1, [turn(2, 1)], MESSAGES)
+        copied = pool.submit(Copier(spark, tmp_path).run, OrderedOptions(timedelta(0), interval=timedelta(seconds=0.2)))
         wait_for_commits(2)
+        deliver(tmp_path / "log", 1, [turn(2, 1)], MESSAGES)
+        wait_for_commits(4)
         for query in spark.streams.active:
             query.stop()
     assert copied.result() == [1, 2]
 
 
-def test_rows_beyond_the_lateness_are_dropped_with_a_warning(spark, tmp_path, caplog):
-    copier, options = Copier(spark, tmp_path), StreamOptions(LATENESS)
+def test_rows_beyond_the_lateness_are_kept_apart_with_a_warning(spark, tmp_path, caplog):
+    copier, options = Copier(spark, tmp_path), OrderedOptions(LATENESS)
     deliver(tmp_path / "log", 0, [turn(1, 0), turn(2, 900)], MESSAGES)
     assert copier.run(options) == [1]
     deliver(tmp_path / "log", 1, [turn(2, 900), turn(3, 299), turn(4, 301)], MESSAGES)
     assert copier.run(replace(options, end_of_input=True)) == [1, 2, 4]
-    assert "dropped 1 " in caplog.text
+    assert records(Store(spark, str(tmp_path / "output")).read("late_rows")) == [turn(3, 299)]
+    assert "has 1 rows" in caplog.text
+
+
+def test_a_late_malformed_post_still_reaches_the_quarantine_once(spark, tmp_path):
+    locations = [str(tmp_path / name) for name in ("posts", "output", "checkpoint")]
+    posts = [{"seq": seq, "ts": at(second), "bot": "finance", "body": "{"} for seq, second in enumerate([0, 900, 1])]
+    for number, arrived in enumerate([posts[:2], posts[::2]]):
+        deliver(tmp_path / "posts", number, arrived, TABLES["webhook_posts"])
+        store = finance.run_finance_bot(spark, *locations, OrderedOptions(LATENESS))
+    assert tuples(store.read("quarantine"), "seq", "body") == [(0, "{"), (2, "{")]
+
+
+def test_a_backlog_is_released_in_bounded_slices_without_spark_state(spark, tmp_path):
+    copier, log = Copier(spark, tmp_path), [turn(seq, seq * 37 % 100) for seq in range(200)]
+    for number in range(2):
+        deliver(tmp_path / "log", number, log[number::2], MESSAGES)
+    options = OrderedOptions(ANY_LATENESS, rows_per_slice=50, end_of_input=True, files_per_batch=1)
+    with pytest.raises(AssertionError):
+        copier.run(options, crash="after")
+    assert copier.run(options) == list(range(200))
+    assert sum(copier.batches, []) == sorted((row["ts"], row["seq"]) for row in log)
+    assert max(map(len, copier.batches)) <= 54
+    assert not (tmp_path / "checkpoint" / "query" / "state").exists()
