@@ -166,9 +166,9 @@ class _Solver:
         probability that the fraction of its rate asks for. Documents without size are rounded to the nearest.
         """
         rate = F.when(F.col("size") > 0, self._rate()).otherwise(F.round(self._rate()))
-        fraction, draw = rate - F.floor(rate), F.col("draw")
+        fraction, draw = F.col("rate") % 1, F.col("draw")
         priority = F.when(fraction > 0, draw * (1 - fraction) / (draw * (1 - fraction) + fraction * (1 - draw)))
-        return self._attach(rows, plan).withColumns({"rate": rate, "priority": priority})
+        return self._attach(rows, plan).withColumn("rate", rate).withColumn("priority", priority)
 
     def _lever(self) -> Column:
         return F.when(F.col("size") > 0, F.pow("size", F.lit(self.rules.size_power))).otherwise(0.0)

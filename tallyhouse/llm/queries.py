@@ -49,7 +49,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document go into a mix of the corpus's size, with sources weighing 1, 2 and 3."""
     sizes = load(spark, data_dir, "documents").select("doc_id", "source", word_count().alias("size"))
     mixed = mix_sources(spool(sizes, "word-counts"), recipes.SOURCE_WEIGHTS)
-    return mixed.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "rate")
+    return mixed.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
