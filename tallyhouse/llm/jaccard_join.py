@@ -50,7 +50,7 @@ class JaccardJoin:
         self._nodes = spool(by_text.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "text-buckets")
         candidates = _groups_to_visit(self._nodes).join(self._nodes.drop("buckets"), "node")
         candidates = spool(candidates.select("*", _row_key("node")), "candidates")
-        fetched = texts.select(_row_key("node"), "text").join(candidates, "row_key").dropDuplicates(["row_key"])
+        fetched = self._without_floods(texts).join(candidates, "row_key").dropDuplicates(["row_key"])
         sets = rules.shingling.with_ngrams(fetched).withColumn("size", F.size("ngrams")).drop("row_key", "text")
         self._visits = spool(sets, "ngram-sets").withColumn("partner", F.explode("partners")).drop("partners")
 
@@ -81,6 +81,12 @@ class JaccardJoin:
         smallest = self._nodes.selectExpr("node", "doc_id AS representative_id")
         return salted_join(self._members.drop("buckets"), smallest, ["node"]).drop("node")
 
+    def _without_floods(self, texts: DataFrame) -> DataFrame:
+        """`row_key` and `text`. Rows that are repeated very often, id and all, are merged before any shuffle."""
+        keyed = texts.select(_row_key("node"), "text")
+        hot = find_hot_keys(self._members.select(_row_key("node")), ["row_key"])
+        return keyed.where(~hot.holds_row()).union(keyed.where(hot.holds_row()).distinct()) if hot else keyed
+
     def _classified_nodes(self) -> DataFrame:
         """Add to each node its `class_id`, `n_links`, and whether it `leads` its class."""
         found = spool(count_links(self._visits, self._rules.similarity, self._rules.tiles), "links")

@@ -93,7 +93,7 @@ def test_a_tight_group_and_a_shared_passage_need_almost_no_tiles(spark, monkeypa
     assert sent[0] < 2 * len(texts)
 
 
-def test_one_whole_row_of_each_class_stays(spark):
+def test_one_whole_row_of_each_class_stays(spark, split_hot_keys):
     long = " ".join(words(Random(11), 100))
     rows = [(5, long), (3, f"{long} more"), (None, long), (7, "twice"), (7, "twice"), (7, "same id"), (None, "no id")]
     docs = table(spark, DOCUMENTS, [*rows, (9, None), (8, "")]).selectExpr("*", "1 AS node", "2 AS row", "3 AS `a.b`")
