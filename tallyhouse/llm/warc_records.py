@@ -63,7 +63,8 @@ def salvage(archive: bytes) -> Iterator[Span]:
 
     After a failed check, reading resumes at the next gzip member or version line that passes every check. The
     search starts right after the first byte of the failed record, since its stated length may be what is wrong.
-    A gap is named for its first failure. What lies inside one member has that member's offset and length.
+    So a whole record quoted in a damaged record's payload is recovered too. A gap is named for its first failure.
+    What lies inside one member has that member's offset and length.
     """
     position, gap = 0, None
     while position < len(archive):

@@ -31,7 +31,7 @@ def test_recall_with_unequal_lengths_clusters_and_a_third_of_the_rows_identical(
     matrix[::3] = matrix[0]
     vectors = dict(enumerate(matrix.astype(np.float32).tolist()))
     rows = table(spark, VECTORS, vectors.items())
-    index, queries = build_index(rows, max_training_rows=500), rows.where("vec_id % 10 = 0")
+    index, queries = build_index(rows, max_training_values=20_000), rows.where("vec_id % 10 = 0")
     found = nearest_neighbours(index, queries, 10, SearchRules(sample_queries=60, shard_rows=200, block_queries=40))
     rows, true = tuples(found, *RESULT), brute_force(vectors, range(0, 1500, 10), 10)
 
