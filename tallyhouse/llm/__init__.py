@@ -3,5 +3,6 @@
 Operators find their input by column name: `doc_id`, `text`, `lang` and `source` for documents, `page_id`, `url`
 and `html` for pages, `vec_id` and `embedding` for vectors. Those that add columns keep every input row, repeated
 ones too, and every other column; an input column with the name of an added one is replaced. A null text counts
-as empty. Unless an operator says otherwise, a word is a run of characters other than ASCII white space.
+as empty, and an empty table gives an empty result. Unless an operator says otherwise, a word is a run of characters
+other than ASCII white space.
 """

@@ -12,6 +12,8 @@ from tallyhouse.llm.batches import lists_as_matrix, matrix_as_lists, with_comput
 from tallyhouse.llm.labels import bounded_sample
 from tallyhouse.runtime import spool
 
+MAX_TRAINING_COMPONENTS = 1 << 23
+
 _KMEANS_STEPS = 10
 _MIN_TRAINING_ROWS_PER_LIST = 16
 _PRODUCTS_PER_CHUNK = 1 << 22
@@ -86,17 +88,18 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
     return usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.max("embedding").alias("embedding"))
 
 
-def build_index(vectors: DataFrame, max_training_values: int = 1 << 23, seed: int = 0) -> VectorIndex:
+def build_index(vectors: DataFrame, max_training_rows: int = 32_768, seed: int = 0) -> VectorIndex:
     """Index all `usable_vectors` of the commonest length, in about as many lists as the square root of their number.
 
-    The centroids are fitted on a sample of up to `max_training_values` components in all, which also bounds the
-    number of lists.
+    The centroids are fitted on a sample of up to `max_training_rows` and `MAX_TRAINING_COMPONENTS`, which also
+    bounds the number of lists.
     """
     usable = spool(usable_vectors(vectors), "vectors")
     commonest = usable.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
     dimensions, count = commonest or (1, 0)
     usable = usable.where(F.size("embedding") == dimensions)
-    drawn = bounded_sample(usable.select("vec_id"), max_training_values // dimensions, "vec_id")
+    sample_rows = min(max_training_rows, MAX_TRAINING_COMPONENTS // dimensions)
+    drawn = bounded_sample(usable.select("vec_id"), sample_rows, "vec_id")
     sample = usable.join(F.broadcast(drawn), "vec_id").select(F.xxhash64("vec_id").alias("draw"), "embedding")
     sample = lists_as_matrix(sample.toArrow().sort_by("draw")["embedding"], dimensions)
     lists = max(1, min(math.isqrt(count), len(sample) // _MIN_TRAINING_ROWS_PER_LIST))
