@@ -1,6 +1,6 @@
 """Cutting large matrices' profiles into blocks by ranges of grades, and finding the pairs of blocks worth comparing.
 
-Blocks are halved in rounds, like the cells of a k-d tree, and each knows its lowest and highest grade per
+Blocks are halved level by level, like the cells of a k-d tree, and each knows its lowest and highest grade per
 criterion. Against a rival block that falls short on some criterion nothing is dominated; against one that is at
 least as good throughout, everything is. Either settles the pair for all the blocks' later halves, so only pairs
 whose ranges overlap are ever listed.

@@ -2,7 +2,7 @@
 
 A task follows a list's steps in order. It sees only places, never the list, and a bounded number of
 steps. A longer history is shortened first: swaps by place compose whatever the list holds, so its
-slices become sparse permutations in parallel, and neighbours are combined in a number of rounds
+slices become sparse permutations in parallel, and neighbours are combined in a number of levels
 that grows with the logarithm of the swaps. Only deletes keep permutations apart, because the place
 of the id that they name depends on all earlier steps. What remains is applied in passes.
 """

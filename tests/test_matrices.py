@@ -164,9 +164,9 @@ def test_strengths_equal_a_plain_sum_over_games_in_narrow_and_wide_matrices(spar
 
 
 @pytest.mark.parametrize("length", [12, 600], ids=["short list", "long list"])
-def test_the_rounds_for_a_hot_matrix_grow_with_the_logarithm_of_its_moves(spark, monkeypatch, length):
-    random, rounds = Random(6), []
-    monkeypatch.setattr(reordering, "materialize", lambda rows: rounds.append(1) or materialize(rows))
+def test_the_stages_for_a_hot_matrix_grow_with_the_logarithm_of_its_moves(spark, monkeypatch, length):
+    random, stages = Random(6), []
+    monkeypatch.setattr(reordering, "materialize", lambda rows: stages.append(1) or materialize(rows))
     tables = odd_tables.matrices(random)
     steps = [{"op": "add_choice", "choice_id": f"new {number}"} for number in range(length)]
     steps += [{"op": random.choice(edits.MOVE_OPS), "position": random.randrange(length)} for _ in range(3150)]
@@ -174,5 +174,5 @@ def test_the_rounds_for_a_hot_matrix_grow_with_the_logarithm_of_its_moves(spark,
     log = [{"seq": seq, "ts": at(seq), "matrix_id": "a", **step} for seq, step in enumerate(steps)]
     edited = edits.apply_edits(as_matrices(spark, tables), frame(spark, log, MATRIX_EDITS), steps_per_pass=50)
     assert_same_rows(edited.grid().drop("has_cell"), edited_grid(tables, log))
-    # There are 64 slices of moves: six rounds to combine them, three stored inputs, and up to three passes.
-    assert len(rounds) <= 12
+    # There are 64 slices of moves: six levels to combine them, three stored inputs, and up to three passes.
+    assert len(stages) <= 12
