@@ -140,18 +140,22 @@ class _ScoredPage:
         return bool(strong or alike or element.tag in _PROSE_TAGS)
 
     def _furniture(self, runs: list[Run]) -> list[bool]:
-        """Names and forms mark furniture unless they wrap the page's body, as in `class="with-sidebar"`."""
-        chars = self._chars_within(runs)
-        tags = [element.tag for element in self.elements]
+        """Names and forms mark furniture unless they wrap the article, as in `class="with-sidebar"`.
+
+        Headers within an article belong to it, and names within code are those of its highlighting.
+        """
+        chars, tags = self._chars_within(runs), [element.tag for element in self.elements]
         mains, titles, articles = (self._summed([tag == kind for tag in tags]) for kind in ("main", "h1", "article"))
-        in_content = self._inherited([tag in ("article", "main") for tag in tags])
+        in_article, in_code = (self._inherited([tag == kind for tag in tags]) for kind in ("article", "pre"))
         marks = []
         for place, (element, names) in enumerate(zip(self.elements, self.names)):
-            holds_body = titles[place] or articles[place] == articles[0] == 1 or names & _LAYOUT_WORDS
-            wraps = element.tag in _WHOLE_PAGE or mains[place] or holds_body and 2 * chars[place] > chars[0]
-            is_header = (element.tag == "header" or "header" in names) and not (in_content[place] and titles[place])
-            suspect = is_header or element.tag == "form" or names & _FURNITURE_WORDS
-            marks.append(bool(_is_declared_furniture(element) and not mains[place] or suspect and not wraps))
+            is_article = element.tag == "article" and titles[place]
+            holds_article = titles[place] or articles[place] == articles[0] == 1 or names & _LAYOUT_WORDS
+            wraps = element.tag in _WHOLE_PAGE or is_article or (holds_article and 2 * chars[place] > chars[0])
+            is_header = element.tag == "header" or ("header" in names and element.tag == "div")
+            is_named = names & _FURNITURE_WORDS and not in_code[place]
+            suspect = element.tag == "form" or is_named or (is_header and not in_article[place])
+            marks.append(not mains[place] and bool(_is_declared_furniture(element) or (suspect and not wraps)))
         return marks
 
     def _kind(self, place: int) -> tuple[str, str | None]:
@@ -194,9 +198,9 @@ class _ScoredPage:
 
 
 def _name_words(element: Element) -> set[str]:
-    if not element.attributes:
-        return set()
-    names = " ".join(element.attributes.get(name, "") for name in ("id", "class", "role", "itemprop"))
+    """The words of an element's names. A heading's id only repeats its text, so it does not count."""
+    telling = ("class",) if element.tag in HEADINGS else ("id", "class", "role", "itemprop")
+    names = " ".join(value for name, value in element.attributes.items() if name in telling)
     return {word.lower() for word in _NAME_WORD.findall(names)}
 
 

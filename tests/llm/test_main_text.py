@@ -44,6 +44,11 @@ LAYOUTS = {
         BOTH,
     ),
     "wrappers": (f"<body class=nav-open><form><div class=has-sidebar><article>{BODY}</article></div></form>", BOTH),
+    "misleading names": (
+        f"<article class='post tag-social'><h1>Title</h1><section><header><h2 id=related-work>Work</h2></header>"
+        f"<pre><span class=comment># one</span></pre></section></article><div id=comments><p>{ASIDE}</p></div>",
+        "Title Work # one",
+    ),
     "inline markup": (
         "<article><p>un<b>break</b>able <a href=x title='a > b'>link</a>\n\t &lt;p&gt; &amp;amp; &#233;&nbsp;1 < 2",
         "unbreakable link <p> &amp; é 1 < 2",
