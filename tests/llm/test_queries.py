@@ -157,5 +157,7 @@ def test_each_stage_acts_on_planted_cases_and_keeps_all_columns(spark, tmp_path)
     assert good == sorted([*range(20, 120), 40])
     assert harmless == sorted([*range(20), *range(30, 120), 40])
     assert distinct == [*range(31), *range(33, 120)]
-    assert {Counter(mixed)[number] for number in range(120) if number != 40} == {0, 1, 2, 3}
+    # A very long text makes the null source the largest, so "a" grows and "b" stops at the repeat limit.
+    assert {mixed.count(number) for number in range(1, 120, 3) if number != 40} == {1, 2}
+    assert {mixed.count(number) for number in range(2, 120, 3)} == {3}
     assert len(tokens) == len(given)
