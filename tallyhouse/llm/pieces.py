@@ -1,30 +1,31 @@
 """SentencePiece encoding and decoding for merge-type (BPE) vocabularies.
 
 Tasks work through Arrow batches without a shuffle. A text is cut at the places that no piece can span, which
-leaves segments of about a word. A task merges each distinct segment once, and has the `sentencepiece` library
-confirm the result before using it.
+leaves segments of about a word. Each distinct segment of a batch is merged once, by its `agenda`, and the
+`sentencepiece` library confirms the result before it is used.
 """
 
 import os
 import re
-from array import array
-from heapq import heapify, heappop, heappush
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tallyhouse.llm.batches import as_lists, offsets_of, text_of, with_computed
+from tallyhouse.llm.agenda import MergeRules
+from tallyhouse.llm.batches import as_lists, offsets_of, places_in_runs, run_sums, text_of, with_computed
+from tallyhouse.llm.words import Words, code_points
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _SPACE = "▁"
-_CACHED_SEGMENTS = 500_000
+_IDS = pa.list_(pa.int32())
+_SEGMENTS_PER_CALL = 8
 _UNDECODED_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -37,7 +38,8 @@ class PieceModel:
 
     def __init__(self, serialized: bytes):
         self.library = library = SentencePieceProcessor(model_proto=serialized)
-        pieces = library.id_to_piece(list(range(library.vocab_size())))
+        self._size = library.vocab_size()
+        pieces = library.id_to_piece(list(range(self._size)))
         self._ids: dict[str, int] = {}
         self._byte_ids: dict[int, int] = {}
         inner, opening = [], []
@@ -54,87 +56,84 @@ class PieceModel:
         # A text's first piece loses the space that encoding put before it.
         self._surfaces = pa.array(inner + opening, pa.binary())
         self._is_control = np.array([not surface for surface in inner])
-        self._costs = {piece: -library.get_score(number) for piece, number in self._ids.items()}
-        spans_words = any(_SPACE in piece.lstrip(_SPACE) for piece in self._ids)
-        self._segments = re.compile("(?s).+" if spans_words else f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
+        self._rules = MergeRules(self._ids, np.array([library.get_score(number) for number in range(self._size)]))
+        self._spans_words = any(_SPACE in piece.lstrip(_SPACE) for piece in self._ids)
         self._prefix = library.normalize("a")[:-1]
-        self._merged: dict[str, bytes] = {}
 
     @classmethod
     def load(cls, path: str | None = None) -> "PieceModel":
         """Read a model file, by default `DEFAULT_MODEL` in the folder that `TOKENIZER_DIR` names."""
         return cls(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes())
 
-    def merge(self, segment: str) -> list[str]:
-        """Join neighbouring symbols until no pair is a piece: the best score first, and of equals the leftmost.
-
-        The agenda holds `(cost, start, end)` for each pair. One is out of date, and skipped, if the symbol at
-        `start` and its neighbour no longer reach exactly to `end`.
-        """
-        size, cost_of = len(segment), self._costs.get
-        end_of, start_before = list(range(1, size + 2)), list(range(-1, size))
-        agenda = [(cost, at, at + 2) for at in range(size - 1) if (cost := cost_of(segment[at : at + 2])) is not None]
-        heapify(agenda)
-        while agenda:
-            _, start, end = heappop(agenda)
-            middle = end_of[start]
-            if not middle or end_of[middle] != end:
-                continue
-            end_of[start], end_of[middle], start_before[end] = end, 0, start
-            if start and (cost := cost_of(segment[start_before[start] : end])) is not None:
-                heappush(agenda, (cost, start_before[start], end))
-            if end < size and (cost := cost_of(segment[start : end_of[end]])) is not None:
-                heappush(agenda, (cost, start, end_of[end]))
-        return [segment[start:end] for start, end in enumerate(end_of[:size]) if end]
-
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. Besides every new segment, the batch's first text is checked whole."""
+        """The ids of each text. Besides every distinct segment, the batch's first text is checked whole."""
         texts = texts.to_pylist()
-        segmented = [self._segments.findall(self.library.normalize(text)) for text in texts]
-        if len(self._merged) > _CACHED_SEGMENTS:
-            self._merged.clear()
-        self._learn(list(set(chain.from_iterable(segmented)).difference(self._merged)))
-        packed = [b"".join(map(self._merged.__getitem__, segments)) for segments in segmented]
-        ids = as_lists(np.frombuffer(b"".join(packed), np.int32), np.array([len(ids) // 4 for ids in packed]))
+        segments = Words.from_lists(self._segmented([self.library.normalize(text).encode() for text in texts]))
+        characters, lengths = code_points(segments.vocabulary)
+        codes, distinct = pd.factorize(characters)
+        symbols = np.array([self._ids.get(chr(point), self._size + point) for point in distinct.tolist()])
+        segment_ids = self._to_ids(*self._rules.merge(symbols[codes], lengths))
+        self._confirm_segments(segments.vocabulary, segment_ids)
+        ids = _concatenated(segment_ids.take(segments.codes), segments.counts)
         self._confirm(texts[:1], ids[:1].to_pylist(), self.library.encode(texts[:1], num_threads=1))
         return ids
 
     def decode(self, ids: pa.ListArray) -> list[str]:
         """The text of each list of ids. The batch's first is checked against the library."""
-        size = len(self._is_control)
         flat = ids.flatten().fill_null(-1).to_numpy()
-        flat = np.where((flat >= 0) & (flat < size), flat, self.library.unk_id())
+        flat = np.where((flat >= 0) & (flat < self._size), flat, self.library.unk_id())
         counts = pc.list_value_length(ids).fill_null(0).to_numpy()
         first_ids, bounds = flat[: counts[0]].tolist(), offsets_of(counts)
         visible = np.append(np.flatnonzero(~self._is_control[flat]), len(flat))
         openers = visible[np.searchsorted(visible, bounds[:-1])]
         # Bytes on the two sides of a control id do not join into one character, so runs end there.
         cuts = np.union1d(bounds, np.flatnonzero(self._is_control[flat]))
-        flat[openers[openers < bounds[1:]]] += size
+        flat[openers[openers < bounds[1:]]] += self._size
         runs = pc.binary_join(as_lists(self._surfaces.take(flat), np.diff(cuts)), pa.scalar(b"")).to_pylist()
         runs, first_runs = [_decode_bytes(run) for run in runs], np.searchsorted(cuts, bounds)
         texts = ["".join(runs[first:beyond]) for first, beyond in zip(first_runs, first_runs[1:])]
         self._confirm([first_ids], texts[:1], [self.library.decode(first_ids)])
         return texts
 
-    def _learn(self, segments: list[str]) -> None:
-        merged = {segment: self._to_ids(self.merge(segment)) for segment in segments}
-        self._merged.update((segment, array("i", ids).tobytes()) for segment, ids in merged.items())
+    def _segmented(self, normalized: list[bytes]) -> pa.ListArray:
+        """Cut each text before every run of spaces, unless pieces can span these."""
+        data, mark = np.frombuffer(b"".join(normalized), np.uint8), _SPACE.encode()
+        bounds = offsets_of(np.array(list(map(len, normalized))))
+        cuts = np.zeros(len(data) + 1, bool)
+        cuts[bounds] = True
+        if not self._spans_words:
+            spaces = np.flatnonzero((data[:-2] == mark[0]) & (data[1:-1] == mark[1]) & (data[2:] == mark[2]))
+            cuts[spaces[np.diff(spaces, prepend=spaces[:1]) != len(mark)]] = True
+        cuts = np.flatnonzero(cuts)
+        segments = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        return as_lists(segments, np.diff(np.searchsorted(cuts, bounds)))
+
+    def _to_ids(self, symbols: np.ndarray, counts: np.ndarray) -> pa.ListArray:
+        """A character that is no piece becomes its bytes or, in a model without these, a run of them one unknown."""
+        if not self._byte_ids:
+            unknown = symbols >= self._size
+            kept = ~(unknown & np.roll(unknown, 1)) | (places_in_runs(counts) == 0)
+            symbols, counts = np.where(unknown, self.library.unk_id(), symbols)[kept], run_sums(kept, counts)
+        codes, distinct = pd.factorize(symbols)
+        spelled = [
+            [symbol] if symbol < self._size else [self._byte_ids[byte] for byte in chr(symbol - self._size).encode()]
+            for symbol in distinct.tolist()
+        ]
+        return _concatenated(pa.array(spelled, _IDS).take(codes), counts)
+
+    def _confirm_segments(self, segments: pa.Array, ids: pa.ListArray) -> None:
+        """Ask the library, about several segments per call where they would be cut apart again at the same places."""
+        opens, ends_open = (test(segments, _SPACE).to_numpy(False) for test in (pc.starts_with, pc.ends_with))
+        joins_previous = opens & ~np.roll(ends_open, 1) & (not self._spans_words)
+        joins_previous[::_SEGMENTS_PER_CALL] = False
+        counts = np.diff(np.flatnonzero(~joins_previous), append=len(segments))
+        texts = pc.binary_join(as_lists(segments, counts), pa.scalar("", segments.type))
         # The library adds the prefix itself, so it cannot be given the prefix alone.
-        merged.pop(self._prefix, None)
-        spelled = [segment.removeprefix(self._prefix) for segment in merged]
-        self._confirm(spelled, list(merged.values()), self.library.encode(spelled, num_threads=1))
-
-    def _to_ids(self, symbols: list[str]) -> list[int]:
-        ids = []
-        for symbol in symbols:
-            if symbol in self._ids:
-                ids.append(self._ids[symbol])
-            elif self._byte_ids:
-                ids.extend(self._byte_ids[byte] for byte in symbol.encode())
-            elif ids[-1:] != [self.library.unk_id()]:
-                ids.append(self.library.unk_id())
-        return ids
+        askable = pc.not_equal(texts, self._prefix)
+        texts = [text.removeprefix(self._prefix) for text in texts.filter(askable).to_pylist()]
+        ours, theirs = _concatenated(ids, counts).filter(askable), self.library.encode(texts, num_threads=1)
+        if ours != pa.array(theirs, _IDS):
+            self._confirm(texts, ours.to_pylist(), theirs)
 
     @staticmethod
     def _confirm(inputs: list, ours: list, theirs: list) -> None:
@@ -167,6 +166,11 @@ def encode_and_decode(docs: DataFrame, model: PieceModel) -> DataFrame:
     return with_computed(docs, text_of(), both, "ids array<int>, decoded string")
 
 
+def _concatenated(lists: pa.ListArray, counts: np.ndarray) -> pa.ListArray:
+    """Join consecutive runs of lists into one list each."""
+    return as_lists(lists.flatten(), run_sums(lists.value_lengths().to_numpy(), counts))
+
+
 def _decode_bytes(data: bytes) -> str:
     try:
         return data.decode()

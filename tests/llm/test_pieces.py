@@ -1,11 +1,13 @@
 """SentencePiece encoding and decoding against the library, on whole texts."""
 
+from random import Random
+
 import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tallyhouse.llm import pieces
+from tallyhouse.llm import agenda, pieces
 from tests.helpers import tuples
 from tests.llm.corpus import ODD_TEXTS, documents, table
 
@@ -41,14 +43,14 @@ def test_null_and_foreign_ids_have_a_defined_text(spark, model):
     assert tuples(pieces.decode(rows, model), "n", "decoded") == [(0, ""), (1, " ⁇ "), (2, " ⁇  ⁇ ")]
 
 
-def test_a_wrong_merge_is_caught_anywhere_in_a_batch(monkeypatch):
-    model = pieces.PieceModel.load()
-    monkeypatch.setattr(model, "merge", list)
+def test_a_wrong_merge_is_caught_anywhere_in_a_batch(monkeypatch, model):
+    monkeypatch.setattr(agenda.MergeRules, "merge", lambda self, symbols, lengths: (symbols, lengths))
     with pytest.raises(pieces.LibraryMismatch, match="hello"):
         model.encode(pa.array(["", "hello"]))
 
 
-def test_emptying_the_cache_changes_nothing(monkeypatch, model):
-    monkeypatch.setattr(pieces, "_CACHED_SEGMENTS", 1)
-    for text in ("one two three", "three four one"):
-        assert model.encode(pa.array(["", text]))[1].as_py() == model.library.encode(text)
+@pytest.mark.parametrize("longest_scanned", [0, 1000], ids=["heap", "scan"])
+def test_both_forms_of_the_agenda_give_the_librarys_ids(monkeypatch, model, longest_scanned):
+    monkeypatch.setattr(agenda, "_LONGEST_SCANNED", longest_scanned)
+    texts = ["".join(Random(size).choices("aaetnsh= 🦜", k=size)) for size in range(300)]
+    assert model.encode(pa.array(texts)).to_pylist() == model.library.encode(texts, num_threads=1)
