@@ -30,6 +30,7 @@ _FURNITURE_WORDS = frozenset(
     "navigation newsletter notice pager pagination popup promo recommended related replies reply share sharing side "
     "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+_CONTENT_TAGS = ("article", "main")
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 _LAYOUT_WORDS = frozenset("has layout no with without".split())
 _WHOLE_PAGE = ("", "html", "body")
@@ -146,7 +147,7 @@ class _ScoredPage:
         """
         chars, tags = self._chars_within(runs), [element.tag for element in self.elements]
         mains, titles, articles = (self._summed([tag == kind for tag in tags]) for kind in ("main", "h1", "article"))
-        in_article, in_code = (self._inherited([tag == kind for tag in tags]) for kind in ("article", "pre"))
+        in_article, in_code = (self._inherited([tag in kinds for tag in tags]) for kinds in (_CONTENT_TAGS, ["pre"]))
         marks = []
         for place, (element, names) in enumerate(zip(self.elements, self.names)):
             is_article = element.tag == "article" and titles[place]
@@ -162,7 +163,7 @@ class _ScoredPage:
         return self.elements[place].tag, self.elements[place].attributes.get("class")
 
     def _is_content(self, place: int) -> bool:
-        return self.elements[place].tag in ("article", "main") or bool(self.names[place] & _CONTENT_WORDS)
+        return self.elements[place].tag in _CONTENT_TAGS or bool(self.names[place] & _CONTENT_WORDS)
 
     def _is_link_list(self, place: int) -> bool:
         is_group = self.elements[place].tag in ("div", "dl", "ol", "section", "table", "ul")
