@@ -3,7 +3,6 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.llm import pieces, quality_rules, recipes, warc
 from tallyhouse.llm.jaccard_join import JaccardJoin

@@ -27,6 +27,11 @@ from tallyhouse.sources.store import Store
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _NOT_IN_URI = re.compile(r"[\x00-\x20\x7f]")
+# Hadoop would refuse a damaged local file for the checksum that it keeps beside it, before anything is salvaged.
+_WITHOUT_LOCAL_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 _SPANS = (
     "archive string, offset long, length long, problem string, fields map<string, string>, http_head string, "
     "payload binary"
@@ -93,7 +98,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                     yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     bound_batches(spark)
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    files = spark.read.load(path, "binaryFile", **_WITHOUT_LOCAL_CHECKSUMS).select("path", "content")
     stated_size = r"try_cast(regexp_extract(http_head, '(?im)^content-length: *([0-9]+)') AS long)"
     return files.mapInArrow(spans, schema).selectExpr(
         "archive",

@@ -16,7 +16,7 @@ import corpus_pipeline
 from tallyhouse.llm import queries, queries_sql, recipes
 from tallyhouse.llm.labels import in_fold
 from tallyhouse.llm.pieces import PieceModel
-from tests.helpers import assert_same_rows, read_rows, records, run_sql, tuples
+from tests.helpers import assert_same_rows, read_rows, records, run_sql
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, junk, prose, table
 from tests.llm.test_jaccard_join import classes
 from tests.llm.test_neighbours import brute_force

@@ -123,3 +123,12 @@ def test_the_salvage_job_stores_records_and_gaps(spark, tmp_path):
         (0, 3, "no_version_line"),
         (3 + len(as_member(record(1))), 50, "truncated"),
     ]
+
+
+def test_an_archive_that_was_damaged_after_writing_loses_one_page(spark, tmp_path):
+    pages = table(spark, PAGES, [(number, None, f"page {number}") for number in range(5)]).coalesce(1)
+    warc.write_archives(pages, str(tmp_path / "archives"), at(0))
+    archive = max((tmp_path / "archives").glob("*.warc.gz"), key=lambda path: path.stat().st_size)
+    archive.write_bytes(archive.read_bytes()[:60] + b"overwritten" + archive.read_bytes()[71:])
+    problems = tuples(warc.read_archives(spark, str(tmp_path / "archives")), "problem")
+    assert problems == [(None,)] * 4 + [("bad_member",)]
