@@ -48,7 +48,7 @@ def reorder(timeline: DataFrame, steps_per_pass: int = STEPS_PER_PASS) -> DataFr
     if not last_piece:
         return materialize(_after(steps, entries, hot)).withColumnRenamed("place", "position")
 
-    steps = _in_passes(_composed(steps, steps_per_pass, last_piece), steps_per_pass, hot)
+    steps = _in_passes(_composed(steps, steps_per_pass, last_piece), 2 * steps_per_pass, hot)
     finished = []
     while (turn := steps.agg(F.min("turn")).first()[0]) is not None:
         waiting = steps.select(*LIST).distinct()

@@ -19,6 +19,7 @@ ACTIVE_MARK = "⏳"
 MESSAGE_WIDTH = 4000
 
 _ENTRIES_PER_BLOCK = 1024
+_AFTER_ALL_ENTRIES = 2**63 - 1
 
 
 def active_lists(reminders: DataFrame) -> DataFrame:
@@ -50,13 +51,15 @@ def split_long_text(texts: DataFrame, width: int = MESSAGE_WIDTH) -> DataFrame:
 
 
 def render_pages(
-    listed: DataFrame, keys: Sequence[str], header: str = LIST_HEADER, width: int = MESSAGE_WIDTH
+    listed: DataFrame, keys: Sequence[str], header: str = LIST_HEADER, width: int = MESSAGE_WIDTH, footer: str = ""
 ) -> DataFrame:
     """The same reports as `render_reports`, cut into as many pieces of `width` code points as they need.
 
     Running lengths tell each entry which pieces it falls in, so no report is ever held whole.
     """
     entries = _entries(listed, header).select(*keys, "n", "entry")
+    if footer:
+        entries = entries.union(entries.where("n = 1").select(*keys, F.lit(_AFTER_ALL_ENTRIES), F.lit(footer)))
     placed = running(entries, keys, ["n"], start=running_sum(F.length("entry")).before())
     page = f"explode(sequence(start DIV {width}, (start + length(entry) - 1) DIV {width})) AS page"
     pages = placed.selectExpr("*", page).withColumn("skipped", F.expr(f"int(page * {width} - start)"))

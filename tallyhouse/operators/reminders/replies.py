@@ -12,7 +12,7 @@ from tallyhouse.operators.reminders.digests import LIST_HEADER, MESSAGE_WIDTH, S
 from tallyhouse.operators.reminders.replay import ADD, COMPLETE, DELETE, SEARCH, CommandReplay
 from tallyhouse.runtime import materialize
 
-# The bot's reply formats: to changes by command and status, to empty lists by view, to statistics and to searches.
+# The bot's reply formats: to changes by command and status, to lists by view, to statistics and to searches.
 _NOT_A_NUMBER = "❌ Please provide a valid reminder ID (number)."
 _NOT_YOURS = "❌ Reminder not found or doesn't belong to you."
 CHANGE_REPLIES = {
@@ -43,6 +43,10 @@ EMPTY_LIST_REPLIES = {
     "completed": "📋 **No completed reminders found.**\n\nUse `/reminderlist` to see active reminders.",
     "all": "📋 **No reminders found.**\n\nUse `/reminderadd <text>` to add your first reminder.",
 }
+LIST_FOOTER = (
+    "\n\n**Usage:**\n• `/reminderlist` - Show active reminders\n• `/reminderlist all` - Show all reminders\n"
+    "• `/reminderlist completed` - Show completed reminders"
+)
 STATS_REPLY = (
     "📊 **Your Reminder Statistics**\n\n📋 **Total reminders:** {total}\n✅ **Completed:** {completed}\n"
     "⏳ **Active:** {active}\n📈 **Completion rate:** {rate_text}%\n\nKeep up the good work! 🎉"
@@ -69,7 +73,7 @@ def replies(replay: CommandReplay, width: int = MESSAGE_WIDTH) -> DataFrame:
     bodies = reduce(DataFrame.union, (rows.select("seq", "chat_id", body.alias("body")) for rows, body in short))
     cut = f"piece -> struct(piece, substr(body, (piece - 1) * {width} + 1, {width}) AS body)"
     pieces = f"inline(transform(sequence(1, int(ceil(length(body) / {width}))), {cut}))"
-    lists = render_pages(listed, ["seq", "chat_id"], LIST_HEADER, width)
+    lists = render_pages(listed, ["seq", "chat_id"], LIST_HEADER, width, LIST_FOOTER)
     searches = render_pages(found, ["seq", "chat_id"], SEARCH_HEADER, width)
     return bodies.selectExpr("seq", "chat_id", pieces).union(lists).union(searches)
 

@@ -149,8 +149,9 @@ def test_replies_of_every_kind_are_cut_into_pieces_that_fit(spark):
     turns = [f"/reminderadd {'🎂' * 250}", "/reminderlist", "/remindersearch 🎂"]
     messages = frame(spark, log({"chat_id": 1, "text": text} for text in turns), MESSAGES)
     pieces = tuples(replies(CommandReplay(frame(spark, [], REMINDERS), messages), width=100), "seq", "piece", "body")
-    assert [piece[:2] for piece in pieces] == [(seq, piece) for seq in range(3) for piece in range(1, 5)]
-    assert all(len(body) == 100 for _, piece, body in pieces if piece < 4)
+    counts = [4, 5, 4]
+    assert [piece[:2] for piece in pieces] == [(seq, piece + 1) for seq in range(3) for piece in range(counts[seq])]
+    assert all(len(body) == 100 for seq, piece, body in pieces if piece < counts[seq])
     assert "".join(body for *_, body in pieces).count("🎂" * 250) == 3
 
 

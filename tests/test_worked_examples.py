@@ -302,7 +302,11 @@ EXPECTED = {
     "reminder_search_messages": rows("seq chat_id entries body", (7, 2, 1, SEARCH_RESULT)),
     "reminder_outbox": rows(
         "seq body",
-        (1, COMPLETED_LIST),
+        (
+            1,
+            f"{COMPLETED_LIST}\n\n**Usage:**\n• `/reminderlist` - Show active reminders\n"
+            "• `/reminderlist all` - Show all reminders\n• `/reminderlist completed` - Show completed reminders",
+        ),
         (2, COMPLETION),
         (3, COMPLETION),
         (4, "❌ You can only delete your own reminders."),
