@@ -5,14 +5,22 @@ from ranks. Each iteration's sum over opponents is taken from one aggregate per
 method at every width, so the work grows with the names and not with their pairs.
 """
 
-import math
+from collections.abc import Iterator
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.scale.skew import HotKeys, find_hot_keys, salted_join
+from tallyhouse.operators.scale.skew import explode_range, find_hot_keys, salted_join
 from tallyhouse.runtime import materialize
 
+# A row holds about this many of a matrix's names.
+_NAMES_PER_BLOCK = 256
+_BLOCKS_AT_ONCE = 256
+_EXPOSURES = "name string, exposure double"
+
 # With this step and these ends the quadrature is as accurate as doubles are.
 _STEP = 0.25
 _FIRST_NODE = -14
@@ -25,16 +33,16 @@ def choice_strengths(ranked: DataFrame, iterations: int = 20) -> DataFrame:
     Strengths start at 1 and follow the update of Hunter, "MM algorithms for generalized
     Bradley-Terry models" (2004). One win and one loss against strength 1 keep them positive and finite.
     """
-    fields = materialize(_fields(ranked))
-    hot_names, hot_matrices = find_hot_keys(fields, ["name"]), find_hot_keys(fields, ["matrix_id"])
+    fields = materialize(_fields(ranked).withColumn("block", F.expr("pmod(xxhash64(name), blocks)")))
+    hot_names, any_split = find_hot_keys(fields, ["name"]), not fields.where("blocks > 1").isEmpty()
     records = fields.groupBy("name").agg(F.sum("games").alias("games"), F.sum("wins").alias("wins"))
     ratings = records.withColumn("strength", F.lit(1.0))
     for _ in range(iterations):
         ratings = materialize(ratings)
-        nodes = _quadrature(*ratings.selectExpr("least(min(strength), 1D)", "greatest(max(strength), 1D)").first())
+        rule = _Quadrature(*ratings.selectExpr("least(min(strength), 1D)", "greatest(max(strength), 1D)").first())
         rated = salted_join(fields.drop("games", "wins"), ratings.select("name", "strength"), ["name"], hot=hot_names)
         ratings = (
-            ratings.unionByName(_exposures(rated, nodes, hot_matrices), allowMissingColumns=True)
+            ratings.unionByName(_exposures(rated, rule, any_split), allowMissingColumns=True)
             .groupBy("name")
             .agg(
                 F.max("games").alias("games"),
@@ -46,7 +54,7 @@ def choice_strengths(ranked: DataFrame, iterations: int = 20) -> DataFrame:
 
 
 def _fields(ranked: DataFrame) -> DataFrame:
-    """Per matrix and name that has opponents: its `copies`, `games` and `wins`."""
+    """Per matrix and name that has opponents: its `copies`, `games` and `wins`, and the matrix's `blocks`."""
     entries = materialize(ranked.where("criteria > 0").select("matrix_id", "name", "total", "rank"))
     hot = find_hot_keys(entries, ["matrix_id"])
     ties = entries.groupBy("matrix_id", "total").agg(F.expr("(bigint(min(rank)) + max(rank)) / 2 AS mean_rank"))
@@ -61,33 +69,64 @@ def _fields(ranked: DataFrame) -> DataFrame:
         "matrix_id",
         "name",
         "copies",
+        f"ceil(names / {_NAMES_PER_BLOCK}) AS blocks",
         "copies * (size - copies) AS games",
         "copies * size - ranks - copies * (copies - 1) / 2 AS wins",
     )
 
 
-def _quadrature(weakest: float, strongest: float) -> list[tuple[float, float]]:
+class _Quadrature:
     """Nodes `t` and weights `w` for which `1 / (a + b)` is the sum of `w * exp(-t * a) * exp(-t * b)`.
 
     This is the trapezoid rule for the integral of `exp(-t * (a + b))`, with `t` proportional to
-    `exp(u - exp(-u))`. The range of `a` and `b` is widened to powers of 16, so that most iterations
-    reuse the same generated code.
+    `exp(u - exp(-u))`. It takes some 30 nodes, and nine more per tenfold spread of the strengths.
     """
-    low, high = 16.0 ** math.floor(math.log(weakest, 16)), 16.0 ** math.ceil(math.log(strongest, 16))
-    steps = range(_FIRST_NODE, math.ceil(math.log(_LAST_EXPONENT * high / low) / _STEP) + 1)
-    nodes = ((u, math.exp(u - math.exp(-u)) / (2 * high)) for u in (step * _STEP for step in steps))
-    return [(t, _STEP * t * (1 + math.exp(-u))) for u, t in nodes]
-
 
-def _exposures(rated: DataFrame, nodes: list[tuple[float, float]], hot: HotKeys) -> DataFrame:
-    """Per matrix and name, the sum over its games of `1 / (strength + opponent's strength)`.
-
-    At each node, a name's opponents are `everyone` in the matrix but itself.
-    """
-    sums = ", ".join(f"sum(copies * exp(-{t!r}D * strength))" for t, _ in nodes)
-    totals = rated.groupBy("matrix_id").agg(F.expr(f"array({sums}) AS everyone"))
-    times, weights = (f"array({', '.join(f'{value!r}D' for value in column)})" for column in zip(*nodes))
-    own = f"transform({times}, t -> copies * exp(-t * strength))"
-    terms = f"transform({own}, (own, i) -> {weights}[i] * own * (everyone[i] - own))"
-    exposure = f"aggregate({terms}, 0D, (total, term) -> total + term) AS exposure"
-    return salted_join(rated, totals, ["matrix_id"], hot=hot).selectExpr("name", exposure)
+    def __init__(self, weakest: float, strongest: float):
+        u = np.arange(_FIRST_NODE, np.log(_LAST_EXPONENT * strongest / weakest) / _STEP + 1) * _STEP
+        self._nodes = np.exp(u - np.exp(-u)) / (2 * strongest)
+        self._weights = _STEP * self._nodes * (1 + np.exp(-u))
+
+    def block_sums(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Replace each block's `field` by the sum of its names' factors at every node."""
+        for blocks, _, sums in self._with_factors(batches):
+            yield blocks.drop_columns("field").append_column("sums", pa.array(list(sums)))
+
+    def exposures(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A name's opponents are `everyone` but itself. Blocks without that column are whole matrices."""
+        for blocks, factors, sums in self._with_factors(batches):
+            if "everyone" in blocks.column_names:
+                sums = blocks["everyone"].flatten().to_numpy().reshape(sums.shape)
+            opponents = sums.repeat(blocks["field"].value_lengths(), axis=0) - factors
+            names = blocks["field"].flatten().field("name")
+            yield pa.record_batch({"name": names, "exposure": (factors * opponents * self._weights).sum(axis=1)})
+
+    def _with_factors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for first in range(0, len(batch), _BLOCKS_AT_ONCE):
+                blocks = batch.slice(first, _BLOCKS_AT_ONCE)
+                _, copies, strengths = blocks["field"].flatten().flatten()
+                factors = copies.to_numpy()[:, None] * np.exp(-np.outer(strengths, self._nodes))
+                starts = blocks["field"].offsets.to_numpy()[:-1]
+                yield blocks, factors, np.add.reduceat(factors, starts - starts[0])
+
+
+def _exposures(rated: DataFrame, quadrature: _Quadrature, any_split: bool) -> DataFrame:
+    """Per matrix and name, the sum over its games of `1 / (strength + opponent's strength)`."""
+    blocks = rated.groupBy("matrix_id", "blocks", "block")
+    blocks = blocks.agg(F.expr("collect_list(struct(name, copies, strength)) AS field"))
+    parts = [blocks.where("blocks = 1")]
+    if any_split:
+        parts.append(_with_matrix_sums(blocks.where("blocks > 1"), quadrature))
+    return reduce(DataFrame.union, (part.mapInArrow(quadrature.exposures, _EXPOSURES) for part in parts))
+
+
+def _with_matrix_sums(blocks: DataFrame, quadrature: _Quadrature) -> DataFrame:
+    """Add `everyone`, the element-wise sum over all blocks of the matrix."""
+    sums = blocks.mapInArrow(quadrature.block_sums, "matrix_id string, blocks long, block long, sums array<double>")
+    by_node = sums.selectExpr("*", "posexplode(sums) AS (node, part)").groupBy("matrix_id", "blocks", "node")
+    totals = by_node.agg(F.sum("part").alias("total")).groupBy("matrix_id", "blocks")
+    totals = totals.agg(F.expr("sort_array(collect_list(struct(node, total))).total AS everyone"))
+    # A copy of the totals per block makes the join's keys unique, however large the matrix.
+    ranges = totals.selectExpr("matrix_id", "everyone", "0L AS first_block", "blocks - 1 AS last_block")
+    return blocks.join(explode_range(ranges, "first_block", "last_block", "block"), ["matrix_id", "block"])
