@@ -32,7 +32,7 @@ class SearchRules:
     """Queries probe as many lists as hold `target_recall` of the true neighbours of `sample_queries` of them.
 
     `probes` sets that number instead. A test follows every `block_dimensions`; a `caution` of 2.1 abandons about one
-    in a thousand of the candidates that only just belong. A task holds about `shard_rows` and `block_queries`.
+    in a thousand of the candidates that only just belong. A task holds up to `shard_rows` and `block_queries`.
     """
 
     target_recall: float = 0.97
@@ -55,11 +55,12 @@ def nearest_neighbours(
     """
     queries = spool(index.quantizer.file(usable_vectors(queries)).drop("list"), "queries")
     probes = rules.probes or _probes_for_recall(index, queries, count, rules)
-    offsets = F.lit(offsets_of(index.list_sizes))
+    total = max(1, int(index.list_sizes.sum()))
+    shard_rows, offsets = math.ceil(total / math.ceil(total / rules.shard_rows)), F.lit(offsets_of(index.list_sizes))
     first, beyond = offsets[F.col("list")], offsets[F.col("list") + 1]
     place = first + F.pmod(F.xxhash64("vec_id"), beyond - first)
-    entries = index.entries.withColumn("shard", F.floor(place / rules.shard_rows))
-    visits = _visits(index, queries, probes, count, rules.shard_rows)
+    entries = index.entries.withColumn("shard", F.floor(place / shard_rows))
+    visits = _visits(index, queries, probes, count, shard_rows)
 
     loads = visits.groupBy("shard").agg(F.ceil(F.count("*") / rules.block_queries).alias("blocks"))
     loads = spool(loads, "shard-loads")
