@@ -145,13 +145,13 @@ def _lettered_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
 
 def _excerpts(docs: DataFrame, rules: TrainingRules) -> pa.Table:
     """Sample each language at its own rate, so that rare ones are learned too. An excerpt may start anywhere."""
-    labelled = docs.select("doc_id", "lang", text_of().alias("text")).where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'")
+    labelled = docs.select("doc_id", "lang", text_of().alias("text")).where("lang IS NOT NULL")
     sizes = labelled.groupBy("lang").count().take(rules.max_languages + 1)
     if len(sizes) > rules.max_languages:
         raise ValueError(f"The documents name more than {rules.max_languages} languages.")
     rates = [F.lit(part) for lang, size in sizes for part in (lang, rules.documents_per_language / size)]
     rate, draw = F.create_map(*rates).cast("map<string, double>")[F.col("lang")], F.xxhash64("doc_id", "text")
-    drawn = labelled.where(F.pmod(draw, F.lit(2**40)) / 2**40 < rate)
+    drawn = labelled.where(F.pmod(draw, F.lit(2**40)) / 2**40 < rate).where(F.col("text").rlike(r"\p{L}"))
     drawn = drawn.select("lang", draw.alias("draw"), F.regexp_extract_all("text", F.lit(WORD), 0).alias("words"))
     start = f"1 + pmod(hash(draw), greatest(size(words) - {rules.words_per_document}, 0) + 1)"
     excerpt = f"array_join(slice(words, {start}, {rules.words_per_document}), ' ')"
