@@ -13,7 +13,7 @@ from tallyhouse.operators.reminders.search import drop_outranked, find_matches
 from tallyhouse.operators.reminders.table import COLUMNS, newest_first
 from tallyhouse.operators.scale.ordered import numbered, running, running_count, top_rows
 from tallyhouse.operators.scale.skew import explode_range, salted_join
-from tallyhouse.runtime import materialize
+from tallyhouse.runtime import materialize, spool
 
 DEFAULT_DAYS_BACK = 7
 
@@ -72,7 +72,7 @@ def search_reminders(requests: DataFrame, reminders: DataFrame) -> DataFrame:
     largest_limit = F.expr("if(count_if(max_rows > 0) = count(*), max(max_rows), NULL)")
     asked, matches = find_matches(requests.select("seq", "chat_id", "max_rows", "term"), texts, limit=largest_limit)
     needed = drop_outranked(matches, F.col("limit"), F.lit(True))
-    return _newest_matches(asked, materialize(needed), ["search"], reminders)
+    return _newest_matches(asked, spool(needed, "matches"), ["search"], reminders)
 
 
 def page_records(requests: DataFrame, table: DataFrame, key: str = "id") -> DataFrame:

@@ -126,13 +126,14 @@ def test_search_finds_what_a_plain_scan_finds(spark, split_hot_keys, max_scanned
 def test_broad_terms_in_a_busy_chat_store_about_as_many_rows_as_they_answer(spark, monkeypatch):
     stored_matches = []
 
-    def counted(rows):
+    def counted(rows, purpose=""):
         rows = materialize(rows)
         if "search" in rows.columns:
             stored_matches.append(rows.count())
         return rows
 
     monkeypatch.setattr(lookups, "materialize", counted)
+    monkeypatch.setattr(lookups, "spool", counted)
     monkeypatch.setattr(replay_module, "materialize", counted)
     monkeypatch.setattr(search, "_HELD_MATCHES", 5_000)
     table = frame(spark, [reminder(number, text="a" * 60) for number in range(3000)], REMINDERS)
