@@ -3,6 +3,9 @@
 Each query probes the lists of its nearest centroids. The lists are laid end to end and cut into shards of equal
 size, so a list of any size is spread evenly. A task takes one shard and one block of the queries that probe it, and
 scans each probed list adaptively. How many lists to probe is measured against brute force on a sample of queries.
+
+Equal vectors tie for every query, and ties go to the smaller id. So only the first few of a group of copies can
+be in any result, and the others are not scanned: a group's queries never meet all of its members.
 """
 
 import math
@@ -53,6 +56,8 @@ def nearest_neighbours(
     double precision. Ties go to the smaller id. Queries that are not `usable_vectors` of the index's length get
     no rows.
     """
+    # One of the first copies may be the query itself.
+    index = index.first_copies(count + 1)
     queries = spool(index.quantizer.file(usable_vectors(queries)).drop("list"), "queries")
     probes = rules.probes or _probes_for_recall(index, queries, count, rules)
     total = max(1, int(index.list_sizes.sum()))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import lists_as_matrix, matrix_as_lists, with_computed
 from tallyhouse.llm.labels import bounded_sample
+from tallyhouse.operators.scale.ordered import top_rows
 from tallyhouse.runtime import spool
 
 MAX_TRAINING_COMPONENTS = 1 << 23
@@ -77,6 +78,22 @@ class VectorIndex:
     entries: DataFrame
     list_sizes: np.ndarray
 
+    @classmethod
+    def of(cls, quantizer: Quantizer, entries: DataFrame) -> "VectorIndex":
+        """Store filed entries and count those of each list."""
+        entries = spool(entries, "vector-index")
+        sizes = dict(entries.groupBy("list").count().collect())
+        return cls(quantizer, entries, np.array([sizes.get(number, 0) for number in range(len(quantizer.centroids))]))
+
+    def first_copies(self, count: int) -> "VectorIndex":
+        """The entries that have one of the `count` smallest ids of all with the same vector.
+
+        Hashes are counted first, so no vector moves unless there is something to leave out.
+        """
+        if self.entries.groupBy(F.xxhash64("embedding")).count().where(F.col("count") > count).isEmpty():
+            return self
+        return self.of(self.quantizer, top_rows(self.entries, ["embedding"], ["vec_id"], count, "copy").drop("copy"))
+
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
     """`vec_id` and `embedding`, without null ids and vectors that are null, zero, or not finite throughout.
@@ -104,9 +121,7 @@ def build_index(vectors: DataFrame, max_training_rows: int = 32_768, seed: int =
     sample = lists_as_matrix(sample.toArrow().sort_by("draw")["embedding"], dimensions)
     lists = max(1, min(math.isqrt(count), len(sample) // _MIN_TRAINING_ROWS_PER_LIST))
     quantizer = Quantizer.fit(sample, lists, seed)
-    entries = spool(quantizer.file(usable), "vector-index")
-    sizes = dict(entries.groupBy("list").count().collect())
-    return VectorIndex(quantizer, entries, np.array([sizes.get(number, 0) for number in range(lists)]))
+    return VectorIndex.of(quantizer, quantizer.file(usable))
 
 
 def _rotated(vectors: np.ndarray, rotation: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

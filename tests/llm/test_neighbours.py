@@ -53,6 +53,16 @@ def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     assert tuples(nearest_neighbours(build_index(rows), rows, 20), *RESULT) == brute_force(usable, usable, 20)
 
 
+def test_copies_that_lose_every_tie_are_not_scanned_but_get_their_own_neighbours(spark):
+    vectors = {number: [3.0, -0.0 if number % 2 else 0.0] for number in range(60)} | {60: [1.0, 1.0], 61: [4.0, -9.0]}
+    rows = table(spark, VECTORS, vectors.items())
+    index = build_index(rows)
+    assert tuples(index.first_copies(4).entries, "vec_id") == [(0,), (1,), (2,), (3,), (60,), (61,)]
+    assert index.first_copies(60) is index
+    found = nearest_neighbours(index, rows, 3, SearchRules(probes=len(index.list_sizes)))
+    assert tuples(found, *RESULT) == brute_force(vectors, vectors, 3)
+
+
 def test_a_query_probes_on_until_its_result_is_full(spark):
     rows = table(spark, VECTORS, enumerate(np.random.default_rng(1).standard_normal((400, 3)).tolist()))
     found = nearest_neighbours(build_index(rows), rows.where("vec_id < 5"), 100, SearchRules(probes=1))
