@@ -1,12 +1,13 @@
 """SentencePiece encoding and decoding for merge-type (BPE) vocabularies.
 
 Tasks work through Arrow batches without a shuffle. A text is cut at the places that no piece can span, which
-leaves segments of about a word. Each distinct segment of a batch is merged once, by its `agenda`, and the
-`sentencepiece` library confirms the result before it is used.
+leaves segments of about a word. A segment that is new to its task is merged by its `agenda`, and the
+`sentencepiece` library confirms the result before it is used or remembered.
 """
 
 import os
 import re
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -26,6 +27,8 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 _SPACE = "▁"
 _IDS = pa.list_(pa.int32())
 _SEGMENTS_PER_CALL = 8
+# Merging takes up to some forty times a text's bytes, so chunks are smaller here than for other operators.
+_CHUNK_SIZE = 1 << 20
 _UNDECODED_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -33,6 +36,28 @@ class LibraryMismatch(RuntimeError):
     """The `sentencepiece` library gives another result, as it does for unigram models."""
 
 
+class KnownSegments:
+    """The ids of segments that were merged before, in at most `max_bytes`.
+
+    Frequent words come early and find room. A segment that does not is merged again in each chunk that has it.
+    """
+
+    def __init__(self, max_bytes: int = 8 << 20):
+        self._max_bytes = max_bytes
+        self._segments, self._ids = pa.array([], pa.large_string()), pa.array([], _IDS)
+
+    def ids_of(self, segments: pa.Array, merge: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+        """The ids of distinct segments, of which only the unknown ones go to `merge`."""
+        places = pc.index_in(segments, self._segments).fill_null(-1).to_numpy()
+        unknown = places < 0
+        places = np.where(unknown, len(self._segments) + unknown.cumsum() - 1, places)
+        new = segments.filter(unknown)
+        ids = pa.concat_arrays([self._ids, merge(new)])
+        if self._segments.nbytes + new.nbytes + ids.nbytes <= self._max_bytes:
+            self._segments, self._ids = pa.concat_arrays([self._segments, new]), ids
+        return ids.take(places)
+
+
 class PieceModel:
     """A vocabulary of scored pieces. It travels with the tasks, so executors need no model file."""
 
@@ -65,15 +90,11 @@ class PieceModel:
         """Read a model file, by default `DEFAULT_MODEL` in the folder that `TOKENIZER_DIR` names."""
         return cls(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes())
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. Besides every distinct segment, the batch's first text is checked whole."""
+    def encode(self, texts: pa.Array, known: KnownSegments | None = None) -> pa.ListArray:
+        """The ids of each text. Besides every segment not yet `known`, the batch's first text is checked whole."""
         texts = texts.to_pylist()
         segments = Words.from_lists(self._segmented([self.library.normalize(text).encode() for text in texts]))
-        characters, lengths = code_points(segments.vocabulary)
-        codes, distinct = pd.factorize(characters)
-        symbols = np.array([self._ids.get(chr(point), self._size + point) for point in distinct.tolist()])
-        segment_ids = self._to_ids(*self._rules.merge(symbols[codes], lengths))
-        self._confirm_segments(segments.vocabulary, segment_ids)
+        segment_ids = (known or KnownSegments()).ids_of(segments.vocabulary, self._merged)
         ids = _concatenated(segment_ids.take(segments.codes), segments.counts)
         self._confirm(texts[:1], ids[:1].to_pylist(), self.library.encode(texts[:1], num_threads=1))
         return ids
@@ -108,6 +129,14 @@ class PieceModel:
         segments = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         return as_lists(segments, np.diff(np.searchsorted(cuts, bounds)))
 
+    def _merged(self, segments: pa.Array) -> pa.ListArray:
+        characters, lengths = code_points(segments)
+        codes, distinct = pd.factorize(characters)
+        symbols = np.array([self._ids.get(chr(point), self._size + point) for point in distinct.tolist()])
+        ids = self._to_ids(*self._rules.merge(symbols[codes], lengths))
+        self._confirm_segments(segments, ids)
+        return ids
+
     def _to_ids(self, symbols: np.ndarray, counts: np.ndarray) -> pa.ListArray:
         """A character that is no piece becomes its bytes or, in a model without these, a run of them one unknown."""
         if not self._byte_ids:
@@ -144,7 +173,8 @@ class PieceModel:
 
 def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Add `ids`, the pieces of the whole `text` without begin or end ids. A null or empty text has none."""
-    return with_computed(docs, text_of(), lambda texts: [model.encode(texts)], "ids array<int>")
+    known = KnownSegments()
+    return with_computed(docs, text_of(), lambda texts: [model.encode(texts, known)], "ids array<int>", _CHUNK_SIZE)
 
 
 def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
@@ -158,12 +188,13 @@ def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
 
 def encode_and_decode(docs: DataFrame, model: PieceModel) -> DataFrame:
     """`encode` and then `decode` in one visit to Python, to see what a model will be trained to write."""
+    known = KnownSegments()
 
     def both(texts: pa.Array) -> tuple:
-        ids = model.encode(texts)
+        ids = model.encode(texts, known)
         return ids, model.decode(ids)
 
-    return with_computed(docs, text_of(), both, "ids array<int>, decoded string")
+    return with_computed(docs, text_of(), both, "ids array<int>, decoded string", _CHUNK_SIZE)
 
 
 def _concatenated(lists: pa.ListArray, counts: np.ndarray) -> pa.ListArray:

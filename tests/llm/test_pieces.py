@@ -54,3 +54,23 @@ def test_both_forms_of_the_agenda_give_the_librarys_ids(monkeypatch, model, long
     monkeypatch.setattr(agenda, "_LONGEST_SCANNED", longest_scanned)
     texts = ["".join(Random(size).choices("aaetnsh= 🦜", k=size)) for size in range(300)]
     assert model.encode(pa.array(texts)).to_pylist() == model.library.encode(texts, num_threads=1)
+
+
+@given(st.lists(st.lists(st.text("the a▁é🦜"), min_size=1, max_size=3), max_size=6), st.sampled_from([0, 100, 10_000]))
+def test_remembered_segments_change_no_ids_however_many_find_room(model, batches, max_bytes):
+    known = pieces.KnownSegments(max_bytes)
+    for texts in batches:
+        assert model.encode(pa.array(texts), known).to_pylist() == model.library.encode(texts, num_threads=1)
+
+
+def test_a_segment_is_merged_again_only_if_it_found_no_room():
+    known, merged, long = pieces.KnownSegments(200), [], "x" * 200
+
+    def lengths(segments: pa.Array) -> pa.ListArray:
+        merged.append(segments.to_pylist())
+        return pa.array([[len(segment)] for segment in merged[-1]], pa.list_(pa.int32()))
+
+    for segments in (["a", "bb"], ["ccc", "a"], [long, "bb"], ["ccc", long]):
+        ids = known.ids_of(pa.array(segments, pa.large_string()), lengths)
+        assert ids.to_pylist() == [[len(segment)] for segment in segments]
+    assert merged == [["a", "bb"], ["ccc"], [long], [long]]
