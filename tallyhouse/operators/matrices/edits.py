@@ -120,13 +120,12 @@ def _default_cells(entries: DataFrame) -> DataFrame:
         born = f"if(seq IS NULL, NULL, struct(ts, seq)) AS {axis}_born"
         return entries.where(F.col("axis") == axis).selectExpr("matrix_id", f"entry_id AS {axis}_id", born)
 
-    choices, criteria = side("choice"), side("criterion")
-    new_rows = tiled_join(choices.where("choice_born IS NOT NULL"), criteria, ["matrix_id"])
-    new_columns = tiled_join(
-        choices.where("choice_born IS NULL"), criteria.where("criterion_born IS NOT NULL"), ["matrix_id"]
-    )
+    # A new choice meets every criterion, and a stored one only the new criteria.
+    choices = side("choice").withColumn("new_choice", F.col("choice_born").isNotNull())
+    met = F.expr("if(criterion_born IS NULL, array(true), array(true, false))")
+    criteria = side("criterion").withColumn("new_choice", F.explode(met))
     at = "greatest(choice_born, criterion_born) AS at"
-    return new_rows.unionByName(new_columns).selectExpr(
+    return tiled_join(choices, criteria, ["matrix_id", "new_choice"]).selectExpr(
         *CELL, f"struct({at}, {DEFAULT_GRADE} AS value) AS grade", f"struct({at}, '' AS value) AS notes"
     )
 
