@@ -18,16 +18,27 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Adaptive execution describes the whole plan again for the event log after each stage.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For a master of `local`, where tasks are short and getting memory is much of their work.
+LOCAL_SETTINGS = {
+    # Every sort and hash table clears a whole page before its first row. With this size a task can hold 32 GB.
+    "spark.buffer.pageSize": "4m",
+    # Only Linux knows the last option.
+    "spark.driver.extraJavaOptions": "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages",
+}
+
 _RUNAWAY_ESTIMATE = 1e300
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; `settings` adds to or overrides them."""
-    builder = SparkSession.builder.appName("tallyhouse").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    defaults = RECOMMENDED_SETTINGS | (LOCAL_SETTINGS if _is_local(master or "") else {})
+    builder = SparkSession.builder.appName("tallyhouse").config(map={**defaults, **(settings or {})})
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
@@ -40,7 +51,7 @@ def shuffle_width(spark: SparkSession) -> int:
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session is in local mode, without executors of its own."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    return _is_local(spark.sparkContext.master)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -85,6 +96,10 @@ def estimated_bytes(rows: DataFrame) -> float:
     return float(amount) * 1024 ** "BKMGTPE".index(unit)
 
 
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"
+
+
 def _temporary_folder() -> str:
     folder = tempfile.mkdtemp(prefix="tallyhouse-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
