@@ -9,6 +9,8 @@ from tallyhouse.functions.text import fill, strip
 from tallyhouse.functions.times import minute_text
 from tallyhouse.operators.reminders.lookups import number_reminders
 from tallyhouse.operators.scale.ordered import running, running_sum
+from tallyhouse.operators.scale.skew import find_hot_keys
+from tallyhouse.runtime import materialize
 
 # The bot's list and search formats, its status marks, and the code points that fit one message.
 LIST_HEADER = "📋 **Your Reminders:**\n"
@@ -19,7 +21,8 @@ ACTIVE_MARK = "⏳"
 MESSAGE_WIDTH = 4000
 
 _ENTRIES_PER_BLOCK = 1024
-_AFTER_ALL_ENTRIES = 2**63 - 1
+_ENTRIES_PER_PAGED_BLOCK = 256
+_AFTER_ALL_BLOCKS = 2**63 - 1
 
 
 def active_lists(reminders: DataFrame) -> DataFrame:
@@ -33,11 +36,7 @@ def render_reports(listed: DataFrame, keys: Sequence[str], header: str = LIST_HE
     Blocks of entries are put together in parallel, but a report is one value and must fit a task.
     Use `render_pages` where a list can be too long for that.
     """
-    blocks = (
-        _entries(listed, header)
-        .groupBy(*keys, F.expr(f"n DIV {_ENTRIES_PER_BLOCK} AS block"))
-        .agg(F.count("*").alias("entries"), _joined("n", "entry").alias("body"))
-    )
+    blocks = _blocks(_entries(listed, header), keys, _ENTRIES_PER_BLOCK)
     return blocks.groupBy(*keys).agg(F.sum("entries").alias("entries"), _joined("block", "body").alias("body"))
 
 
@@ -50,30 +49,68 @@ def split_long_text(texts: DataFrame, width: int = MESSAGE_WIDTH) -> DataFrame:
     return pieces.where((F.col("piece") == 1) | (strip("body") != ""))
 
 
+def cut_into_pieces(texts: DataFrame, width: int = MESSAGE_WIDTH) -> DataFrame:
+    """Cut each `body` into as many pieces of `width` code points as it needs, numbered from 1 as `piece`."""
+    others = texts.drop("body").columns
+    pieces = texts.select(*others, F.posexplode(_cut(F.col("body"), width)).alias("piece", "body"))
+    return pieces.withColumn("piece", F.col("piece") + 1)
+
+
 def render_pages(
-    listed: DataFrame, keys: Sequence[str], header: str = LIST_HEADER, width: int = MESSAGE_WIDTH, footer: str = ""
+    listed: DataFrame,
+    keys: Sequence[str],
+    header: str = LIST_HEADER,
+    width: int = MESSAGE_WIDTH,
+    footer: str = "",
+    empty: Column | None = None,
 ) -> DataFrame:
     """The same reports as `render_reports`, cut into as many pieces of `width` code points as they need.
 
-    Running lengths tell each entry which pieces it falls in, so no report is ever held whole.
+    `n` counts from 1 without gaps. A group whose only row has `n` 0 gets the text `empty`, if that is given.
+    Entries are joined into blocks, and a report of one block is cut where it is. No longer report is ever held whole.
     """
-    entries = _entries(listed, header).select(*keys, "n", "entry")
+    blocks = materialize(_blocks(_entries(listed, header, empty), keys, _ENTRIES_PER_PAGED_BLOCK))
+    is_whole = F.expr(f"block = 0 AND entries < {_ENTRIES_PER_PAGED_BLOCK - 1}")
+    body = F.concat("body", F.when(F.col("entries") > 0, footer).otherwise(""))
+    short = cut_into_pieces(blocks.where(is_whole).select(*keys, body.alias("body")), width)
+    long = blocks.where(~is_whole)
+    return short if long.isEmpty() else short.union(_pages_of_blocks(materialize(long), keys, width, footer))
+
+
+def _pages_of_blocks(blocks: DataFrame, keys: Sequence[str], width: int, footer: str) -> DataFrame:
+    """Running lengths tell each block which pieces of its report it falls in."""
+    hot = find_hot_keys(blocks, keys, weight=F.col("entries"))
+    blocks = blocks.select(*keys, "block", "body")
     if footer:
-        entries = entries.union(entries.where("n = 1").select(*keys, F.lit(_AFTER_ALL_ENTRIES), F.lit(footer)))
-    placed = running(entries, keys, ["n"], start=running_sum(F.length("entry")).before())
-    page = f"explode(sequence(start DIV {width}, (start + length(entry) - 1) DIV {width})) AS page"
-    pages = placed.selectExpr("*", page).withColumn("skipped", F.expr(f"int(page * {width} - start)"))
-    parts = pages.withColumn("part", F.expr(f"substr(left(entry, skipped + {width}), greatest(skipped, 0) + 1)"))
-    pieces = parts.groupBy(*keys, F.expr("int(page + 1) AS piece"))
-    return pieces.agg(_joined("n", "part").alias("body"))
+        blocks = blocks.union(blocks.where("block = 0").select(*keys, F.lit(_AFTER_ALL_BLOCKS), F.lit(footer)))
+    placed = running(blocks, keys, ["block"], hot, start=running_sum(F.length("body")).before())
+    room = F.expr(f"int({width} - start % {width})")
+    cut = F.concat(F.array(F.left("body", room)), _cut(F.substr("body", room + 1), width))
+    parts = placed.select(*keys, "block", "start", F.posexplode(cut).alias("page", "part"))
+    pieces = parts.groupBy(*keys, F.expr(f"int(start DIV {width} + page + 1) AS piece"))
+    return pieces.agg(_joined("block", "part").alias("body"))
+
 
+def _cut(text: Column, width: int) -> Column:
+    """A text's runs of `width` code points, in one pass. Counting bytes spares short texts that pass."""
+    runs = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{width}}}+"), 0)
+    return F.when(F.octet_length(text).between(1, width), F.array(text)).otherwise(runs)
 
-def _entries(listed: DataFrame, header: str) -> DataFrame:
-    """Add each reminder's `entry`; the first carries the header."""
+
+def _entries(listed: DataFrame, header: str, empty: Column | None = None) -> DataFrame:
+    """Add each reminder's `entry`; the first carries the header. Rows with `n` 0 get `empty`, or else are dropped."""
     mark = F.when(F.col("completed"), COMPLETED_MARK).otherwise(ACTIVE_MARK)
-    entry = fill(ENTRY, mark=mark, minute=minute_text("created_at"))
     heading = F.when(F.col("n") == 1, fill(header)).otherwise("")
-    return listed.where("n > 0").withColumn("entry", F.concat(heading, entry))
+    entry = F.concat(heading, fill(ENTRY, mark=mark, minute=minute_text("created_at")))
+    if empty is None:
+        return listed.where("n > 0").withColumn("entry", entry)
+    return listed.withColumn("entry", F.when(F.col("n") > 0, entry).otherwise(empty))
+
+
+def _blocks(entries: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """The `body` and number of `entries` of each `block` of up to `size` consecutive entries."""
+    blocks = entries.groupBy(*keys, F.expr(f"n DIV {size} AS block"))
+    return blocks.agg(F.expr("count_if(n > 0) AS entries"), _joined("n", "entry").alias("body"))
 
 
 def _joined(order: str, text: str) -> Column:

@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import fill
 from tallyhouse.functions.times import minute_text
-from tallyhouse.operators.reminders.digests import LIST_HEADER, MESSAGE_WIDTH, SEARCH_HEADER, render_pages
+from tallyhouse.operators.reminders.digests import (
+    LIST_HEADER,
+    MESSAGE_WIDTH,
+    SEARCH_HEADER,
+    cut_into_pieces,
+    render_pages,
+)
 from tallyhouse.operators.reminders.replay import ADD, COMPLETE, DELETE, SEARCH, CommandReplay
-from tallyhouse.runtime import materialize
 
 # The bot's reply formats: to changes by command and status, to lists by view, to statistics and to searches.
 _NOT_A_NUMBER = "❌ Please provide a valid reminder ID (number)."
@@ -59,23 +64,20 @@ def replies(replay: CommandReplay, width: int = MESSAGE_WIDTH) -> DataFrame:
     """One reply to every command of the replay, from the table as it stood at that command.
 
     A row has the command's `seq` and `chat_id`, and the `body` of one `piece` of the reply. Pieces count from 1 and
-    have at most `width` code points, so each can be sent and no list is ever held whole.
+    have at most `width` code points, so each can be sent and no long list is ever held whole.
     """
-    listed, found = materialize(replay.list_replies()), materialize(replay.search_replies())
+    keys = ["seq", "chat_id"]
     change = _chosen(CHANGE_REPLIES, F.concat_ws(" ", "command", "status"), minute=minute_text("ts"))
     short = [
         (replay.outcomes(), change),
         (replay.stats_replies(), fill(STATS_REPLY)),
-        (listed.where("n = 0"), _chosen(EMPTY_LIST_REPLIES, F.col("shown"))),
-        (found.where("n = 0"), fill(NO_MATCH_REPLY)),
         (replay.commands_named(SEARCH).where("args = ''"), F.lit(NO_TERM_REPLY)),
     ]
-    bodies = reduce(DataFrame.union, (rows.select("seq", "chat_id", body.alias("body")) for rows, body in short))
-    cut = f"piece -> struct(piece, substr(body, (piece - 1) * {width} + 1, {width}) AS body)"
-    pieces = f"inline(transform(sequence(1, int(ceil(length(body) / {width}))), {cut}))"
-    lists = render_pages(listed, ["seq", "chat_id"], LIST_HEADER, width, LIST_FOOTER)
-    searches = render_pages(found, ["seq", "chat_id"], SEARCH_HEADER, width)
-    return bodies.selectExpr("seq", "chat_id", pieces).union(lists).union(searches)
+    bodies = reduce(DataFrame.union, (rows.select(*keys, body.alias("body")) for rows, body in short))
+    empty_list = _chosen(EMPTY_LIST_REPLIES, F.col("shown"))
+    lists = render_pages(replay.list_replies(), keys, LIST_HEADER, width, LIST_FOOTER, empty_list)
+    searches = render_pages(replay.search_replies(), keys, SEARCH_HEADER, width, empty=fill(NO_MATCH_REPLY))
+    return cut_into_pieces(bodies, width).union(lists).union(searches)
 
 
 def _chosen(formats: Mapping[str, str], key: Column, **values: Column) -> Column:

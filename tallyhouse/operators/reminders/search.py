@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import strip
 from tallyhouse.functions.wildcards import literal_runs, longest_literal, term_regex, trigrams
-from tallyhouse.operators.scale.skew import MAX_BROADCAST_KEYS, find_hot_keys, salted_join, tiled_join
+from tallyhouse.operators.scale.skew import MAX_BROADCAST_KEYS, broadcast_if_few, find_hot_keys, salted_join, tiled_join
 from tallyhouse.runtime import materialize
 
 # Up to this many terms in a chat, trying each on every text is cheaper than indexing the texts.
@@ -18,6 +18,19 @@ MAX_SCANNED_TERMS = 256
 # A task that trims matches holds about this many before it sorts them.
 _HELD_MATCHES = 1_000_000
 
+# The share of texts that tells which trigrams are rare. Any trigram of a term leads to all its matches.
+_COUNTED_TEXTS = 0.05
+
+
+def with_patterns(requests: DataFrame) -> DataFrame:
+    """The requests whose `term` is not blank, with the `literal` and `regex` that `fits_pattern` tries."""
+    return _with_needles(requests).select(*requests.columns, *_pattern())
+
+
+def fits_pattern(lower_text: Column) -> Column:
+    """Whether a text in lower case fits the term that the row's `literal` and `regex` stand for."""
+    return F.contains(lower_text, F.col("literal")) & (F.isnull("regex") | F.rlike(lower_text, F.col("regex")))
+
 
 def find_matches(
     requests: DataFrame, reminders: DataFrame, max_scanned_terms: int = MAX_SCANNED_TERMS, **per_search: Column
@@ -31,7 +44,7 @@ def find_matches(
     In a chat with many terms, a term meets only the texts that contain its rarest trigram. All
     other terms are tried on every text of their chat.
     """
-    asked = requests.withColumn("needle", F.lower(strip("term"))).where("needle <> '' AND chat_id IS NOT NULL")
+    asked = _with_needles(requests)
     hot = find_hot_keys(asked, ["chat_id"])
     aggregates = (column.alias(name) for name, column in per_search.items())
     distinct = asked.groupBy("chat_id", "needle").agg(F.min("seq").alias("search"), *aggregates)
@@ -40,8 +53,7 @@ def find_matches(
     searches = materialize(
         salted_join(distinct, load, ["chat_id"], hot=hot).select(
             *distinct.columns,
-            longest_literal("needle").alias("literal"),
-            F.when(F.size(literal_runs("needle")) > 1, term_regex("needle")).alias("regex"),
+            *_pattern(),
             F.when(F.col("busy") & (F.size(grams) > 0), grams).alias("grams"),
         )
     )
@@ -54,7 +66,7 @@ def find_matches(
     candidates = tiled_join(texts, tests.where("grams IS NULL").drop("grams"), ["chat_id"])
     if indexed_count:
         candidates = candidates.unionByName(_sharing_rarest_trigram(tests.where("grams IS NOT NULL"), texts))
-    matches = candidates.where("contains(text, literal) AND (regex IS NULL OR text RLIKE regex)")
+    matches = candidates.where(fits_pattern(F.col("text")))
     numbered = salted_join(asked, searches.select("chat_id", "needle", "search"), ["chat_id", "needle"], hot=hot)
     return numbered.drop("needle"), matches.drop("chat_id", "text", "literal", "regex")
 
@@ -69,14 +81,26 @@ def drop_outranked(matches: DataFrame, limit: Column, lasting: Column) -> DataFr
     return marked.mapInArrow(_trim_batches, marked.schema).drop("limit", "lasting")
 
 
+def _with_needles(requests: DataFrame) -> DataFrame:
+    return requests.withColumn("needle", F.lower(strip("term"))).where("needle <> '' AND chat_id IS NOT NULL")
+
+
+def _pattern() -> list[Column]:
+    regex = F.when(F.size(literal_runs("needle")) > 1, term_regex("needle"))
+    return [longest_literal("needle").alias("literal"), regex.alias("regex")]
+
+
 def _sharing_rarest_trigram(searches: DataFrame, texts: DataFrame) -> DataFrame:
     gram, search = ["chat_id", "gram"], searches.drop("grams").columns
     wanted = searches.select(*search, F.explode("grams").alias("gram"))
-    searched = salted_join(texts, searches.select("chat_id").distinct(), ["chat_id"], "left_semi")
-    postings = materialize(searched.select("chat_id", "id", F.explode(trigrams("text")).alias("gram")))
-    counted = salted_join(wanted, postings.groupBy(*gram).count(), gram, "left")
-    anchors = counted.groupBy(*search).agg(F.expr("min(struct(count, gram)).gram AS gram"))
-    return tiled_join(postings, materialize(anchors), gram).drop(*gram).join(texts, "id")
+    searched = texts.join(broadcast_if_few(searches.select("chat_id").distinct()), "chat_id", "left_semi")
+    posting = ["chat_id", "id", F.explode(trigrams("text")).alias("gram")]
+    counts = searched.sample(_COUNTED_TEXTS, seed=0).select(*posting).groupBy(*gram).count()
+    counted = salted_join(wanted, counts, gram, "left")
+    anchors = materialize(counted.groupBy(*search).agg(F.expr("min(struct(count, gram)).gram AS gram")))
+    in_use = broadcast_if_few(anchors.select(F.xxhash64(*gram).alias("anchor")))
+    postings = materialize(searched.select(*posting).join(in_use, F.xxhash64(*gram) == F.col("anchor"), "left_semi"))
+    return tiled_join(postings, anchors, gram).drop(*gram).join(texts, "id")
 
 
 def _trim_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,7 @@ turns, and one ordered pass gives each span the range of turns that it covers.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.scale.ordered import Order, numbered, running, running_count, running_sum, top_rows
@@ -46,6 +46,20 @@ def top_valid_at(requests: DataFrame, spans: DataFrame, keys: Sequence[str], ord
     return _with_unanswered(top_rows(offered, ["seq"], order, count, "n").drop("node"), turns)
 
 
+def compared_at(requests: DataFrame, spans: DataFrame, keys: Sequence[str], order: Order, wanted: Column) -> DataFrame:
+    """Like `valid_at`, for small keys and only the spans that are `wanted` by each request.
+
+    All pairs of a key are compared in one task. That takes a single shuffle, but is not for `crowded_keys`.
+    """
+    renamed = {name: f"_span_{name}" for name in keys}
+    same_key = F.expr(" AND ".join(f"{name} = {other}" for name, other in renamed.items()))
+    valid = F.expr("(since IS NULL OR since < struct(ts, seq)) AND (until IS NULL OR until > struct(ts, seq))")
+    pairs = requests.join(spans.withColumnsRenamed(renamed), same_key & valid & wanted, "left")
+    place = F.row_number().over(Window.partitionBy("seq", *keys).orderBy(*order))
+    placed = pairs.withColumn("n", F.when(same_key, place).otherwise(0).cast("long"))
+    return placed.drop(*renamed.values(), "since", "until")
+
+
 def _number_turns(requests: DataFrame, spans: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Requests with `turn` and `valid_spans`; spans that cover any with `first_turn` and `last_turn`."""
     request = f"struct({', '.join(name for name in requests.columns if name not in keys)}) AS request"
