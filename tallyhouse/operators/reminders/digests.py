@@ -1,7 +1,10 @@
 """Lists of reminders as chat messages."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from tallyhouse.functions.text import fill, strip
 from tallyhouse.functions.times import minute_text
 from tallyhouse.operators.reminders.lookups import number_reminders
 from tallyhouse.operators.scale.ordered import running, running_sum
-from tallyhouse.operators.scale.skew import find_hot_keys
+from tallyhouse.operators.scale.skew import broadcast_if_few, find_hot_keys
 from tallyhouse.runtime import materialize
 
 # The bot's list and search formats, its status marks, and the code points that fit one message.
@@ -67,14 +70,22 @@ def render_pages(
     """The same reports as `render_reports`, cut into as many pieces of `width` code points as they need.
 
     `n` counts from 1 without gaps. A group whose only row has `n` 0 gets the text `empty`, if that is given.
-    Entries are joined into blocks, and a report of one block is cut where it is. No longer report is ever held whole.
+    Entries that arrive in order, as they do from a window, are joined into blocks without a shuffle, and a report of
+    one block is cut where it is. Any other order gives the same pieces. No longer report is ever held whole.
     """
-    blocks = materialize(_blocks(_entries(listed, header, empty), keys, _ENTRIES_PER_PAGED_BLOCK))
-    is_whole = F.expr(f"block = 0 AND entries < {_ENTRIES_PER_PAGED_BLOCK - 1}")
+    blocks = materialize(_blocks_in_place(_entries(listed, header, empty), keys))
+    continued = materialize(blocks.where("block > 1").select(F.xxhash64(*keys).alias("_report")).distinct())
+    if continued.isEmpty():
+        return _pages_of_reports(blocks, keys, width, footer)
+    continued, is_continued = broadcast_if_few(continued), F.xxhash64(*keys) == F.col("_report")
+    short = _pages_of_reports(blocks.join(continued, is_continued, "left_anti"), keys, width, footer)
+    long = materialize(blocks.join(continued, is_continued, "left_semi"))
+    return short.union(_pages_of_blocks(long, keys, width, footer))
+
+
+def _pages_of_reports(reports: DataFrame, keys: Sequence[str], width: int, footer: str) -> DataFrame:
     body = F.concat("body", F.when(F.col("entries") > 0, footer).otherwise(""))
-    short = cut_into_pieces(blocks.where(is_whole).select(*keys, body.alias("body")), width)
-    long = blocks.where(~is_whole)
-    return short if long.isEmpty() else short.union(_pages_of_blocks(materialize(long), keys, width, footer))
+    return cut_into_pieces(reports.select(*keys, body.alias("body")), width)
 
 
 def _pages_of_blocks(blocks: DataFrame, keys: Sequence[str], width: int, footer: str) -> DataFrame:
@@ -82,11 +93,11 @@ def _pages_of_blocks(blocks: DataFrame, keys: Sequence[str], width: int, footer:
     hot = find_hot_keys(blocks, keys, weight=F.col("entries"))
     blocks = blocks.select(*keys, "block", "body")
     if footer:
-        blocks = blocks.union(blocks.where("block = 0").select(*keys, F.lit(_AFTER_ALL_BLOCKS), F.lit(footer)))
+        blocks = blocks.union(blocks.where("block = 1").select(*keys, F.lit(_AFTER_ALL_BLOCKS), F.lit(footer)))
     placed = running(blocks, keys, ["block"], hot, start=running_sum(F.length("body")).before())
     room = F.expr(f"int({width} - start % {width})")
     cut = F.concat(F.array(F.left("body", room)), _cut(F.substr("body", room + 1), width))
-    parts = placed.select(*keys, "block", "start", F.posexplode(cut).alias("page", "part"))
+    parts = placed.select(*keys, "block", "start", F.posexplode(cut).alias("page", "part")).where("part <> ''")
     pieces = parts.groupBy(*keys, F.expr(f"int(start DIV {width} + page + 1) AS piece"))
     return pieces.agg(_joined("block", "part").alias("body"))
 
@@ -113,5 +124,25 @@ def _blocks(entries: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     return blocks.agg(F.expr("count_if(n > 0) AS entries"), _joined("n", "entry").alias("body"))
 
 
+def _blocks_in_place(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like `_blocks`, for the consecutive entries that lie side by side in a task. `block` is the first one's `n`."""
+    rows = entries.select(*keys, F.col("n").cast("long").alias("block"), F.expr("coalesce(entry, '') AS body"))
+    return rows.mapInArrow(_join_neighbours, rows.schema.toNullable().add("entries", "long"))
+
+
+def _join_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        *keys, places, texts = batch.columns
+        n = places.to_numpy()
+        continues = (n[1:] == n[:-1] + 1) & (n[1:] % _ENTRIES_PER_PAGED_BLOCK != 0)
+        for key in keys:
+            continues &= np.diff(key.dictionary_encode(null_encoding="encode").indices.to_numpy()) == 0
+        bounds = np.flatnonzero(np.r_[True, ~continues, True])
+        bodies = pc.binary_join(pa.ListArray.from_arrays(bounds, texts), pa.scalar("", texts.type))
+        entries = pa.array(np.where(n[bounds[:-1]] > 0, np.diff(bounds), 0))
+        firsts = batch.drop_columns("body").take(bounds[:-1])
+        yield firsts.append_column("body", bodies).append_column("entries", entries)
+
+
 def _joined(order: str, text: str) -> Column:
     return F.expr(f"array_join(sort_array(collect_list(struct({order}, {text}))).{text}, '')")

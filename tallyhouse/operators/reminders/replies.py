@@ -1,8 +1,10 @@
 """What the reminder bot writes back to each command on its table."""
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,6 +61,8 @@ STATS_REPLY = (
 NO_TERM_REPLY = "❌ Please provide search text.\nUsage: `/remindersearch groceries`"
 NO_MATCH_REPLY = "🔍 **No reminders found matching '{term}'**\n\nTry a different search term or add a new reminder."
 
+_KEYS = ["seq", "chat_id"]
+
 
 def replies(replay: CommandReplay, width: int = MESSAGE_WIDTH) -> DataFrame:
     """One reply to every command of the replay, from the table as it stood at that command.
@@ -66,18 +70,37 @@ def replies(replay: CommandReplay, width: int = MESSAGE_WIDTH) -> DataFrame:
     A row has the command's `seq` and `chat_id`, and the `body` of one `piece` of the reply. Pieces count from 1 and
     have at most `width` code points, so each can be sent and no long list is ever held whole.
     """
-    keys = ["seq", "chat_id"]
-    change = _chosen(CHANGE_REPLIES, F.concat_ws(" ", "command", "status"), minute=minute_text("ts"))
-    short = [
-        (replay.outcomes(), change),
-        (replay.stats_replies(), fill(STATS_REPLY)),
-        (replay.commands_named(SEARCH).where("args = ''"), F.lit(NO_TERM_REPLY)),
-    ]
-    bodies = reduce(DataFrame.union, (rows.select(*keys, body.alias("body")) for rows, body in short))
-    empty_list = _chosen(EMPTY_LIST_REPLIES, F.col("shown"))
-    lists = render_pages(replay.list_replies(), keys, LIST_HEADER, width, LIST_FOOTER, empty_list)
-    searches = render_pages(replay.search_replies(), keys, SEARCH_HEADER, width, empty=fill(NO_MATCH_REPLY))
-    return cut_into_pieces(bodies, width).union(lists).union(searches)
+    no_term = _worded(replay.commands_named(SEARCH).where("args = ''"), F.lit(NO_TERM_REPLY), width)
+    replay.prepare_answers()
+    # Each kind of reply takes a chain of jobs, many of them too small to keep a cluster busy alone.
+    with ThreadPoolExecutor() as pool:
+        kinds = [
+            pool.submit(inheritable_thread_target(no_term.sparkSession)(kind), replay, width)
+            for kind in (_changes, _statistics, _lists, _searches)
+        ]
+    return reduce(DataFrame.union, (kind.result() for kind in kinds)).union(no_term)
+
+
+def _lists(replay: CommandReplay, width: int) -> DataFrame:
+    empty = _chosen(EMPTY_LIST_REPLIES, F.col("shown"))
+    return render_pages(replay.list_replies(), _KEYS, LIST_HEADER, width, LIST_FOOTER, empty)
+
+
+def _searches(replay: CommandReplay, width: int) -> DataFrame:
+    return render_pages(replay.search_replies(), _KEYS, SEARCH_HEADER, width, empty=fill(NO_MATCH_REPLY))
+
+
+def _changes(replay: CommandReplay, width: int) -> DataFrame:
+    outcomes = replay.outcomes().withColumn("verdict", F.concat_ws(" ", "command", "status"))
+    return _worded(outcomes, _chosen(CHANGE_REPLIES, F.col("verdict"), minute=minute_text("ts")), width)
+
+
+def _statistics(replay: CommandReplay, width: int) -> DataFrame:
+    return _worded(replay.stats_replies(), fill(STATS_REPLY), width)
+
+
+def _worded(rows: DataFrame, body: Column, width: int) -> DataFrame:
+    return cut_into_pieces(rows.select(*_KEYS, body.alias("body")), width)
 
 
 def _chosen(formats: Mapping[str, str], key: Column, **values: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import strip
 from tallyhouse.functions.wildcards import literal_runs, longest_literal, term_regex, trigrams
 from tallyhouse.operators.scale.skew import MAX_BROADCAST_KEYS, broadcast_if_few, find_hot_keys, salted_join, tiled_join
-from tallyhouse.runtime import materialize
+from tallyhouse.runtime import materialize, shuffle_width
 
 # Up to this many terms in a chat, trying each on every text is cheaper than indexing the texts.
 MAX_SCANNED_TERMS = 256
@@ -21,6 +21,10 @@ _HELD_MATCHES = 1_000_000
 # The share of texts that tells which trigrams are rare. Any trigram of a term leads to all its matches.
 _COUNTED_TEXTS = 0.05
 
+# Indexed terms are broadcast up to this many bytes, counting this much for each beside its pattern.
+_MAX_BROADCAST_BYTES = 16 << 20
+_BYTES_PER_TERM = 200
+
 
 def with_patterns(requests: DataFrame) -> DataFrame:
     """The requests whose `term` is not blank, with the `literal` and `regex` that `fits_pattern` tries."""
@@ -98,6 +102,11 @@ def _sharing_rarest_trigram(searches: DataFrame, texts: DataFrame) -> DataFrame:
     counts = searched.sample(_COUNTED_TEXTS, seed=0).select(*posting).groupBy(*gram).count()
     counted = salted_join(wanted, counts, gram, "left")
     anchors = materialize(counted.groupBy(*search).agg(F.expr("min(struct(count, gram)).gram AS gram")))
+    size = F.sum(F.octet_length(F.concat_ws("", "literal", "regex")) + _BYTES_PER_TERM)
+    if anchors.agg(size).first()[0] <= _MAX_BROADCAST_BYTES:
+        # The terms come to the texts, so neither trigrams nor pairs of a term and a text are shuffled.
+        spread = searched.repartition(shuffle_width(texts.sparkSession), "id")
+        return spread.withColumn("gram", F.explode(trigrams("text"))).join(F.broadcast(anchors), gram).drop("gram")
     in_use = broadcast_if_few(anchors.select(F.xxhash64(*gram).alias("anchor")))
     postings = materialize(searched.select(*posting).join(in_use, F.xxhash64(*gram) == F.col("anchor"), "left_semi"))
     return tiled_join(postings, anchors, gram).drop(*gram).join(texts, "id")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.scale.ordered import Order, numbered, running, running_count, running_sum, top_rows
 from tallyhouse.operators.scale.skew import explode_range, find_hot_keys, salted_join
-from tallyhouse.runtime import materialize
+from tallyhouse.runtime import materialize, shuffle_width
 
 # Turn t is leaf 2^62 + t of a binary tree in which node n has the children 2n and 2n + 1.
 _FIRST_LEAF = 2**62
@@ -54,6 +54,8 @@ def compared_at(requests: DataFrame, spans: DataFrame, keys: Sequence[str], orde
     renamed = {name: f"_span_{name}" for name in keys}
     same_key = F.expr(" AND ".join(f"{name} = {other}" for name, other in renamed.items()))
     valid = F.expr("(since IS NULL OR since < struct(ts, seq)) AND (until IS NULL OR until > struct(ts, seq))")
+    # The explicit number keeps adaptive execution from merging tasks whose few rows make many pairs.
+    requests = requests.repartition(shuffle_width(requests.sparkSession), *keys)
     pairs = requests.join(spans.withColumnsRenamed(renamed), same_key & valid & wanted, "left")
     place = F.row_number().over(Window.partitionBy("seq", *keys).orderBy(*order))
     placed = pairs.withColumn("n", F.when(same_key, place).otherwise(0).cast("long"))

@@ -37,7 +37,7 @@ def run_reminder_bot(
 
     def step(batch: Batch) -> None:
         messages = webhooks.text_messages(batch.rows)
-        replay = CommandReplay(store.rows_near(messages, ids_named(messages)), messages, store.last_id)
+        replay = CommandReplay(store.rows_near(messages, ids_named(messages)), messages, store.last_id, columnar=False)
         changed = materialize(replay.changed_rows())
         changes = {
             **store.upserts(changed.where("NOT removed").drop("removed"), changed.where("removed")),

@@ -146,6 +146,54 @@ def test_broad_terms_in_a_busy_chat_store_about_as_many_rows_as_they_answer(spar
     assert max(stored_matches) <= 9 * len(expected)
 
 
+def test_terms_too_many_to_broadcast_find_the_same_matches(spark, monkeypatch):
+    monkeypatch.setattr(search, "_MAX_BROADCAST_BYTES", 0)
+    stored = [reminder(number, text=f"Task {number}") for number in range(40)]
+    calls = log({"chat_id": 1, "term": f"task {number}"} for number in range(6))
+    expected = [(call["seq"], row["id"]) for call in calls for row in stored if call["term"] in row["text"].lower()]
+    requests = frame(spark, calls, REMINDER_LOOKUPS).select("seq", "chat_id", "term")
+    asked, matches = search.find_matches(requests, frame(spark, stored, REMINDERS), 3)
+    assert tuples(asked.join(matches, "search"), "seq", "id") == expected
+
+
+def test_a_busy_chat_is_searched_whole_only_where_the_latest_adds_leave_doubt(spark, split_hot_keys, monkeypatch):
+    searched_whole = set()
+
+    def recorded(requests, *arguments, **per_search):
+        searched_whole.update(tuples(requests, "chat_id", "term"))
+        return search.find_matches(requests, *arguments, **per_search)
+
+    monkeypatch.setattr(replay_module, "find_matches", recorded)
+    monkeypatch.setattr(replay_module, "_STRETCH", 32, raising=False)
+    stored = [reminder(1, 1, text="milk and tea"), reminder(2, 2, text="milk", created_at=at(10**6))]
+    turns = []
+    for number in range(200):
+        chat_id = number % 2 + 1
+        turns.append((chat_id, f"/reminderadd Milk {'and tea' if number % 24 == 0 else number}"))
+        if number % 7 == 0:
+            turns.append((chat_id, f"/reminder{'delete' if number % 3 else 'complete'} {number + 1}"))
+        if number > 40 and number % 15 == 0:
+            turns += [(chat_id, f"/remindersearch {term}") for term in ("milk", "m_lk", "tea", "rice")]
+    messages = frame(spark, log({"chat_id": chat_id, "text": text} for chat_id, text in turns), MESSAGES)
+    _, answers = run_commands(stored, records(extract_commands(messages)))
+    found = CommandReplay(frame(spark, stored, REMINDERS), messages).search_replies()
+    assert_same_rows(found.select("seq", "n", "id", "completed"), answers["remindersearch"])
+    assert searched_whole == {(1, "tea"), (1, "rice"), (2, "milk"), (2, "m_lk"), (2, "tea"), (2, "rice")}
+
+
+def test_lists_that_arrive_in_order_are_paged_in_place_and_others_get_the_same_pages(spark):
+    listed = spark.range(60, numPartitions=4).selectExpr(
+        "id DIV 5 AS chat_id", "id % 5 + 1 AS n", "id", "'task' AS text", "false AS completed"
+    )
+    listed = listed.withColumn("created_at", F.lit(at(0)))
+    pages = digests.render_pages(listed, ["chat_id"], width=50, footer="end")
+    tasks = tuples(pages.withColumn("task", F.spark_partition_id()), "chat_id", "task")
+    assert set(tasks) == {(chat_id, chat_id // 3) for chat_id in range(12)}
+    # Here entry 1 of one chat is followed by entry 2 of another.
+    mixed = materialize(listed.coalesce(1).sortWithinPartitions("n", "chat_id"))
+    assert_same_rows(digests.render_pages(mixed, ["chat_id"], width=50, footer="end"), pages)
+
+
 def test_replies_of_every_kind_are_cut_into_pieces_that_fit(spark):
     turns = [f"/reminderadd {'🎂' * 250}", "/reminderlist", "/remindersearch 🎂"]
     messages = frame(spark, log({"chat_id": 1, "text": text} for text in turns), MESSAGES)
