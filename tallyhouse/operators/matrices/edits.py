@@ -8,10 +8,20 @@ place instead of a choice, are followed step by step; see `reordering`.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.matrices.model import CELL, CHOICE, CRITERION, DEFAULT_GRADE, ENTRY, Matrices
+from tallyhouse.operators.matrices.model import (
+    CELL,
+    CHOICE,
+    CRITERION,
+    DEFAULT_GRADE,
+    ENTRY,
+    MATRIX,
+    Matrices,
+    pair_count,
+)
 from tallyhouse.operators.matrices.reordering import LIST, STEPS_PER_PASS, reorder
+from tallyhouse.operators.scale.groups import Groups, join_for, measure_groups
 from tallyhouse.operators.scale.ordered import numbered, running, running_count, running_max, running_sum
-from tallyhouse.operators.scale.skew import tiled_join
+from tallyhouse.operators.scale.skew import HotKeys, tiled_join
 from tallyhouse.runtime import materialize
 from tallyhouse.schemas import LOG_ORDER
 
@@ -38,12 +48,12 @@ def apply_edits(matrices: Matrices, edits: DataFrame, steps_per_pass: int = STEP
     cells; a move swaps neighbouring choices. Edits that find nothing to act on do nothing. Filter
     the log with `edits_of` to apply only some kinds.
     """
-    return _edited(matrices, edits, steps_per_pass).without_orphans()
+    return _edited(matrices, edits, steps_per_pass, keep_orphans=False)
 
 
 def extend_matrices(matrices: Matrices, edits: DataFrame) -> Matrices:
     """Apply only the adds. Stored cells stay, orphans too, unless a new entry's default cell replaces them."""
-    return _edited(matrices, edits_of(edits, *ADD_OPS), STEPS_PER_PASS)
+    return _edited(matrices, edits_of(edits, *ADD_OPS), STEPS_PER_PASS, keep_orphans=True)
 
 
 def upsert_cells(cells: DataFrame, edits: DataFrame) -> DataFrame:
@@ -64,10 +74,17 @@ def prune_matrices(matrices: Matrices, edits: DataFrame) -> Matrices:
     return Matrices.from_entries(entries, cells.select(*matrices.cells.columns))
 
 
-def _edited(matrices: Matrices, edits: DataFrame, steps_per_pass: int) -> Matrices:
-    entries = reorder(_list_timeline(matrices, edits), steps_per_pass)
-    writes = _cell_writes(edits).unionByName(_default_cells(entries))
-    return Matrices.from_entries(entries, _last_writes(matrices.cells, writes))
+def _edited(matrices: Matrices, edits: DataFrame, steps_per_pass: int, keep_orphans: bool) -> Matrices:
+    def final_cells(hot: HotKeys, entries: DataFrame, cells: DataFrame, writes: DataFrame) -> DataFrame:
+        written = Matrices.from_entries(entries, _last_writes(cells, writes))
+        return (written if keep_orphans else written.without_orphans(join_for(hot))).cells
+
+    lists = measure_groups(MATRIX, matrices.entries(), edits_of(edits, *ADD_OPS, *DELETE_OPS, *MOVE_OPS))
+    entries = reorder(_list_timeline(matrices, edits, lists), lists, steps_per_pass)
+    writes, new_pairs = _cell_writes(edits), f"{pair_count()} - {pair_count('seq IS NULL')}"
+    grids = measure_groups(MATRIX, entries, matrices.cells, writes, generated=new_pairs)
+    cells = grids.run(final_cells, entries, matrices.cells, writes.unionByName(_default_cells(entries)))
+    return Matrices.from_entries(entries, cells)
 
 
 def _entry_edits(edits: DataFrame) -> DataFrame:
@@ -82,27 +99,33 @@ def _entry_edits(edits: DataFrame) -> DataFrame:
     return named.where("entry_id IS NOT NULL").distinct()
 
 
-def _list_timeline(matrices: Matrices, edits: DataFrame) -> DataFrame:
+def _list_timeline(matrices: Matrices, edits: DataFrame, lists: Groups) -> DataFrame:
     """Stored entries and the adds, deletes and moves that take effect, in the form that `reorder` takes.
 
     Stored entries count as adds before the log. An add and the delete that undoes it share a `life`.
     """
-    stored = matrices.entries().withColumn("growth", F.lit(1))
+    moves = edits_of(edits, *MOVE_OPS).selectExpr(
+        "matrix_id", "'choice' AS axis", "ts", "seq", "0 AS growth", "bigint(position) - int(op = 'move_up') AS upper"
+    )
+    return lists.run(_in_effect, matrices.entries(), _entry_edits(edits), moves.where("upper >= 0").distinct())
+
+
+def _in_effect(hot: HotKeys, stored: DataFrame, entry_edits: DataFrame, moves: DataFrame) -> DataFrame:
     followed = running(
-        stored.unionByName(_entry_edits(edits), allowMissingColumns=True),
+        stored.withColumn("growth", F.lit(1)).unionByName(entry_edits, allowMissingColumns=True),
         ENTRY,
         LOG_ORDER,
+        # The entries of a hot matrix are seldom hot themselves, so they are measured anew.
+        None if hot else hot,
         previous=running_max(F.struct("ts", "seq", "growth")).before(),
         life=running_count(F.expr("growth < 0")).before(),
     )
     effective = followed.where("growth <> coalesce(previous.growth, -1)").drop("previous")
-    moves = edits_of(edits, *MOVE_OPS).selectExpr(
-        "matrix_id", "'choice' AS axis", "ts", "seq", "0 AS growth", "bigint(position) - int(op = 'move_up') AS upper"
-    )
     counted = running(
-        effective.unionByName(moves.where("upper >= 0").distinct(), allowMissingColumns=True),
+        effective.unionByName(moves, allowMissingColumns=True),
         LIST,
         [*LOG_ORDER, "position", "entry_id"],
+        hot,
         length=running_sum("growth"),
         place=running_count(F.expr("growth > 0")).before(),
         step=running_count(F.expr("growth <= 0")).before(),
@@ -124,20 +147,18 @@ def _default_cells(entries: DataFrame) -> DataFrame:
     choices = side("choice").withColumn("new_choice", F.col("choice_born").isNotNull())
     met = F.expr("if(criterion_born IS NULL, array(true), array(true, false))")
     criteria = side("criterion").withColumn("new_choice", F.explode(met))
-    at = "greatest(choice_born, criterion_born) AS at"
-    return tiled_join(choices, criteria, ["matrix_id", "new_choice"]).selectExpr(
-        *CELL, f"struct({at}, {DEFAULT_GRADE} AS value) AS grade", f"struct({at}, '' AS value) AS notes"
+    pairs = tiled_join(choices, criteria, ["matrix_id", "new_choice"])
+    return pairs.withColumn("at", F.greatest("choice_born", "criterion_born")).selectExpr(
+        *CELL, "at.*", "true AS sets_grade", "true AS sets_notes", f"{DEFAULT_GRADE} AS grade", "'' AS notes"
     )
 
 
 def _cell_writes(edits: DataFrame) -> DataFrame:
-    """Each field as `struct(at, value)` where the edit sets it, and null where it does not."""
+    """The grade and note edits, each saying which of the two fields it sets."""
     sets = edits_of(edits, *CELL_OPS).dropna(subset=CELL)
-    fields = (
-        f"if(op = 'set_{field}', struct(struct(ts, seq) AS at, {field} AS value), NULL) AS {field}"
-        for field in ("grade", "notes")
+    return sets.selectExpr(
+        *CELL, "ts", "seq", "op = 'set_grade' AS sets_grade", "op = 'set_notes' AS sets_notes", "grade", "notes"
     )
-    return sets.selectExpr(*CELL, *fields)
 
 
 def _last_writes(cells: DataFrame, writes: DataFrame) -> DataFrame:
@@ -145,5 +166,9 @@ def _last_writes(cells: DataFrame, writes: DataFrame) -> DataFrame:
     stored = cells.selectExpr(
         *CELL, *(f"struct({before_log}, {field} AS value) AS {field}" for field in ("grade", "notes"))
     )
-    merged = stored.unionByName(writes).groupBy(*CELL)
+    fields = (
+        f"if(sets_{field}, struct(struct(ts, seq) AS at, {field} AS value), NULL) AS {field}"
+        for field in ("grade", "notes")
+    )
+    merged = stored.unionByName(writes.selectExpr(*CELL, *fields)).groupBy(*CELL)
     return merged.agg(F.expr("max(grade).value AS grade"), F.expr("max(notes).value AS notes"))

@@ -5,8 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.scale.skew import salted_join, tiled_join
+from tallyhouse.operators.scale.groups import Join, join_for, measure_groups
+from tallyhouse.operators.scale.skew import HotKeys, salted_join, tiled_join
 
+MATRIX = ["matrix_id"]
 CHOICE = ["matrix_id", "choice_id"]
 CRITERION = ["matrix_id", "criterion_id"]
 CELL = ["matrix_id", "choice_id", "criterion_id"]
@@ -53,13 +55,13 @@ class Matrices:
 
         return listed(self.choices, "choice").union(listed(self.criteria, "criterion"))
 
-    def live_cells(self) -> DataFrame:
+    def live_cells(self, join: Join = DataFrame.join) -> DataFrame:
         """The cells whose choice and criterion both exist."""
-        live = self.cells.join(self.criteria, CRITERION, "left_semi").join(self.choices, CHOICE, "left_semi")
+        live = join(join(self.cells, self.criteria, CRITERION, "left_semi"), self.choices, CHOICE, "left_semi")
         return live.select(*CELL, "grade", "notes")
 
-    def without_orphans(self) -> "Matrices":
-        return Matrices(self.choices, self.criteria, self.live_cells())
+    def without_orphans(self, join: Join = DataFrame.join) -> "Matrices":
+        return Matrices(self.choices, self.criteria, self.live_cells(join))
 
     def labelled_choices(self) -> DataFrame:
         return self.choices.selectExpr(*CHOICE, "name AS choice_name", "position AS choice_position")
@@ -69,8 +71,19 @@ class Matrices:
 
     def grid(self) -> DataFrame:
         """Every pair of a matrix's choices and criteria, with its cell's values if it `has_cell`."""
-        pairs = tiled_join(self.labelled_choices(), self.labelled_criteria(), ["matrix_id"])
-        return pairs.join(self.cells.withColumn("has_cell", F.lit(True)), CELL, "left").fillna(False, ["has_cell"])
+
+        def filled(hot: HotKeys, choices: DataFrame, criteria: DataFrame, cells: DataFrame) -> DataFrame:
+            pairs = tiled_join(choices, criteria, MATRIX)
+            return join_for(hot)(pairs, cells.withColumn("has_cell", F.lit(True)), CELL, "left")
+
+        groups = measure_groups(MATRIX, self.entries(), self.cells, generated=pair_count())
+        grid = groups.run(filled, self.labelled_choices(), self.labelled_criteria(), self.cells)
+        return grid.fillna(False, ["has_cell"])
+
+
+def pair_count(condition: str = "true") -> str:
+    """An aggregate over a matrix's entries: its pairs of a choice and a criterion that both meet a condition."""
+    return f"count_if(axis = 'choice' AND {condition}) * count_if(axis = 'criterion' AND {condition})"
 
 
 def in_matrices_of(table: DataFrame, rows: DataFrame) -> DataFrame:

@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, MapType, StructType
 
+from tallyhouse.operators.scale.groups import Groups, join_for
 from tallyhouse.operators.scale.ordered import numbered, running, running_sum
-from tallyhouse.operators.scale.skew import HotKeys, find_hot_keys, salted_join
+from tallyhouse.operators.scale.skew import HotKeys, salted_join
 from tallyhouse.runtime import materialize
 
 LIST = ["matrix_id", "axis"]
@@ -29,8 +30,8 @@ _LIFE = [*LIST, "entry_id", "life"]
 _PIECE = [*LIST, "run", "piece"]
 
 
-def reorder(timeline: DataFrame, steps_per_pass: int = STEPS_PER_PASS) -> DataFrame:
-    """The entries that remain, with their gapless `position`.
+def reorder(timeline: DataFrame, lists: Groups, steps_per_pass: int = STEPS_PER_PASS) -> DataFrame:
+    """The entries that remain, with their gapless `position`. `lists` has measured them together with their steps.
 
     In `timeline`, `growth` is 1 for an entry, which has its `place` among all that its list ever
     holds; -1 for the delete of an entry's `life`; and 0 for a swap of places `upper` and `upper + 1`.
@@ -38,7 +39,6 @@ def reorder(timeline: DataFrame, steps_per_pass: int = STEPS_PER_PASS) -> DataFr
     so entries that are added later can stand at the end from the start without being disturbed.
     """
     timeline = materialize(timeline)
-    hot = find_hot_keys(timeline, LIST)
     entries = timeline.where("growth > 0").select(*_LIFE, "name", "ts", "seq", "place")
     # A step is a delete, or a permutation with a row for each entry that goes from `source` to `target`.
     shifts = "stack(2, upper, upper + 1, upper + 1, upper) AS (source, target)"
@@ -46,17 +46,17 @@ def reorder(timeline: DataFrame, steps_per_pass: int = STEPS_PER_PASS) -> DataFr
     steps = timeline.where("growth < 0").select(*_LIFE, "step", "run").unionByName(swaps, allowMissingColumns=True)
     last_piece = (steps.agg(F.max("step")).first()[0] or 0) // steps_per_pass
     if not last_piece:
-        return materialize(_after(steps, entries, hot)).withColumnRenamed("place", "position")
+        return materialize(_after(steps, entries, lists)).withColumnRenamed("place", "position")
 
-    steps = _in_passes(_composed(steps, steps_per_pass, last_piece), 2 * steps_per_pass, hot)
+    steps = _in_passes(_composed(steps, steps_per_pass, last_piece), 2 * steps_per_pass, lists.hot)
     finished = []
     while (turn := steps.agg(F.min("turn")).first()[0]) is not None:
         waiting = steps.select(*LIST).distinct()
-        finished.append(salted_join(entries, waiting, LIST, "left_anti", hot))
-        entries = salted_join(entries, waiting, LIST, "left_semi", hot)
+        finished.append(salted_join(entries, waiting, LIST, "left_anti", lists.hot))
+        entries = salted_join(entries, waiting, LIST, "left_semi", lists.hot)
         now, steps = steps.where(F.col("turn") == turn), steps.where(F.col("turn") > turn)
         whole = now.selectExpr(*LIST, "source AS place", "target AS slot")
-        entries = materialize(_displaced(entries, whole, hot) if turn % 2 else _after(now, entries, hot))
+        entries = materialize(lists.run(_displaced, entries, whole) if turn % 2 else _after(now, entries, lists))
     return reduce(DataFrame.unionByName, finished, entries).withColumnRenamed("place", "position")
 
 
@@ -83,16 +83,23 @@ def _in_passes(steps: DataFrame, rows_per_pass: int, hot: HotKeys) -> DataFrame:
     return materialize(salted_join(steps, turns, [*LIST, "step"]))
 
 
-def _after(steps: DataFrame, entries: DataFrame, hot: HotKeys) -> DataFrame:
+def _after(steps: DataFrame, entries: DataFrame, lists: Groups) -> DataFrame:
     """The entries, with new gapless places, after one pass of steps."""
+
+    def located(hot: HotKeys, places: DataFrame, deletes: DataFrame) -> DataFrame:
+        return join_for(hot)(places, deletes, _LIFE, "inner").selectExpr(*LIST, "step", "place AS source")
+
+    def remaining(hot: HotKeys, entries: DataFrame, deletes: DataFrame, displacements: DataFrame) -> DataFrame:
+        return _displaced(hot, join_for(hot)(entries, deletes, _LIFE, "left_anti"), displacements)
+
     deletes = steps.where("target IS NULL").select(*_LIFE, "step")
-    located = deletes.join(entries, _LIFE).selectExpr(*LIST, "step", "place AS source")
-    script = steps.where("target IS NOT NULL").unionByName(located, allowMissingColumns=True)
-    return _displaced(entries.join(deletes, _LIFE, "left_anti"), _displacements(script, LIST), hot)
+    vacated = lists.run(located, entries.select(*_LIFE, "place"), deletes)
+    script = steps.where("target IS NOT NULL").unionByName(vacated, allowMissingColumns=True)
+    return lists.run(remaining, entries, deletes, _displacements(script, LIST))
 
 
-def _displaced(entries: DataFrame, displacements: DataFrame, hot: HotKeys) -> DataFrame:
-    moved = entries.join(displacements, [*LIST, "place"], "left")
+def _displaced(hot: HotKeys, entries: DataFrame, displacements: DataFrame) -> DataFrame:
+    moved = join_for(hot)(entries, displacements, [*LIST, "place"], "left")
     renumbered = numbered(moved, LIST, [F.coalesce("slot", "place")], "rank", hot)
     return renumbered.withColumn("place", F.col("rank") - 1).drop("slot", "rank")
 

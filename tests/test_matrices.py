@@ -17,7 +17,7 @@ from tallyhouse.queries import matrices_sql
 from tallyhouse.runtime import materialize
 from tallyhouse.schemas import MATRIX_EDITS, TABLES
 from tests import odd_tables
-from tests.helpers import assert_same_rows, at, frame, read_rows, records, run_sql, tuples
+from tests.helpers import assert_same_rows, at, frame, read_rows, records, run_sql, tuples, write_data_folder
 from tests.one_at_a_time import edited_grid
 
 
@@ -40,6 +40,58 @@ def one_matrix(spark, grades: dict[str, list[int | None]]) -> Matrices:
     return as_matrices(spark, {table: [{"matrix_id": "m", **row} for row in rows] for table, rows in tables})
 
 
+@pytest.fixture
+def faulty(spark) -> Matrices:
+    """Lists and cells with null keys and texts, repeated ids and orphans."""
+    rows = (
+        [("m", "a", "A", 0), ("m", "a", "A", 0), ("m", None, "N", 1), ("m", "b", "B", 2), (None, "a", "X", 0)],
+        [("m", "k", "K", 0), ("m", "j", None, 1), (None, "k", "Y", 0), ("bare", "k", "K", 0)],
+        [
+            ("m", "a", "k", 1, "one"), ("m", "a", "k", 2, None), ("m", None, "k", 3, "lost"), ("m", "b", None, 4, ""),
+            ("m", "b", "j", None, "two"), (None, "a", "k", 6, "lost"), ("m", "x", "k", 7, ""), ("m", "b", "x", 8, "x"),
+        ],
+    )
+    named = {name: [dict(zip(TABLES[name].names, row)) for row in table] for name, table in zip(TABLE_KEYS, rows)}
+    return as_matrices(spark, named)
+
+
+def test_a_grid_repeats_repeated_ids_and_matches_no_null_key(faulty, either_plan):
+    assert tuples(faulty.grid(), "choice_id", "criterion_id", "grade", "notes", "has_cell") == [
+        (None, "j", None, None, False),
+        (None, "k", None, None, False),
+        *[("a", "j", None, None, False)] * 2,
+        *[("a", "k", 1, "one", True)] * 2,
+        *[("a", "k", 2, None, True)] * 2,
+        ("b", "j", None, "two", True),
+        ("b", "k", None, None, False),
+    ]
+
+
+def test_edits_merge_repeated_ids_and_drop_the_cells_of_null_keys(spark, faulty, either_plan):
+    steps = [
+        {"op": "move_up", "position": 2},
+        {"op": "add_choice", "choice_id": "c"},
+        {"op": "set_grade", "choice_id": "c", "criterion_id": "k", "grade": None, "notes": "not set"},
+        {"op": "set_grade", "choice_id": None, "criterion_id": "k", "grade": 9},
+        {"op": "delete_choice", "choice_id": None},
+        {"op": "delete_choice", "choice_id": "a", "matrix_id": None},
+    ]
+    log = [{"seq": seq, "ts": at(seq), "matrix_id": "m", **step} for seq, step in enumerate(steps)]
+    edited = edits.apply_edits(faulty, frame(spark, log * 2, MATRIX_EDITS))
+    assert tuples(edited.choices, "matrix_id", "position", "name") == [
+        (None, 0, "X"), ("m", 0, "A"), ("m", 1, "B"), ("m", 2, "N"), ("m", 3, "Choice 4")
+    ]
+    assert tuples(edited.cells, "choice_id", "criterion_id", "grade", "notes") == [
+        ("a", "k", 2, "one"), ("b", "j", None, "two"), ("c", "j", 5, ""), ("c", "k", None, "")
+    ]
+
+
+def test_empty_tables_give_no_grid_and_no_report(spark, tmp_path):
+    data_dir = write_data_folder(tmp_path, {})
+    assert queries.replay_matrix_edits(spark, data_dir).isEmpty()
+    assert queries.decision_matrix_report(spark, data_dir).isEmpty()
+
+
 def test_ties_rank_in_list_order_and_follow_a_move(spark):
     matrix = one_matrix(spark, {"van": [4, 9, 9], "bus": [8, 7, 7], "cab": [None, 10, 7]})
     shown = ("rank", "choice_id", "total", "average", "medal")

@@ -7,9 +7,13 @@ from collections import Counter
 import pytest
 
 from tallyhouse import runtime
+from tallyhouse.operators.matrices import edits, reordering
+from tallyhouse.operators.scale import groups
 from tallyhouse.operators.scale.ordered import numbered
+from tallyhouse.plans.matrices import load_matrices
 from tallyhouse.queries import chat, finance, matrices, reminder_reads
 from tallyhouse.sources.database import trial_database
+from tallyhouse.sources.tables import load
 from tests.helpers import records, settings
 
 
@@ -29,6 +33,16 @@ def shuffles(plan: str) -> list[str]:
     return re.findall(r"\bExchange (\w+)", plan)
 
 
+def shuffle_keys(plan: str) -> list[str]:
+    return re.findall(r"\bExchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", plan))
+
+
+@pytest.fixture
+def several_tasks(monkeypatch):
+    """Gather even the groups of tiny tables in more than one task."""
+    monkeypatch.setattr(groups, "_MIN_ROWS_PER_TASK", 10)
+
+
 def test_sessions_take_one_shuffle_of_filtered_rows(spark, odd_dir, plan_of):
     plan = plan_of(finance.sessionize(spark, odd_dir))
     assert shuffles(plan) == ["hashpartitioning"]
@@ -55,6 +69,20 @@ def test_ranking_broadcasts_nothing_and_reads_no_notes(spark, odd_dir, plan_of):
     assert not re.search("Broadcast|Cartesian|SinglePartition|notes", plan_of(matrices.rank_choices(spark, odd_dir)))
 
 
+def test_a_grid_shuffles_each_table_once_and_its_pairs_never(spark, odd_dir, plan_of, several_tasks):
+    assert shuffle_keys(plan_of(load_matrices(spark, odd_dir).grid())) == ["matrix_id"] * 3
+
+
+def test_edits_are_applied_without_a_shuffle_by_entry_or_cell(spark, odd_dir, plan_of, several_tasks, monkeypatch):
+    plans, store = [], runtime.materialize
+    monkeypatch.setattr(reordering, "materialize", lambda rows: plans.append(plan_of(rows)) or store(rows))
+    edited = edits.apply_edits(load_matrices(spark, odd_dir), load(spark, odd_dir, "matrix_edits"))
+    timeline, order, cells = (Counter(shuffle_keys(plan)) for plan in (*plans, plan_of(edited.cells)))
+    assert {keys: count for keys, count in timeline.items() if "seq" not in keys} == {"matrix_id": 3}
+    assert order == {"matrix_id": 5, "matrix_id, axis": 1}
+    assert cells == {"matrix_id": 4, "matrix_id, new_choice": 2}
+
+
 def test_only_the_hot_key_is_sliced_and_slices_are_not_hashed_together_again(spark, split_hot_keys):
     placed = numbered(spark.range(800).selectExpr("id", "id DIV 700 AS key"), ["key"], ["id"], "n")
     rows = records(placed.selectExpr("spark_partition_id() AS task", "key", "n"))
