Find copies per batch in command_usage_stream

Symptom: command_usage_stream took 1,268 CPU seconds a GB (10 times sf0.1) to count messages by hour.
Evidence: 45 of its 55 JVM seconds went to the streaming deduplication stage, which read and wrote RocksDB for each of 2.7 million messages.
Fix: Sort each batch together with the counted numbers near its own, and commit the numbers with the counts as counted_messages. An output that lacks this table is refused, so a running stream needs a new output and checkpoint.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 698 -> 407 s, shuffle 0.59 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.86 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 101 -> 76 MB; at 6 GB of input CPU 2712 -> 1231 s, shuffle 2.92 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 2.68 -> 5.16 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 101 -> 168 MB; with hot keys, at 1 GB of input CPU 686 -> 379 s, shuffle 0.62 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.85 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 101 -> 76 MB.

@@ -24,6 +24,18 @@ def hourly_usage(routed: DataFrame) -> DataFrame:
     )
 
 
+def continued_usage(earlier: DataFrame, usage: DataFrame) -> DataFrame:
+    """The rows of `hourly_usage` for some further messages, each with its `earlier` figures included."""
+    both = usage.unionByName(earlier.withColumnRenamed("messages", "earlier"), allowMissingColumns=True)
+    merged = both.groupBy("bot", "hour_start", "label").agg(
+        F.expr("coalesce(max(messages), 0) + coalesce(max(earlier), 0) AS messages"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.expr("count(messages) > 0 AS changed"),
+    )
+    return merged.where("changed").drop("changed")
+
+
 def weekly_retention(logs: Logs) -> DataFrame:
     """For the chats that first wrote to a bot in the same week, how many wrote in each later week.
 

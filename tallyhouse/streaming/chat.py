@@ -4,21 +4,26 @@ These counts do not depend on order, so they are updated as rows arrive and no r
 late. The price is state that remembers every entry's number, in order to recognise copies.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.chat import webhooks
 from tallyhouse.operators.chat.commands import route_commands
 from tallyhouse.operators.chat.screening import ATTENDS_TO
-from tallyhouse.operators.chat.traffic import hourly_usage
+from tallyhouse.operators.chat.traffic import continued_usage, hourly_usage
+from tallyhouse.operators.scale.skew import broadcast_if_few
+from tallyhouse.runtime import materialize
 from tallyhouse.schemas import BOT_COMMANDS, MESSAGES, WEBHOOK_POSTS
 from tallyhouse.sources.store import Append, Change, Store, Upsert
 from tallyhouse.sources.tables import read_stream, read_table
 from tallyhouse.streaming.runner import (
     DEFAULT_OPTIONS,
+    Batch,
     OrderedJob,
     OrderedOptions,
     Step,
@@ -27,6 +32,11 @@ from tallyhouse.streaming.runner import (
     run_stream,
 )
 
+# Neighbouring entries of a log are shuffled and looked up together.
+_BLOCK = "coalesce(seq DIV 1024, 0) AS block"
+# The rows that one task sorts to find the copies among them.
+_ROWS_PER_TASK = 100_000
+
 
 def follow_posts(store: Store, posts: str, bot: str, checkpoint: str, options: OrderedOptions, job: OrderedJob) -> None:
     """Run a job on the decoded posts that a bot attends to or that are malformed.
@@ -70,27 +80,58 @@ def track_command_usage(
     checkpoint: str,
     options: StreamOptions = DEFAULT_OPTIONS,
 ) -> Store:
-    """Keep `hourly_usage` current, with both bots' messages by hour and by route or registered command."""
+    """Keep `hourly_usage` current, with both bots' messages by hour and by route or registered command.
+
+    The numbers of the messages are committed with their counts, as `counted_messages`. A batch is compared with
+    them all at once, which costs far less than a read and a write of Spark's state store for each message.
+    """
     commands = read_table(spark, registry, BOT_COMMANDS)
 
     def routed(messages: str, bot: str) -> DataFrame:
         return route_commands(read_stream(spark, messages, MESSAGES, options.files_per_batch), commands, bot)
 
-    both = routed(finance_messages, "finance").union(routed(reminder_messages, "reminder"))
-    usage = hourly_usage(_once_each(both.select("bot", "seq", "ts", "route", "command")))
+    def step(batch: Batch) -> None:
+        numbers = batch.rows.select("bot", "seq")
+        usage = hourly_usage(_once_each(batch.rows, _counted_near(store, numbers)))
+        if "hourly_usage" in store:
+            usage = continued_usage(store.read("hourly_usage"), usage)
+        commit = _upsert_into("hourly_usage", ["hour_start", "bot", "label"], counted_messages=Append(numbers))
+        commit(replace(batch, rows=usage))
+
     store = Store(spark, output)
-    run_stream(
-        usage, store, checkpoint, options, _upsert_into("hourly_usage", ["hour_start", "bot", "label"]), mode="update"
-    )
+    if "hourly_usage" in store and "counted_messages" not in store:
+        raise ValueError(f"{output} does not list the messages it has counted. Start with a new output and checkpoint.")
+    both = routed(finance_messages, "finance").union(routed(reminder_messages, "reminder"))
+    run_stream(both.select("bot", "seq", "ts", "route", "command"), store, checkpoint, options, step)
     return store
 
 
-def _once_each(log: DataFrame) -> DataFrame:
-    """Drop the copies of an entry, also across batches.
+def _counted_near(store: Store, numbers: DataFrame) -> DataFrame:
+    """The counted messages in the blocks of `numbers`. Their range lets the scan skip the rest of the history."""
+    if "counted_messages" not in store:
+        return numbers.limit(0)
+    in_range = F.col("seq").isNull()
+    for bot, first, last in numbers.groupBy("bot").agg(F.min("seq"), F.max("seq")).collect():
+        in_range |= (F.col("bot") == bot) & F.col("seq").between(first, last)
+    blocks = broadcast_if_few(materialize(numbers.selectExpr(_BLOCK).distinct()))
+    counted = store.read("counted_messages").where(in_range).selectExpr("*", _BLOCK)
+    return counted.join(blocks, "block", "left_semi").drop("block")
+
+
+def _once_each(log: DataFrame, seen: DataFrame | None = None) -> DataFrame:
+    """Drop the copies of an entry, also across batches: a stream remembers those, and a single batch is given `seen`.
 
-    On a stream Spark does that only after the shuffle, so a flood of copies is thinned out before.
+    Copies meet only after the shuffle, so a flood of them is thinned out before.
     """
-    return log.mapInArrow(_distinct_within_batches, log.schema).dropDuplicates(["bot", "seq"])
+    rows = log if seen is None else log.unionByName(seen.withColumn("seen", F.lit(True)), allowMissingColumns=True)
+    thinned = rows.mapInArrow(_distinct_within_batches, rows.schema)
+    if seen is None:
+        return thinned.dropDuplicates(["bot", "seq"])
+    # Spark would give a single task all the steps that follow as well.
+    tasks = max(2, math.ceil(rows.count() / _ROWS_PER_TASK))
+    copies = thinned.selectExpr("*", _BLOCK).repartition(tasks, "block").groupBy("seq", "bot", "block")
+    values = (F.first(name).alias(name) for name in log.drop("bot", "seq").columns)
+    return copies.agg(F.max("seen").alias("seen"), *values).where("seen IS NULL").select(*log.columns)
 
 
 def _distinct_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,5 +139,5 @@ def _distinct_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
 
 
-def _upsert_into(table: str, key: Sequence[str]) -> Step:
-    return lambda batch: batch.commit({table: Upsert(batch.rows, key)})
+def _upsert_into(table: str, key: Sequence[str], **further: Change) -> Step:
+    return lambda batch: batch.commit({table: Upsert(batch.rows, key), **further})

@@ -165,6 +165,60 @@ def test_a_silent_chats_session_is_swept_by_other_traffic_or_a_heartbeat(spark,
     assert store.read("open_sessions").isEmpty()
 
 
+@pytest.fixture
+def count_usage(spark, tmp_path):
+    """Deliver one more file to each bot's log, and run the usage stream until it has caught up."""
+    command = {"bot": "finance", "command_name": "help", "command_key": "help"}
+    write_file(tmp_path / "registry", [command], TABLES["bot_commands"])
+    locations = [str(tmp_path / name) for name in ("finance", "reminder", "registry", "output", "checkpoint")]
+
+    def run(number: int, to_finance: list[dict], to_reminder: list[dict]) -> list[tuple]:
+        deliver(tmp_path / "finance", number, to_finance, MESSAGES)
+        deliver(tmp_path / "reminder", number, to_reminder, MESSAGES)
+        usage = chat.track_command_usage(spark, *locations).read("hourly_usage")
+        return tuples(usage, "bot", "label", "hour_start", "messages", "first_ts", "last_ts")
+
+    return run
+
+
+def test_usage_counts_copies_once_among_late_null_and_empty_input(count_usage):
+    assert count_usage(0, [], []) == []
+    first = [turn(1, 5, "/help"), turn(-(2**63), 6, None), turn(None, 7), turn(2**63 - 1, 3600)]
+    count_usage(1, first * 2, [turn(1, 5, "/help"), turn(2, 0) | {"ts": None}])
+    count_usage(2, [turn(1, 5, "/help"), turn(2, 1, "/help")], [turn(None, 8, "")] * 2)
+    assert count_usage(3, [*first, turn(2, 7200), turn(5000, 9, "/help")], [turn(None, 8, "")]) == [
+        ("finance", "/help", at(0), 3, at(1), at(9)),
+        ("finance", "ignored", at(0), 1, at(6), at(6)),
+        ("finance", "plain", at(0), 1, at(7), at(7)),
+        ("finance", "plain", at(3600), 1, at(3600), at(3600)),
+        ("reminder", "ignored", at(0), 1, at(8), at(8)),
+        ("reminder", "plain", None, 1, None, None),
+        ("reminder", "unknown", at(0), 1, at(5), at(5)),
+    ]
+
+
+def test_usage_survives_a_crash_after_its_commit_without_spark_state(count_usage, tmp_path, monkeypatch):
+    commit = Store.commit
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+        patch.setattr(Store, "commit", lambda *arguments, **marks: commit(*arguments, **marks) or 1 / 0)
+        count_usage(0, [turn(1, 0)], [])
+    assert count_usage(1, [turn(1, 0), turn(2, 1)], []) == [("finance", "plain", at(0), 2, at(0), at(1))]
+    assert not (tmp_path / "checkpoint" / "query" / "state").exists()
+
+
+def test_usage_is_not_continued_without_the_list_of_counted_messages(spark, count_usage, tmp_path):
+    Store(spark, str(tmp_path / "output")).commit({"hourly_usage": spark.range(1)})
+    with pytest.raises(ValueError, match="new output and checkpoint"):
+        count_usage(0, [turn(1, 0)], [])
+
+
+def test_a_batch_meets_only_the_counted_messages_near_its_own(spark, tmp_path):
+    store, counted = Store(spark, str(tmp_path)), spark.range(50_000).selectExpr("'finance' AS bot", "id AS seq")
+    store.commit({"counted_messages": counted})
+    near = chat._counted_near(store, counted.where("seq IN (1000, 49160)"))
+    assert tuples(near, "seq") == [(seq,) for seq in (*range(1000, 1024), *range(49152, 49161))]
+
+
 class Copier:
     """An ordered stream that copies its log, and can crash just before or after a commit."""
 
