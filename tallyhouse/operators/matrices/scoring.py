Stop reshuffling cells in decision_matrix_report

Symptom: decision_matrix_report wrote 318 MB and read 319 MB of shuffle for 13 MB of input (10 times sf0.1).
Evidence: Scoring took 83 MB after the replay. Every grade was shuffled to look for orphans that the replay had already dropped, and notes went by criterion and then by choice.
Fix: Tell the ranking that replayed cells hold no orphans, so grades are summed before any shuffle, and gather each note once by matrix. Hot matrices keep their joins. No broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 754 -> 789 s, shuffle 3.11 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.71 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 271 -> 155 MB; at 6 GB of input CPU 2083 -> 1988 s, shuffle 21.36 -> 7.22 GB, spill 0.00 -> 0.00 GB, read 5.14 -> 3.81 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 478 -> 394 MB; with hot keys, at 1 GB of input CPU 796 -> 762 s, shuffle 3.15 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.70 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 271 -> 155 MB.

@@ -3,12 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.matrices.model import CELL, CHOICE, CRITERION, DEFAULT_GRADE, ENTRY, Matrices
+from tallyhouse.operators.matrices.model import CELL, CHOICE, CRITERION, DEFAULT_GRADE, ENTRY, MATRIX, Matrices
+from tallyhouse.operators.scale.groups import Join, join_for, measure_groups
 from tallyhouse.operators.scale.ordered import numbered
-from tallyhouse.operators.scale.skew import find_hot_keys, salted_join
+from tallyhouse.operators.scale.skew import HotKeys, find_hot_keys, salted_join
 
 MEDALS = ("gold", "silver", "bronze")
 
+_HAS_NOTE = "notes <> ''"
+
 
 def dense_grid(matrices: Matrices) -> DataFrame:
     """The full grid with both the grade that the editor shows and the grade that scores."""
@@ -23,13 +26,14 @@ def dense_grid(matrices: Matrices) -> DataFrame:
     )
 
 
-def rank_choices(matrices: Matrices) -> DataFrame:
+def rank_choices(matrices: Matrices, has_orphans: bool = True) -> DataFrame:
     """Each choice with its `total`, its `average` over all `criteria` of its matrix, its `rank` and `medal`.
 
-    Tied choices rank in list order. Only stored cells are read; the grid is never filled out.
+    Tied choices rank in list order. Only stored cells are read; the grid is never filled out. Cells
+    that are known to hold no orphans need no join to the criteria, and are summed before any shuffle.
     """
     hot = find_hot_keys(matrices.choices, ["matrix_id"])
-    counted = matrices.cells.join(matrices.criteria, CRITERION, "left_semi")
+    counted = matrices.cells.join(matrices.criteria, CRITERION, "left_semi") if has_orphans else matrices.cells
     totals = matrices.choices.join(counted.groupBy(*CHOICE).agg(F.sum("grade").alias("total")), CHOICE, "left")
     widths = matrices.criteria.groupBy("matrix_id").agg(F.count("*").alias("criteria"))
     scored = salted_join(totals, widths, ["matrix_id"], "left", hot).fillna(0, ["total", "criteria"])
@@ -80,10 +84,16 @@ def collect_notes(matrices: Matrices) -> DataFrame:
     return matrices.entries().join(gathered, ENTRY, "left").select(*ENTRY, "name", _or_empty("notes", "notes"))
 
 
-def decision_report(matrices: Matrices) -> DataFrame:
-    """Each choice with its score, rank, medal and notes."""
-    notes = _notes(matrices, "choice", "criterion").withColumnRenamed("entry_id", "choice_id")
-    reported = rank_choices(matrices).join(notes, CHOICE, "left")
+def decision_report(matrices: Matrices, has_orphans: bool = True) -> DataFrame:
+    """Each choice with its score, rank, medal and notes. `has_orphans` is that of `rank_choices`."""
+
+    def with_notes(hot: HotKeys, ranked: DataFrame, *tables: DataFrame) -> DataFrame:
+        join = join_for(hot)
+        notes = _notes(Matrices(*tables), "choice", "criterion", join)
+        return join(ranked, notes.selectExpr("matrix_id", "entry_id AS choice_id", "notes"), CHOICE, "left")
+
+    noted = matrices.choices, matrices.criteria, matrices.cells.where(_HAS_NOTE)
+    reported = measure_groups(MATRIX, *noted).run(with_notes, rank_choices(matrices, has_orphans), *noted)
     return reported.select(
         *CHOICE, "name", "position", "total", "average", "rank", "medal", _or_empty("notes", "notes")
     )
@@ -110,9 +120,10 @@ def _arrays(other: str) -> list[Column]:
     ]
 
 
-def _notes(matrices: Matrices, axis: str, other: str) -> DataFrame:
-    noted = matrices.cells.where("notes <> ''")
-    named = noted.join(matrices.labelled_criteria(), CRITERION).join(matrices.labelled_choices(), CHOICE)
+def _notes(matrices: Matrices, axis: str, other: str, join: Join = DataFrame.join) -> DataFrame:
+    named = matrices.cells.where(_HAS_NOTE)
+    for labels, key in ((matrices.labelled_criteria(), CRITERION), (matrices.labelled_choices(), CHOICE)):
+        named = join(named, labels.drop(f"{axis}_name"), key, "inner")
     notes = _sorted(f"{other}_position", f"{other}_id", f"concat({other}_name, ': ', notes) AS note")["note"]
     gathered = named.groupBy("matrix_id", f"{axis}_id").agg(notes.alias("notes"))
     return gathered.selectExpr("matrix_id", f"'{axis}' AS axis", f"{axis}_id AS entry_id", "notes")

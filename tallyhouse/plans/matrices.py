@@ -53,7 +53,8 @@ def update_cells(spark: SparkSession, edits: str, matrices: str, output: str) ->
 def report_decisions(spark: SparkSession, edits: str, matrices: str, output: str) -> Store:
     """Apply all edits, then replace `report` with every choice's score, rank, medal and notes."""
     store = replay_edits(spark, edits, matrices, output)
-    store.commit({"report": decision_report(stored_matrices(store))})
+    # The replay has just dropped all orphan cells.
+    store.commit({"report": decision_report(stored_matrices(store), has_orphans=False)})
     return store
 
 

@@ -86,6 +86,27 @@ def test_edits_merge_repeated_ids_and_drop_the_cells_of_null_keys(spark, faulty,
     ]
 
 
+def test_a_report_ignores_orphans_and_null_keys_and_repeats_repeated_ids(faulty, either_plan):
+    assert tuples(scoring.decision_report(faulty), "matrix_id", "rank", "choice_id", "total", "average", "notes") == [
+        (None, 1, "a", 0, None, []),
+        ("m", 1, "a", 3, 1.5, ["K: one", "K: one"]),
+        ("m", 2, "a", 3, 1.5, ["K: one", "K: one"]),
+        ("m", 3, None, 0, 0.0, []),
+        ("m", 4, "b", 0, 0.0, [None]),
+    ]
+
+
+def test_the_report_job_counts_no_cell_of_a_deleted_or_unknown_criterion(spark, faulty, tmp_path):
+    steps = [{"op": "delete_criterion", "criterion_id": "k"}]
+    steps += [{"op": "set_grade", "choice_id": "b", "criterion_id": name, "grade": 4} for name in ("j", "k", "y")]
+    log = [{"seq": seq, "ts": at(seq), "matrix_id": "m", **step} for seq, step in enumerate(steps)]
+    tables = {name: records(rows) for name, rows in faulty.tables().items()}
+    report = queries.decision_matrix_report(spark, write_data_folder(tmp_path, tables | {"matrix_edits": log}))
+    assert tuples(report, "matrix_id", "rank", "choice_id", "total") == [
+        (None, 1, "a", 0), ("m", 1, "b", 4), ("m", 2, "a", 0), ("m", 3, None, 0)
+    ]
+
+
 def test_empty_tables_give_no_grid_and_no_report(spark, tmp_path):
     data_dir = write_data_folder(tmp_path, {})
     assert queries.replay_matrix_edits(spark, data_dir).isEmpty()

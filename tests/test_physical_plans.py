@@ -7,9 +7,10 @@ from collections import Counter
 import pytest
 
 from tallyhouse import runtime
-from tallyhouse.operators.matrices import edits, reordering
+from tallyhouse.operators.matrices import edits, reordering, scoring
 from tallyhouse.operators.scale import groups
 from tallyhouse.operators.scale.ordered import numbered
+from tallyhouse.plans import matrices as jobs
 from tallyhouse.plans.matrices import load_matrices
 from tallyhouse.queries import chat, finance, matrices, reminder_reads
 from tallyhouse.sources.database import trial_database
@@ -83,6 +84,19 @@ def test_edits_are_applied_without_a_shuffle_by_entry_or_cell(spark, odd_dir, pl
     assert cells == {"matrix_id": 4, "matrix_id, new_choice": 2}
 
 
+def test_a_report_shuffles_no_single_grade_and_each_note_once(spark, odd_dir, plan_of, several_tasks, monkeypatch):
+    plans = []
+
+    def recorded(*arguments, **options):
+        report = scoring.decision_report(*arguments, **options)
+        plans.append(plan_of(report))
+        return report
+
+    monkeypatch.setattr(jobs, "decision_report", recorded)
+    matrices.decision_matrix_report(spark, odd_dir)
+    assert Counter(shuffle_keys(plans[0])) == {"matrix_id": 6, "matrix_id, choice_id": 2}
+
+
 def test_only_the_hot_key_is_sliced_and_slices_are_not_hashed_together_again(spark, split_hot_keys):
     placed = numbered(spark.range(800).selectExpr("id", "id DIV 700 AS key"), ["key"], ["id"], "n")
     rows = records(placed.selectExpr("spark_partition_id() AS task", "key", "n"))
