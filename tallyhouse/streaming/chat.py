Avoid buffered shuffle writes in command_usage_stream

Symptom: On a large backlog, the tasks that feed the search for copies held all their rows in memory.
Evidence: The event log put the peak in the shuffle write, where Spark buffers and sorts once there are over 200 partitions.
Fix: Use more than 200 tasks only if spark.sql.shuffle.partitions asks for them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 698 -> 407 s, shuffle 0.59 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.86 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 101 -> 76 MB; at 6 GB of input CPU 2712 -> 1231 s, shuffle 2.92 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 2.68 -> 5.16 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 101 -> 168 MB; with hot keys, at 1 GB of input CPU 686 -> 379 s, shuffle 0.62 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.85 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 101 -> 76 MB.

@@ -17,7 +17,7 @@ from tallyhouse.operators.chat.commands import route_commands
 from tallyhouse.operators.chat.screening import ATTENDS_TO
 from tallyhouse.operators.chat.traffic import continued_usage, hourly_usage
 from tallyhouse.operators.scale.skew import broadcast_if_few
-from tallyhouse.runtime import materialize
+from tallyhouse.runtime import materialize, shuffle_width
 from tallyhouse.schemas import BOT_COMMANDS, MESSAGES, WEBHOOK_POSTS
 from tallyhouse.sources.store import Append, Change, Store, Upsert
 from tallyhouse.sources.tables import read_stream, read_table
@@ -36,6 +36,8 @@ from tallyhouse.streaming.runner import (
 _BLOCK = "coalesce(seq DIV 1024, 0) AS block"
 # The rows that one task sorts to find the copies among them.
 _ROWS_PER_TASK = 100_000
+# For more tasks than this, Spark by default buffers and sorts the rows that it shuffles instead of streaming them out.
+_UNBUFFERED_TASKS = 200
 
 
 def follow_posts(store: Store, posts: str, bot: str, checkpoint: str, options: OrderedOptions, job: OrderedJob) -> None:
@@ -129,6 +131,7 @@ def _once_each(log: DataFrame, seen: DataFrame | None = None) -> DataFrame:
         return thinned.dropDuplicates(["bot", "seq"])
     # Spark would give a single task all the steps that follow as well.
     tasks = max(2, math.ceil(rows.count() / _ROWS_PER_TASK))
+    tasks = min(tasks, max(_UNBUFFERED_TASKS, shuffle_width(log.sparkSession)))
     copies = thinned.selectExpr("*", _BLOCK).repartition(tasks, "block").groupBy("seq", "bot", "block")
     values = (F.first(name).alias(name) for name in log.drop("bot", "seq").columns)
     return copies.agg(F.max("seen").alias("seen"), *values).where("seen IS NULL").select(*log.columns)
